@@ -2,34 +2,55 @@
 
 An object is held as ``map<string, variant>``. That keeps apart what ``from_json`` blurs: an absent
 member is SQL NULL while a null member is a variant, and a number never passes for a string.
+
+Spark stops reading after the first value and would accept ``{} junk``. A text is therefore read as
+the head of a list that has to go on with a *seal*: the text's own hash, which it cannot contain.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shortlist.functions.arrays import evaluated_once
+
 OBJECT = "map<string, variant>"
-OBJECT_OF_TEXTS = "map<string, string>"
+SEAL = "_seal"
+
+# The options that make `from_json` refuse what is not JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def with_json_object(rows: DataFrame, text: str, name: str, as_type: str = OBJECT) -> DataFrame:
+def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the JSON object in column ``text`` as ``name``; it is null if the text is anything else.
 
     Of a member that is named twice, the last counts.
     """
     allow_repeated_members(rows)
-    # Spark stops reading after the first value and would accept `{} junk`. The text is therefore
-    # read as the head of a list that has to go on with a seal.
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
     def unseal(parsed: Column) -> Column:
         intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", as_type))
+        return F.when(intact, F.try_variant_get(parsed, "$[0]", OBJECT))
 
     # No filter is pushed through a generator, so later filters do not parse the text again.
     return rows.withColumn(name, F.explode(F.transform(F.array(sealed), unseal)))
 
 
+def sealed_object(text: Column, object_type: str) -> Column:
+    """Read JSON text as a struct with a string ``SEAL``, or as a map; null unless it is an object.
+
+    A struct skips the members that it does not name, which is much faster than building a variant.
+    A map keeps repeated members, in order.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{SEAL}":"'), seal, F.lit('"}]'))
+
+    def unseal(objects: Column) -> Column:
+        return F.when(F.get(objects, 1)[SEAL].cast("string") == seal, F.get(objects, 0))
+
+    return evaluated_once(F.from_json(sealed, f"array<{object_type}>", _STRICT), unseal)
+
+
 def allow_repeated_members(rows: DataFrame) -> None:
     """Make the session of ``rows`` keep the last of two equally named members, not refuse both."""
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

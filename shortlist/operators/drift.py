@@ -10,7 +10,7 @@ keep the same counts up to date.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -82,7 +82,7 @@ def observe(log: DataFrame, settings: DriftSettings) -> DataFrame:
     for keyword in dict.fromkeys(map(str.lower, settings.keywords)):
         mentioned = F.lower(APPLICANT.text).contains(keyword)
         pairs += [F.lit(f"skill_{keyword}"), mentioned.cast("string")]
-    decoded = decode_payloads(log)
+    decoded = decode_payloads(log, texts=[APPLICANT] if settings.keywords else ())
     kept = [name for name in log.columns if name in decoded.columns]
     return decoded.select(*kept, F.create_map(*pairs).alias("features"))
 
@@ -156,8 +156,8 @@ def window_sizes(counts: DataFrame, settings: DriftSettings, ticks: Period = ALL
 
 def category_shares(log: DataFrame, settings: DriftSettings) -> DataFrame:
     """The recent and baseline share of every category value at every evaluated tick."""
-    counts = feature_counts(observe(log, settings), settings)
-    values = materialize(_window_counts(counts.where(counts.feature.isin(*CATEGORIES)), settings))
+    counts = feature_counts(observe(log, replace(settings, keywords=())), settings)
+    values = materialize(_window_counts(counts, settings))
     features = _per_feature(values).where(_EVALUATED)
     return lookup(values, features, "tick", "feature", how="inner").selectExpr(
         "tick",
@@ -179,7 +179,7 @@ def skill_drift(log: DataFrame, skills: Sequence[str], settings: DriftSettings)
     # Every row also has the position after the last skill, which so counts all rows.
     everyone = len(skills)
     panes = (
-        once_per_value(log, {APPLICANT.payload: find_skills})
+        once_per_value(log, {APPLICANT.payload: find_skills}, "id")
         .select("ts", F.explode(F.array_append("found", everyone)).alias("position"))
         .groupBy(clock.bucket_start("ts", settings.pane).alias("pane"), "position")
         .agg(F.count("*").alias("rows"))

@@ -26,6 +26,8 @@ from shortlist.session import collect_at_most, materialize, spread
 APPLICANT_SECTIONS = ("informacoes_pessoais", "infos_basicas")
 JOB_SECTIONS = ("perfil_vaga", "informacoes_basicas")
 
+CANDIDACY_KEY = (JOB_CODE, "list_position")
+
 CV = "cv_completo"
 HISTORY = "historico_profissional_texto"
 LISTING_MODALITY = "modalidade_vaga_prospect"
@@ -150,16 +152,19 @@ def flatten_candidacies(entries: DataFrame, fields: Mapping[str, str] | None = N
         )
     )
     # One job's list may hold a large share of all candidacies, and it arrives in a single task.
-    return candidacies.repartition(JOB_CODE, "list_position")
+    return candidacies.repartition(*CANDIDACY_KEY)
 
 
-def discover_section_fields(
-    entries: DataFrame, code: str, sections: Sequence[str], expected: Sequence[str] = ()
-) -> dict[str, str]:
-    """Every field in the sections of current entries, and the ``expected`` ones, by column name."""
-    names = [_member_names(record_member(section)) for section in sections]
-    found = current(entries, code, {"names": F.concat(*names)})
-    return _name_columns(found, as_spelled(*expected), reserved=(code, CV, HISTORY))
+def discover_applicant_fields(entries: DataFrame, expected: Sequence[str] = ()) -> dict[str, str]:
+    """Every field of current applicants, and the ``expected`` ones, by column name."""
+    found = _section_member_names(entries, APPLICANT_CODE, APPLICANT_SECTIONS)
+    return _name_columns(found, as_spelled(*expected), reserved=(APPLICANT_CODE, CV, HISTORY))
+
+
+def discover_job_fields(entries: DataFrame, expected: Sequence[str] = ()) -> dict[str, str]:
+    """Every field of current vacancies, and the ``expected`` ones, by column name."""
+    found = _section_member_names(entries, JOB_CODE, JOB_SECTIONS)
+    return _name_columns(found, as_spelled(*expected), reserved=(JOB_CODE,))
 
 
 def discover_candidacy_fields(entries: DataFrame) -> dict[str, str]:
@@ -224,6 +229,11 @@ def _member_names(value: Column) -> Column:
     return F.coalesce(F.map_keys(as_object(value)), F.array())
 
 
+def _section_member_names(entries: DataFrame, code: str, sections: Sequence[str]) -> DataFrame:
+    names = [_member_names(record_member(section)) for section in sections]
+    return current(entries, code, {"names": F.concat(*names)})
+
+
 def _name_columns(
     found: DataFrame, known: Mapping[str, str], reserved: Collection[str]
 ) -> dict[str, str]:
@@ -231,9 +241,14 @@ def _name_columns(
     distinct = found.select(F.explode("names")).distinct()
     fields = {field for (field,) in collect_at_most(distinct, _MAX_FIELDS, "distinct fields")}
     columns = dict(known)
-    for field in sorted(fields.difference(known.values())):
-        column = "".join(char if char.isalnum() else "_" for char in field.lower()).strip("_")
+    # Fields whose names are safe already go first, so that they keep them.
+    for field in sorted(fields - {*known.values()}, key=lambda name: (_safe(name) != name, name)):
+        column = _safe(field)
         while not column or column in columns or column in reserved:
             column += "_field"
         columns[column] = field
     return columns
+
+
+def _safe(field: str) -> str:
+    return "".join(char if char.isalnum() else "_" for char in field.lower()).strip("_")

@@ -4,8 +4,8 @@ Encoding is done row by row in the JVM against broadcast vocabularies, so tokens
 """
 
 import dataclasses
-import functools
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
@@ -16,9 +16,9 @@ from shortlist.domain import APPLICANT, CATEGORIES, JOB, SIDES, Side
 from shortlist.functions.arrays import array_literal
 from shortlist.functions.text import or_blank, skill_positions, tokens, without
 from shortlist.model import CATEGORY_BLOCK, OVERLAP, OVERLAP_BLOCK, FeatureSpace
-from shortlist.operators.joins import lookup, once_per_value
+from shortlist.operators.joins import once_per_value
 from shortlist.operators.vocabulary import category_values, indicator_name, side_texts
-from shortlist.session import spread
+from shortlist.session import numbered_rows, spread
 
 LOWERED = "_lowered"
 TOKENS = "_tokens"
@@ -67,9 +67,8 @@ def skill_overlap(applicant_skills: Column | str, job_skills: Column | str) -> C
 
 def with_features(pairs: DataFrame, space: FeatureSpace) -> DataFrame:
     """Replace texts and categories by the rising ``indices`` and the ``values`` that are not 0."""
-    encoded = once_per_value(
-        pairs, {side.text: functools.partial(_encode_texts, space, side) for side in SIDES}
-    )
+    encoders = {side.text: partial(_encode_texts, space, side) for side in SIDES}
+    encoded = once_per_value(pairs, encoders, "pair_id")
     encoded = with_indicators(encoded, space, CATEGORIES, "_indicators").withColumn(
         "_overlap", skill_overlap(APPLICANT.skill_block, JOB.skill_block)
     )
@@ -121,12 +120,14 @@ def term_weights(pairs: DataFrame, space: FeatureSpace) -> DataFrame:
     )
 
 
-def set_indicators(pairs: DataFrame, indicators: DataFrame) -> DataFrame:
-    """One row per pair and category whose value has a row in a table of indicator ``feature``s."""
-    named = category_values(pairs, "pair_id").select(
-        "pair_id", "category", indicator_name("category", "category_value").alias("feature")
+def set_indicators(pairs: DataFrame, space: FeatureSpace) -> DataFrame:
+    """One row per pair and category whose value has an indicator, with its index in that block."""
+    known = numbered_rows(pairs.sparkSession, space.indicators, "feature_index", "feature")
+    named = category_values(pairs, "pair_id").withColumn(
+        "feature", indicator_name("category", "category_value")
     )
-    return lookup(named, indicators, "feature", how="inner")
+    matched = named.join(F.broadcast(known), "feature")
+    return matched.select("pair_id", "category", "feature", "feature_index")
 
 
 def token_lists(pairs: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -155,10 +156,8 @@ def skill_summary(pairs: DataFrame, skills: Sequence[str]) -> DataFrame:
             }
         )
 
-    described = once_per_value(
-        pairs, {side.text: functools.partial(describe, side) for side in SIDES}
-    )
-    return described.select(
+    describers = {side.text: partial(describe, side) for side in SIDES}
+    return once_per_value(pairs, describers, "pair_id").select(
         "pair_id",
         *[f"{side.name}_skills" for side in SIDES],
         *[side.skill_block for side in SIDES],

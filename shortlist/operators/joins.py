@@ -1,28 +1,54 @@
-"""Many-to-one joins in which a single key may hold a large share of the rows."""
+"""Many-to-one joins in which a single key may hold a large share of the rows.
 
-from collections.abc import Callable, Mapping
+None of them forces a broadcast: Spark broadcasts the details only if it finds them small enough.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shortlist.functions.arrays import array_literal
 from shortlist.functions.text import or_blank
+from shortlist.operators.skew import hot_keys
 from shortlist.session import spread
 
 
 def lookup(rows: DataFrame, details: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join each row to the one row of ``details`` with its keys. Null keys match each other.
 
-    Adaptive execution broadcasts ``details`` if it proves small, and otherwise splits the partition
-    of a hot key among many tasks. It can only split when both sides come straight from a shuffle,
-    which is not so if ``details`` was just aggregated by the same keys. Joining on the keys as a
+    Adaptive execution splits an oversized partition only if both sides come straight from a shuffle,
+    which is not so when ``details`` was just aggregated by the same keys. Joining on the keys as a
     struct gives that side a shuffle of its own.
     """
     keyed = details.withColumn("_key", F.struct(*keys)).drop(*keys)
     return rows.join(keyed, F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
+def salted_lookups(
+    rows: DataFrame, details: Mapping[str, DataFrame], row_key: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Look up several tables, each by the column that is its key in ``details``.
+
+    The rows of a hot key are dealt out over as many tasks as they need, by a hash of ``row_key``, and
+    only that key's details are repeated. ``rows`` is sampled first, so it should be stored data.
+    """
+    for key, slices in hot_keys(rows, list(details)).items():
+        if not slices:
+            rows = lookup(rows, details[key], key, how=how)
+            continue
+        by_hash = F.map_from_arrays(
+            array_literal(slices, "bigint"), array_literal(slices.values(), "bigint")
+        )
+        salts = F.when(F.xxhash64(key).isin(*slices), by_hash[F.xxhash64(key)]).otherwise(1)
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_key), salts))
+        repeated = details[key].withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        rows = lookup(salted, repeated, key, "_salt", how=how).drop("_salt")
+    return rows
+
+
 def once_per_value(
-    rows: DataFrame, derivations: Mapping[str, Callable[[DataFrame], DataFrame]]
+    rows: DataFrame, derivations: Mapping[str, Callable[[DataFrame], DataFrame]], row_key: str
 ) -> DataFrame:
     """Replace long text columns by what is derived from them, working on each distinct text once.
 
@@ -30,11 +56,12 @@ def once_per_value(
     than shuffling it. Each function gets a frame with the distinct values of its column, null
     counting as '', and adds columns to it. The rows themselves travel with digests, not texts.
     """
-    digested = rows.withColumns({column: _digest(column) for column in derivations})
+    derived = {}
     for column, derive in derivations.items():
         values = spread(rows.select(or_blank(column).alias(column)).distinct())
-        digested = lookup(digested, derive(values).withColumn(column, _digest(column)), column)
-    return digested.drop(*derivations)
+        derived[column] = derive(values).withColumn(column, _digest(column))
+    digested = rows.withColumns({column: _digest(column) for column in derivations})
+    return salted_lookups(digested, derived, [row_key]).drop(*derivations)
 
 
 def _digest(column: str) -> Column:

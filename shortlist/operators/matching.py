@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.domain import APPLICANT, APPLICANT_CODE, CODES, JOB, JOB_CODE, Side, WordLists
-from shortlist.functions.arrays import array_literal
+from shortlist.domain import APPLICANT, APPLICANT_CODE, CODES, JOB, JOB_CODE, STATUS, Side, WordLists
 from shortlist.functions.measures import best_first, sigmoid
 from shortlist.functions.text import skill_positions
 from shortlist.model import OVERLAP, Model
 from shortlist.operators import pairs, scoring
-from shortlist.operators.exports import Exports, current_codes, flatten_candidacies
-from shortlist.operators.joins import lookup
+from shortlist.operators.exports import CANDIDACY_KEY, Exports, current_codes, flatten_candidacies
+from shortlist.operators.joins import salted_lookups
 from shortlist.operators.ordered import with_rank
-from shortlist.session import materialize, spread
+from shortlist.session import materialize, numbered_rows, reusable, spread
 
 
 def applicant_parts(exports: Exports, model: Model) -> DataFrame:
@@ -41,10 +40,9 @@ def busiest_job(exports: Exports) -> str | None:
 
 def rank_candidacies(exports: Exports, model: Model) -> DataFrame:
     """Rank the known applicants of every vacancy, best first. A repeated candidacy counts once."""
-    applied = flatten_candidacies(exports.prospects).select(*CODES).distinct()
-    applied = lookup(applied, applicant_parts(exports, model), APPLICANT_CODE, how="inner")
-    applied = lookup(applied, job_parts(exports, model), JOB_CODE, how="inner")
-    scored = applied.select(
+    applied = reusable(flatten_candidacies(exports.prospects).select(*CODES).distinct())
+    parts = {APPLICANT_CODE: applicant_parts(exports, model), JOB_CODE: job_parts(exports, model)}
+    scored = salted_lookups(applied, parts, CODES, how="inner").select(
         *CODES,
         sigmoid(scoring.pair_logit(model)).alias("probability"),
         scoring.shared_skills().alias(OVERLAP),
@@ -82,10 +80,9 @@ def skill_market(exports: Exports, words: WordLists) -> DataFrame:
 
     applicants = skills_of(pairs.applicant_profiles(exports), APPLICANT)
     jobs = skills_of(pairs.job_profiles(exports), JOB)
-    kept = flatten_candidacies(exports.prospects).where(pairs.treatment(words) != pairs.EXCLUDED)
-    matches = lookup(lookup(kept, applicants, APPLICANT_CODE), jobs, JOB_CODE)
-
-    listed = F.posexplode(array_literal(words.skills, "string")).alias("position", "skill")
+    candidacies = flatten_candidacies(exports.prospects).select(*CANDIDACY_KEY, APPLICANT_CODE, STATUS)
+    kept = reusable(candidacies.where(pairs.treatment(words) != pairs.EXCLUDED))
+    matches = salted_lookups(kept, {APPLICANT_CODE: applicants, JOB_CODE: jobs}, CANDIDACY_KEY)
     mentions = (
         matches.select(F.explode(F.array_intersect("applicants", "jobs")), pairs.treatment(words))
         .union(applicants.select(F.explode("applicants"), F.lit(APPLICANT.name)))
@@ -98,7 +95,7 @@ def skill_market(exports: Exports, words: WordLists) -> DataFrame:
         F.count_if(mentions.source.isin(pairs.HIRED, pairs.NOT_HIRED)).alias("matched"),
         F.count_if(mentions.source == pairs.HIRED).alias("hired"),
     )
-    skills = applicants.sparkSession.range(1, numPartitions=1).select(listed)
+    skills = numbered_rows(counts.sparkSession, words.skills, "position", "skill")
     per_skill = skills.join(counts, "position", "left").drop("position").fillna(0)
     return per_skill.withColumn("hire_rate", F.try_divide("hired", "matched"))
 

@@ -16,11 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shortlist.functions.arrays import array_literal, evaluated_once
-from shortlist.session import materialize
-
-_SLICES_PER_PARTITION = 2
-_MAX_SLICES = 4096
-_SAMPLED_ROWS_PER_SLICE = 40
+from shortlist.operators import skew
+from shortlist.session import fits_one_split, materialize
 
 # monotonically_increasing_id keeps the row number in this many low bits, below the partition.
 _ROW_NUMBER_BITS = 33
@@ -51,15 +48,18 @@ def with_running(
     Rows that tie in ``order`` are taken in any order, and cannot be cut apart. Without ``groups``,
     the whole table is one group.
     """
-    rows = materialize(rows)
     keys = [F.col(key) if isinstance(key, str) else key for key in order]
-    group = F.xxhash64(*groups) if groups else F.lit(0)
-    place = F.struct(group.alias("group"), *[key.alias(f"key{n}") for n, key in enumerate(keys)])
+    if groups and fits_one_split(rows):
+        return _windowed(rows, groups, keys, running)
+
+    rows = materialize(rows.withColumn("_group", F.xxhash64(*groups) if groups else F.lit(0)))
+    groups = groups or ["_group"]
+    place = F.struct("_group", *[key.alias(f"key{number}") for number, key in enumerate(keys)])
     cuts = _sample_cuts(rows, place)
     if not cuts:
-        return _windowed(rows, groups, keys, running)
+        return _windowed(rows, groups, keys, running).drop("_group")
 
-    is_cut = group.isin(*{cut.group for cut in cuts})
+    is_cut = F.col("_group").isin(*{cut.group for cut in cuts})
     slices = rows.withColumn("_slice", F.when(is_cut, _slice_number(rows, place, cuts)))
     carried = _carried_in(slices.where(is_cut), groups, running)
     merged = {}
@@ -71,7 +71,7 @@ def with_running(
         # Only groups with a cut carry anything in, so this has at most two rows per cut.
         .join(F.broadcast(carried), F.struct(*groups, "_slice") == F.col("_into"), "left")
         .withColumns(merged)
-        .drop("_slice", "_into", "_carried")
+        .drop("_group", "_slice", "_into", "_carried")
     )
 
 
@@ -122,17 +122,15 @@ def _windowed(
 
 def _sample_cuts(rows: DataFrame, place: Column) -> list[Row]:
     """The places, in order and as JSON, where a group has filled another slice."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES) * _SAMPLED_ROWS_PER_SLICE
     sample = (
-        rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
+        skew.sample(rows)
         .select(place.alias("place"))
         .orderBy("place")
-        .limit(2 * wanted)
-        .select("place.group", F.to_json("place").alias("json"))
+        .limit(2 * skew.sample_size(rows))
+        .selectExpr("place._group AS group", "to_json(place) AS json")
         .collect()
     )
-    step = _SAMPLED_ROWS_PER_SLICE
+    step = skew.SAMPLED_ROWS_PER_SLICE
     by_group = itertools.groupby(sample, key=operator.attrgetter("group"))
     return [cut for _, members in by_group for cut in itertools.islice(members, step, None, step)]
 

@@ -1,6 +1,7 @@
 """Join candidacies to their applicants and jobs, and label them for training."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,21 +10,43 @@ from shortlist.domain import (
     APPLICANT,
     APPLICANT_CODE,
     CATEGORIES,
+    CODES,
     JOB,
     JOB_CODE,
     LABEL,
     LISTING_TITLE,
+    SIDES,
     STATUS,
     WordLists,
 )
 from shortlist.functions.text import collapse, join_texts, or_blank
 from shortlist.operators import exports as flat
 from shortlist.operators.exports import Exports
-from shortlist.operators.joins import lookup
-from shortlist.session import materialize
+from shortlist.operators.joins import salted_lookups
+from shortlist.session import materialize, reusable
 
 EXCLUDED, HIRED, NOT_HIRED = "excluded", "hired", "not_hired"
 
+# Export fields that training must not see: identity and contact details, demographics, staff and
+# clients, dates, and sourcing and contract terms.
+WITHHELD_FIELDS = frozenset(
+    """
+    codigo_vaga codigo_profissional nome cpf email email_secundario telefone telefone_recado
+    telefone_celular endereco skype url_linkedin facebook download_cv
+
+    idade data_nascimento faixa_etaria sexo estado_civil pcd vaga_especifica_para_pcd
+
+    recrutador inserido_por analista_responsavel requisitante superior_imediato nome_substituto
+    cliente solicitante_cliente empresa_divisao
+
+    data_candidatura ultima_atualizacao data_criacao data_atualizacao data_aceite data_requicisao
+    data_inicial data_final
+
+    sabendo_de_nos_por fonte_indicacao origem_vaga prioridade_vaga tipo_contratacao
+    prazo_contratacao local_trabalho horario_trabalho viagens_requeridas equipamentos_necessarios
+    """.split()
+)
+
 
 def treatment(words: WordLists) -> Column:
     """What a candidacy's status means for training. A null or unknown status is 'not_hired'."""
@@ -62,18 +85,19 @@ def join_sides(candidacies: DataFrame, applicants: DataFrame, jobs: DataFrame) -
 
     A column that more than one table has is suffixed ``_prospect``, ``_applicant`` or ``_job``.
     """
-    names = candidacies.columns + applicants.drop(APPLICANT_CODE).columns + jobs.drop(JOB_CODE).columns
-    clashing = {name for name in names if names.count(name) > 1}
+    names = Counter(candidacies.columns + applicants.columns + jobs.columns) - Counter(CODES)
+    clashing = {name for name, tables in names.items() if tables > 1}
 
     def suffixed(rows: DataFrame, suffix: str, keys: Sequence[str]) -> DataFrame:
         return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in clashing - set(keys)})
 
-    joined = suffixed(candidacies, "prospect", [APPLICANT_CODE, JOB_CODE])
-    for side, details in ((APPLICANT, applicants), (JOB, jobs)):
-        found = f"{side.name}_found"
-        details = suffixed(details, side.name, [side.code]).withColumn(found, F.lit(True))
-        joined = lookup(joined, details, side.code).withColumn(found, F.col(found).isNotNull())
-    return joined
+    flags = {side: f"{side.name}_found" for side in SIDES}
+    details = {
+        side.code: suffixed(rows, side.name, [side.code]).withColumn(flags[side], F.lit(True))
+        for side, rows in ((APPLICANT, applicants), (JOB, jobs))
+    }
+    joined = salted_lookups(suffixed(candidacies, "prospect", CODES), details, flat.CANDIDACY_KEY)
+    return joined.fillna(False, list(flags.values()))
 
 
 def training_pairs(candidacies: DataFrame, exports: Exports, words: WordLists) -> DataFrame:
@@ -85,12 +109,33 @@ def training_pairs(candidacies: DataFrame, exports: Exports, words: WordLists) -
     kept = candidacies.where(treatment(words) != EXCLUDED)
     joined = join_sides(kept, applicant_profiles(exports), job_profiles(exports, listed=True))
     return joined.select(
-        F.concat_ws(":", JOB_CODE, "list_position").alias("pair_id"),
+        _pair_id(),
         *[or_blank(name).alias(name) for name in (APPLICANT.text, JOB.text, *CATEGORIES)],
         (treatment(words) == HIRED).cast("int").alias(LABEL),
     )
 
 
+def pair_details(exports: Exports, withheld: Collection[str] = WITHHELD_FIELDS) -> DataFrame:
+    """Per ``pair_id``, a column for every field of the exports that is not withheld.
+
+    This is for exploring which further inputs a model could use.
+    """
+
+    def allowed(fields: dict[str, str]) -> dict[str, str]:
+        return {column: field for column, field in fields.items() if field.lower() not in withheld}
+
+    of_candidacies = flat.discover_candidacy_fields(exports.prospects)
+    of_applicants = flat.discover_applicant_fields(exports.applicants)
+    of_jobs = flat.discover_job_fields(exports.vacancies, expected=JOB.categories)
+    joined = join_sides(
+        reusable(flat.flatten_candidacies(exports.prospects, allowed(of_candidacies))),
+        flat.flatten_applicants(exports.applicants, allowed(of_applicants)),
+        flat.flatten_jobs(exports.vacancies, allowed(of_jobs)),
+    )
+    bookkeeping = (*CODES, "list_position", "applicant_found", "job_found", flat.LISTING_MODALITY)
+    return joined.select(_pair_id(), "*").drop(*bookkeeping)
+
+
 def status_report(candidacies: DataFrame, words: WordLists) -> DataFrame:
     """Each status with its treatment, its candidacies and jobs, and its share of all candidacies."""
     counts = materialize(
@@ -123,3 +168,7 @@ def column_profile(table: DataFrame) -> DataFrame:
 
     profiles = F.array(*[profile(name, data_type) for name, data_type in table.dtypes])
     return table.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+
+
+def _pair_id() -> Column:
+    return F.concat_ws(":", *flat.CANDIDACY_KEY).alias("pair_id")

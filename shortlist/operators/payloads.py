@@ -1,27 +1,30 @@
 """Recover the model's inputs from the JSON payloads of the prediction log."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.domain import CATEGORIES, EXPORT_SPELLING, SIDES, Side
-from shortlist.functions.json_values import OBJECT_OF_TEXTS, with_json_object
+from shortlist.functions.json_values import SEAL, sealed_object
 from shortlist.functions.text import join_texts
 from shortlist.session import spread
 
 
-def with_payload_read(rows: DataFrame, side: Side) -> DataFrame:
-    """Add a side's text, and the categories that its payload names, for :func:`with_categories`.
+def with_payload_read(rows: DataFrame, side: Side, text: bool = True) -> DataFrame:
+    """Add the categories that a side's payload names, for :func:`with_categories`, and its text.
 
     An unreadable payload has no members.
     """
-    members = with_json_object(rows, side.payload, "_members", OBJECT_OF_TEXTS)
-    named = F.struct(*[_category(name).alias(name) for name in CATEGORIES])
-    return members.withColumns(
-        {
-            side.text: join_texts(f"_members.{name}" for name in side.text_members),
-            _named_by(side): F.when(F.col("_members").isNotNull(), named),
-        }
-    ).drop("_members")
+    wanted = (SEAL, *CATEGORIES, *EXPORT_SPELLING.values(), *(side.text_members if text else ()))
+    fields = ", ".join(f"`{name}`: string" for name in wanted)
+    members = sealed_object(F.col(side.payload), f"struct<{fields}>")
+    named = ", ".join(f"{_category(name)} AS {name}" for name in CATEGORIES)
+    read = {_named_by(side): F.expr(f"IF(_members IS NULL, NULL, struct({named}))")}
+    if text:
+        read[side.text] = join_texts(f"_members.{name}" for name in side.text_members)
+    # No filter is pushed through a generator, so later filters do not parse the text again.
+    return rows.withColumn("_members", F.explode(F.array(members))).withColumns(read).drop("_members")
 
 
 def with_categories(rows: DataFrame) -> DataFrame:
@@ -35,11 +38,11 @@ def with_categories(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *merged, readable).drop(applicant, job)
 
 
-def decode_payloads(log: DataFrame) -> DataFrame:
-    """Replace both payloads by the two texts, the categories and ``payloads_readable``."""
+def decode_payloads(log: DataFrame, texts: Collection[Side] = SIDES) -> DataFrame:
+    """Replace both payloads by the categories, ``payloads_readable`` and the wanted texts."""
     rows = spread(log)
     for side in SIDES:
-        rows = with_payload_read(rows, side).drop(side.payload)
+        rows = with_payload_read(rows, side, text=side in texts).drop(side.payload)
     return with_categories(rows)
 
 
@@ -47,7 +50,7 @@ def _named_by(side: Side) -> str:
     return f"_{side.name}_categories"
 
 
-def _category(name: str) -> Column:
+def _category(name: str) -> str:
     if name in EXPORT_SPELLING:
-        return F.coalesce(F.col("_members")[EXPORT_SPELLING[name]], f"_members.{name}")
-    return F.col(f"_members.{name}")
+        return f"coalesce(_members.`{EXPORT_SPELLING[name]}`, _members.{name})"
+    return f"_members.{name}"

@@ -63,10 +63,16 @@ def request_verdicts(checked: DataFrame) -> DataFrame:
     )
 
 
+def requested_pairs(valid: DataFrame) -> DataFrame:
+    """One row per listed applicant, with their 0-based index, their members and the job's."""
+    listed = valid.select("*", _each_applicant())
+    return listed.select("request_id", "applicant_index", "ts", "job.*", "applicant.*")
+
+
 def score_requests(valid: DataFrame, model: Model) -> DataFrame:
     """One prediction per listed applicant, ready for the log. Each job is encoded only once."""
     jobs = _with_side(valid, model, JOB)
-    listed = jobs.select("*", F.posexplode("applicants").alias("applicant_index", APPLICANT.name))
+    listed = jobs.select("*", _each_applicant())
     return as_predictions(_with_side(listed, model, APPLICANT), model)
 
 
@@ -101,6 +107,10 @@ def rank_predictions(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _each_applicant() -> Column:
+    return F.posexplode("applicants").alias("applicant_index", APPLICANT.name)
+
+
 def _is_complete(value: Column, side: Side) -> Column:
     required = array_literal(side.members, "string")
     return evaluated_once(

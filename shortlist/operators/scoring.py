@@ -6,8 +6,8 @@ struct of that ``logit`` and the side's ``skills``. It is computed once per appl
 distinct text, and pairs then combine two small structs where they would have carried two texts.
 """
 
-import functools
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,7 +81,7 @@ def with_probabilities(pairs: DataFrame, models: Mapping[str, Model]) -> DataFra
         named = {f"{name}_{side.name}": model for name, model in models.items()}
         return with_text_parts(texts, named, side, side.text)
 
-    rows = once_per_value(pairs, {side.text: functools.partial(add_parts, side) for side in SIDES})
+    rows = once_per_value(pairs, {side.text: partial(add_parts, side) for side in SIDES}, "pair_id")
     for name, model in models.items():
         parts = [f"{name}_{side.name}" for side in SIDES]
         rows = with_category_logit(rows, model, CATEGORIES, name)

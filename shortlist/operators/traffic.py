@@ -1,7 +1,7 @@
 """Compare logged traffic with the models: what they would say now, and what they have never seen."""
 
-import functools
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ def rescore(log: DataFrame, model: Model, threshold: float = HIRE_THRESHOLD) ->
         read = payloads.with_payload_read(distinct, side)
         return scoring.with_text_parts(read, {scoring.part_column(side): model}, side, side.text)
 
-    rows = once_per_value(log, {side.payload: functools.partial(add_part, side) for side in SIDES})
+    rows = once_per_value(log, {side.payload: partial(add_part, side) for side in SIDES}, "id")
     rows = scoring.with_category_logit(payloads.with_categories(rows), model, CATEGORIES, "segment")
     probability = sigmoid(scoring.pair_logit(model) + F.col("segment"))
     was, now = (predicts_hire(f"{age}_probability", threshold) for age in ("old", "new"))
@@ -54,7 +54,7 @@ def training_serving_drift(log: DataFrame, pairs: DataFrame) -> DataFrame:
         F.max("pairs").alias("mode_pairs"),
         F.expr("min_by(category_value, struct(-pairs, category_value))").alias("training_mode"),
     )
-    dated = payloads.decode_payloads(log).withColumn("day", utc_day("ts"))
+    dated = payloads.decode_payloads(log, texts=()).withColumn("day", utc_day("ts"))
     served = materialize(
         category_values(dated, "day")
         .groupBy("day", "category", "category_value")
@@ -79,9 +79,8 @@ def training_serving_drift(log: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def vocabulary_coverage(log: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Per day, model and side: the logged tokens, the unknown ones, and rows with no known one."""
-    counted = once_per_value(
-        log, {side.payload: functools.partial(_count_tokens, models, side) for side in SIDES}
-    )
+    counters = {side.payload: partial(_count_tokens, models, side) for side in SIDES}
+    counted = once_per_value(log, counters, "id")
     per_text = counted.select("ts", F.inline(F.concat(*[side.name for side in SIDES])))
     return per_text.groupBy(utc_day("ts").alias("day"), "model_version", "side").agg(
         F.sum("length").alias("tokens"),
@@ -97,7 +96,7 @@ def frequent_unknown_terms(log: DataFrame, space: FeatureSpace, one_in: int = 10
     Counting each distinct payload once makes exact counts cheap, so the estimates are exact.
     """
     counts = (
-        functools.reduce(DataFrame.union, [_term_mentions(log, side) for side in SIDES])
+        reduce(DataFrame.union, [_term_mentions(log, side) for side in SIDES])
         .where(~F.col("term").isin(*space.stop_words))
         .groupBy("side", "block", "term")
         .agg(F.sum("count").alias("estimated_count"))

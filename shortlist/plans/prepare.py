@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shortlist.domain import APPLICANT_CODE, JOB_CODE, LISTING_TITLE, WordLists
+from shortlist.domain import JOB, LISTING_TITLE, WordLists
 from shortlist.operators import exports as flat
 from shortlist.operators import pairs
 from shortlist.operators.exports import Exports
@@ -48,16 +48,22 @@ def read_prepared_pairs(spark: SparkSession, output: str) -> DataFrame:
 
 def publish_applicants(entries: DataFrame, output: str, expected: Sequence[str] = ()) -> Table:
     """Publish ``applicants`` with a column for every field found or expected, and ``quarantine``."""
-    fields = flat.discover_section_fields(entries, APPLICANT_CODE, flat.APPLICANT_SECTIONS, expected)
+    fields = flat.discover_applicant_fields(entries, expected)
     return _publish_flat(flat.flatten_applicants(entries, fields), entries, output, "applicants")
 
 
-def publish_jobs(entries: DataFrame, output: str, expected: Sequence[str] = ()) -> Table:
+def publish_jobs(entries: DataFrame, output: str, expected: Sequence[str] = JOB.categories) -> Table:
     """Publish ``jobs`` with a column for every field found or expected, and ``quarantine``."""
-    fields = flat.discover_section_fields(entries, JOB_CODE, flat.JOB_SECTIONS, expected)
+    fields = flat.discover_job_fields(entries, expected)
     return _publish_flat(flat.flatten_jobs(entries, fields), entries, output, "jobs")
 
 
+def publish_candidacies(entries: DataFrame, output: str) -> Table:
+    """Publish ``candidacies`` with a column for every field found, and ``quarantine``."""
+    candidacies = flat.flatten_candidacies(entries, flat.discover_candidacy_fields(entries))
+    return _publish_flat(candidacies, entries, output, "candidacies")
+
+
 def _publish_flat(rows: DataFrame, entries: DataFrame, output: str, name: str) -> Table:
     _quarantine(entries, output)
     table = Table(rows.sparkSession, f"{output}/{name}")

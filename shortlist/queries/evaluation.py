@@ -60,7 +60,7 @@ def segment_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     log = data.read(PREDICTIONS)
     calls = with_targets(data.read(FEEDBACK), log)
-    return quality.segment_quality(apply_calls(decode_payloads(log), calls))
+    return quality.segment_quality(apply_calls(decode_payloads(log, texts=()), calls))
 
 
 def settled_quality(spark: SparkSession, data_dir: str) -> DataFrame:

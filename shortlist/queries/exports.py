@@ -9,7 +9,7 @@ from shortlist.operators import exports as flat
 from shortlist.operators import pairs
 from shortlist.plans import prepare
 from shortlist.queries.dataset import Dataset
-from shortlist.session import scratch_folder
+from shortlist.session import reusable, scratch_folder
 from shortlist.sources.inputs import APPLICANTS, PROSPECTS, TRAINING_PAIRS, VACANCIES
 from shortlist.sources.pair_csv import read_pair_csv, write_pair_csv
 
@@ -38,11 +38,17 @@ def flatten_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(JOB_CODE, *fields)
 
 
+def flatten_candidacies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return one row per candidacy, with every field that candidacies have."""
+    entries = Dataset(spark, data_dir).read(PROSPECTS)
+    return prepare.publish_candidacies(entries, scratch_folder(spark, "candidacies")).read()
+
+
 def join_candidacies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidacy with its applicant and job, flagging those whose codes match nothing."""
     exports = Dataset(spark, data_dir).exports()
     joined = pairs.join_sides(
-        flat.flatten_candidacies(exports.prospects, flat.as_spelled("nome")),
+        reusable(flat.flatten_candidacies(exports.prospects, flat.as_spelled("nome"))),
         flat.flatten_applicants(exports.applicants, flat.as_spelled("nome")),
         flat.flatten_jobs(exports.vacancies, flat.as_spelled("titulo_vaga")),
     )
@@ -74,6 +80,11 @@ def prepare_training_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.read_prepared_pairs(spark, output)
 
 
+def pair_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of each pair's candidacy, applicant and job, less the personal and clerical."""
+    return pairs.pair_details(Dataset(spark, data_dir).exports())
+
+
 def pair_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pair table as CSV, and return what a reader of those files gets."""
     output = scratch_folder(spark, "pairs")

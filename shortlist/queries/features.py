@@ -1,13 +1,10 @@
 """The model's features, step by step, on the training pairs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shortlist.model import CATEGORY_BLOCK
 from shortlist.operators import features, vocabulary
-from shortlist.operators.ordered import with_rank
-from shortlist.queries.dataset import SERVING_VERSION, Dataset
-from shortlist.sources.inputs import MODEL_FEATURES, TRAINING_PAIRS
+from shortlist.queries.dataset import Dataset
+from shortlist.sources.inputs import TRAINING_PAIRS
 
 
 def tokenize_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +39,7 @@ def one_hot_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving model's indicators that each pair sets. A value it has not seen sets none."""
     data = Dataset(spark, data_dir)
-    saved = data.read(MODEL_FEATURES).where(
-        (F.col("model_version") == SERVING_VERSION) & (F.col("block") == CATEGORY_BLOCK)
-    )
-    numbered = with_rank(saved.select("feature_no", "feature"), [], ["feature_no"])
-    indicators = numbered.selectExpr("feature", "int(rank - 1) AS feature_index")
-    return features.set_indicators(data.read(TRAINING_PAIRS), indicators)
+    return features.set_indicators(data.read(TRAINING_PAIRS), data.model().space)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,12 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank.validate_requests(received, scratch_folder(spark, "requests"))
 
 
+def flatten_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per applicant of each valid request, with the members that the scorer reads."""
+    checked = requests.check_requests(Dataset(spark, data_dir).read(REQUESTS))
+    return requests.requested_pairs(requests.valid_requests(checked))
+
+
 def rank_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ranking job with the serving model, and return the rankings that it wrote."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark, "rank")

@@ -83,6 +83,11 @@ SELECT request_id, reason IS NULL AS valid, reason, len(listed)::INT AS applican
 FROM checked""",
 )
 
+FLATTEN_REQUESTS = statement(
+    REQUESTED_PAIRS,
+    "SELECT * EXCLUDE (pair_id, applicant_text_features, job_text_features) FROM pairs",
+)
+
 RANK_REQUESTS = statement(
     REQUESTED_PAIRS,
     SCORES,

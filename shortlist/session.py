@@ -4,8 +4,9 @@ import functools
 import math
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 SESSION_DEFAULTS = {
@@ -59,6 +60,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Materialize rows that are about to be read several times, unless they are tiny."""
+    return rows if fits_one_split(rows) else materialize(rows)
+
+
+def fits_one_split(rows: DataFrame) -> bool:
+    """Whether the input behind ``rows`` is so small that Spark reads it in one task anyway."""
+    return _estimated_bytes(rows) <= _SMALLEST_SPLIT_BYTES
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to idle cores ahead of costly work on each row.
 
@@ -66,7 +77,7 @@ def spread(rows: DataFrame) -> DataFrame:
     large enough to occupy every core is returned as it is, so this never shuffles much.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = _estimated_bytes(rows)
     if not _SMALLEST_USEFUL_TASK_BYTES < size < cores * _SMALLEST_SPLIT_BYTES:
         return rows
     return rows.repartition(min(cores, math.ceil(size / _SMALLEST_USEFUL_TASK_BYTES)))
@@ -78,3 +89,13 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(fetched) > limit:
         raise ValueError(f"Expected at most {limit:,} {what}")
     return fetched
+
+
+def numbered_rows(spark: SparkSession, texts: Sequence[str], number: str, text: str) -> DataFrame:
+    """A list of texts as a table with the columns ``number``, counting from 0, and ``text``."""
+    columns = {number: pa.array(range(len(texts)), pa.int32()), text: pa.array(texts, pa.string())}
+    return spark.createDataFrame(pa.table(columns))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

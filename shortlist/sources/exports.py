@@ -2,18 +2,15 @@
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.domain import APPLICANT_CODE, JOB_CODE
-from shortlist.functions.json_values import allow_repeated_members
+from shortlist.functions.json_values import OBJECT, allow_repeated_members, sealed_object
 from shortlist.operators.exports import Exports
-from shortlist.session import materialize
+from shortlist.session import materialize, numbered_rows
 from shortlist.sources.inputs import APPLICANTS, PROSPECTS, VACANCIES
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 @dataclass(frozen=True)
 class ExportPaths:
@@ -50,18 +47,14 @@ def read_keyed_json(spark: SparkSession, path: str, code: str) -> DataFrame:
     allow_repeated_members(files)
     numbered = files.join(_file_numbers(files, path), "file")
 
-    # The seal after the object exposes trailing text, which Spark would otherwise ignore.
-    text, seal = F.col("content").cast("string"), F.xxhash64("content").cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":0}]'))
-    objects = F.from_json(sealed, "array<map<string, variant>>", _STRICT_JSON)
-    intact = F.is_valid_utf8(text) & F.map_contains_key(F.get("objects", 1), seal)
+    text = F.try_validate_utf8(F.col("content").cast("string"))
     failure = F.raise_error(F.concat(F.lit("Malformed export file: "), "file"))
-    entries = F.posexplode(F.when(intact, F.get("objects", 0)).otherwise(failure))
+    entries = F.posexplode(F.coalesce(sealed_object(F.col("text"), OBJECT), failure))
     return (
-        numbered.withColumn("objects", objects)
+        numbered.withColumn("text", text)
         .select("file_no", entries.alias("position", code, "record"))
         .select(
-            (F.shiftleft("file_no", 32) + F.col("position")).alias("entry_no"),
+            (F.col("file_no") * 2**32 + F.col("position")).alias("entry_no"),
             code,
             F.to_json("record").alias("record_json"),
         )
@@ -75,5 +68,4 @@ def _file_numbers(files: DataFrame, path: str) -> DataFrame:
         raise FileNotFoundError(f"No export files at {path}")
     if empty := set(names).difference(name for (name,) in files.select("file").collect()):
         raise ValueError(f"Malformed export file: {min(empty)} is empty")
-    numbers = pa.table({"file": names, "file_no": range(len(names))})
-    return F.broadcast(files.sparkSession.createDataFrame(numbers))
+    return numbered_rows(files.sparkSession, names, "file_no", "file")

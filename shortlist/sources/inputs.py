@@ -84,6 +84,19 @@ MODEL_FEATURES = Input(
 
 WORD_LISTS = Input("word_lists", "word_no bigint, list_name string, term string")
 
+ALL_INPUTS = (
+    APPLICANTS,
+    VACANCIES,
+    PROSPECTS,
+    TRAINING_PAIRS,
+    REQUESTS,
+    PREDICTIONS,
+    FEEDBACK,
+    TELEMETRY,
+    MODEL_FEATURES,
+    WORD_LISTS,
+)
+
 
 def read_word_lists(spark: SparkSession, path: str) -> WordLists:
     """Load the skills, stop words and statuses, each in list order."""

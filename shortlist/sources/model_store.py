@@ -8,7 +8,7 @@ A bundle needs nothing else to score with::
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.domain import SIDES, WordLists
-from shortlist.functions.arrays import array_literal
 from shortlist.model import CATEGORY_BLOCK, INTERCEPT, MAX_FEATURES, FeatureSpace, Model
-from shortlist.session import collect_at_most
+from shortlist.session import collect_at_most, numbered_rows
 from shortlist.sources.files import Folder, Versions
 
 SKILL_BLOCK, STOP_WORD_BLOCK = "skill", "stop_word"
@@ -167,9 +166,8 @@ class ModelStore:
             description = {"version": version, "blocks": sizes, "summary": dict(summary or {})}
             draft.write_json(_DESCRIPTION, description)
 
-    def _word_rows(self, block: str, terms: Iterable[str]) -> DataFrame:
-        listed = F.posexplode(array_literal(terms, "string")).alias("list_position", "feature")
-        rows = self.spark.range(1, numPartitions=1).select(listed)
+    def _word_rows(self, block: str, terms: Sequence[str]) -> DataFrame:
+        rows = numbered_rows(self.spark, terms, "list_position", "feature")
         return rows.withColumns({"block": F.lit(block), "feature_no": F.col("list_position")})
 
 

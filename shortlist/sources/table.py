@@ -122,8 +122,12 @@ class Table:
         """Rewrite the days of a period into few, large files, as after many small appends."""
         manifest = self.manifest()
         folders = _folders_in(manifest, period)
-        by_day = [utc_day(self.time_column)] if self.time_column else []
-        self._publish(manifest, self._scan(manifest, folders).hint("rebalance", *by_day), folders, {})
+        rows = self._scan(manifest, folders)
+        if self.time_column:
+            rows = rows.withColumn(_DAY, utc_day(self.time_column)).hint("rebalance", _DAY)
+        else:
+            rows = rows.hint("rebalance")
+        self._publish(manifest, rows.drop(_DAY), folders, {})
 
     def unused_versions(self) -> list[str]:
         """The paths of versions that the table no longer needs, for a retention job to remove."""

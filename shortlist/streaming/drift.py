@@ -16,6 +16,8 @@ from shortlist.sources.table import Table
 from shortlist.streaming import runner
 from shortlist.streaming.ledger import Ledger, difference
 
+GRACE = timedelta(minutes=1)
+
 
 class RevisingDriftMonitor:
     """Keeps ``metrics`` equal to the batch result: a late row revises the ticks that it is in."""
@@ -78,7 +80,7 @@ class FrozenDriftMonitor:
         feedback_path: str,
         output: str,
         settings: DriftSettings = DriftSettings(),
-        grace: timedelta = timedelta(minutes=1),
+        grace: timedelta = GRACE,
     ) -> None:
         self.spark = spark
         self.feedback_path = feedback_path
