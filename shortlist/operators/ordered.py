@@ -122,14 +122,8 @@ def _windowed(
 
 def _sample_cuts(rows: DataFrame, place: Column) -> list[Row]:
     """The places, in order and as JSON, where a group has filled another slice."""
-    sample = (
-        skew.sample(rows)
-        .select(place.alias("place"))
-        .orderBy("place")
-        .limit(2 * skew.sample_size(rows))
-        .selectExpr("place._group AS group", "to_json(place) AS json")
-        .collect()
-    )
+    described = F.col("_group").alias("group"), F.to_json(place).alias("json")
+    sample = skew.sorted_sample(rows, place, *described)
     step = skew.SAMPLED_ROWS_PER_SLICE
     by_group = itertools.groupby(sample, key=operator.attrgetter("group"))
     return [cut for _, members in by_group for cut in itertools.islice(members, step, None, step)]

@@ -8,7 +8,7 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shortlist.session import fits_one_split
@@ -17,29 +17,34 @@ SAMPLED_ROWS_PER_SLICE = 40
 
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 4096
+_SMALLEST_SLICE_ROWS = 10_000
 
 
-def sample_size(rows: DataFrame) -> int:
-    """How many rows :func:`sample` aims at."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES) * SAMPLED_ROWS_PER_SLICE
-
+def sorted_sample(rows: DataFrame, key: Column, *columns: Column) -> list[Row]:
+    """Fetch some columns of about ``SAMPLED_ROWS_PER_SLICE`` rows per slice, ordered by ``key``.
 
-def sample(rows: DataFrame) -> DataFrame:
-    """About ``SAMPLED_ROWS_PER_SLICE`` rows for each slice. This counts the rows first."""
-    wanted = sample_size(rows)
-    return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
+    A table that makes only one slice is counted but not sampled.
+    """
+    count = rows.count()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(partitions * _SLICES_PER_PARTITION, count // _SMALLEST_SLICE_ROWS, _MAX_SLICES)
+    if slices < 2:
+        return []
+    wanted = slices * SAMPLED_ROWS_PER_SLICE
+    sample = rows.sample(fraction=wanted / count, seed=0)
+    return sample.orderBy(key).limit(2 * wanted).select(*columns).collect()
 
 
 def hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[int, int]]:
-    """For each column, the ``xxhash64`` of its hot values and how many slices each of them fills."""
-    hashes = []
+    """For each column, the ``xxhash64`` of its hot values and how many slices each one fills."""
+    sample = []
     if not fits_one_split(rows):
-        hashes = sample(rows).select(*[F.xxhash64(name).alias(name) for name in columns]).collect()
+        hashes = rows.select(*[F.xxhash64(name).alias(name) for name in columns])
+        sample = sorted_sample(hashes, hashes[0], F.col("*"))
     return {
         name: {
             value: math.ceil(sampled / SAMPLED_ROWS_PER_SLICE)
-            for value, sampled in Counter(row[name] for row in hashes).items()
+            for value, sampled in Counter(row[name] for row in sample).items()
             if sampled > SAMPLED_ROWS_PER_SLICE
         }
         for name in columns

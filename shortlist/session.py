@@ -5,6 +5,7 @@ import math
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,6 +16,9 @@ SESSION_DEFAULTS = {
     # The default, INT96, has no column statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and stream batches repeat many small plans. These let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -36,10 +40,13 @@ def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+    current = context.getCheckpointDir()
+    if configured and (current is None or urlsplit(configured).path not in current):
+        context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or _local_folder().name)
+        context.setCheckpointDir(_local_folder().name)
     return context.getCheckpointDir()
 
 

@@ -45,6 +45,8 @@ def read_pair_csv(
         multiLine=True,
         enforceSchema=False,
         mode="FAILFAST",
+        # The default is NUL, which makes the parser drop that character from values.
+        charToEscapeQuoteEscaping='"',
         **_DIALECT,
     )
     if absent := {APPLICANT.text, JOB.text, LABEL}.difference(cells.columns):

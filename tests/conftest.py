@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from shortlist import session
 from shortlist.model import Model
+from shortlist.operators import skew
 from shortlist.queries.dataset import Dataset
 from tests.awkward_data import write_awkward_tables
 from tests.helpers import configured
@@ -19,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -62,5 +64,6 @@ def model(awkward: Dataset) -> Model:
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Take no input for small, so that hot keys are sliced and salted and joins are shuffled."""
     monkeypatch.setattr(session, "_SMALLEST_SPLIT_BYTES", -1)
+    monkeypatch.setattr(skew, "_SMALLEST_SLICE_ROWS", skew.SAMPLED_ROWS_PER_SLICE)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

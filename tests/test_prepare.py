@@ -4,7 +4,7 @@ import csv
 import json
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
@@ -129,7 +129,7 @@ def test_missing_files_are_named(spark, tmp_path):
         read_pair_csv(spark, str(tmp_path / "absent.csv"))
 
 
-@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@settings(max_examples=4, deadline=None, derandomize=True, phases=[Phase.generate])
 @given(st.lists(st.text(), min_size=30, max_size=30))
 def test_csv_keeps_any_text(spark, tmp_path_factory, drawn):
     pieces = ["", '"', "\\", ",", "\n", "\r", " ", "\t", "\0", "﻿", "#", "a"]
