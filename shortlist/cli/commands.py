@@ -107,7 +107,8 @@ def cross_validate(spark: SparkSession, options: Namespace) -> None:
 @command(opt.required("--features", "table of model features"), opt.WORDS, opt.STORE)
 def import_models(spark: SparkSession, options: Namespace) -> None:
     """Publish each version in a table of model features as a bundle, unless it has one."""
-    features, store = MODEL_FEATURES.read(spark, options.features), ModelStore(spark, options.models)
+    features = MODEL_FEATURES.read(spark, options.features)
+    store = ModelStore(spark, options.models)
     words = opt.words(spark, options)
     for version in sorted(set(table_versions(features)).difference(store.versions())):
         store.import_version(features, words, version)
@@ -159,7 +160,8 @@ def import_log(spark: SparkSession, options: Namespace) -> None:
 @command(opt.LOG, opt.PERIOD, opt.OUTPUT)
 def fetch_log(spark: SparkSession, options: Namespace) -> None:
     """Publish one period of the stored log, with its current outcomes."""
-    Table(spark, options.output).replace(PredictionLog(spark, options.log).read(opt.period(options)))
+    rows = PredictionLog(spark, options.log).read(opt.period(options))
+    Table(spark, options.output).replace(rows)
 
 
 @command(
@@ -295,4 +297,5 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 def _drift_monitor(spark: SparkSession, options: Namespace) -> monitor.DriftMonitor:
     settings = opt.settings(DriftSettings, options)
-    return monitor.DriftMonitor(spark, options.predictions, options.feedback, options.output, settings)
+    paths = options.predictions, options.feedback, options.output
+    return monitor.DriftMonitor(spark, *paths, settings)

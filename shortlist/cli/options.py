@@ -45,7 +45,7 @@ def minutes(text: str) -> timedelta:
 
 
 OUTPUT = required("--output", "folder for this job's tables")
-WORDS = required("--word-lists", "table of skills, stop words and statuses")
+WORDS = required("--word-lists", "table or TOML file of skills, stop words and statuses")
 LOG = required("--log", "folder of the stored prediction log")
 REQUESTS = required("--requests", "table of scoring requests")
 PREDICTIONS = required("--predictions", "table of logged predictions, such as <log>/predictions")
@@ -75,7 +75,7 @@ STREAM = optional(
 TRAINING = (
     optional("--max-terms", "vocabulary size per side", TrainingSettings.max_terms)
     | optional("--test-share", "share of the pairs to hold out", TrainingSettings.test_share)
-    | optional("--threshold", "probability from which to predict a hire", TrainingSettings.threshold)
+    | optional("--threshold", "lowest probability of a predicted hire", TrainingSettings.threshold)
     | optional("--seed", "seed of the split", TrainingSettings.seed)
     | optional("--penalty-c", "weight of the loss against the penalty", TrainingSettings.penalty_c)
     | optional("--max-iterations", "most solver iterations", TrainingSettings.max_iterations)
@@ -84,13 +84,11 @@ TRAINING = (
 
 DRIFT = (
     optional("--recent", "minutes in the recent window", DriftSettings.recent, type=minutes)
-    | optional("--baseline", "minutes in the window before it", DriftSettings.baseline, type=minutes)
+    | optional("--baseline", "minutes in the window before", DriftSettings.baseline, type=minutes)
     | optional("--keywords", "skills to watch", DriftSettings.keywords, type=str, nargs="*")
-    | optional("--threshold", "probability from which to predict a hire", DriftSettings.threshold)
+    | optional("--threshold", "lowest probability of a predicted hire", DriftSettings.threshold)
     | optional("--baseline-f1", "F1 that the model should reach", DriftSettings.baseline_f1)
-    | optional(
-        "--label-delay", "minutes that feedback may lag a tick", DriftSettings.label_delay, type=minutes
-    )
+    | optional("--label-delay", "minutes feedback may lag", DriftSettings.label_delay, type=minutes)
 )
 
 

@@ -7,9 +7,6 @@ what a column means.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
 from shortlist.domain import SIDES
 
 CATEGORY_BLOCK = "category"
@@ -54,14 +51,6 @@ class FeatureSpace:
             start += len(names)
         raise KeyError(block)
 
-    def to_frame(self, spark: SparkSession, **columns: Sequence) -> DataFrame:
-        """One row per feature: ``feature_index``, ``block``, ``feature`` and any given columns."""
-        blocks, names = zip(*self.features)
-        indices = pa.array(range(len(names)), pa.int32())
-        return spark.createDataFrame(
-            pa.table({"feature_index": indices, "block": blocks, "feature": names, **columns})
-        )
-
 
 @dataclass(frozen=True)
 class Model:

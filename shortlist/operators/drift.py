@@ -89,7 +89,8 @@ def observe(log: DataFrame, settings: DriftSettings) -> DataFrame:
 
 def with_timely_outcomes(log: DataFrame, feedback: DataFrame, settings: DriftSettings) -> DataFrame:
     """The log with only the feedback applied that came in time for each row's tick."""
-    deadline = clock.shifted(clock.next_tick("prediction_ts", settings.recent), settings.label_delay)
+    tick = clock.next_tick("prediction_ts", settings.recent)
+    deadline = clock.shifted(tick, settings.label_delay)
     return apply_calls(log, with_targets(feedback, log).where(F.col("feedback_ts") < deadline))
 
 
@@ -105,7 +106,7 @@ def feature_counts(observed: DataFrame, settings: DriftSettings) -> DataFrame:
 
 
 def verdict_counts(outcomes: DataFrame, settings: DriftSettings) -> DataFrame:
-    """The pane counts of the confusion matrix, from log rows with the outcomes that are to count."""
+    """The pane counts of the confusion matrix, going by the rows' ``actual_outcome``."""
     predicted = predicts_hire("predicted_probability", settings.threshold)
     verdicts = outcomes.select(
         clock.bucket_start("ts", settings.pane).alias("pane"),
@@ -174,7 +175,8 @@ def skill_drift(log: DataFrame, skills: Sequence[str], settings: DriftSettings)
 
     def find_skills(payloads: DataFrame) -> DataFrame:
         found = skill_positions(F.lower(APPLICANT.text), skills)
-        return with_payload_read(payloads, APPLICANT).select(APPLICANT.payload, found.alias("found"))
+        read = with_payload_read(payloads, APPLICANT)
+        return read.select(APPLICANT.payload, found.alias("found"))
 
     # Every row also has the position after the last skill, which so counts all rows.
     everyone = len(skills)
@@ -265,7 +267,7 @@ def _per_feature(values: DataFrame) -> DataFrame:
     return values.groupBy("tick", "feature").agg(
         F.sum("recent").alias("recent_rows"),
         F.sum("baseline").alias("baseline_rows"),
-        F.expr("min_by(struct(value, recent, baseline), struct(-baseline, first_seen))").alias("mode"),
+        F.expr("min_by(struct(value, recent, baseline), struct(-baseline, first_seen)) AS mode"),
         *[F.expr(f"sum(IF(value = '{cell}', recent, 0))").alias(cell) for cell in CELLS],
     )
 

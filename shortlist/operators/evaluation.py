@@ -18,7 +18,7 @@ from shortlist.session import materialize
 def score_counts(
     rows: DataFrame, score: Column, outcome: Column, groups: Sequence[str] = ()
 ) -> DataFrame:
-    """The ``positives`` and ``negatives`` at each distinct ``score``, among rows with an outcome."""
+    """The ``positives`` and ``negatives`` at each distinct ``score`` of rows with an outcome."""
     by_score = rows.where(outcome.isNotNull()).groupBy(*groups, score.alias("score"))
     return by_score.agg(
         F.count_if(outcome).alias("positives"), F.count_if(~outcome).alias("negatives")
@@ -42,7 +42,7 @@ def roc_area() -> Column:
 def summarize(
     counts: DataFrame, groups: Sequence[str] = (), threshold: float = HIRE_THRESHOLD
 ) -> DataFrame:
-    """Per group: totals, the hired class's measures at a threshold, and the areas under both curves.
+    """Per group: totals, the hired class's measures at a threshold, and both curves' areas.
 
     ``pr_auc`` is the trapezoid area from the point (recall 0, precision 1), not average precision.
     """
@@ -50,14 +50,16 @@ def summarize(
     rows = F.col("positives") + F.col("negatives")
     before = F.try_divide(F.col("hits") - F.col("positives"), F.col("selected") - rows)
     mean_precision = (F.col("hits") / F.col("selected") + F.coalesce(before, F.lit(1.0))) / 2
-    totals = _selections(counts, groups).groupBy(*groups).agg(
+    pr_area = F.try_divide(F.sum(F.col("positives") * mean_precision), F.sum("positives"))
+    by_group = _selections(counts, groups).groupBy(*groups)
+    totals = by_group.agg(
         F.count("*").alias("thresholds"),
         _total("positives").alias("positives"),
         _total("negatives").alias("negatives"),
         _total(F.when(chosen, rows)).alias("selected"),
         _total(F.when(chosen, F.col("positives"))).alias("hits"),
         roc_area().alias("roc_auc"),
-        F.try_divide(F.sum(F.col("positives") * mean_precision), F.sum("positives")).alias("pr_auc"),
+        pr_area.alias("pr_auc"),
     )
     return totals.withColumns(hired_class_measures(totals.hits, totals.selected, totals.positives))
 
@@ -80,7 +82,7 @@ def threshold_choices(counts: DataFrame, current: float = HIRE_THRESHOLD) -> Dat
     hires = F.lit(counts.agg(_total("positives")).first()[0])
     f1 = hired_class_measures(F.col("hits"), F.col("selected"), hires)["f1"]
     at_current = [
-        F.coalesce(F.max(F.when(predicts_hire("score", current), F.col(name))), F.lit(0)).alias(name)
+        F.max(F.when(predicts_hire("score", current), F.col(name)).otherwise(0)).alias(name)
         for name in ("selected", "hits")
     ]
     choices = _selections(counts, ()).agg(

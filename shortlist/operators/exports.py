@@ -20,6 +20,7 @@ from shortlist.functions.json_values import (
     with_json_object,
 )
 from shortlist.functions.text import or_blank
+from shortlist.operators.joins import bounded
 from shortlist.session import collect_at_most, materialize, spread
 
 # The sections whose members become fields. If two name the same field, the first one counts.
@@ -63,7 +64,7 @@ def unreadable_entries(entries: DataFrame) -> DataFrame:
 
 
 def current(entries: DataFrame, code: str, values: Mapping[str, Column]) -> DataFrame:
-    """One row per code with ``values``, which are expressions on the ``record`` of its current entry.
+    """One row per code with ``values``: expressions on the ``record`` of its current entry.
 
     The values are taken before the shuffle, and Spark drops those that no later step uses.
     """
@@ -201,9 +202,9 @@ def field_census(exports: Exports) -> DataFrame:
         [rows.select(F.lit(name).alias("export_name"), "unit") for name, rows in units.items()],
     )
     # The outer explodes keep empty units, and exactly one row of each unit has no position above 0.
-    members = stacked.select(
-        "export_name", F.posexplode_outer("unit").alias("section_no", "section", "content")
-    ).select("*", F.posexplode_outer(as_object(F.col("content"))).alias("field_no", "field", "value"))
+    sections = F.posexplode_outer("unit").alias("section_no", "section", "content")
+    fields = F.posexplode_outer(as_object(F.col("content"))).alias("field_no", "field", "value")
+    members = stacked.select("export_name", sections).select("*", fields)
     counts = materialize(
         members.groupBy("export_name", "section", "field").agg(
             F.count("*").alias("present"),
@@ -215,7 +216,7 @@ def field_census(exports: Exports) -> DataFrame:
     totals = counts.groupBy("export_name").agg(F.sum("opened_units").alias("units"))
     return (
         counts.where("field IS NOT NULL")
-        .join(F.broadcast(totals), "export_name")
+        .join(bounded(totals, len(units)), "export_name")
         .withColumn("present_share", F.col("present") / F.col("units"))
         .drop("opened_units", "units")
     )

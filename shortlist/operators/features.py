@@ -7,6 +7,7 @@ import dataclasses
 from collections.abc import Collection, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from shortlist.domain import APPLICANT, CATEGORIES, JOB, SIDES, Side
 from shortlist.functions.arrays import array_literal
 from shortlist.functions.text import or_blank, skill_positions, tokens, without
 from shortlist.model import CATEGORY_BLOCK, OVERLAP, OVERLAP_BLOCK, FeatureSpace
-from shortlist.operators.joins import once_per_value
+from shortlist.operators.joins import bounded, once_per_value
 from shortlist.operators.vocabulary import category_values, indicator_name, side_texts
 from shortlist.session import numbered_rows, spread
 
@@ -98,6 +99,14 @@ def with_features(pairs: DataFrame, space: FeatureSpace) -> DataFrame:
     )
 
 
+def feature_table(spark: SparkSession, space: FeatureSpace, **columns: Sequence) -> DataFrame:
+    """One row per feature: ``feature_index``, ``block``, ``feature`` and any given columns."""
+    blocks, names = zip(*space.features)
+    indices = pa.array(range(len(names)), pa.int32())
+    table = pa.table({"feature_index": indices, "block": blocks, "feature": names, **columns})
+    return bounded(spark.createDataFrame(table), len(names))
+
+
 def feature_entries(pairs: DataFrame, space: FeatureSpace) -> DataFrame:
     """The sparse feature matrix as rows of ``pair_id``, ``feature_index`` and ``value``."""
     entries = F.inline(F.arrays_zip("indices", "values")).alias("feature_index", "value")
@@ -106,7 +115,7 @@ def feature_entries(pairs: DataFrame, space: FeatureSpace) -> DataFrame:
 
 def named_feature_entries(pairs: DataFrame, space: FeatureSpace) -> DataFrame:
     """:func:`feature_entries` with the ``block`` and name of each ``feature``."""
-    names = F.broadcast(space.to_frame(pairs.sparkSession))
+    names = feature_table(pairs.sparkSession, space)
     named = feature_entries(pairs, space).join(names, "feature_index")
     return named.select("pair_id", "feature_index", "block", "feature", "value")
 
@@ -116,7 +125,7 @@ def term_weights(pairs: DataFrame, space: FeatureSpace) -> DataFrame:
     entries = named_feature_entries(pairs, dataclasses.replace(space, indicators=(), skills=()))
     side = F.when(F.col("block") == APPLICANT.term_block, APPLICANT.name).otherwise(JOB.name)
     return entries.select(
-        "pair_id", side.alias("side"), F.col("feature").alias("term"), F.col("value").alias("weight")
+        "pair_id", side.alias("side"), entries.feature.alias("term"), entries.value.alias("weight")
     )
 
 
@@ -126,7 +135,7 @@ def set_indicators(pairs: DataFrame, space: FeatureSpace) -> DataFrame:
     named = category_values(pairs, "pair_id").withColumn(
         "feature", indicator_name("category", "category_value")
     )
-    matched = named.join(F.broadcast(known), "feature")
+    matched = named.join(bounded(known, len(space.indicators)), "feature")
     return matched.select("pair_id", "category", "feature", "feature_index")
 
 
@@ -142,7 +151,7 @@ def token_lists(pairs: DataFrame, stop_words: Collection[str]) -> DataFrame:
 
 
 def skill_summary(pairs: DataFrame, skills: Sequence[str]) -> DataFrame:
-    """The skills in each text of every pair, as a list and as a digit per skill, and the overlap."""
+    """The skills in both texts of each pair, as lists and as a digit each, and their overlap."""
     listed = array_literal(skills, "string")
 
     def describe(side: Side, texts: DataFrame) -> DataFrame:

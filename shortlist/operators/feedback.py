@@ -32,7 +32,7 @@ def with_targets(feedback: DataFrame, log: DataFrame) -> DataFrame:
     """Each distinct call with the ``prediction_id`` and ``prediction_ts`` of its target, if any.
 
     Calls and predictions are merged into one timeline per pair, on which each call sees the last
-    prediction before it. That is linear even for a pair that is scored and reported again and again.
+    prediction before it. That stays linear for a pair that is scored and reported over and over.
     """
     predictions = log.selectExpr(*CODES, "unix_micros(ts) AS at", "struct(ts, id) AS prediction")
     calls = feedback.selectExpr(
@@ -98,7 +98,8 @@ def traffic_totals(log: DataFrame, feedback: DataFrame) -> DataFrame:
     A call has a target if its pair's first prediction is not after it, so no timeline is needed.
     """
     first_logged = log.groupBy(*CODES).agg(F.min("ts").alias("first_logged"))
-    accepted = lookup(feedback.distinct(), first_logged, *CODES).where("first_logged <= feedback_ts")
+    calls = lookup(feedback.distinct(), first_logged, *CODES)
+    accepted = calls.where("first_logged <= feedback_ts")
     results = accepted.selectExpr(
         "count_if(was_hired) AS hired_feedback", "count_if(NOT was_hired) AS not_hired_feedback"
     )
@@ -141,7 +142,7 @@ def feedback_coverage(log: DataFrame, feedback: DataFrame) -> DataFrame:
 
 
 def _with_median_delay(answered: DataFrame, answers: DataFrame) -> DataFrame:
-    """Add the exact median by ranking, where Spark's own would gather an hour's delays in a task."""
+    """Add the exact median by ranking; Spark's own would gather an hour's delays in one task."""
     delays = answers.groupBy("hour_start", "delay").agg(F.count("*").alias("rows"))
     ranked = with_running(delays, ["hour_start"], ["delay"], reached=Running("rows"))
     middle = lookup(ranked, answered, "hour_start").where(

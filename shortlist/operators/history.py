@@ -65,7 +65,9 @@ def _job_members() -> dict[str, Column]:
     }
 
 
-def _requested(entries: DataFrame, side: Side, members: dict[str, Column], model: Model) -> DataFrame:
+def _requested(
+    entries: DataFrame, side: Side, members: dict[str, Column], model: Model
+) -> DataFrame:
     """The payload and part of each applicant or job whose record is not empty."""
     values = {name: or_blank(value) for name, value in members.items()}
     records = flat.current(entries, side.code, {**values, "filled": F.size("record") > 0})

@@ -1,6 +1,6 @@
 """Many-to-one joins in which a single key may hold a large share of the rows.
 
-None of them forces a broadcast: Spark broadcasts the details only if it finds them small enough.
+The lookups force no broadcast: Spark broadcasts the details only if it finds them small enough.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,13 +13,20 @@ from shortlist.functions.text import or_blank
 from shortlist.operators.skew import hot_keys
 from shortlist.session import spread
 
+_MAX_BROADCAST_ROWS = 500_000
+
+
+def bounded(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Broadcast narrow rows if their proven number is small, else leave the join to Spark."""
+    return F.broadcast(rows) if most_rows <= _MAX_BROADCAST_ROWS else rows
+
 
 def lookup(rows: DataFrame, details: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join each row to the one row of ``details`` with its keys. Null keys match each other.
 
-    Adaptive execution splits an oversized partition only if both sides come straight from a shuffle,
-    which is not so when ``details`` was just aggregated by the same keys. Joining on the keys as a
-    struct gives that side a shuffle of its own.
+    Adaptive execution splits an oversized partition only if both sides come straight from a
+    shuffle, which is not so when ``details`` was just aggregated by the same keys. Joining on the
+    keys as a struct gives that side a shuffle of its own.
     """
     keyed = details.withColumn("_key", F.struct(*keys)).drop(*keys)
     return rows.join(keyed, F.struct(*keys) == F.col("_key"), how).drop("_key")
@@ -30,8 +37,8 @@ def salted_lookups(
 ) -> DataFrame:
     """Look up several tables, each by the column that is its key in ``details``.
 
-    The rows of a hot key are dealt out over as many tasks as they need, by a hash of ``row_key``, and
-    only that key's details are repeated. ``rows`` is sampled first, so it should be stored data.
+    The rows of a hot key are dealt out over as many tasks as they need, by a hash of ``row_key``,
+    and only that key's details are repeated. ``rows`` is sampled first, so it should be stored.
     """
     for key, slices in hot_keys(rows, list(details)).items():
         if not slices:

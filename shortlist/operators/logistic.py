@@ -24,7 +24,7 @@ logger = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 1000
 
-_ROWS_PER_SOLVER_TASK = 50_000
+_ROWS_PER_SOLVER_TASK = 20_000
 _BALLAST_VALUE = 1e9
 _BALLAST_SQUARES = 100.0
 
@@ -65,7 +65,8 @@ def training_matrix(pairs: DataFrame, space: FeatureSpace) -> DataFrame:
     rows = with_features(pairs, space).withColumn("features", vector).drop("indices", "values")
     path = scratch_folder(spark, "matrix")
     rows.write.parquet(path)
-    return spark.read.schema(rows.drop("features").schema.add("features", VectorUDT())).parquet(path)
+    as_vectors = rows.drop("features").schema.add("features", VectorUDT())
+    return spark.read.schema(as_vectors).parquet(path)
 
 
 def fit_logistic(

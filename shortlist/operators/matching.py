@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.domain import APPLICANT, APPLICANT_CODE, CODES, JOB, JOB_CODE, STATUS, Side, WordLists
+from shortlist.domain import (
+    APPLICANT,
+    APPLICANT_CODE,
+    CODES,
+    JOB,
+    JOB_CODE,
+    STATUS,
+    Side,
+    WordLists,
+)
 from shortlist.functions.measures import best_first, sigmoid
 from shortlist.functions.text import skill_positions
 from shortlist.model import OVERLAP, Model
@@ -80,7 +89,7 @@ def skill_market(exports: Exports, words: WordLists) -> DataFrame:
 
     applicants = skills_of(pairs.applicant_profiles(exports), APPLICANT)
     jobs = skills_of(pairs.job_profiles(exports), JOB)
-    candidacies = flatten_candidacies(exports.prospects).select(*CANDIDACY_KEY, APPLICANT_CODE, STATUS)
+    candidacies = flatten_candidacies(exports.prospects).select(*CODES, "list_position", STATUS)
     kept = reusable(candidacies.where(pairs.treatment(words) != pairs.EXCLUDED))
     matches = salted_lookups(kept, {APPLICANT_CODE: applicants, JOB_CODE: jobs}, CANDIDACY_KEY)
     mentions = (

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from shortlist.functions.arrays import array_literal, evaluated_once
 from shortlist.operators import skew
+from shortlist.operators.joins import bounded
 from shortlist.session import fits_one_split, materialize
 
 # monotonically_increasing_id keeps the row number in this many low bits, below the partition.
@@ -61,15 +62,14 @@ def with_running(
 
     is_cut = F.col("_group").isin(*{cut.group for cut in cuts})
     slices = rows.withColumn("_slice", F.when(is_cut, _slice_number(rows, place, cuts)))
-    carried = _carried_in(slices.where(is_cut), groups, running)
+    carried = bounded(_carried_in(slices.where(is_cut), groups, running), 2 * len(cuts))
     merged = {}
     for name, spec in running.items():
         before, within = F.col("_carried")[name], F.col(name)
         merged[name] = F.coalesce(spec.merge(before, within), before, within)
     return (
         _windowed(slices, [*groups, "_slice"], keys, running)
-        # Only groups with a cut carry anything in, so this has at most two rows per cut.
-        .join(F.broadcast(carried), F.struct(*groups, "_slice") == F.col("_into"), "left")
+        .join(carried, F.struct(*groups, "_slice") == F.col("_into"), "left")
         .withColumns(merged)
         .drop("_group", "_slice", "_into", "_carried")
     )

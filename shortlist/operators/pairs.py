@@ -75,7 +75,8 @@ def job_profiles(exports: Exports, listed: bool = False) -> DataFrame:
     """
     own = [name for name in (*JOB.text_members, *JOB.categories) if name != LISTING_TITLE]
     jobs = flat.flatten_jobs(exports.vacancies, flat.as_spelled(*own))
-    titled = jobs.join(flat.listing_titles(exports.prospects), JOB_CODE, "right" if listed else "left")
+    titles = flat.listing_titles(exports.prospects)
+    titled = jobs.join(titles, JOB_CODE, "right" if listed else "left")
     text = collapse(join_texts(JOB.text_members))
     return titled.select(JOB_CODE, text.alias(JOB.text), *JOB.categories)
 
@@ -137,7 +138,7 @@ def pair_details(exports: Exports, withheld: Collection[str] = WITHHELD_FIELDS)
 
 
 def status_report(candidacies: DataFrame, words: WordLists) -> DataFrame:
-    """Each status with its treatment, its candidacies and jobs, and its share of all candidacies."""
+    """Each status with its treatment, its candidacies and jobs, and its share of candidacies."""
     counts = materialize(
         candidacies.groupBy(STATUS).agg(
             F.count("*").alias("candidacies"), F.count_distinct(JOB_CODE).alias("jobs")

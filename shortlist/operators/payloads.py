@@ -24,7 +24,8 @@ def with_payload_read(rows: DataFrame, side: Side, text: bool = True) -> DataFra
     if text:
         read[side.text] = join_texts(f"_members.{name}" for name in side.text_members)
     # No filter is pushed through a generator, so later filters do not parse the text again.
-    return rows.withColumn("_members", F.explode(F.array(members))).withColumns(read).drop("_members")
+    parsed = rows.withColumn("_members", F.explode(F.array(members)))
+    return parsed.withColumns(read).drop("_members")
 
 
 def with_categories(rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from shortlist.operators.vocabulary import category_values
 
 def hourly_confusion(log: DataFrame, threshold: float = HIRE_THRESHOLD) -> DataFrame:
     """The confusion matrix of each hour that has a row with an outcome."""
-    cell = confusion_cell(F.col("actual_outcome"), predicts_hire("predicted_probability", threshold))
+    cell = confusion_cell(log.actual_outcome, predicts_hire("predicted_probability", threshold))
     labelled = log.where("actual_outcome IS NOT NULL").withColumn("cell", cell)
     return labelled.groupBy(bucket_start("ts", HOUR).alias("hour_start")).agg(
         *[F.count_if(F.col("cell") == name).alias(name) for name in CELLS]
@@ -91,7 +91,7 @@ def segment_quality(decoded: DataFrame, threshold: float = HIRE_THRESHOLD) -> Da
 def trailing_roc_area(log: DataFrame, window: timedelta = DAY, bins: int = 2048) -> DataFrame:
     """At every full hour, the ROC area of a trailing window, with scores in one bin taken as tied.
 
-    The log is folded into hourly bins once, so each tick costs the same however much traffic it has.
+    The log is folded into hourly bins once, so a tick costs the same however much traffic it has.
     """
     hourly = evaluation.score_counts(
         log.withColumn("hour_start", bucket_start("ts", HOUR)),

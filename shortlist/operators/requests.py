@@ -37,7 +37,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
         "reason",
         "bad_applicants",
         _typed(F.col("job"), JOB).alias("job"),
-        F.transform("applicants", lambda applicant: _typed(applicant, APPLICANT)).alias("applicants"),
+        F.transform("applicants", lambda listed: _typed(listed, APPLICANT)).alias("applicants"),
         F.when(F.col("reason").isNotNull(), F.col("body_json")).alias("body_json"),
     )
 

@@ -96,10 +96,11 @@ def with_decision(scored: DataFrame, threshold: float = HIRE_THRESHOLD) -> DataF
 
 def strongest_features(pairs: DataFrame, model: Model, count: int = 5) -> DataFrame:
     """The features that move each pair's log-odds the most, with their signed contribution."""
-    weights = model.space.to_frame(pairs.sparkSession, coefficient=model.coefficients)
+    spark = pairs.sparkSession
+    weights = features.feature_table(spark, model.space, coefficient=model.coefficients)
     contributions = (
         features.feature_entries(pairs, model.space)
-        .join(F.broadcast(weights), "feature_index")
+        .join(weights, "feature_index")
         .selectExpr("pair_id", "block", "feature", "coefficient * value AS contribution")
         .where("contribution != 0")
     )
@@ -116,4 +117,5 @@ def _dot(rows: DataFrame, vector: str, coefficients: Sequence[float]) -> DataFra
 def _text_part(skill_coefficients: Sequence[float]) -> Column:
     by_position = array_literal(skill_coefficients, "double")
     from_skills = array_total(F.transform("_skills", lambda position: by_position[position]))
-    return F.struct((F.col("_terms") + from_skills).alias("logit"), F.col("_skills").alias("skills"))
+    logit = F.col("_terms") + from_skills
+    return F.struct(logit.alias("logit"), F.col("_skills").alias("skills"))

@@ -77,10 +77,9 @@ def with_fold(pairs: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
 def _part_number(pairs: DataFrame, sizes: Mapping[int, Sequence[int]], seed: int) -> Column:
     """The part of each row, given per label the sizes of all parts but the last."""
     draw = F.xxhash64(F.lit(seed), "pair_id")
-    starts = [
-        (label, taken + 1) for label in sizes for taken in itertools.accumulate(sizes[label])
-    ]
-    ranked = with_rank(pairs.select(LABEL, "pair_id", draw.alias("draw")), [LABEL], ["draw", "pair_id"])
+    starts = [(label, taken + 1) for label in sizes for taken in itertools.accumulate(sizes[label])]
+    draws = pairs.select(LABEL, "pair_id", draw.alias("draw"))
+    ranked = with_rank(draws, [LABEL], ["draw", "pair_id"])
     openers = ranked.where(F.col("rank").isin(*[rank for _, rank in starts])).collect()
 
     part = F.lit(0)

@@ -88,7 +88,8 @@ def gauge_history(telemetry: DataFrame, every: timedelta = FIVE_MINUTES) -> Data
     updates = _last_readings(telemetry, *_labels(_GAUGE), _tick(every))
     final_tick = updates.agg(F.max("tick")).scalar()
     next_update = F.lead("tick").over(Window.partitionBy(*_GAUGE).orderBy("tick"))
-    shown = updates.withColumn("last_shown", F.coalesce(clock.shifted(next_update, -every), final_tick))
+    last_shown = F.coalesce(clock.shifted(next_update, -every), final_tick)
+    shown = updates.withColumn("last_shown", last_shown)
     ticks = F.explode(clock.ticks_through("tick", "last_shown", every))
     return shown.select(*_GAUGE, ticks.alias("tick"), "value", "set_at")
 
@@ -112,7 +113,7 @@ def prediction_p95(telemetry: DataFrame, window: timedelta = FIVE_MINUTES) -> Da
 
 
 def duration_quantiles(telemetry: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Hourly estimates of the median and tails of each duration, within 1 / ``accuracy`` in rank."""
+    """Hourly estimates of each duration's median and tails, within 1 / ``accuracy`` in rank."""
     hour = clock.bucket_start("ts", HOUR).alias("hour_start")
     readings = _once(_readings(telemetry, *DURATIONS), hour, "service", "metric", "value")
     percents = (50, 95, 99)
@@ -206,7 +207,8 @@ def dashboard(telemetry: DataFrame, ticks: Period = ALL_TIME) -> DataFrame:
         & (carried | ticks.widened(before=FIVE_MINUTES).holds("ts"))
     )
     counts = _dashboard_counts()
-    windows = fill_ticks(_dashboard_windows(events, counts), FIVE_MINUTES, ticks).fillna(0, [*counts])
+    active = _dashboard_windows(events, counts)
+    windows = fill_ticks(active, FIVE_MINUTES, ticks).fillna(0, list(counts))
     deployed = F.when(F.col("version").isNotNull(), F.struct("tick", "version"))
     so_far = with_running(
         windows,

@@ -12,19 +12,22 @@ the same *merit* for every job, namely their own logit plus the reward for that
 No candidate is cut off, so a poor floor costs time but never changes the result.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.domain import APPLICANT_CODE, CODES, JOB_CODE, RANK_DECIMALS
 from shortlist.functions.measures import best_first, sigmoid
 from shortlist.model import Model
-from shortlist.operators.joins import lookup
+from shortlist.operators.joins import bounded, lookup
 from shortlist.operators.ordered import first_rows, with_rank
 from shortlist.operators.scoring import pair_logit
 from shortlist.session import materialize
 
 _SHELF = ["first_shared", "shared"]
 _NO_SKILL = -1
+_MAX_BANDS = 64
 
 # Probabilities this close may tie after rounding, so the floor is set that much lower.
 _TIE_MARGIN = 2 * 10**-RANK_DECIMALS
@@ -40,7 +43,7 @@ def top_candidates(
     shelved = _on_shelves(contenders, "applicant_part").withColumn("merit", merit)
 
     floors = materialize(_with_floors(jobs, shelved, hires, model, count))
-    reached = _reaching_floor(_on_shelves(floors, "job_part"), shelved)
+    reached = _reaching_floor(_on_shelves(floors, "job_part"), shelved, _shelf_count(model))
     scored = reached.where(_is_own_shelf()).select(
         *CODES, sigmoid(pair_logit(model)).alias("probability")
     )
@@ -58,7 +61,8 @@ def _contenders(applicants: DataFrame, hires: DataFrame, count: int) -> DataFram
         "applicant_part", F.col(APPLICANT_CODE).alias("last_needed")
     )
     limited = lookup(marked, last_needed, "applicant_part")
-    return limited.where(f"last_needed IS NULL OR {APPLICANT_CODE} <= last_needed").drop("last_needed")
+    needed = limited.where(f"last_needed IS NULL OR {APPLICANT_CODE} <= last_needed")
+    return needed.drop("last_needed")
 
 
 def _on_shelves(rows: DataFrame, part: str) -> DataFrame:
@@ -72,6 +76,10 @@ def _on_shelves(rows: DataFrame, part: str) -> DataFrame:
     return rows.selectExpr("*", f"inline({shelves})")
 
 
+def _shelf_count(model: Model) -> int:
+    return math.comb(len(model.space.skills) + 1, 2) + 1
+
+
 def _is_own_shelf() -> Column:
     shared = F.array_intersect("applicant_part.skills", "job_part.skills")
     first_shared = F.coalesce(F.array_min(shared), F.lit(_NO_SKILL))
@@ -86,7 +94,7 @@ def _with_floors(
     leaders = first_rows(shelved, [*_SHELF, "ever_hired"], [-F.col("merit"), APPLICANT_CODE], count)
     trials = (
         _on_shelves(jobs, "job_part")
-        .join(F.broadcast(leaders), _SHELF)
+        .join(bounded(leaders, 2 * count * _shelf_count(model)), _SHELF)
         .select(*CODES, sigmoid(pair_logit(model)).alias("probability"))
         .distinct()
     )
@@ -97,18 +105,18 @@ def _with_floors(
     return barred.withColumn("floor", F.coalesce(floor, F.lit(float("-inf")))).drop("bar")
 
 
-def _reaching_floor(wanted: DataFrame, shelved: DataFrame) -> DataFrame:
+def _reaching_floor(wanted: DataFrame, shelved: DataFrame, shelves: int) -> DataFrame:
     """Join jobs to the applicants on their shelves whose merit reaches their floor.
 
     A shelf is divided into bands that double in size from the top. A job is joined only to bands
     whose best merit reaches its floor, so it meets at most twice the applicants it needs.
     """
     lowest = wanted.groupBy(*_SHELF).agg(F.min("floor").alias("lowest_floor"))
-    in_demand = shelved.join(F.broadcast(lowest), _SHELF).where("merit >= lowest_floor")
+    in_demand = shelved.join(bounded(lowest, shelves), _SHELF).where("merit >= lowest_floor")
     ranked = with_rank(in_demand, _SHELF, [-F.col("merit"), APPLICANT_CODE])
     banded = materialize(ranked.withColumn("band", F.floor(F.log2("rank"))).drop("rank"))
     bands = banded.groupBy(*_SHELF, "band").agg(F.max("merit").alias("best_merit"))
-    needed = wanted.join(F.broadcast(bands), _SHELF).where("best_merit >= floor")
+    needed = wanted.join(bounded(bands, shelves * _MAX_BANDS), _SHELF).where("best_merit >= floor")
     return needed.join(banded, [*_SHELF, "band"]).where("merit >= floor")
 
 

@@ -1,4 +1,4 @@
-"""Compare logged traffic with the models: what they would say now, and what they have never seen."""
+"""Compare logged traffic with the models: what they would say now, and what is new to them."""
 
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -13,7 +13,7 @@ from shortlist.functions.measures import predicts_hire, sigmoid
 from shortlist.functions.text import tokens, without
 from shortlist.model import FeatureSpace, Model
 from shortlist.operators import features, payloads, scoring
-from shortlist.operators.joins import lookup, once_per_value
+from shortlist.operators.joins import bounded, lookup, once_per_value
 from shortlist.operators.ordered import Running, with_running
 from shortlist.operators.vocabulary import category_values, count_category_values
 from shortlist.session import materialize, spread
@@ -67,7 +67,7 @@ def training_serving_drift(log: DataFrame, pairs: DataFrame) -> DataFrame:
     excess = "greatest(rows / all_rows - coalesce(pairs / all_pairs, 0), 0)"
     mode_share = "sum(IF(category_value = training_mode, rows / all_rows, 0))"
     return (
-        values.join(F.broadcast(training), "category", "left")
+        values.join(bounded(training, len(CATEGORIES)), "category", "left")
         .groupBy("day", "category", "training_mode")
         .agg(
             F.expr(f"abs({mode_share} - max(mode_pairs / all_pairs))").alias("mode_drift"),
@@ -101,10 +101,10 @@ def frequent_unknown_terms(log: DataFrame, space: FeatureSpace, one_in: int = 10
         .groupBy("side", "block", "term")
         .agg(F.sum("count").alias("estimated_count"))
     )
-    known = space.to_frame(log.sparkSession).withColumnRenamed("feature", "term")
-    unknown = materialize(counts.join(F.broadcast(known), ["block", "term"], "left_anti"))
+    known = features.feature_table(log.sparkSession, space).withColumnRenamed("feature", "term")
+    unknown = materialize(counts.join(known, ["block", "term"], "left_anti"))
     totals = unknown.groupBy("side").agg(F.sum("estimated_count").alias("total"))
-    shares = unknown.join(F.broadcast(totals), "side")
+    shares = unknown.join(bounded(totals, len(SIDES)), "side")
     frequent = shares.where(F.col("estimated_count") * one_in >= F.col("total"))
     return frequent.select("side", "term", "estimated_count")
 
@@ -129,7 +129,7 @@ def applicant_reach(log: DataFrame) -> DataFrame:
 
 
 def _count_tokens(models: Sequence[Model], side: Side, distinct: DataFrame) -> DataFrame:
-    """Add an array, named after the side, of the text's length and known tokens under each model."""
+    """Add an array, named after the side, of the text's length and known tokens per model."""
     words = features.with_words(payloads.with_payload_read(distinct, side), side.text)
     per_model = []
     for number, model in enumerate(models):

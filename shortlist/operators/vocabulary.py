@@ -48,8 +48,9 @@ def fit_vocabularies(
         F.concat("tokens", F.array_distinct("tokens")).alias("terms"),
     )
     is_occurrence = F.col("position") < F.col("length")
+    terms = F.posexplode_outer("terms").alias("position", "term")
     counts = (
-        mentions.select("side", "copies", "length", F.posexplode_outer("terms").alias("position", "term"))
+        mentions.select("side", "copies", "length", terms)
         .where(F.col("term").isNotNull() & ~F.col("term").isin(*stop_words))
         .groupBy("side", "term")
         .agg(

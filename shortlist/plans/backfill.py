@@ -4,19 +4,21 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shortlist.domain import CODES, WordLists
 from shortlist.model import Model
 from shortlist.operators import history
 from shortlist.operators.exports import Exports
 from shortlist.operators.requests import as_predictions
-from shortlist.session import materialize
+from shortlist.sources.files import staged
 from shortlist.sources.prediction_log import PredictionLog
 from shortlist.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
+_BOTH_KNOWN = "job_found AND applicant_found"
+
 
 @dataclass(frozen=True)
 class BackfillReport:
@@ -49,21 +51,23 @@ class Backfill:
 
         Requests and calls are numbered from ``first_id``, which must be clear of live traffic.
         """
-        traffic = materialize(history.past_traffic(exports, self.model, words, start, first_id))
-        known = "job_found AND applicant_found"
-        made = traffic.where(known)
-        self.requests.replace(history.as_requests(made))
-        self.origins.replace(made.select("request_id", *CODES, "list_position"))
-        self.log.append(as_predictions(self.log.unlogged(made), self.model))
-        self.feedback.replace(history.as_feedback(made))
-
-        totals = traffic.selectExpr(
-            "count_if(NOT job_found) AS unknown_job",
-            "count_if(job_found AND NOT applicant_found) AS unknown_applicant",
-            f"count_if({known}) AS predictions",
-            f"count_if({known} AND was_hired) AS hired",
-            f"count_if({known} AND NOT was_hired) AS not_hired",
-        )
-        report = BackfillReport(**totals.first().asDict())
+        with staged(history.past_traffic(exports, self.model, words, start, first_id)) as traffic:
+            made = traffic.where(_BOTH_KNOWN)
+            self.requests.replace(history.as_requests(made))
+            self.origins.replace(made.select("request_id", *CODES, "list_position"))
+            self.log.append(as_predictions(self.log.unlogged(made), self.model))
+            self.feedback.replace(history.as_feedback(made))
+            report = _report(traffic)
         logger.info("Backfilled %s: %s", self.log.predictions.path, report)
         return report
+
+
+def _report(traffic: DataFrame) -> BackfillReport:
+    totals = traffic.selectExpr(
+        "count_if(NOT job_found) AS unknown_job",
+        "count_if(job_found AND NOT applicant_found) AS unknown_applicant",
+        f"count_if({_BOTH_KNOWN}) AS predictions",
+        f"count_if({_BOTH_KNOWN} AND was_hired) AS hired",
+        f"count_if({_BOTH_KNOWN} AND NOT was_hired) AS not_hired",
+    )
+    return BackfillReport(**totals.first().asDict())

@@ -61,7 +61,7 @@ class DriftMonitor:
         return self._run(ticks, caught_up_to=max(logged.end, ticks.start or EPOCH).isoformat())
 
     def restate(self, ticks: Period = ALL_TIME) -> DataFrame:
-        """Recompute the quality metrics of stored ticks with all feedback, and return the changes."""
+        """Recompute the quality of stored ticks with all feedback, and return the changes."""
         since = Period(ticks.widened(before=self.settings.reach).start)
         log = PREDICTIONS.read(self.spark, self.predictions_path, since)
         settled = with_final_outcomes(log, FEEDBACK.read(self.spark, self.feedback_path, since))

@@ -24,8 +24,9 @@ class FeedbackApplier:
         The log changes in the last step only. A call that was refused for want of a prediction is
         tried again if it is delivered again.
         """
-        new = self.log.calls.unseen(feedback, _CALL_KEY)
-        concerned = self.log.predictions.read().join(feedback.select(*CODES), list(CODES), "left_semi")
+        new = self.log.calls.unseen(feedback.distinct(), _CALL_KEY)
+        pairs = feedback.select(*CODES).distinct()
+        concerned = self.log.predictions.read().join(pairs, list(CODES), "left_semi")
         calls = materialize(with_targets(new, concerned))
         self.rejected.append_unseen(refused_calls(calls), _CALL_KEY)
         self.log.calls.append(accepted_calls(calls))

@@ -47,13 +47,15 @@ def read_prepared_pairs(spark: SparkSession, output: str) -> DataFrame:
 
 
 def publish_applicants(entries: DataFrame, output: str, expected: Sequence[str] = ()) -> Table:
-    """Publish ``applicants`` with a column for every field found or expected, and ``quarantine``."""
+    """Publish ``applicants`` with a column per field found or expected, and ``quarantine``."""
     fields = flat.discover_applicant_fields(entries, expected)
     return _publish_flat(flat.flatten_applicants(entries, fields), entries, output, "applicants")
 
 
-def publish_jobs(entries: DataFrame, output: str, expected: Sequence[str] = JOB.categories) -> Table:
-    """Publish ``jobs`` with a column for every field found or expected, and ``quarantine``."""
+def publish_jobs(
+    entries: DataFrame, output: str, expected: Sequence[str] = JOB.categories
+) -> Table:
+    """Publish ``jobs`` with a column per field found or expected, and ``quarantine``."""
     fields = flat.discover_job_fields(entries, expected)
     return _publish_flat(flat.flatten_jobs(entries, fields), entries, output, "jobs")
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shortlist.model import Model
 from shortlist.operators import requests as intake
 from shortlist.session import materialize
+from shortlist.sources.files import staged
 from shortlist.sources.prediction_log import PredictionLog
 from shortlist.sources.table import Table
 
@@ -26,17 +27,24 @@ class RequestRanker:
         Rankings are made from the log, so the two agree even if a run that failed between them is
         repeated with another model.
         """
-        checked = materialize(intake.check_requests(requests))
-        self.rejected.append_unseen(intake.rejected_requests(checked), _REQUEST_KEY)
-
-        valid = intake.valid_requests(checked)
-        self.log.append(intake.score_requests(self.log.unlogged(valid), self.model))
+        with staged(intake.check_requests(requests)) as checked:
+            self.rejected.append_unseen(intake.rejected_requests(checked), _REQUEST_KEY)
+            valid = intake.valid_requests(checked)
+            self.log.append(intake.score_requests(self.log.unlogged(valid), self.model))
+            self._rank(valid)
 
+    def _rank(self, valid: DataFrame) -> None:
         unranked = self.rankings.unseen(valid, _REQUEST_KEY).select(*_REQUEST_KEY)
         logged = self.log.predictions.read_days_of(valid).join(unranked, _REQUEST_KEY, "left_semi")
         self.rankings.append(intake.rank_predictions(logged))
 
 
+def log_requests(requests: DataFrame, model: Model, log: PredictionLog) -> None:
+    """Score and log the valid requests that are not logged yet, without ranking them."""
+    new = log.unlogged(requests.dropDuplicates(_REQUEST_KEY))
+    log.append(intake.score_requests(intake.valid_requests(intake.check_requests(new)), model))
+
+
 def validate_requests(requests: DataFrame, output: str) -> DataFrame:
     """Add requests to the typed table ``valid`` or to ``rejected``, and return the verdicts."""
     spark = requests.sparkSession

@@ -20,6 +20,7 @@ from shortlist.operators.scoring import with_decision
 from shortlist.operators.vocabulary import MAX_TERMS, fit_feature_space
 from shortlist.plans.prepare import prepare_pairs, read_prepared_pairs
 from shortlist.session import materialize
+from shortlist.sources.files import staged
 from shortlist.sources.model_store import ModelStore
 
 logger = logging.getLogger(__name__)
@@ -72,12 +73,12 @@ def release_model(
     output: str,
     settings: TrainingSettings = TrainingSettings(),
 ) -> TrainingRun:
-    """Write the pair table under ``output``, then train and publish a model from what was written."""
+    """Write the pair table under ``output``, then train and publish a model from that table."""
     store.require_new(version)
     prepare_pairs(exports, words, output)
     # Training makes several passes, and CSV is slow to parse and cannot be pruned by column.
-    pairs = materialize(read_prepared_pairs(store.spark, output))
-    return train_model(pairs, words, store, version, settings)
+    with staged(read_prepared_pairs(store.spark, output)) as pairs:
+        return train_model(pairs, words, store, version, settings)
 
 
 def retrain_model(
@@ -93,24 +94,27 @@ def retrain_model(
     The log's id becomes ``pair_id`` and its score ``old_probability``.
     """
     store.require_new(version)
+    settings = dataclasses.replace(settings, hold_out_texts=True)
+    with staged(_logged_pairs(log, feedback)) as pairs:
+        on_last_day = F.col("day") == F.lit(pairs.agg(F.max("day")).first()[0])
+        split = pairs.withColumn("split", F.when(on_last_day, splits.TEST).otherwise(splits.TRAIN))
+        logged = _test_measures(_test_counts(split, "old_probability"), settings.threshold)
+        return _train(split, words, store, version, settings, test_of_logged_scores=logged)
+
+
+def _logged_pairs(log: DataFrame, feedback: DataFrame) -> DataFrame:
+    """The log rows with a final outcome and readable payloads, as labelled pairs."""
     labelled = with_final_outcomes(log, feedback).where("actual_outcome IS NOT NULL")
     readable = decode_payloads(labelled).where("payloads_readable")
-    pairs = materialize(
-        readable.select(
-            F.col("id").alias("pair_id"),
-            utc_day("ts").alias("day"),
-            F.col("actual_outcome").cast("int").alias(LABEL),
-            F.col("predicted_probability").alias("old_probability"),
-            APPLICANT.text,
-            JOB.text,
-            *CATEGORIES,
-        )
+    return readable.select(
+        F.col("id").alias("pair_id"),
+        utc_day("ts").alias("day"),
+        F.col("actual_outcome").cast("int").alias(LABEL),
+        F.col("predicted_probability").alias("old_probability"),
+        APPLICANT.text,
+        JOB.text,
+        *CATEGORIES,
     )
-    on_last_day = F.col("day") == F.lit(pairs.agg(F.max("day")).first()[0])
-    split = pairs.withColumn("split", F.when(on_last_day, splits.TEST).otherwise(splits.TRAIN))
-    logged = _test_measures(_test_counts(split, "old_probability"), settings.threshold)
-    settings = dataclasses.replace(settings, hold_out_texts=True)
-    return _train(split, words, store, version, settings, test_of_logged_scores=logged)
 
 
 def _train(

@@ -18,7 +18,18 @@ from shortlist.queries import (
     training,
 )
 
-_MODULES = (exports, features, training, scoring, matching, log, evaluation, drift, telemetry, streams)
+_MODULES = (
+    drift,
+    evaluation,
+    exports,
+    features,
+    log,
+    matching,
+    scoring,
+    streams,
+    telemetry,
+    training,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -24,7 +24,9 @@ sizes AS (
         count(*) FILTER (NOT recent) AS baseline_rows
     FROM windowed GROUP BY tick
 ),
-evaluated AS (SELECT * FROM windowed JOIN sizes USING (tick) WHERE recent_rows * baseline_rows > 0)"""
+evaluated AS (
+    SELECT * FROM windowed JOIN sizes USING (tick) WHERE recent_rows * baseline_rows > 0
+)"""
 
 _SHARES = f"""
 shares AS (

@@ -32,7 +32,8 @@ SELECT export_name, section, member.key AS field, count(*) AS present,
     count(*) FILTER (member.type = 'NULL') AS null_values,
     count(*) FILTER (member.value::VARCHAR = '""') AS empty_values,
     count(*) / any_value(total) AS present_share
-FROM sections JOIN (SELECT export_name, count(*) AS total FROM units GROUP BY 1) USING (export_name),
+FROM sections
+JOIN (SELECT export_name, count(*) AS total FROM units GROUP BY 1) USING (export_name),
     json_each(content) AS member
 GROUP BY 1, 2, 3""",
 )
@@ -97,7 +98,7 @@ WHERE NOT excluded""",
 
 PAIR_CSV_ROUND_TRIP = f"""
 SELECT pair_id,
-    {", ".join(f"if({name} IN ('', 'NA', 'None'), NULL, {name}) AS {name}" for name in _PAIR_TEXTS)},
+    nullif(nullif(nullif(COLUMNS(* EXCLUDE (pair_id, contratado)), ''), 'NA'), 'None'),
     contratado
 FROM training_pairs"""
 

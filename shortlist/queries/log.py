@@ -1,14 +1,12 @@
 """Reading the prediction log, and what feedback does to it."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.domain import APPLICANT, CATEGORIES, CODES
 from shortlist.operators import feedback, telemetry
 from shortlist.operators.payloads import decode_payloads
-from shortlist.period import Period
+from shortlist.period import Period, parse_instant
 from shortlist.plans.outcomes import FeedbackApplier
 from shortlist.queries.dataset import Dataset
 from shortlist.session import materialize, scratch_folder
@@ -18,10 +16,12 @@ from shortlist.sources.table import Table
 
 OUTCOME_COLUMNS = ("id", "ts", *CODES, "predicted_probability", "actual_outcome", "feedback_id")
 
-DEFAULT_PERIOD = Period(datetime(2025, 3, 10, 17, tzinfo=UTC), datetime(2025, 3, 11, 14, tzinfo=UTC))
+DEFAULT_PERIOD = Period(parse_instant("2025-03-10T17:00"), parse_instant("2025-03-11T14:00"))
 
 
-def log_range_scan(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def log_range_scan(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Store the log by day, and fetch one period from the days that it touches."""
     logged = Dataset(spark, data_dir).read(PREDICTIONS)
     log = PredictionLog(spark, scratch_folder(spark, "log"))
@@ -60,7 +60,7 @@ def feedback_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feedback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour: how many predictions get feedback, how soon, and how many in time for their tick."""
+    """Per hour: how many predictions get feedback, how soon, and how many before their tick."""
     data = Dataset(spark, data_dir)
     return feedback.feedback_coverage(data.read(PREDICTIONS), data.read(FEEDBACK))
 

@@ -74,8 +74,7 @@ def prediction_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     data, log = Dataset(spark, data_dir), PredictionLog(spark, scratch_folder(spark, "log"))
     log.start_from(data.read(PREDICTIONS))
     before = log.predictions.manifest().version
-    valid = requests.valid_requests(requests.check_requests(log.unlogged(data.read(REQUESTS))))
-    log.append(requests.score_requests(valid, data.model()))
+    rank.log_requests(data.read(REQUESTS), data.model(), log)
     return log.predictions.read_written_after(before).select(
         "request_id",
         "applicant_index",

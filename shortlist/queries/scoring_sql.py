@@ -25,7 +25,7 @@ checked AS (
             WHEN NOT {_complete("job", JOB)} THEN 'bad_job'
             WHEN listed IS NULL THEN 'bad_list'
             WHEN faulty > 0 THEN 'bad_applicant' END AS reason
-    FROM (SELECT *, {json_object("body_json")} AS body FROM (SELECT DISTINCT * FROM predict_requests))
+    FROM (SELECT DISTINCT request_id, ts, {json_object("body_json")} AS body FROM predict_requests)
 )"""
 
 REQUESTED_PAIRS = f"""{_CHECKED},

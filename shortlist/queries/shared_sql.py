@@ -129,8 +129,8 @@ candidacies AS (
 PROFILES = f"""
 applicant_profiles AS (
     SELECT codigo_profissional, {applicant_field("local")} AS local,
-        {_collapsed(spaced(applicant_field("objetivo_profissional"), HISTORY_TEXT, "record ->> 'cv'"))}
-            AS applicant_text_features
+        {applicant_field("objetivo_profissional")} AS goal,
+        {_collapsed(spaced("goal", HISTORY_TEXT, "record ->> 'cv'"))} AS applicant_text_features
     FROM current_applicants
 ),
 job_profiles AS (

@@ -32,5 +32,6 @@ CURRENT_GAUGES = statement(
 SELECT service, instance_name, metric, feature_name, value, ts AS set_at, event_id
 FROM distinct_events WHERE kind = 'gauge' AND value IS NOT NULL
 QUALIFY row_number() OVER (
-    PARTITION BY service, instance_name, metric, feature_name ORDER BY ts DESC, event_id DESC) = 1""",
+    PARTITION BY service, instance_name, metric, feature_name ORDER BY ts DESC, event_id DESC
+) = 1""",
 )

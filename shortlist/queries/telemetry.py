@@ -51,7 +51,7 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def server_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-minute rate and percentage of server errors on the scoring and feedback endpoints."""
+    """The five-minute rate and percentage of server errors in scoring and in taking feedback."""
     return telemetry.server_errors(_events(spark, data_dir))
 
 

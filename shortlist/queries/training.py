@@ -12,7 +12,7 @@ from shortlist.operators.vocabulary import fit_feature_space
 from shortlist.plans import train, tune
 from shortlist.plans.prepare import read_prepared_pairs
 from shortlist.queries.dataset import Dataset
-from shortlist.session import scratch_folder
+from shortlist.session import reusable, scratch_folder
 from shortlist.sources.inputs import FEEDBACK, MODEL_FEATURES, PREDICTIONS, TRAINING_PAIRS
 from shortlist.sources.model_store import ModelStore, model_rows, table_versions
 
@@ -53,8 +53,8 @@ def release_model(spark: SparkSession, data_dir: str) -> DataFrame:
     data, store = Dataset(spark, data_dir), _new_store(spark)
     output = scratch_folder(spark, "release")
     run = train.release_model(data.exports(), data.words, store, NEXT_VERSION, output)
-    published = store.load(NEXT_VERSION)
-    served = with_probabilities(read_prepared_pairs(spark, output), {"probability": published})
+    published, pairs = store.load(NEXT_VERSION), reusable(read_prepared_pairs(spark, output))
+    served = with_probabilities(pairs, {"probability": published})
     return served.join(run.scored.select("pair_id", "split"), "pair_id").select(
         "pair_id", LABEL, F.lit(published.version).alias("model_version"), "split", "probability"
     )

@@ -6,7 +6,9 @@ import re
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from shortlist.session import scratch_folder
 
 _VERSION_NAME = re.compile(r"v(\d{8})")
 
@@ -60,9 +62,13 @@ class Folder:
                 draft = target / draft_name
                 raise FileExistsError(f"Another writer has published {target.path}")
         except BaseException:
-            self._files.delete(draft._hadoop_path, True)
+            draft._discard()
             raise
 
+    def _discard(self) -> None:
+        """Remove a folder that this module has just made under a random name."""
+        self._files.delete(self._hadoop_path, True)
+
 
 class Versions:
     """Numbered subfolders ``v00000001``, ``v00000002``, ... of which the last is the current one.
@@ -95,3 +101,17 @@ class Versions:
     def publishing(self) -> contextlib.AbstractContextManager[Folder]:
         """A draft that becomes the next version if the block succeeds."""
         return self.folder.publishing(self.name(self.last_number() + 1))
+
+
+@contextlib.contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep wide rows as Parquet in the shared folder for the length of a block.
+
+    Unlike with a checkpoint, a pass that needs only ids or labels does not read the texts.
+    """
+    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "staged"))
+    try:
+        rows.write.parquet(folder.path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder._discard()

@@ -1,6 +1,9 @@
 """The schemas of the input tables, and readers that insist on them."""
 
+import tomllib
+from collections import defaultdict
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,15 +102,17 @@ ALL_INPUTS = (
 
 
 def read_word_lists(spark: SparkSession, path: str) -> WordLists:
-    """Load the skills, stop words and statuses, each in list order."""
-    rows = sorted(collect_at_most(WORD_LISTS.read(spark, path), _MAX_LISTED_WORDS, "listed words"))
-
-    def terms(list_name: str) -> tuple[str, ...]:
-        return tuple(row.term for row in rows if row.list_name == list_name)
-
+    """Load the skills, stop words and statuses, in order, from a table or a local TOML file."""
+    lists = defaultdict(list)
+    if path.endswith(".toml"):
+        lists.update(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+    else:
+        rows = collect_at_most(WORD_LISTS.read(spark, path), _MAX_LISTED_WORDS, "listed words")
+        for row in sorted(rows):
+            lists[row.list_name].append(row.term)
     return WordLists(
-        skills=terms("skill"),
-        stop_words=terms("stop_word"),
-        excluded_statuses=terms("excluded_status"),
-        hired_statuses=terms("hired_status"),
+        skills=tuple(lists["skill"]),
+        stop_words=tuple(lists["stop_word"]),
+        excluded_statuses=tuple(lists["excluded_status"]),
+        hired_statuses=tuple(lists["hired_status"]),
     )

@@ -119,7 +119,7 @@ class ModelStore:
         return _assemble(version, blocks, words)
 
     def describe(self, version: str) -> dict:
-        """A bundle's ``version``, its rows per block as ``blocks``, and its training ``summary``."""
+        """A bundle's ``version``, its rows per block as ``blocks``, and its ``summary``."""
         if not (self._bundle(version) / _DESCRIPTION).exists():
             raise IncompleteModelError(f"No model {version!r} is published in {self._folder.path}")
         return self._bundle(version).read_json(_DESCRIPTION)

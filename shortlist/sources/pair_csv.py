@@ -55,8 +55,9 @@ def read_pair_csv(
         cells, _ = with_serial_numbers(cells, "pair_id", 1)
 
     def text(name: str) -> Column:
-        spellings = [header for header in (EXPORT_SPELLING.get(name), name) if header in cells.columns]
-        cell = cells[spellings[0]] if spellings else F.lit(None).cast("string")
+        spellings = (EXPORT_SPELLING.get(name), name)
+        headers = [header for header in spellings if header in cells.columns]
+        cell = cells[headers[0]] if headers else F.lit(None).cast("string")
         return F.when(~cell.isin(*missing), cell).alias(name)
 
     return cells.select(

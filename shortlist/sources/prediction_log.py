@@ -45,7 +45,7 @@ class PredictionLog:
         self.predictions.append(numbered, free_ids=(next_id, limit))
 
     def read(self, period: Period = ALL_TIME) -> DataFrame:
-        """The predictions of a period, with their outcomes and the ``feedback_id`` that set each."""
+        """The predictions of a period, with each outcome and the ``feedback_id`` that set it."""
         predictions = self.predictions.read(period)
         if not self.calls.exists():
             return predictions.withColumn("feedback_id", F.lit(None).cast("bigint"))

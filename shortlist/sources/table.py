@@ -28,7 +28,7 @@ _DAY = "utc_day"
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table. ``marks`` are a writer's notes on its progress, saved with the rows."""
+    """One version of a table. ``marks`` note a writer's progress and are saved with its rows."""
 
     version: int = 0
     schema: dict | None = None
@@ -133,7 +133,8 @@ class Table:
         """The paths of versions that the table no longer needs, for a retention job to remove."""
         manifest = self.manifest()
         used = {name.partition("/")[0] for name in manifest.folders}
-        older = (name for name in self._folder.names("v*") if name < Versions.name(manifest.version))
+        current = Versions.name(manifest.version)
+        older = (name for name in self._folder.names("v*") if name < current)
         return [f"{self.path}/{name}" for name in older if name not in used]
 
     def _scan(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:

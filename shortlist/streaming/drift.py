@@ -46,7 +46,8 @@ class RevisingDriftMonitor:
         observed = materialize(drift.observe(batch, self.settings).dropDuplicates(["id"]))
         Ledger(self._observed, ["id"], self._panes, drift.add_up).post(observed, self._effect)
 
-        ticks = Period.spanning(observed, "ts").widened(self.settings.label_delay, self.settings.reach)
+        logged = Period.spanning(observed, "ts")
+        ticks = logged.widened(self.settings.label_delay, self.settings.reach)
         counts = self._panes.read(ticks.widened(before=self.settings.reach))
         self.metrics.replace_period(drift.tick_metrics(counts, self.settings), ticks)
 
@@ -70,8 +71,8 @@ class FrozenDriftMonitor:
     """Appends each tick to ``metrics`` once, when it closes, and never revises it.
 
     A tick closes when a prediction at least ``grace`` after it has been seen. A row that arrives
-    after its tick has closed counts nowhere, and is kept in :meth:`late_rows`. Spark's own watermark
-    would discard such rows without a trace.
+    after its tick has closed counts nowhere, and is kept in :meth:`late_rows`. Spark's own
+    watermark would discard such rows without a trace.
     """
 
     def __init__(

@@ -21,8 +21,8 @@ _EVENT_KEY = ["is_call", "id"]
 class SettledQualityMonitor:
     """Keeps each hour's confusion matrix with all feedback counted, in whatever order it comes.
 
-    An event can only change the outcomes of its own job and applicant. So a batch replays just those
-    pairs, with and without its events, and adds the difference to the stored hours.
+    An event can only change the outcomes of its own job and applicant. So a batch replays just
+    those pairs, with and without its events, and adds the difference to the stored hours.
     """
 
     def __init__(self, spark: SparkSession, output: str, threshold: float = HIRE_THRESHOLD) -> None:
@@ -55,11 +55,13 @@ class SettledQualityMonitor:
     def _effect(self, pending: DataFrame, was_counted: Column) -> DataFrame:
         pairs = pending.select(*CODES).distinct()
         events = materialize(self._events.read().join(pairs, list(CODES), "left_semi"))
-        return difference(self._confusion(events), self._confusion(events.where(was_counted)), CELLS)
+        after, before = self._confusion(events), self._confusion(events.where(was_counted))
+        return difference(after, before, CELLS)
 
     def _confusion(self, events: DataFrame) -> DataFrame:
         log = events.where("NOT is_call").drop("was_hired")
-        calls = events.where("is_call").withColumnsRenamed({"id": "feedback_id", "ts": "feedback_ts"})
+        as_feedback = {"id": "feedback_id", "ts": "feedback_ts"}
+        calls = events.where("is_call").withColumnsRenamed(as_feedback)
         return quality.hourly_confusion(with_final_outcomes(log, calls), self.threshold)
 
 

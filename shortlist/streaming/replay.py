@@ -11,7 +11,7 @@ from shortlist.session import scratch_folder
 
 
 class Inbox:
-    """A new folder in the shared scratch space, which is written in batches and read as a stream."""
+    """A new folder in the shared scratch space that is written in batches and read as a stream."""
 
     def __init__(self, spark: SparkSession, schema: StructType | str) -> None:
         self.spark = spark

@@ -23,18 +23,21 @@ WORDS = [
     *KNOWN_TERMS,
     *STOP_WORDS,
     *["Python", "JavaScript", "MySQL", "C#", ".NET", "Machine", "learning", "machine learning"],
-    *["CI/CD", "GESTÃO", "gestão", "𝒜𝒷", "ｚｚ", "🙂", "x", '"citado"', "a\\b", "novo"],
+    *["CI/CD", "GESTÃO", "gesta\u0303o", "𝒜𝒷", "ｚｚ", "🙂", "x", '"citado"', "a\\b", "novo"],
 ]
-GAPS = [" ", " ", " ", "  ", ", ", "\n", "\r\n", "\r", "\t", "\xa0", "\x1f", " ", "​"]
+GAPS = [" ", " ", " ", "  ", ", ", "\n", "\r\n", "\r", "\t", "\xa0", "\x1f", "\u2028", "\u200b"]
 VALUES = ["Sul", "Sul", "Sul", "sul", " Sul", "Norte", "", "NA", "None", "São Paulo", "a_b.c/d"]
 STATUSES = [*EXCLUDED, *HIRED, *HIRED, "aprovado", "Reprovado", "Reprovado", "", None]
 JOB_CODES = ["500"] * 5 + ["1", "01", " 1", "", "2", "3", "4", "ç", 'a"b']
 APPLICANT_CODES = ["900"] * 14 + ["07", "7 ", "", "𝒜", "ｚ", *map(str, range(1, 26))]
-UNREADABLE = [None, "", "null", "[]", '"{}"', "7", '{"a": "cu', "{} {}", '{"a": "b"}]', "{'a': 'b'}"]
+UNREADABLE = [None, "", "null", "[]", '"{}"', "7", '{"a": "cu', "{} {}", '{"a": 1}]', "{'a': 1}"]
 EXTREME_IDS = [-(2**63), -1, 0, 2**63 - 1]
 
 # Traffic comes in bursts around a midnight, the ends of the default log period and the rollover.
-BURSTS = [datetime(2025, 3, day, hour, tzinfo=UTC) for day, hour in [(10, 17), (11, 0), (11, 14), (11, 16)]]
+BURSTS = [
+    datetime(2025, 3, day, hour, tzinfo=UTC)
+    for day, hour in [(10, 17), (11, 0), (11, 14), (11, 16)]
+]
 
 _TYPES = {"contratado": pa.int32()}
 
@@ -51,7 +54,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         "prediction_logs": [maker.prediction(number) for number in maker.ids(500)],
         "hire_feedback": maker.redelivered([maker.call(number) for number in maker.ids(500)]),
         "telemetry": maker.redelivered([maker.event(number) for number in maker.ids(1500)]),
-        "model_features": _numbered("feature_no", maker.model("1.0", -0.3) + maker.model("2.0", 0.4)),
+        "model_features": _numbered(
+            "feature_no", maker.model("1.0", overlap=-0.3) + maker.model("2.0", overlap=0.4)
+        ),
         "word_lists": _numbered("word_no", _word_lists()),
     }
     for name, rows in tables.items():
@@ -134,10 +139,13 @@ class _Maker(random.Random):
 
     def vacancy(self) -> dict:
         def section() -> dict:
-            fields = {EXPORT_SPELLING.get(name, name): value for name, value in self.members(JOB).items()}
-            return self.patchy(fields | {"cliente": "Acme", "nivel_profissional": "x"}, None, chance=0.6)
+            members = self.members(JOB).items()
+            fields = {EXPORT_SPELLING.get(name, name): value for name, value in members}
+            extras = {"cliente": "Acme", "nivel_profissional": "x"}
+            return self.patchy(fields | extras, None, chance=0.6)
 
-        sections = {"informacoes_basicas": section(), "perfil_vaga": section(), "beneficios": section()}
+        names = ("informacoes_basicas", "perfil_vaga", "beneficios")
+        sections = {name: section() for name in names}
         return self.patchy(sections, None, [], "texto")
 
     def listing(self) -> dict:
@@ -175,7 +183,8 @@ class _Maker(random.Random):
 
     def prediction(self, number: int) -> dict:
         def payload(side: Side) -> str | None:
-            strays = {name: self.choice(VALUES) for name in ("nivel profissional", "cidade", "local")}
+            names = ("nivel profissional", "cidade", "local")
+            strays = {name: self.choice(VALUES) for name in names}
             return self.json(self.patchy(strays, chance=1.6) | self.patchy(self.members(side)))
 
         return {
@@ -183,7 +192,7 @@ class _Maker(random.Random):
             "ts": self.instant(),
             JOB.code: self.choice(JOB_CODES[:8]),
             APPLICANT.code: self.choice(APPLICANT_CODES[:24]),
-            "predicted_probability": self.choice([0.0, 0.3, 0.7, 1.0, self.random(), self.random()]),
+            "predicted_probability": self.choice([0, 0.3, 0.7, 1, self.random(), self.random()]),
             "actual_outcome": self.choice([None, None, None, True, False]),
             **{side.payload: payload(side) for side in SIDES},
         }
@@ -222,7 +231,7 @@ class _Maker(random.Random):
             "endpoint": self.choice(["/predict", "/predict", "/feedback", "/predict/", "", None]),
             "status_code": self.choice(["200", "200", "200", "500", "503", "5\n\n", "5000", None]),
             "feature_name": self.choice(["local", "", None]),
-            "value": self.choice([None, -1.0, 0.005, 0.075, 10.0, 1e6, self.random(), self.random()]),
+            "value": self.choice([None, -1, 0.005, 0.075, 10, 1e6, self.random(), self.random()]),
         }
 
     def model(self, version: str, overlap: float) -> list[dict]:

@@ -34,8 +34,9 @@ def design_matrix(
         weights /= np.where(norms > 0, norms, 1)
         columns |= {(side.term_block, term): column for term, column in zip(terms, weights.T)}
     for name in CATEGORIES:
-        for value in sorted({pair[name] or "" for pair in fitted_on}):
-            columns["category", f"{name}_{value}"] = np.array([(p[name] or "") == value for p in pairs])
+        values = [pair[name] or "" for pair in pairs]
+        for known in sorted({pair[name] or "" for pair in fitted_on}):
+            columns["category", f"{name}_{known}"] = np.array([value == known for value in values])
     for side in SIDES:
         lowered = [(pair[side.text] or "").lower() for pair in pairs]
         for skill in words.skills:
@@ -69,7 +70,8 @@ class Objective:
         for _ in range(50):
             chance = sigmoid(self.matrix @ solution)
             curvature = (self.matrix.T * self.weights * chance * (1 - chance)) @ self.matrix
-            solution -= np.linalg.solve(curvature + np.diag(self.penalised), self.gradient(solution))
+            hessian = curvature + np.diag(self.penalised)
+            solution -= np.linalg.solve(hessian, self.gradient(solution))
         assert np.linalg.norm(self.gradient(solution)) < 1e-8
         return solution
 

@@ -17,7 +17,7 @@ from tests.helpers import at, frame, rows_of
 NOT_OBJECTS = [
     *[None, "", " ", "null", "7", "true", '""', '"{}"', "[]", "[{}]"],
     *['{"a": "x"', '{"a": "x"} junk', "{}{}", "{},{}", "{}]", "{},0]", '{"a": "x",}', "{'a': 'x'}"],
-    *['{"a": NaN}', '{"a": 01}', '{"b": "\t"}', '{"b": "\\q"}', '{"b": [1,]}', "﻿{}"],
+    *['{"a": NaN}', '{"a": 01}', '{"b": "\t"}', '{"b": "\\q"}', '{"b": [1,]}', "\ufeff{}"],
 ]
 
 OBJECTS = {
@@ -62,7 +62,7 @@ def test_stop_words_go_but_repeats_stay(spark):
 
 def test_collapse_knows_all_white_space(spark):
     spaces = "".join(char for char in map(chr, range(sys.maxunicode + 1)) if char.isspace())
-    assert evaluate(spark, text.collapse("x"), f"{spaces}a{spaces}b​{spaces}") == "a b​"
+    assert evaluate(spark, text.collapse("x"), f"{spaces}a{spaces}b\u200b{spaces}") == "a b\u200b"
 
 
 def test_skills_are_literal_substrings(spark):

@@ -80,7 +80,8 @@ def test_a_hot_group_is_ranked_by_many_tasks(spark, skewed, groups):
 
 @pytest.mark.parametrize("count", [3, 1500])
 def test_first_rows_of_each_group(spark, skewed, count):
-    result = ordered.first_rows(frame(spark, SCHEMA, skewed), ["key"], [-F.col("score"), "id"], count)
+    rows = frame(spark, SCHEMA, skewed)
+    result = ordered.first_rows(rows, ["key"], [-F.col("score"), "id"], count)
     expected = [row[:5] for row in running_by_hand(skewed, True) if row[4] <= count]
     assert_same_rows(result, expected)
 

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from pathlib import Path
 
 import pytest
 from hypothesis import Phase, given, settings
@@ -13,8 +14,9 @@ from shortlist.operators import exports as flat
 from shortlist.operators import pairs
 from shortlist.plans import prepare
 from shortlist.queries import exports as queries
+from shortlist.queries.dataset import Dataset
 from shortlist.sources.exports import ExportPaths, read_keyed_json
-from shortlist.sources.inputs import APPLICANTS, TRAINING_PAIRS
+from shortlist.sources.inputs import APPLICANTS, TRAINING_PAIRS, read_word_lists
 from shortlist.sources.pair_csv import read_pair_csv, write_pair_csv
 from shortlist.sources.table import Table
 from tests.helpers import assert_same_rows, frame, records_of, rows_of
@@ -27,7 +29,11 @@ RECORDS = {
             "infos_basicas": {"nome": "Ana", "objetivo_profissional": " Dados ", "local": "Sul"},
             "informacoes_pessoais": {"idade": 30, "local": None, "idioma": "pt"},
             "cv": "Python\ne SQL",
-            "historico_profissional": [{"descricao_atividades": "ETL"}, {}, {"descricao_atividades": "BI"}],
+            "historico_profissional": [
+                {"descricao_atividades": "ETL"},
+                {},
+                {"descricao_atividades": "BI"},
+            ],
         },
         "002": {},
         "003": "not a record",
@@ -47,7 +53,10 @@ RECORDS = {
                 {"codigo": "1"},
             ],
         },
-        "V2": {"titulo": "Só título", "prospects": [{"codigo": "002", "situacao_candidado": "aprovado"}]},
+        "V2": {
+            "titulo": "Só título",
+            "prospects": [{"codigo": "002", "situacao_candidado": "aprovado"}],
+        },
     },
 }
 
@@ -57,7 +66,8 @@ def exports(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("exports")
     for name, records in RECORDS.items():
         (folder / f"{name}.json").write_text(json.dumps(records, indent=2))
-    return ExportPaths(*[str(folder / f"{name}.json") for name in RECORDS], keyed_json=True).read(spark)
+    files = [str(folder / f"{name}.json") for name in RECORDS]
+    return ExportPaths(*files, keyed_json=True).read(spark)
 
 
 def test_the_job_labels_reports_and_quarantines(spark, exports, tmp_path):
@@ -66,7 +76,7 @@ def test_the_job_labels_reports_and_quarantines(spark, exports, tmp_path):
     assert report == prepare.PrepareReport(removed=1, kept=3, hired=1, not_hired=2)
     written = prepare.read_prepared_pairs(spark, str(tmp_path))
     assert written.columns == ["pair_id", APPLICANT.text, JOB.text, *CATEGORIES, "contratado"]
-    shown = ["pair_id", APPLICANT.text, JOB.text, "nivel_profissional", "local", "pais", "contratado"]
+    shown = [*written.columns[:4], "local", "pais", "contratado"]
     assert rows_of(written.select(shown)) == [
         ("V1:0", "Dados ETL BI Python e SQL", "Analista", "Pleno", "", "NA", 1),
         ("V1:2", "", "Analista", "Pleno", "", "NA", 0),
@@ -78,7 +88,8 @@ def test_the_job_labels_reports_and_quarantines(spark, exports, tmp_path):
 
 def test_details_keep_other_fields_and_suffix_clashes(exports):
     (details,) = records_of(pairs.pair_details(exports).where("pair_id = 'V1:0'"))
-    assert (details["nota"], details["idioma_applicant"], details["idioma_job"]) == ("boa", "pt", "en")
+    assert details["nota"] == "boa"
+    assert (details["idioma_applicant"], details["idioma_job"]) == ("pt", "en")
     assert not {"Ana", "Acme", "001", "V1", 30} & set(details.values())
 
 
@@ -116,7 +127,7 @@ def test_the_last_entry_of_a_code_wins_across_and_within_files(spark, tmp_path):
 def test_a_malformed_file_is_named(spark, tmp_path, content):
     (tmp_path / "fine.json").write_text('{"1": {}}')
     (tmp_path / "broken.json").write_bytes(content)
-    with pytest.raises((PySparkException, ValueError), match=r"Malformed export file: \S*broken.json"):
+    with pytest.raises((PySparkException, ValueError), match=r"Malformed export file: \S*/broken"):
         read_keyed_json(spark, str(tmp_path), "code").collect()
 
 
@@ -132,7 +143,7 @@ def test_missing_files_are_named(spark, tmp_path):
 @settings(max_examples=4, deadline=None, derandomize=True, phases=[Phase.generate])
 @given(st.lists(st.text(), min_size=30, max_size=30))
 def test_csv_keeps_any_text(spark, tmp_path_factory, drawn):
-    pieces = ["", '"', "\\", ",", "\n", "\r", " ", "\t", "\0", "﻿", "#", "a"]
+    pieces = ["", '"', "\\", ",", "\n", "\r", " ", "\t", "\0", "\ufeff", "#", "a"]
     texts = [*drawn, *[a + b + c for a in pieces for b in pieces for c in pieces], "x\r\n" * 10**6]
     rows = [(number, text, text[::-1], *[text[:9]] * 9, 1) for number, text in enumerate(texts)]
     folder = str(tmp_path_factory.mktemp("csv"))
@@ -153,12 +164,18 @@ def test_csv_from_elsewhere_is_read_by_header(spark, tmp_path):
     path = tmp_path / "pairs.csv"
     header = f"contratado,extra,{JOB.text},{APPLICANT.text},nivel profissional"
     path.write_bytes(f"{header}\r\n1,x,vaga,None,Pleno\r\n".encode())
-    assert rows_of(read_pair_csv(spark, str(path))) == [("1", None, "vaga", "Pleno", *[None] * 8, 1)]
+    (row,) = rows_of(read_pair_csv(spark, str(path)))
+    assert row == ("1", None, "vaga", "Pleno", *[None] * 8, 1)
     path.write_text("contratado\n1\n")
     with pytest.raises(ValueError, match=JOB.text):
         read_pair_csv(spark, str(path))
 
 
+def test_word_lists_can_come_from_a_table_or_a_file(spark, sample_dir):
+    example = Path(__file__).parents[1] / "examples" / "word_lists.toml"
+    assert read_word_lists(spark, str(example)) == Dataset(spark, sample_dir).words
+
+
 def test_an_empty_table_is_profiled_with_zeros(spark):
     profile = pairs.column_profile(frame(spark, "id bigint, `a.b` string", []))
     assert rows_of(profile) == [("a.b", "string", 0, 0, 0), ("id", "bigint", 0, 0, 0)]

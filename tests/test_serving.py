@@ -106,7 +106,7 @@ def test_a_call_targets_the_newest_prediction_logged_by_then(spark):
 
 
 def test_feedback_changes_only_outcomes_and_only_when_the_run_succeeds(spark, log, tmp_path):
-    logged = [prediction(1, at(0), outcome=False), prediction(2, at(1), outcome=True, applicant="B")]
+    logged = [prediction(1, at(0), 0.5, False), prediction(2, at(1), 0.5, True, "B")]
     log.start_from(frame(spark, PREDICTIONS.schema, logged))
     before = rows_of(log.read())
     weeks_later = at(40_000)

@@ -68,7 +68,8 @@ def test_a_request_that_comes_again_after_a_rollover_is_not_scored_again(
 def test_an_older_call_that_arrives_later_changes_nothing(spark, feeder, tmp_path):
     log = PredictionLog(spark, str(tmp_path / "log"))
     log.start_from(frame(spark, PREDICTIONS.schema, [prediction(1, at(0))]))
-    feed = feeder(lambda calls: serving.start_applying_feedback(calls, log, str(tmp_path)), FEEDBACK)
+    output = str(tmp_path)
+    feed = feeder(lambda calls: serving.start_applying_feedback(calls, log, output), FEEDBACK)
     for calls in ([call(1, at(9), True)], [call(2, at(8), False), call(1, at(9), True)]):
         feed(calls)
         assert rows_of(log.read().select("actual_outcome", "feedback_id")) == [(True, 1)]
@@ -91,12 +92,16 @@ def test_a_late_prediction_takes_its_call_over_from_another_hour(spark, feeder,
     assert hours() == [(at(60), 1, 0)]
 
 
-def test_revised_ticks_equal_the_batch_result_after_a_failure(spark, feeder, stored_calls, tmp_path):
+def test_revised_ticks_equal_the_batch_after_a_failure(spark, feeder, stored_calls, tmp_path):
     settings = DriftSettings(label_delay=timedelta(minutes=10))
     calls = stored_calls(call(1, at(7), True))
     monitor = RevisingDriftMonitor(spark, calls, str(tmp_path / "stream"), settings)
     feed = feeder(monitor.start, PREDICTIONS)
-    first = [prediction(1, at(-9)), prediction(2, at(-2), 0.9), prediction(3, at(-1), 0.1, False, "B")]
+    first = [
+        prediction(1, at(-9)),
+        prediction(2, at(-2), 0.9),
+        prediction(3, at(-1), 0.1, False, "B"),
+    ]
     takes_the_call = prediction(4, at(6), local="Sul")
 
     feed(first)
@@ -113,7 +118,7 @@ def test_revised_ticks_equal_the_batch_result_after_a_failure(spark, feeder, sto
     assert_same_rows(monitor.metrics.read(), batch.metrics.read())
 
 
-def test_frozen_ticks_are_emitted_once_and_late_rows_set_aside(spark, feeder, stored_calls, tmp_path):
+def test_frozen_ticks_come_once_and_late_rows_are_set_aside(spark, feeder, stored_calls, tmp_path):
     monitor = FrozenDriftMonitor(spark, stored_calls(), str(tmp_path / "drift"))
     feed = feeder(monitor.start, PREDICTIONS)
 
@@ -123,15 +128,17 @@ def test_frozen_ticks_are_emitted_once_and_late_rows_set_aside(spark, feeder, st
 
     feed([prediction(1, at(-7)), prediction(2, at(-2)), prediction(3, at(5.5))])
     assert local_drift() == [(at(0), 0)], "the tick at five is still within its grace"
+    late, in_grace = prediction(4, at(-1), local="x"), prediction(5, at(4), local="x")
     with interrupted_at("metrics"):
-        feed([prediction(4, at(-1), local="x"), prediction(5, at(4), local="x"), prediction(6, at(6))])
+        feed([late, in_grace, prediction(6, at(6))])
     feed()
     assert local_drift() == [(at(0), 0), (at(5), 1)]
     assert rows_of(monitor.late_rows().select("id")) == [(4,)]
 
 
 def test_frozen_ticks_are_among_those_of_the_batch_monitor(spark, sample_dir):
-    frozen = rows_of(streams.stream_frozen_drift_ticks(spark, sample_dir).where("feature_name > ''"))
+    metrics = streams.stream_frozen_drift_ticks(spark, sample_dir)
+    frozen = rows_of(metrics.where("feature_name IS NOT NULL"))
     keys = [row[:2] for row in frozen]
     assert 0 < len(keys) == len(set(keys))
     assert set(keys) <= {row[:2] for row in rows_of(run_sql(drift_sql.MONITOR_DRIFT, sample_dir))}

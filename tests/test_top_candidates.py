@@ -17,11 +17,12 @@ COUNT = 4
 
 def best_of_all_pairs(applicants, jobs, hires, reward, intercept):
     for job, (job_logit, wanted) in jobs.items():
-        scored = [
-            (code, 1 / (1 + math.exp(-(logit + job_logit + reward * len({*has} & {*wanted}) + intercept))))
+        logits = {
+            code: intercept + logit + job_logit + reward * len({*has} & {*wanted})
             for code, (logit, has) in applicants.items()
             if (job, code) not in hires
-        ]
+        }
+        scored = [(code, 1 / (1 + math.exp(-logit))) for code, logit in logits.items()]
         scored.sort(key=lambda pair: (-round(pair[1], 9), pair[0]))
         yield from ((job, rank, *pair) for rank, pair in enumerate(scored[:COUNT], 1))
 
@@ -31,17 +32,18 @@ def best_of_all_pairs(applicants, jobs, hires, reward, intercept):
 def test_equals_all_pairs(spark, reward):
     draw = random.Random(3)
 
-    def part(spread):
-        return draw.gauss(0, spread), sorted(draw.sample(range(8), draw.choice([0, 1, 2, 3, 5, 8])))
+    def part():
+        return draw.gauss(0, 1), sorted(draw.sample(range(8), draw.choice([0, 1, 2, 3, 5, 8])))
 
     # A third of the applicants are copies near the top, and some differ only by float noise.
-    copied = 2.5, [1, 2]
+    copy, near_copy = (2.5, [1, 2]), (2.5 + 1e-13, [1, 2])
     applicants = {
-        f"a{number}": draw.choice([copied, copied, (2.5 + 1e-13, [1, 2]), part(1), part(1), part(1)])
+        f"a{number}": draw.choice([copy, copy, near_copy, part(), part(), part()])
         for number in range(400)
     }
-    jobs = {f"j{number}": part(1) for number in range(40)}
-    jobs |= {"certain": (22.0, [1]), "hopeless": (-60.0, [3]), "filled": part(1), "busy": (0.0, [1, 2])}
+    jobs = {f"j{number}": part() for number in range(40)}
+    jobs |= {"certain": (22.0, [1]), "hopeless": (-60.0, [3])}
+    jobs |= {"filled": part(), "busy": (0.0, [1, 2])}
     codes = list(applicants)
     hires = {(draw.choice(list(jobs)), draw.choice(codes)) for _ in range(300)}
     hires |= {("busy", code) for code in codes[:250]}

@@ -41,7 +41,8 @@ def assert_near_exact(scored, pairs, words, held_out_texts=False, max_terms=5000
 
 
 def roc_area(rows):
-    hired, others = ([row["probability"] for row in rows if row[LABEL] == label] for label in (1, 0))
+    hired = [row["probability"] for row in rows if row[LABEL]]
+    others = [row["probability"] for row in rows if not row[LABEL]]
     return np.mean([(high > low) + (high == low) / 2 for high in hired for low in others])
 
 
@@ -49,7 +50,8 @@ def roc_area(rows):
 def trained(spark, awkward, tmp_path_factory):
     store = ModelStore(spark, str(tmp_path_factory.mktemp("models")))
     settings = train.TrainingSettings(max_terms=12, test_share=0.3, threshold=0.5)
-    return store, train.train_model(awkward.read(TRAINING_PAIRS), awkward.words, store, "7/a", settings)
+    pairs = awkward.read(TRAINING_PAIRS)
+    return store, train.train_model(pairs, awkward.words, store, "7/a", settings)
 
 
 @pytest.mark.parametrize(
@@ -80,7 +82,8 @@ def test_a_split_is_exact_even_and_depends_only_on_rows_and_seed(spark):
 @pytest.mark.parametrize(("negatives", "positives", "held_out"), [(0, 0, 0), (1, 0, 1), (9, 1, 2)])
 def test_tiny_tables_are_split_too(spark, negatives, positives, held_out):
     split = splits.with_split(labelled(spark, negatives, positives))
-    assert (split.count(), split.where("split = 'test'").count()) == (negatives + positives, held_out)
+    assert split.count() == negatives + positives
+    assert split.where("split = 'test'").count() == held_out
 
 
 def test_the_split_query_holds_out_a_fifth(spark, awkward_dir):
@@ -112,7 +115,8 @@ def test_the_fit_reaches_the_optimum_despite_thousands_of_rare_terms(spark, larg
 def test_training_gives_the_exact_model(awkward, trained):
     _, run = trained
     assert run.summary["converged"]
-    assert_near_exact(run.scored, records_of(awkward.read(TRAINING_PAIRS)), awkward.words, max_terms=12)
+    pairs = records_of(awkward.read(TRAINING_PAIRS))
+    assert_near_exact(run.scored, pairs, awkward.words, max_terms=12)
 
 
 def test_the_reloaded_model_scores_as_it_did_in_training(awkward, trained):
@@ -155,13 +159,12 @@ def test_retraining_holds_the_last_day_out_of_features_and_fit(spark, awkward, a
     )
     pairs = run_sql(statement, awkward_dir).to_pylist()
     result = queries.retrain_from_feedback(spark, awkward_dir)
-    assert_same_rows(
-        result.drop("new_probability"),
-        [
-            (p["id"], "test" if p["ts"].day == 11 else "train", p[LABEL] == 1, p["predicted_probability"])
-            for p in pairs
-        ],
-    )
+    split_of_day = {10: "train", 11: "test"}
+    expected = [
+        (pair["id"], split_of_day[pair["ts"].day], pair[LABEL] == 1, pair["predicted_probability"])
+        for pair in pairs
+    ]
+    assert_same_rows(result.drop("new_probability"), expected)
     scored = result.withColumnsRenamed({"id": "pair_id", "new_probability": "probability"})
     assert_near_exact(scored, pairs, awkward.words, held_out_texts=True)
 
@@ -177,7 +180,8 @@ def test_cross_validation_scores_each_fold_with_the_model_that_left_it_out(awkwa
     for (penalty, fold), area in result.areas.items():
         rows = np.array([scored[pair["pair_id"], penalty] for pair in pairs])
         left_out = np.array([row["fold"] == fold for row in rows])
-        exact = brute_force.exact_probabilities(matrix, [p[LABEL] for p in pairs], ~left_out, penalty)
+        labels = [row[LABEL] for row in rows]
+        exact = brute_force.exact_probabilities(matrix, labels, ~left_out, penalty)
         errors = exact[left_out] - [row["probability"] for row in rows[left_out]]
         assert np.abs(errors).mean() < PROBABILITY_TOLERANCE
         assert area == pytest.approx(roc_area(rows[left_out]))
@@ -186,7 +190,7 @@ def test_cross_validation_scores_each_fold_with_the_model_that_left_it_out(awkwa
 
 
 def test_pairs_without_any_text_or_word_list_can_be_trained_on(spark, tmp_path):
-    rows = [{"pair_id": number, "local": "ab"[number % 2], LABEL: number % 2} for number in range(20)]
+    rows = [{"pair_id": row, "local": "ab"[row % 2], LABEL: row % 2} for row in range(20)]
     pairs, store = frame(spark, TRAINING_PAIRS.schema, rows), ModelStore(spark, str(tmp_path))
     train.train_model(pairs, WordLists(), store, "1")
     model = store.load("1")
@@ -197,8 +201,9 @@ def test_pairs_without_any_text_or_word_list_can_be_trained_on(spark, tmp_path):
 
 def test_training_on_one_label_fails_and_publishes_nothing(spark, awkward, tmp_path):
     store = ModelStore(spark, str(tmp_path))
+    not_hired = awkward.read(TRAINING_PAIRS).where(f"{LABEL} = 0")
     with pytest.raises(ValueError, match="labels 0 and 1"):
-        train.train_model(awkward.read(TRAINING_PAIRS).where(f"{LABEL} = 0"), awkward.words, store, "1")
+        train.train_model(not_hired, awkward.words, store, "1")
     assert store.versions() == []
 
 
