@@ -40,14 +40,23 @@ def roc_area() -> Column:
 
 
 def summarize(
-    counts: DataFrame, groups: Sequence[str] = (), threshold: float = HIRE_THRESHOLD
+    counts: DataFrame,
+    groups: Sequence[str] = (),
+    threshold: float = HIRE_THRESHOLD,
+    decimals: int | None = None,
 ) -> DataFrame:
     """Per group: totals, the hired class's measures at a threshold, and both curves' areas.
 
     ``pr_auc`` is the trapezoid area from the point (recall 0, precision 1), not average precision.
+    With ``decimals``, the areas take scores as tied if they are equal to that many places.
     """
-    chosen = predicts_hire("score", threshold)
+    chosen = predicts_hire("score", threshold).cast("int")
     rows = F.col("positives") + F.col("negatives")
+    counts = counts.withColumns({"chosen": chosen * rows, "chosen_hits": chosen * counts.positives})
+    if decimals is not None:
+        counts = counts.groupBy(*groups, F.round("score", decimals).alias("score")).agg(
+            *[F.sum(name).alias(name) for name in counts.drop(*groups, "score").columns]
+        )
     before = F.try_divide(F.col("hits") - F.col("positives"), F.col("selected") - rows)
     mean_precision = (F.col("hits") / F.col("selected") + F.coalesce(before, F.lit(1.0))) / 2
     pr_area = F.try_divide(F.sum(F.col("positives") * mean_precision), F.sum("positives"))
@@ -56,8 +65,8 @@ def summarize(
         F.count("*").alias("thresholds"),
         _total("positives").alias("positives"),
         _total("negatives").alias("negatives"),
-        _total(F.when(chosen, rows)).alias("selected"),
-        _total(F.when(chosen, F.col("positives"))).alias("hits"),
+        _total("chosen").alias("selected"),
+        _total("chosen_hits").alias("hits"),
         roc_area().alias("roc_auc"),
         pr_area.alias("pr_auc"),
     )

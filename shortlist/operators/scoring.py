@@ -12,14 +12,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.domain import CATEGORIES, HIRE_THRESHOLD, SIDES, Side
+from shortlist.domain import CATEGORIES, HIRE_THRESHOLD, LABEL, RANK_DECIMALS, SIDES, Side
 from shortlist.functions.arrays import array_literal, array_total
 from shortlist.functions.measures import best_first, predicts_hire, sigmoid
 from shortlist.functions.text import skill_positions
 from shortlist.model import CATEGORY_BLOCK, Model
-from shortlist.operators import features
+from shortlist.operators import evaluation, features
 from shortlist.operators.joins import once_per_value
 from shortlist.operators.ordered import first_rows
+from shortlist.session import numbered_rows
 
 
 def part_column(side: Side) -> str:
@@ -94,6 +95,25 @@ def with_decision(scored: DataFrame, threshold: float = HIRE_THRESHOLD) -> DataF
     return scored.withColumn("predicted", predicts_hire("probability", threshold).cast("int"))
 
 
+def compare_models(pairs: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """Each model's measures on the same labelled pairs, which are tokenised only once."""
+    named = {f"model{number}": model for number, model in enumerate(models)}
+    per_model = F.posexplode(F.array(*named)).alias("model_no", "probability")
+    scores = with_probabilities(pairs, named).select(LABEL, per_model)
+    counts = evaluation.score_counts(scores, scores.probability, F.col(LABEL) == 1, ["model_no"])
+    summaries = evaluation.summarize(counts, ["model_no"], decimals=RANK_DECIMALS).selectExpr(
+        "*", "positives + negatives AS pairs", "selected AS predicted_hires"
+    )
+    versions = [model.version for model in models]
+    figures = ["pairs", "predicted_hires", "precision", "recall", "f1"]
+    return (
+        numbered_rows(pairs.sparkSession, versions, "model_no", "model_version")
+        .join(summaries, "model_no", "left")
+        .fillna(0, figures)
+        .select("model_version", *figures, "roc_auc")
+    )
+
+
 def strongest_features(pairs: DataFrame, model: Model, count: int = 5) -> DataFrame:
     """The features that move each pair's log-odds the most, with their signed contribution."""
     spark = pairs.sparkSession

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shortlist.domain import WordLists
 from shortlist.operators import features, vocabulary
-from shortlist.queries.dataset import Dataset
-from shortlist.sources.inputs import TRAINING_PAIRS
+from shortlist.queries.dataset import SERVING_VERSION, Dataset
+from shortlist.sources.inputs import MODEL_FEATURES, TRAINING_PAIRS
+from shortlist.sources.model_store import model_from_table
 
 
 def tokenize_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,8 @@ def one_hot_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving model's indicators that each pair sets. A value it has not seen sets none."""
     data = Dataset(spark, data_dir)
-    return features.set_indicators(data.read(TRAINING_PAIRS), data.model().space)
+    model = model_from_table(data.read(MODEL_FEATURES), WordLists(), SERVING_VERSION)
+    return features.set_indicators(data.read(TRAINING_PAIRS), model.space)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

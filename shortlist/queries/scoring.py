@@ -1,10 +1,9 @@
 """Scoring pairs and requests with saved models."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shortlist.domain import APPLICANT, CODES, JOB, LABEL, RANK_DECIMALS
-from shortlist.operators import evaluation, requests, scoring
+from shortlist.domain import APPLICANT, CODES, JOB
+from shortlist.operators import requests, scoring
 from shortlist.plans import rank
 from shortlist.queries.dataset import Dataset
 from shortlist.session import scratch_folder
@@ -26,27 +25,9 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved model's measures on the same labelled pairs, which are tokenised only once."""
+    """Every saved model's measures on the same labelled pairs."""
     data = Dataset(spark, data_dir)
-    models = {f"model{number}": model for number, model in enumerate(data.models())}
-    by_version = F.map_from_arrays(
-        F.lit([model.version for model in models.values()]), F.array(*models)
-    )
-    scores = scoring.with_probabilities(data.read(TRAINING_PAIRS), models).select(
-        LABEL, F.explode(by_version).alias("model_version", "probability")
-    )
-    counts = evaluation.score_counts(
-        scores, F.round("probability", RANK_DECIMALS), F.col(LABEL) == 1, ["model_version"]
-    )
-    return evaluation.summarize(counts, ["model_version"]).selectExpr(
-        "model_version",
-        "positives + negatives AS pairs",
-        "selected AS predicted_hires",
-        "precision",
-        "recall",
-        "f1",
-        "roc_auc",
-    )
+    return scoring.compare_models(data.read(TRAINING_PAIRS), data.models())
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from shortlist.domain import APPLICANT_CODE, JOB_CODE
-from shortlist.functions.json_values import OBJECT, allow_repeated_members, sealed_object
 from shortlist.operators.exports import Exports
-from shortlist.session import materialize, numbered_rows
 from shortlist.sources.inputs import APPLICANTS, PROSPECTS, VACANCIES
+from shortlist.sources.keyed_json import read_keyed_json
 
 
 @dataclass(frozen=True)
@@ -30,42 +28,7 @@ class ExportPaths:
                 PROSPECTS.read(spark, self.prospects),
             )
         return Exports(
-            materialize(read_keyed_json(spark, self.applicants, APPLICANT_CODE)),
-            materialize(read_keyed_json(spark, self.vacancies, JOB_CODE)),
-            materialize(read_keyed_json(spark, self.prospects, JOB_CODE)),
+            read_keyed_json(spark, self.applicants, APPLICANT_CODE),
+            read_keyed_json(spark, self.vacancies, JOB_CODE),
+            read_keyed_json(spark, self.prospects, JOB_CODE),
         )
-
-
-def read_keyed_json(spark: SparkSession, path: str, code: str) -> DataFrame:
-    """The entries of UTF-8 files that each hold one JSON object from code to record.
-
-    ``entry_no`` rises through the files in name order, and a code that recurs keeps every entry. A
-    missing or malformed file is an error that names it. One object cannot be split, so each file is
-    read by one task: a large export has to come as many files.
-    """
-    files = spark.read.format("binaryFile").load(path).withColumn("file", F.input_file_name())
-    allow_repeated_members(files)
-    numbered = files.join(_file_numbers(files, path), "file")
-
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    failure = F.raise_error(F.concat(F.lit("Malformed export file: "), "file"))
-    entries = F.posexplode(F.coalesce(sealed_object(F.col("text"), OBJECT), failure))
-    return (
-        numbered.withColumn("text", text)
-        .select("file_no", entries.alias("position", code, "record"))
-        .select(
-            (F.col("file_no") * 2**32 + F.col("position")).alias("entry_no"),
-            code,
-            F.to_json("record").alias("record_json"),
-        )
-    )
-
-
-def _file_numbers(files: DataFrame, path: str) -> DataFrame:
-    """Number the files by name. Spark skips empty ones, so they are looked for here."""
-    names = sorted(files.inputFiles())
-    if not names:
-        raise FileNotFoundError(f"No export files at {path}")
-    if empty := set(names).difference(name for (name,) in files.select("file").collect()):
-        raise ValueError(f"Malformed export file: {min(empty)} is empty")
-    return numbered_rows(files.sparkSession, names, "file_no", "file")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shortlist.domain import APPLICANT, APPLICANT_CODE, CATEGORIES, JOB, JOB_CODE, LABEL, WordLists
 from shortlist.period import ALL_TIME, Period
@@ -25,11 +26,17 @@ class Input:
 
     def read(self, spark: SparkSession, path: str, period: Period = ALL_TIME) -> DataFrame:
         """Read plain Parquet, or a table that one of the jobs has published."""
-        plain = spark.read.schema(self.schema)
+        schema = StructType.fromDDL(self.schema)
         published = Table(spark, path, self.time_column)
         if published.exists():
-            return published.read(period).select(*plain.parquet().columns)
-        return plain.parquet(path).where(period.holds(self.time_column))
+            stored = rows = published.read(period)
+        else:
+            stored = spark.read.parquet(path)
+            rows = spark.read.schema(schema).parquet(path).where(period.holds(self.time_column))
+        # Under a given schema, Spark would fill a column that the files lack with nulls.
+        if absent := [name for name in schema.names if name not in stored.columns]:
+            raise ValueError(f"The {self.name} table at {path} lacks the columns {absent}")
+        return rows.select(*schema.names)
 
     def stream(self, spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
         """Follow the Parquet files that appear anywhere under a folder."""

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -15,11 +16,12 @@ from shortlist.operators import pairs
 from shortlist.plans import prepare
 from shortlist.queries import exports as queries
 from shortlist.queries.dataset import Dataset
-from shortlist.sources.exports import ExportPaths, read_keyed_json
+from shortlist.sources.exports import ExportPaths
 from shortlist.sources.inputs import APPLICANTS, TRAINING_PAIRS, read_word_lists
+from shortlist.sources.keyed_json import LARGEST_WHOLE_FILE, read_keyed_json
 from shortlist.sources.pair_csv import read_pair_csv, write_pair_csv
 from shortlist.sources.table import Table
-from tests.helpers import assert_same_rows, frame, records_of, rows_of
+from tests.helpers import assert_same_rows, configured, frame, records_of, rows_of
 
 WORDS = WordLists(excluded_statuses=("Inscrito",), hired_statuses=("Aprovado",))
 
@@ -122,13 +124,39 @@ def test_the_last_entry_of_a_code_wins_across_and_within_files(spark, tmp_path):
     assert rows_of(flat.flatten_applicants(entries, {})) == [("07", "nová", ""), ("7", "2", "")]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_file_is_read_in_splits_whatever_its_strings_hold(spark, tmp_path):
+    draw = random.Random(2)
+
+    def text():
+        return "".join(draw.choices(['"', "\\", "}", "{", "[", "]", ",", "ç", '}, "x": {'], k=4))
+
+    def record():
+        nested = {text(): text(), "list": [{}, [{text(): None}], text()], "inner": {"a": {}}}
+        return draw.choice([nested, nested, nested, {}, None, text(), [{}]])
+
+    dense, small, indented = ({text(): record() for _ in range(count)} for count in (300, 2, 200))
+    (tmp_path / "a.json").write_text(json.dumps(dense, ensure_ascii=False), encoding="utf-8")
+    (tmp_path / "b.json").write_text(json.dumps(small))
+    (tmp_path / "c.json").write_text(json.dumps(indented, indent=1) + "\n")
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        entries = rows_of(read_keyed_json(spark, str(tmp_path), "code", largest_whole_file=1000))
+    in_order = [*dense.items(), *small.items(), *indented.items()]
+    assert [(code, json.loads(record)) for _, code, record in entries] == in_order
+
+
 # The contents are damaged on purpose.
-@pytest.mark.parametrize("content", [b'{"1": {', b"", b"[]", b"{} {}", b'{"1": {"cv": "\xff"}}'])
-def test_a_malformed_file_is_named(spark, tmp_path, content):
+@pytest.mark.parametrize("largest_whole_file", [LARGEST_WHOLE_FILE, 0])
+@pytest.mark.parametrize(
+    "content",
+    [b"", b"[{}]", b'{"1": {}', b'{"1": {} ', b'{"1": {} "2": {}}', b"{} {}", b'{"\xff": {}}'],
+)
+def test_a_malformed_file_is_named(spark, tmp_path, content, largest_whole_file):
     (tmp_path / "fine.json").write_text('{"1": {}}')
     (tmp_path / "broken.json").write_bytes(content)
     with pytest.raises((PySparkException, ValueError), match=r"Malformed export file: \S*/broken"):
-        read_keyed_json(spark, str(tmp_path), "code").collect()
+        read_keyed_json(spark, str(tmp_path), "code", largest_whole_file)
 
 
 def test_missing_files_are_named(spark, tmp_path):

@@ -98,6 +98,12 @@ def test_a_missing_table_is_an_error(spark, tmp_path):
         Input("any", SCHEMA).read(spark, str(tmp_path / "nothing"))
 
 
+def test_an_input_without_one_of_its_columns_is_an_error(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "ids"))
+    with pytest.raises(ValueError, match="lacks the columns .'ts'."):
+        Input("any", SCHEMA).read(spark, str(tmp_path / "ids"))
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "anything")
 
