@@ -24,7 +24,12 @@ logger = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 1000
 
-_ROWS_PER_SOLVER_TASK = 20_000
+# The solver stops when the objective has improved by less than this share over twenty iterations.
+_TOLERANCE = 1e-5
+
+# Every iteration is a Spark job, so its tasks must be large enough to be worth starting.
+_ROWS_PER_SOLVER_TASK = 50_000
+
 _BALLAST_VALUE = 1e9
 _BALLAST_SQUARES = 100.0
 
@@ -91,6 +96,7 @@ def fit_logistic(
         regParam=1 / (penalty_c * total),
         standardization=False,
         maxIter=max_iterations,
+        tol=_TOLERANCE,
         rawPredictionCol="",
         predictionCol="",
     ).fit(rows.coalesce(math.ceil(total / _ROWS_PER_SOLVER_TASK)))

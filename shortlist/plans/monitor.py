@@ -53,12 +53,13 @@ class DriftMonitor:
     def catch_up(self, end: datetime | None = None) -> MonitorReport:
         """Compute the ticks from where the last catch-up stopped, up to ``end`` if it is given.
 
-        Ticks after the newest prediction may still gain rows, so the next catch-up repeats them.
+        The last ticks may still gain rows or feedback, so the next catch-up repeats them.
         """
         stopped = self.metrics.manifest().marks.get("caught_up_to")
         ticks = Period(stopped and datetime.fromisoformat(stopped), end)
         logged = Period.spanning(PREDICTIONS.read(self.spark, self.predictions_path, ticks), "ts")
-        return self._run(ticks, caught_up_to=max(logged.end, ticks.start or EPOCH).isoformat())
+        settled = max(logged.end - self.settings.label_delay, ticks.start or EPOCH)
+        return self._run(ticks, caught_up_to=settled.isoformat())
 
     def restate(self, ticks: Period = ALL_TIME) -> DataFrame:
         """Recompute the quality of stored ticks with all feedback, and return the changes."""

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from shortlist.session import scratch_folder
 
+# A delivery may be only a few files. Small row groups let many tasks share each of them.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 class Inbox:
     """A new folder in the shared scratch space that is written in batches and read as a stream."""
@@ -20,7 +23,7 @@ class Inbox:
 
     def deliver(self, rows: DataFrame) -> None:
         """Add rows."""
-        rows.write.mode("append").parquet(self.path)
+        rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self.path)
 
     def stream(self) -> DataFrame:
         """The stream of all rows delivered, of which there must have been a first batch."""
