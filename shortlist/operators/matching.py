@@ -56,7 +56,7 @@ def rank_candidacies(exports: Exports, model: Model) -> DataFrame:
         sigmoid(scoring.pair_logit(model)).alias("probability"),
         scoring.shared_skills().alias(OVERLAP),
     )
-    return _ranked(scored).withColumn("rank", F.col("rank").cast("int"))
+    return _ranked(scored, JOB_CODE).withColumn("rank", F.col("rank").cast("int"))
 
 
 def rank_pool(exports: Exports, model: Model, words: WordLists, job_code: str | None) -> DataFrame:
@@ -114,5 +114,5 @@ def _parts(profiles: DataFrame, model: Model, side: Side) -> DataFrame:
     return scored.select(side.code, scoring.part_column(side))
 
 
-def _ranked(scored: DataFrame) -> DataFrame:
-    return with_rank(scored, [JOB_CODE], [best_first("probability"), APPLICANT_CODE])
+def _ranked(scored: DataFrame, *groups: str) -> DataFrame:
+    return with_rank(scored, groups, [best_first("probability"), APPLICANT_CODE])
