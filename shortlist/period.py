@@ -33,14 +33,18 @@ class Period:
             raise ValueError("The bounds of a period need a time zone")
 
     @classmethod
-    def spanning(cls, rows: DataFrame, column: str) -> "Period":
-        """The shortest period that holds every row; without rows, an empty one at the epoch."""
-        micros = F.unix_micros(column)
-        first, last = rows.agg(F.min(micros), F.max(micros)).first()
+    def through(cls, first: int | None, last: int | None) -> "Period":
+        """From one microsecond since the epoch through another; without them, an empty period."""
         if first is None:
             return cls(EPOCH, EPOCH)
         return cls(EPOCH + first * MICROSECOND, EPOCH + (last + 1) * MICROSECOND)
 
+    @classmethod
+    def spanning(cls, rows: DataFrame, column: str) -> "Period":
+        """The shortest period that holds every row."""
+        micros = F.unix_micros(column)
+        return cls.through(*rows.agg(F.min(micros), F.max(micros)).first())
+
     def widened(self, before: timedelta = timedelta(), after: timedelta = timedelta()) -> "Period":
         """This period with an earlier start and a later end."""
         return Period(self.start and self.start - before, self.end and self.end + after)

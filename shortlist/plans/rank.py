@@ -35,7 +35,7 @@ class RequestRanker:
 
     def _rank(self, valid: DataFrame) -> None:
         unranked = self.rankings.unseen(valid, _REQUEST_KEY).select(*_REQUEST_KEY)
-        logged = self.log.predictions.read_days_of(valid).join(unranked, _REQUEST_KEY, "left_semi")
+        logged = self.log.predictions.read_around(valid).join(unranked, _REQUEST_KEY, "left_semi")
         self.rankings.append(intake.rank_predictions(logged))
 
 

@@ -41,6 +41,8 @@ class Input:
     def stream(self, spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
         """Follow the Parquet files that appear anywhere under a folder."""
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        # By default Spark ignores a file that is moved in with a date over a week old.
+        reader = reader.option("maxFileAge", "36500d")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.parquet(path)

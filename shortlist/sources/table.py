@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shortlist.functions.clock import utc_day
@@ -67,10 +68,11 @@ class Table:
         rows = self._scan(manifest, _folders_in(manifest, period))
         return rows.where(period.holds(self.time_column))
 
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days that ``rows`` fall on."""
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows on the days of ``rows``, from the earliest of them to the latest."""
         manifest = self.manifest()
-        return self._scan(manifest, self._folders_sharing_days(manifest, rows))
+        folders, span = self._locate(manifest, rows)
+        return self._scan(manifest, folders).where(span.holds(self.time_column))
 
     def read_written_after(self, version: int) -> DataFrame:
         """The rows in files that came with later versions than the given one."""
@@ -81,13 +83,11 @@ class Table:
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys are not stored yet.
 
-        A row that is delivered again has the same time, so only the days of ``rows`` are searched.
+        A row that is delivered again has the same time, so other times are not searched.
         """
-        manifest = self.manifest()
-        folders = self._folders_sharing_days(manifest, rows)
-        if not folders:
+        if not self.manifest().folders:
             return rows
-        return rows.join(self._scan(manifest, folders).select(*keys), list(keys), "left_anti")
+        return rows.join(self.read_around(rows).select(*keys), list(keys), "left_anti")
 
     def append(self, rows: DataFrame, **marks) -> None:
         """Add rows."""
@@ -114,7 +114,8 @@ class Table:
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **marks) -> None:
         """Rewrite the days that ``rows`` fall on as ``combine`` of their stored and new rows."""
         manifest = self.manifest()
-        if folders := self._folders_sharing_days(manifest, rows):
+        folders, _ = self._locate(manifest, rows)
+        if folders:
             rows = rows.unionByName(self._scan(manifest, folders).select(*rows.columns))
         self._publish(manifest, combine(rows), folders, marks)
 
@@ -143,11 +144,15 @@ class Table:
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
         return reader.parquet(*[f"{self.path}/{name}" for name in folders])
 
-    def _folders_sharing_days(self, manifest: Manifest, rows: DataFrame) -> list[str]:
+    def _locate(self, manifest: Manifest, rows: DataFrame) -> tuple[list[str], Period]:
+        """The stored folders of the days that ``rows`` fall on, and the period that they span."""
         if not manifest.folders or not self.time_column:
-            return manifest.folders
-        days = {day for (day,) in rows.select(utc_day(self.time_column)).distinct().collect()}
-        return [name for name in manifest.folders if _day_of(name) in days]
+            return manifest.folders, ALL_TIME
+        time = F.unix_micros(self.time_column)
+        days = F.collect_set(utc_day(self.time_column))
+        found, first, last = rows.agg(days, F.min(time), F.max(time)).first()
+        folders = [name for name in manifest.folders if _day_of(name) in found]
+        return folders, Period.through(first, last)
 
     def _publish(
         self, base: Manifest, rows: DataFrame, replaced: Collection[str], marks: dict

@@ -1,5 +1,6 @@
 """Streams survive late rows, redelivery and failures between their writes."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -166,6 +167,18 @@ def test_gauges_keep_their_values_across_restarts(spark, feeder, tmp_path):
     assert rows_of(monitor.gauges.read()) == [("api", "a", "model_version", "", 2.0, at(0), 5)]
 
 
+def test_a_file_that_is_moved_in_with_an_old_date_is_read(spark, tmp_path):
+    inbox, monitor = tmp_path / "inbox", GaugeMonitor(spark, str(tmp_path / "gauges"))
+    for number, written in ((1, at(0)), (2, at(-100_000))):
+        folder = inbox / f"delivery{number}"
+        reading = event(number, at(number), "model_version", float(number))
+        frame(spark, TELEMETRY.schema, [reading]).write.parquet(str(folder))
+        for file in folder.iterdir():
+            os.utime(file, (written.timestamp(), written.timestamp()))
+        monitor.start(TELEMETRY.stream(spark, str(inbox))).awaitTermination()
+    assert rows_of(monitor.gauges.read().select("value")) == [(2.0,)]
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     inbox, monitor = Inbox(spark, TELEMETRY.schema), GaugeMonitor(spark, str(tmp_path))
     inbox.deliver(frame(spark, TELEMETRY.schema, []))
