@@ -75,6 +75,10 @@ class DriftSettings:
         """The longest time that divides both windows."""
         return timedelta(microseconds=math.gcd(*map(clock.micros, (self.recent, self.baseline))))
 
+    def inputs_of(self, ticks: Period) -> Period:
+        """The times of the predictions and feedback that some ticks depend on."""
+        return ticks.widened(self.reach, self.label_delay)
+
 
 def observe(log: DataFrame, settings: DriftSettings) -> DataFrame:
     """Replace the payloads by ``features``: a map of the categories and keyword mentions."""
@@ -87,13 +91,6 @@ def observe(log: DataFrame, settings: DriftSettings) -> DataFrame:
     return decoded.select(*kept, F.create_map(*pairs).alias("features"))
 
 
-def with_timely_outcomes(log: DataFrame, feedback: DataFrame, settings: DriftSettings) -> DataFrame:
-    """The log with only the feedback applied that came in time for each row's tick."""
-    tick = clock.next_tick("prediction_ts", settings.recent)
-    deadline = clock.shifted(tick, settings.label_delay)
-    return apply_calls(log, with_targets(feedback, log).where(F.col("feedback_ts") < deadline))
-
-
 def feature_counts(observed: DataFrame, settings: DriftSettings) -> DataFrame:
     """The pane counts of observed rows, with when each value was ``first_seen`` in its pane."""
     values = observed.select(
@@ -118,6 +115,15 @@ def verdict_counts(outcomes: DataFrame, settings: DriftSettings) -> DataFrame:
     return add_up(verdicts)
 
 
+def timely_verdict_counts(
+    log: DataFrame, feedback: DataFrame, settings: DriftSettings
+) -> DataFrame:
+    """:func:`verdict_counts` with only the feedback that came in time for each row's tick."""
+    tick = clock.next_tick("prediction_ts", settings.recent)
+    in_time = F.col("feedback_ts") < clock.shifted(tick, settings.label_delay)
+    return verdict_counts(apply_calls(log, with_targets(feedback, log).where(in_time)), settings)
+
+
 def add_up(counts: DataFrame) -> DataFrame:
     """Merge pane counts that are about the same pane and value."""
     by_value = counts.groupBy(*_PANE_KEY)
@@ -126,7 +132,7 @@ def add_up(counts: DataFrame) -> DataFrame:
 
 def pane_counts(log: DataFrame, feedback: DataFrame, settings: DriftSettings) -> DataFrame:
     """All that :func:`tick_metrics` needs to know about a log."""
-    verdicts = verdict_counts(with_timely_outcomes(log, feedback, settings), settings)
+    verdicts = timely_verdict_counts(log, feedback, settings)
     return feature_counts(observe(log, settings), settings).union(verdicts)
 
 

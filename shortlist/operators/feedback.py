@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from shortlist.domain import APPLICANT_CODE, CODES, JOB_CODE
 from shortlist.functions.clock import FIVE_MINUTES, HOUR, bucket_start, event_order, next_tick
-from shortlist.operators.joins import lookup
+from shortlist.operators.joins import lookup, salted_lookups
 from shortlist.operators.ordered import Running, running_max, with_running
-from shortlist.session import materialize
+from shortlist.session import materialize, reusable
 
 _COMPLETE = f"{JOB_CODE} IS NOT NULL AND {APPLICANT_CODE} IS NOT NULL AND was_hired IS NOT NULL"
 _CALL_COLUMNS = ("feedback_id", "feedback_ts", *CODES, "was_hired")
@@ -28,6 +28,11 @@ def latest_predictions(log: DataFrame) -> DataFrame:
     return by_pair.agg(*newest, F.count("*").alias("predictions"))
 
 
+def about_same_pairs(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose job and applicant also occur in ``others``: all that those can affect."""
+    return lookup(rows, others.select(*CODES).distinct(), *CODES, how="left_semi")
+
+
 def with_targets(feedback: DataFrame, log: DataFrame) -> DataFrame:
     """Each distinct call with the ``prediction_id`` and ``prediction_ts`` of its target, if any.
 
@@ -97,10 +102,11 @@ def traffic_totals(log: DataFrame, feedback: DataFrame) -> DataFrame:
 
     A call has a target if its pair's first prediction is not after it, so no timeline is needed.
     """
-    first_logged = log.groupBy(*CODES).agg(F.min("ts").alias("first_logged"))
-    calls = lookup(feedback.distinct(), first_logged, *CODES)
-    accepted = calls.where("first_logged <= feedback_ts")
-    results = accepted.selectExpr(
+    pair = F.struct(*CODES).alias("pair")
+    first_logged = log.groupBy(pair).agg(F.min("ts").alias("first_logged"))
+    calls = reusable(feedback.select("feedback_id", "feedback_ts", "was_hired", pair).distinct())
+    dated = salted_lookups(calls, {"pair": first_logged}, ["feedback_id"])
+    results = dated.where("first_logged <= feedback_ts").selectExpr(
         "count_if(was_hired) AS hired_feedback", "count_if(NOT was_hired) AS not_hired_feedback"
     )
     return results.select(log.agg(F.count("*")).scalar().alias("predictions"), "*")

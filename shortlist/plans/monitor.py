@@ -73,7 +73,7 @@ class DriftMonitor:
         return drift.metric_changes(stored.where(drift.is_quality_metric()), quality)
 
     def _run(self, ticks: Period, **marks: str | None) -> MonitorReport:
-        needed = ticks.widened(self.settings.reach, self.settings.label_delay)
+        needed = self.settings.inputs_of(ticks)
         log = PREDICTIONS.read(self.spark, self.predictions_path, needed)
         feedback = FEEDBACK.read(self.spark, self.feedback_path, needed)
         counts = materialize(drift.pane_counts(log, feedback, self.settings))

@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shortlist.domain import CODES
-from shortlist.operators.feedback import accepted_calls, refused_calls, with_targets
+from shortlist.operators.feedback import (
+    about_same_pairs,
+    accepted_calls,
+    refused_calls,
+    with_targets,
+)
 from shortlist.session import materialize
 from shortlist.sources.prediction_log import PredictionLog
 from shortlist.sources.table import Table
@@ -25,8 +29,7 @@ class FeedbackApplier:
         tried again if it is delivered again.
         """
         new = self.log.calls.unseen(feedback.distinct(), _CALL_KEY)
-        pairs = feedback.select(*CODES).distinct()
-        concerned = self.log.predictions.read().join(pairs, list(CODES), "left_semi")
+        concerned = about_same_pairs(self.log.predictions.read(), feedback)
         calls = materialize(with_targets(new, concerned))
         self.rejected.append_unseen(refused_calls(calls), _CALL_KEY)
         self.log.calls.append(accepted_calls(calls))

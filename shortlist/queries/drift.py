@@ -42,9 +42,8 @@ def skill_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_drop_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of ticks with F1 below the baseline, as episodes to alert on."""
     data = Dataset(spark, data_dir)
-    outcomes = drift.with_timely_outcomes(data.read(PREDICTIONS), data.read(FEEDBACK), _SETTINGS)
-    metrics = drift.tick_metrics(drift.verdict_counts(outcomes, _SETTINGS), _SETTINGS)
-    return drift.drop_episodes(metrics, _SETTINGS)
+    counts = drift.timely_verdict_counts(data.read(PREDICTIONS), data.read(FEEDBACK), _SETTINGS)
+    return drift.drop_episodes(drift.tick_metrics(counts, _SETTINGS), _SETTINGS)
 
 
 def training_serving_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shortlist.domain import CODES
 from shortlist.operators import drift
 from shortlist.operators.drift import DriftSettings
 from shortlist.period import MICROSECOND, Period, round_down
@@ -14,7 +13,7 @@ from shortlist.session import materialize
 from shortlist.sources.inputs import FEEDBACK
 from shortlist.sources.table import Table
 from shortlist.streaming import runner
-from shortlist.streaming.ledger import Ledger, difference
+from shortlist.streaming.ledger import Ledger
 
 GRACE = timedelta(minutes=1)
 
@@ -42,29 +41,23 @@ class RevisingDriftMonitor:
         return runner.start(predictions, self.process, self.output, every)
 
     def process(self, batch: DataFrame) -> None:
-        """Add log rows to the pane counts, and recompute the ticks that can see them."""
-        observed = materialize(drift.observe(batch, self.settings).dropDuplicates(["id"]))
-        Ledger(self._observed, ["id"], self._panes, drift.add_up).post(observed, self._effect)
+        """Add log rows to the pane counts, and recompute the ticks around them.
 
-        logged = Period.spanning(observed, "ts")
-        ticks = logged.widened(self.settings.label_delay, self.settings.reach)
-        counts = self._panes.read(ticks.widened(before=self.settings.reach))
-        self.metrics.replace_period(drift.tick_metrics(counts, self.settings), ticks)
-
-    def _effect(self, pending: DataFrame, was_counted: Column) -> DataFrame:
-        """New rows add their features, and may take feedback over from rows of the same pair."""
-        margin = self.settings.recent + self.settings.label_delay
-        nearby = Period.spanning(pending, "ts").widened(margin, margin)
-        pairs = pending.select(*CODES).distinct()
-        log = self._observed.read(nearby).drop("features").join(pairs, list(CODES), "left_semi")
-        feedback = FEEDBACK.read(self.spark, self.feedback_path, nearby)
+        Outcomes can change after a row is logged, so they are not added up but worked out afresh,
+        also for the tick that has just closed.
+        """
+        settings = self.settings
+        observed = _observed_once(batch, settings)
+        ledger = Ledger(self._observed, ["id"], self._panes, drift.add_up)
+        ledger.post(observed, lambda new, _: drift.feature_counts(new, settings))
 
-        def verdicts(rows: DataFrame) -> DataFrame:
-            outcomes = drift.with_timely_outcomes(rows, feedback, self.settings)
-            return drift.verdict_counts(outcomes, self.settings)
-
-        changed = difference(verdicts(log), verdicts(log.where(was_counted)), ["rows"])
-        return drift.feature_counts(pending, self.settings).union(changed)
+        logged = Period.spanning(observed, "ts")
+        ticks = logged.widened(settings.recent + settings.label_delay, settings.reach)
+        needed = settings.inputs_of(ticks)
+        feedback = FEEDBACK.read(self.spark, self.feedback_path, needed)
+        verdicts = drift.timely_verdict_counts(self._observed.read(needed), feedback, settings)
+        counts = self._panes.read(needed).union(verdicts)
+        self.metrics.replace_period(drift.tick_metrics(counts, settings), ticks)
 
 
 class FrozenDriftMonitor:
@@ -101,7 +94,7 @@ class FrozenDriftMonitor:
 
     def process(self, batch: DataFrame) -> None:
         """Record log rows, and emit the ticks that they close."""
-        observed = materialize(drift.observe(batch, self.settings).dropDuplicates(["id"]))
+        observed = _observed_once(batch, self.settings)
         noted = self.metrics.manifest().marks.get("last_closed")
         last_closed = noted and datetime.fromisoformat(noted)
         is_late = ~Period(start=last_closed).holds("ts")
@@ -114,11 +107,14 @@ class FrozenDriftMonitor:
             self.metrics.append(self._metrics(ticks), last_closed=closing.isoformat())
 
     def _metrics(self, ticks: Period) -> DataFrame:
-        needed = ticks.widened(self.settings.reach, self.settings.label_delay)
+        needed = self.settings.inputs_of(ticks)
         observed = self._observed.read(needed).where(~F.col("late"))
         feedback = FEEDBACK.read(self.spark, self.feedback_path, needed)
-        outcomes = drift.with_timely_outcomes(observed, feedback, self.settings)
-        counts = drift.feature_counts(observed, self.settings).union(
-            drift.verdict_counts(outcomes, self.settings)
-        )
+        verdicts = drift.timely_verdict_counts(observed, feedback, self.settings)
+        counts = drift.feature_counts(observed, self.settings).union(verdicts)
         return drift.tick_metrics(counts, self.settings).where(ticks.holds("tick"))
+
+
+def _observed_once(batch: DataFrame, settings: DriftSettings) -> DataFrame:
+    """Each row of a batch once, with its payloads read. Compacting a log delivers rows again."""
+    return materialize(drift.observe(batch, settings).dropDuplicates(["id"]))

@@ -43,8 +43,3 @@ class Ledger:
         pending = self.events.read_written_after(counted_through).where(~was_counted)
         change = materialize(effect(pending, was_counted))
         self.totals.merge(change, self.add_up, counted_through=arrival)
-
-
-def difference(after: DataFrame, before: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """Rows whose ``amounts`` add up to ``after`` less ``before``."""
-    return after.unionByName(before.withColumns({name: -F.col(name) for name in amounts}))

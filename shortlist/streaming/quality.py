@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from shortlist.domain import BASELINE_F1, CODES, HIRE_THRESHOLD
 from shortlist.functions.measures import CELLS
 from shortlist.operators import quality
-from shortlist.operators.feedback import with_final_outcomes
+from shortlist.operators.feedback import about_same_pairs, with_final_outcomes
 from shortlist.session import materialize
 from shortlist.sources.table import Table
 from shortlist.streaming import runner
-from shortlist.streaming.ledger import Ledger, difference
+from shortlist.streaming.ledger import Ledger
 
 _EVENT_KEY = ["is_call", "id"]
 
@@ -53,10 +53,9 @@ class SettledQualityMonitor:
         ledger.post(batch.distinct(), self._effect)
 
     def _effect(self, pending: DataFrame, was_counted: Column) -> DataFrame:
-        pairs = pending.select(*CODES).distinct()
-        events = materialize(self._events.read().join(pairs, list(CODES), "left_semi"))
+        events = materialize(about_same_pairs(self._events.read(), pending))
         after, before = self._confusion(events), self._confusion(events.where(was_counted))
-        return difference(after, before, CELLS)
+        return after.union(before.withColumns({cell: -F.col(cell) for cell in CELLS}))
 
     def _confusion(self, events: DataFrame) -> DataFrame:
         log = events.where("NOT is_call").drop("was_hired")

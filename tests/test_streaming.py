@@ -39,9 +39,11 @@ def feeder(spark):
 
 @pytest.fixture
 def stored_calls(spark, tmp_path):
+    path = str(tmp_path / "feedback")
+
     def store(*calls):
-        frame(spark, FEEDBACK.schema, calls).write.parquet(str(tmp_path / "feedback"))
-        return str(tmp_path / "feedback")
+        frame(spark, FEEDBACK.schema, calls).write.mode("append").parquet(path)
+        return path
 
     return store
 
@@ -119,6 +121,17 @@ def test_revised_ticks_equal_the_batch_after_a_failure(spark, feeder, stored_cal
     assert_same_rows(monitor.metrics.read(), batch.metrics.read())
 
 
+def test_feedback_stored_between_batches_reaches_its_tick(spark, feeder, stored_calls, tmp_path):
+    monitor = RevisingDriftMonitor(spark, stored_calls(), str(tmp_path / "drift"))
+    feed = feeder(monitor.start, PREDICTIONS)
+    feed([prediction(1, at(-9)), prediction(2, at(-4), 0.9), prediction(3, at(-4), 0.1, None, "B")])
+    stored_calls(call(1, at(-2), True), call(2, at(-1), False, "B"))
+    feed([prediction(4, at(1), applicant="C")])
+
+    f1 = monitor.metrics.read().where("metric_name = 'model_f1_score'")
+    assert rows_of(f1.select("tick", "metric_value")) == [(at(0), 1)]
+
+
 def test_frozen_ticks_come_once_and_late_rows_are_set_aside(spark, feeder, stored_calls, tmp_path):
     monitor = FrozenDriftMonitor(spark, stored_calls(), str(tmp_path / "drift"))
     feed = feeder(monitor.start, PREDICTIONS)
