@@ -3,9 +3,9 @@
 Encoding is done row by row in the JVM against broadcast vocabularies, so tokens are never shuffled.
 """
 
-import dataclasses
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
@@ -68,35 +68,16 @@ def skill_overlap(applicant_skills: Column | str, job_skills: Column | str) -> C
 
 def with_features(pairs: DataFrame, space: FeatureSpace) -> DataFrame:
     """Replace texts and categories by the rising ``indices`` and the ``values`` that are not 0."""
-    encoders = {side.text: partial(_encode_texts, space, side) for side in SIDES}
-    encoded = once_per_value(pairs, encoders, "pair_id")
-    encoded = with_indicators(encoded, space, CATEGORIES, "_indicators").withColumn(
-        "_overlap", skill_overlap(APPLICANT.skill_block, JOB.skill_block)
-    )
-
-    def sparse(vector: str) -> tuple[Column, Column]:
-        return F.unwrap_udt(vector)["indices"], F.unwrap_udt(vector)["values"]
-
-    def flags(positions: str) -> tuple[Column, Column]:
-        return F.col(positions), F.array_repeat(F.lit(1.0), F.size(positions))
-
-    def number(value: str) -> tuple[Column, Column]:
-        entries = (F.col(value) != 0).cast("int")
-        return F.array_repeat(F.lit(0), entries), F.array_repeat(F.col(value) * 1.0, entries)
-
+    encoded = with_indicators(_with_texts_encoded(pairs, space), space, CATEGORIES, "_indicators")
     blocks = {
-        **{side.term_block: sparse(side.term_block) for side in SIDES},
-        CATEGORY_BLOCK: sparse("_indicators"),
-        **{side.skill_block: flags(side.skill_block) for side in SIDES},
-        OVERLAP_BLOCK: number("_overlap"),
+        **{side.term_block: _sparse(side.term_block) for side in SIDES},
+        CATEGORY_BLOCK: _sparse("_indicators"),
+        **{side.skill_block: _flags(side.skill_block) for side in SIDES},
+        OVERLAP_BLOCK: _number("_overlap"),
     }
-    inputs = {*CATEGORIES, APPLICANT.text, JOB.text}
-    indices = [_offset(blocks[block][0], space.span(block).start) for block in space.blocks]
-    return encoded.select(
-        *[column for column in pairs.columns if column not in inputs],
-        F.concat(*indices).alias("indices"),
-        F.concat(*[blocks[block][1] for block in space.blocks]).alias("values"),
-    )
+    others = pairs.drop(APPLICANT.text, JOB.text, *CATEGORIES).columns
+    overlap = skill_overlap(APPLICANT.skill_block, JOB.skill_block)
+    return encoded.withColumn("_overlap", overlap).select(*others, *_laid_out(blocks, space))
 
 
 def feature_table(spark: SparkSession, space: FeatureSpace, **columns: Sequence) -> DataFrame:
@@ -107,22 +88,15 @@ def feature_table(spark: SparkSession, space: FeatureSpace, **columns: Sequence)
     return bounded(spark.createDataFrame(table), len(names))
 
 
-def feature_entries(pairs: DataFrame, space: FeatureSpace) -> DataFrame:
-    """The sparse feature matrix as rows of ``pair_id``, ``feature_index`` and ``value``."""
-    entries = F.inline(F.arrays_zip("indices", "values")).alias("feature_index", "value")
-    return with_features(pairs, space).select("pair_id", entries)
-
-
-def named_feature_entries(pairs: DataFrame, space: FeatureSpace) -> DataFrame:
-    """:func:`feature_entries` with the ``block`` and name of each ``feature``."""
-    names = feature_table(pairs.sparkSession, space)
-    named = feature_entries(pairs, space).join(names, "feature_index")
-    return named.select("pair_id", "feature_index", "block", "feature", "value")
+def feature_entries(pairs: DataFrame, space: FeatureSpace, **columns: Sequence) -> DataFrame:
+    """One row per ``pair_id`` and non-zero ``value``, with its row of :func:`feature_table`."""
+    return _entries(with_features(pairs, space), space, **columns)
 
 
 def term_weights(pairs: DataFrame, space: FeatureSpace) -> DataFrame:
     """One row per pair, side and known term in its text, with the term's unit-length weight."""
-    entries = named_feature_entries(pairs, dataclasses.replace(space, indicators=(), skills=()))
+    terms = _laid_out({side.term_block: _sparse(side.term_block) for side in SIDES}, space)
+    entries = _entries(_with_texts_encoded(pairs, space).select("pair_id", *terms), space)
     side = F.when(F.col("block") == APPLICANT.term_block, APPLICANT.name).otherwise(JOB.name)
     return entries.select(
         "pair_id", side.alias("side"), entries.feature.alias("term"), entries.value.alias("weight")
@@ -174,16 +148,55 @@ def skill_summary(pairs: DataFrame, skills: Sequence[str]) -> DataFrame:
     )
 
 
-def _encode_texts(space: FeatureSpace, side: Side, texts: DataFrame) -> DataFrame:
-    return (
-        with_term_weights(with_words(texts, side.text), space, side, side.term_block)
-        .withColumn(side.skill_block, skill_positions(LOWERED, space.skills))
-        .drop(LOWERED, TOKENS)
-    )
+def _with_texts_encoded(pairs: DataFrame, space: FeatureSpace) -> DataFrame:
+    """Replace each text by its term weights and its skill positions, named after their blocks."""
+
+    def encode(side: Side, texts: DataFrame) -> DataFrame:
+        return (
+            with_term_weights(with_words(texts, side.text), space, side, side.term_block)
+            .withColumn(side.skill_block, skill_positions(LOWERED, space.skills))
+            .drop(LOWERED, TOKENS)
+        )
+
+    return once_per_value(pairs, {side.text: partial(encode, side) for side in SIDES}, "pair_id")
+
 
+class _Block(NamedTuple):
+    """The non-zero features of one block, with indices that count from its start."""
 
-def _offset(indices: Column, start: int) -> Column:
-    return F.transform(indices, lambda index: index + start)
+    indices: Column
+    values: Column
+
+
+def _sparse(vector: str) -> _Block:
+    return _Block(F.unwrap_udt(vector)["indices"], F.unwrap_udt(vector)["values"])
+
+
+def _flags(positions: str) -> _Block:
+    return _Block(F.col(positions), F.array_repeat(F.lit(1.0), F.size(positions)))
+
+
+def _number(value: str) -> _Block:
+    entries = (F.col(value) != 0).cast("int")
+    return _Block(F.array_repeat(F.lit(0), entries), F.array_repeat(F.col(value) * 1.0, entries))
+
+
+def _laid_out(blocks: Mapping[str, _Block], space: FeatureSpace) -> tuple[Column, Column]:
+    """The ``indices`` and ``values`` of some blocks at their places in the feature space."""
+
+    def placed(name: str) -> Column:
+        return F.transform(blocks[name].indices, lambda index: index + space.span(name).start)
+
+    names = [name for name in space.blocks if name in blocks]
+    values = F.concat(*[blocks[name].values for name in names])
+    return F.concat(*map(placed, names)).alias("indices"), values.alias("values")
+
+
+def _entries(encoded: DataFrame, space: FeatureSpace, **columns: Sequence) -> DataFrame:
+    entries = F.inline(F.arrays_zip("indices", "values")).alias("feature_index", "value")
+    described = feature_table(encoded.sparkSession, space, **columns)
+    named = encoded.select("pair_id", entries).join(described, "feature_index")
+    return named.select("pair_id", *described.columns, "value")
 
 
 def _with_counts(rows: DataFrame, words: Column, vocabulary: Sequence[str], name: str) -> DataFrame:

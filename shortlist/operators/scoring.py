@@ -116,11 +116,8 @@ def compare_models(pairs: DataFrame, models: Sequence[Model]) -> DataFrame:
 
 def strongest_features(pairs: DataFrame, model: Model, count: int = 5) -> DataFrame:
     """The features that move each pair's log-odds the most, with their signed contribution."""
-    spark = pairs.sparkSession
-    weights = features.feature_table(spark, model.space, coefficient=model.coefficients)
     contributions = (
-        features.feature_entries(pairs, model.space)
-        .join(weights, "feature_index")
+        features.feature_entries(pairs, model.space, coefficient=model.coefficients)
         .selectExpr("pair_id", "block", "feature", "coefficient * value AS contribution")
         .where("contribution != 0")
     )

@@ -26,7 +26,7 @@ class FeedbackApplier:
         """Apply the calls that have not been applied yet, however old their predictions are.
 
         The log changes in the last step only. A call that was refused for want of a prediction is
-        tried again if it is delivered again.
+        tried again if it is delivered again, so ``rejected`` can be fed back in later.
         """
         new = self.log.calls.unseen(feedback.distinct(), _CALL_KEY)
         concerned = about_same_pairs(self.log.predictions.read(), feedback)

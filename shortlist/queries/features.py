@@ -49,4 +49,4 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the features on all pairs, and return the non-zero cells of the training matrix."""
     data = Dataset(spark, data_dir)
     pairs = data.read(TRAINING_PAIRS)
-    return features.named_feature_entries(pairs, vocabulary.fit_feature_space(pairs, data.words))
+    return features.feature_entries(pairs, vocabulary.fit_feature_space(pairs, data.words))

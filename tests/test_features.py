@@ -42,7 +42,7 @@ def test_the_blocks_of_a_row_follow_each_other(pairs):
     space = vocabulary.fit_feature_space(pairs, WORDS)
     assert [len(names) for names in space.blocks.values()] == [2, 3, 10, 3, 3, 1]
 
-    entries = features.named_feature_entries(pairs, space).where("pair_id = 1").drop("pair_id")
+    entries = features.feature_entries(pairs, space).where("pair_id = 1").drop("pair_id")
     length = math.hypot(RARE, 2 * COMMON)
     assert entries.where("block = 'category'").count() == len(CATEGORIES)
     assert_same_rows(

@@ -29,6 +29,10 @@ def test_reports_on_scores_do_not_read_the_payloads(plan_of):
     assert "input_features" not in plan_of("calibration_table")
 
 
+def test_term_weights_do_not_read_the_categories(plan_of):
+    assert "cidade" not in plan_of("tfidf_transform")
+
+
 def test_telemetry_filters_reach_the_scan(plan_of):
     (scan,) = re.findall("FileScan.*", plan_of("latency_p95"))
     assert "EqualTo(metric" in scan
