@@ -81,8 +81,8 @@ def call_verdicts(calls: DataFrame) -> DataFrame:
     verdict = F.when(F.col("prediction_id").isNull(), _refusal()).otherwise(
         F.coalesce("stands", F.lit("superseded"))
     )
-    judged = calls.join(standing, "feedback_id", "left")
-    return judged.select("feedback_id", verdict.alias("verdict"), "prediction_id")
+    marked = calls.join(standing, "feedback_id", "left")
+    return marked.select("feedback_id", verdict.alias("verdict"), "prediction_id")
 
 
 def apply_calls(log: DataFrame, calls: DataFrame) -> DataFrame:

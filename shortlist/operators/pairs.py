@@ -28,7 +28,7 @@ from shortlist.session import materialize, reusable
 EXCLUDED, HIRED, NOT_HIRED = "excluded", "hired", "not_hired"
 
 # Export fields that training must not see: identity and contact details, demographics, staff and
-# clients, dates, and sourcing and contract terms.
+# clients, dates, and sourcing and terms of employment.
 WITHHELD_FIELDS = frozenset(
     """
     codigo_vaga codigo_profissional nome cpf email email_secundario telefone telefone_recado

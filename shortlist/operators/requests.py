@@ -30,8 +30,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
         .when(F.col("applicants").isNull(), "bad_list")
         .when(F.col("bad_applicants") > 0, "bad_applicant")
     )
-    judged = parsed.withColumn("bad_applicants", F.array_size(faulty)).withColumn("reason", reason)
-    return judged.select(
+    marked = parsed.withColumn("bad_applicants", F.array_size(faulty)).withColumn("reason", reason)
+    return marked.select(
         "request_id",
         "ts",
         "reason",

@@ -41,7 +41,7 @@ def stream_model_rollover(
     data, output = Dataset(spark, data_dir), scratch_folder(spark, "rollover")
     store, log = ModelStore(spark, f"{output}/models"), PredictionLog(spark, f"{output}/log")
     requests = data.read(REQUESTS)
-    inbox = Inbox(spark, requests.schema)
+    inbox = Inbox(spark, requests.schema, f"{output}/inbox")
     terms = {RETIRED_VERSION: Period(end=rollover), SERVING_VERSION: Period(start=rollover)}
     for version, period in terms.items():
         store.import_version(data.read(MODEL_FEATURES), data.words, version)

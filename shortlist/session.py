@@ -1,10 +1,11 @@
 """Session settings, and the few helpers that decide where and how widely work runs."""
 
+import contextlib
 import functools
 import math
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -36,13 +37,26 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=config).getOrCreate()
 
 
+@contextlib.contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    named = spark.conf.get("spark.checkpoint.dir", None)
     current = context.getCheckpointDir()
-    if configured and (current is None or urlsplit(configured).path not in current):
-        context.setCheckpointDir(configured)
+    if named and (current is None or urlsplit(named).path not in current):
+        context.setCheckpointDir(named)
     elif current is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")

@@ -103,15 +103,22 @@ class Versions:
         return self.folder.publishing(self.name(self.last_number() + 1))
 
 
+@contextlib.contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path in the shared folder, which is removed after the block."""
+    folder = Folder(spark, scratch_folder(spark, purpose))
+    try:
+        yield folder.path
+    finally:
+        folder._discard()
+
+
 @contextlib.contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep wide rows as Parquet in the shared folder for the length of a block.
 
     Unlike with a checkpoint, a pass that needs only ids or labels does not read the texts.
     """
-    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "staged"))
-    try:
-        rows.write.parquet(folder.path)
-        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-    finally:
-        folder._discard()
+    with temporary_folder(rows.sparkSession, "staged") as path:
+        rows.write.parquet(path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,25 +1,26 @@
 """Bring a streaming job up to date with stored history."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shortlist.session import scratch_folder
+from shortlist.sources.files import temporary_folder
 
 # A delivery may be only a few files. Small row groups let many tasks share each of them.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
+@dataclass(frozen=True)
 class Inbox:
-    """A new folder in the shared scratch space that is written in batches and read as a stream."""
+    """A folder that is written in batches and read as a stream."""
 
-    def __init__(self, spark: SparkSession, schema: StructType | str) -> None:
-        self.spark = spark
-        self.schema = schema
-        self.path = scratch_folder(spark, "inbox")
+    spark: SparkSession
+    schema: StructType | str
+    path: str
 
     def deliver(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -36,11 +37,13 @@ def replay(resume: Callable[..., StreamingQuery], *tables: DataFrame, instalment
     ``resume`` starts the job on one stream per table. Rows come in the order of their table's first
     column, the serial id that records when they first arrived.
     """
-    inboxes = [Inbox(table.sparkSession, table.schema) for table in tables]
-    for parts in zip(*[_in_instalments(table, instalments) for table in tables]):
-        for inbox, part in zip(inboxes, parts):
-            inbox.deliver(part)
-        resume(*[inbox.stream() for inbox in inboxes]).awaitTermination()
+    spark = tables[0].sparkSession
+    with temporary_folder(spark, "replay") as folder:
+        inboxes = [Inbox(spark, table.schema, f"{folder}/{n}") for n, table in enumerate(tables)]
+        for parts in zip(*[_in_instalments(table, instalments) for table in tables]):
+            for inbox, part in zip(inboxes, parts):
+                inbox.deliver(part)
+            resume(*[inbox.stream() for inbox in inboxes]).awaitTermination()
 
 
 def _in_instalments(table: DataFrame, count: int) -> list[DataFrame]:

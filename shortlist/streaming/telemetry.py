@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shortlist.operators import telemetry
+from shortlist.session import configured
 from shortlist.sources.table import Table
 from shortlist.streaming import runner
 from shortlist.streaming.ledger import Ledger
 
+# Tasks reduce their readings to one per gauge before the shuffle, so few partitions suffice, and
+# each partition costs checkpoint files in every batch.
+_STATE_PARTITIONS = "8"
+
 
 class ServiceMetricsMonitor:
     """Keeps totals per minute and endpoint. Late events count in their own minute, repeats once."""
@@ -45,4 +50,5 @@ class GaugeMonitor:
     def start(self, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of telemetry."""
         current = telemetry.current_gauges(events)
-        return runner.start(current, self.gauges.replace, self.output, every, mode="complete")
+        with configured(events.sparkSession, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
+            return runner.start(current, self.gauges.replace, self.output, every, mode="complete")

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shortlist.operators import joins, ordered
-from tests.helpers import assert_same_rows, configured, executed_plan, frame, rows_of
+from shortlist.session import configured
+from tests.helpers import assert_same_rows, executed_plan, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 

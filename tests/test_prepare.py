@@ -16,12 +16,13 @@ from shortlist.operators import pairs
 from shortlist.plans import prepare
 from shortlist.queries import exports as queries
 from shortlist.queries.dataset import Dataset
+from shortlist.session import configured
 from shortlist.sources.exports import ExportPaths
 from shortlist.sources.inputs import APPLICANTS, TRAINING_PAIRS, read_word_lists
 from shortlist.sources.keyed_json import LARGEST_WHOLE_FILE, read_keyed_json
 from shortlist.sources.pair_csv import read_pair_csv, write_pair_csv
 from shortlist.sources.table import Table
-from tests.helpers import assert_same_rows, configured, frame, records_of, rows_of
+from tests.helpers import assert_same_rows, frame, records_of, rows_of
 
 WORDS = WordLists(excluded_statuses=("Inscrito",), hired_statuses=("Aprovado",))
 

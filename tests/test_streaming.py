@@ -21,11 +21,11 @@ from tests.traffic import call, prediction, request
 
 
 @pytest.fixture
-def feeder(spark):
+def feeder(spark, tmp_path):
     """Makes a function that delivers one list of rows per input, and lets the job catch up."""
 
     def attach(start, *inputs):
-        inboxes = [Inbox(spark, table.schema) for table in inputs]
+        inboxes = [Inbox(spark, table.schema, str(tmp_path / table.name)) for table in inputs]
 
         def feed(*deliveries):
             for inbox, rows in zip(inboxes, deliveries):
@@ -193,7 +193,8 @@ def test_a_file_that_is_moved_in_with_an_old_date_is_read(spark, tmp_path):
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
-    inbox, monitor = Inbox(spark, TELEMETRY.schema), GaugeMonitor(spark, str(tmp_path))
+    inbox = Inbox(spark, TELEMETRY.schema, str(tmp_path / "inbox"))
+    monitor = GaugeMonitor(spark, str(tmp_path))
     inbox.deliver(frame(spark, TELEMETRY.schema, []))
     query = monitor.start(inbox.stream(), every=timedelta(milliseconds=200))
     try:
