@@ -27,13 +27,11 @@ def hourly_confusion(log: DataFrame, threshold: float = HIRE_THRESHOLD) -> DataF
 
 
 def hourly_quality(confusion: DataFrame, baseline_f1: float = BASELINE_F1) -> DataFrame:
-    """The quality measures and the F1 drop that follow from :func:`hourly_confusion`."""
+    """Add the quality measures and the F1 drop to :func:`hourly_confusion`."""
     return confusion.select(
         "hour_start",
         F.expr(" + ".join(CELLS)).alias("labelled"),
-        "true_positives",
-        "false_positives",
-        "false_negatives",
+        *CELLS,
         *[measure.alias(name) for name, measure in quality_measures(baseline_f1).items()],
     )
 

@@ -35,8 +35,7 @@ SAMPLING_INTERVAL = timedelta(seconds=15)
 _SERIES = ("service", "metric", "method", "endpoint", "status_code")
 _INSTANCE_SERIES = ("service", "instance_name", "metric", "method", "endpoint", "status_code")
 _GAUGE = ("service", "metric", "feature_name")
-INSTANCE_GAUGE = ("service", "instance_name", "metric", "feature_name")
-MINUTE_KEY = ("minute_start", "service", "endpoint")
+_INSTANCE_GAUGE = ("service", "instance_name", "metric", "feature_name")
 
 _SERVER_ERROR = "status_code LIKE '5%' AND length(status_code) = 3"
 
@@ -80,7 +79,7 @@ def cumulative_histograms(
 
 def current_gauges(telemetry: DataFrame) -> DataFrame:
     """The last reading of each instance's gauges. This also runs on a stream."""
-    return _last_readings(telemetry, *_labels(INSTANCE_GAUGE))
+    return _last_readings(telemetry, *_labels(_INSTANCE_GAUGE))
 
 
 def gauge_history(telemetry: DataFrame, every: timedelta = FIVE_MINUTES) -> DataFrame:
@@ -181,14 +180,14 @@ def request_events(telemetry: DataFrame) -> DataFrame:
 def minute_totals(events: DataFrame) -> DataFrame:
     """Add up :func:`request_events`, or totals of them, per minute, service and endpoint."""
     totals = ("requests", "server_errors", "durations", "seconds")
-    return events.groupBy(*MINUTE_KEY).agg(*[F.sum(name).alias(name) for name in totals])
+    by_minute = events.groupBy("minute_start", "service", "endpoint")
+    return by_minute.agg(*[F.sum(name).alias(name) for name in totals])
 
 
-def minute_metrics(totals: DataFrame) -> DataFrame:
-    """The request rate, server-error percentage and mean duration from :func:`minute_totals`."""
-    return totals.select(
-        *MINUTE_KEY,
-        "requests",
+def minute_metrics(events: DataFrame) -> DataFrame:
+    """:func:`minute_totals` with the request rate, server-error percentage and mean duration."""
+    return minute_totals(events).select(
+        "*",
         (F.col("requests") / MINUTE.total_seconds()).alias("per_second"),
         ratio(100 * F.col("server_errors"), "requests").alias("error_percent"),
         F.try_divide("seconds", "durations").alias("mean_s"),

@@ -65,7 +65,8 @@ def segment_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly quality and concept drift with all feedback counted, however late it came."""
-    return quality.hourly_quality(quality.hourly_confusion(Dataset(spark, data_dir).settled_log()))
+    confusion = quality.hourly_confusion(Dataset(spark, data_dir).settled_log())
+    return quality.hourly_quality(confusion).drop("true_negatives")
 
 
 def _stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:

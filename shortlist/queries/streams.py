@@ -83,14 +83,14 @@ def stream_settled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     monitor = SettledQualityMonitor(spark, scratch_folder(spark, "quality"))
     replay(monitor.start, data.read(PREDICTIONS), data.read(FEEDBACK))
-    return monitor.read()
+    return monitor.hours.read().drop("true_negatives")
 
 
 def stream_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute rate, error share and latency per endpoint after streaming all telemetry."""
     monitor = ServiceMetricsMonitor(spark, scratch_folder(spark, "service"))
     replay(monitor.start, Dataset(spark, data_dir).read(TELEMETRY))
-    return monitor.read()
+    return monitor.minutes.read().drop("server_errors", "durations", "seconds")
 
 
 def stream_latest_gauges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,15 +19,22 @@ _EVENT_KEY = ["is_call", "id"]
 
 
 class SettledQualityMonitor:
-    """Keeps each hour's confusion matrix with all feedback counted, in whatever order it comes.
+    """Keeps the quality of each hour in ``hours``, with all feedback, in whatever order it comes.
 
     An event can only change the outcomes of its own job and applicant. So a batch replays just
     those pairs, with and without its events, and adds the difference to the stored hours.
     """
 
-    def __init__(self, spark: SparkSession, output: str, threshold: float = HIRE_THRESHOLD) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        threshold: float = HIRE_THRESHOLD,
+        baseline_f1: float = BASELINE_F1,
+    ) -> None:
         self.output = output
         self.threshold = threshold
+        self.baseline_f1 = baseline_f1
         self._events = Table(spark, f"{output}/events", "ts")
         self.hours = Table(spark, f"{output}/hours", "hour_start")
 
@@ -44,12 +51,8 @@ class SettledQualityMonitor:
         events = logged.unionByName(calls, allowMissingColumns=True)
         return runner.start(events, self._process, self.output, every)
 
-    def read(self, baseline_f1: float = BASELINE_F1) -> DataFrame:
-        """The quality of every hour that has an outcome so far."""
-        return quality.hourly_quality(self.hours.read(), baseline_f1)
-
     def _process(self, batch: DataFrame) -> None:
-        ledger = Ledger(self._events, _EVENT_KEY, self.hours, _add_up)
+        ledger = Ledger(self._events, _EVENT_KEY, self.hours, self._add_up)
         ledger.post(batch.distinct(), self._effect)
 
     def _effect(self, pending: DataFrame, was_counted: Column) -> DataFrame:
@@ -63,8 +66,7 @@ class SettledQualityMonitor:
         calls = events.where("is_call").withColumnsRenamed(as_feedback)
         return quality.hourly_confusion(with_final_outcomes(log, calls), self.threshold)
 
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    """Sum the cells per hour. An hour goes if a late prediction took away its last outcome."""
-    hours = counts.groupBy("hour_start").agg(*[F.sum(cell).alias(cell) for cell in CELLS])
-    return hours.where(F.greatest(*CELLS) > 0)
+    def _add_up(self, counts: DataFrame) -> DataFrame:
+        """Sum the cells per hour. An hour goes if a late prediction took away its last outcome."""
+        hours = counts.groupBy("hour_start").agg(*[F.sum(cell).alias(cell) for cell in CELLS])
+        return quality.hourly_quality(hours.where(F.greatest(*CELLS) > 0), self.baseline_f1)

@@ -17,7 +17,7 @@ _STATE_PARTITIONS = "8"
 
 
 class ServiceMetricsMonitor:
-    """Keeps totals per minute and endpoint. Late events count in their own minute, repeats once."""
+    """Keeps ``minutes`` per endpoint. A late event counts in its own minute, and a repeat once."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.output = output
@@ -28,12 +28,8 @@ class ServiceMetricsMonitor:
         """Follow a stream of telemetry."""
         return runner.start(events, self._process, self.output, every)
 
-    def read(self) -> DataFrame:
-        """The request rate, server-error percentage and mean duration of every minute so far."""
-        return telemetry.minute_metrics(self.minutes.read())
-
     def _process(self, batch: DataFrame) -> None:
-        ledger = Ledger(self._events, ["event_id"], self.minutes, telemetry.minute_totals)
+        ledger = Ledger(self._events, ["event_id"], self.minutes, telemetry.minute_metrics)
         ledger.post(telemetry.request_events(batch), lambda new, _: telemetry.minute_totals(new))
 
 

@@ -83,7 +83,7 @@ def test_a_late_prediction_takes_its_call_over_from_another_hour(spark, feeder,
     feed = feeder(monitor.start, PREDICTIONS, FEEDBACK)
 
     def hours():
-        return rows_of(monitor.read().select("hour_start", "labelled", "true_positives"))
+        return rows_of(monitor.hours.read().select("hour_start", "labelled", "true_positives"))
 
     feed([], [call(1, at(70), True)])
     assert hours() == []
@@ -167,7 +167,7 @@ def test_events_count_once_across_batches_and_a_failure(spark, feeder, tmp_path)
         feed([failed, event(3, at(0.5), "http_requests_total")])
     feed([])
     assert_same_rows(
-        monitor.read(),
+        monitor.minutes.read().drop("server_errors", "durations", "seconds"),
         [(at(0), "api", "", 2, 2 / 60, 50.0, None), (at(5000), "api", "", 0, 0.0, 0.0, 0.25)],
     )
 
