@@ -11,7 +11,6 @@ from shortlist.model import Model
 from shortlist.operators import skew
 from shortlist.queries.dataset import Dataset
 from tests.awkward_data import write_awkward_tables
-from tests.helpers import configured
 
 
 @pytest.fixture(scope="session")
@@ -64,5 +63,5 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     """Take no input for small, so that hot keys are sliced and salted and joins are shuffled."""
     monkeypatch.setattr(session, "_SMALLEST_SPLIT_BYTES", -1)
     monkeypatch.setattr(skew, "_SMALLEST_SLICE_ROWS", skew.SAMPLED_ROWS_PER_SLICE)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session.configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
