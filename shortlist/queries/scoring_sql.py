@@ -70,9 +70,11 @@ COMPARE_MODEL_VERSIONS = statement(
         "model_version",
     ),
     """
-SELECT model_version, labelled AS pairs, selected AS predicted_hires, "precision", recall, f1,
+SELECT model_version, coalesce(labelled, 0) AS pairs, coalesce(selected, 0) AS predicted_hires,
+    coalesce("precision", 0) AS "precision", coalesce(recall, 0) AS recall, coalesce(f1, 0) AS f1,
     roc_auc
-FROM measures""",
+FROM (SELECT DISTINCT model_version FROM model_features) LEFT JOIN measures USING (model_version)
+""",
 )
 
 VALIDATE_REQUESTS = statement(
