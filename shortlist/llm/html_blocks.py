@@ -11,11 +11,11 @@ _VOID |= {"source", "track", "wbr"}
 _UNSEEN = {"audio", "button", "canvas", "iframe", "noscript", "object", "script", "select"}
 _UNSEEN |= {"style", "svg", "template", "textarea", "title", "video"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-CONTAINERS = {"article", "center", "div", "main", "section", "table"}
+CONTAINERS = {"article", "center", "div", "form", "main", "section", "td"}
 _FURNITURE = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _BLOCKS = {"address", "blockquote", "caption", "dd", "details", "dl", "dt", "fieldset", "figure"}
-_BLOCKS |= {"figcaption", "header", "hgroup", "hr", "li", "ol", "p", "pre", "summary", "td", "th"}
-_BLOCKS |= {"tr", "ul"} | HEADINGS | CONTAINERS | _FURNITURE
+_BLOCKS |= {"figcaption", "header", "hgroup", "hr", "li", "ol", "p", "pre", "summary", "th"}
+_BLOCKS |= {"table", "tr", "ul"} | HEADINGS | CONTAINERS | _FURNITURE
 # Elements whose end tag may be left out, by the start tags that then end them.
 _ENDED_BY = {
     "li": {"li"},
@@ -36,14 +36,16 @@ _FURNITURE_NAME = re.compile(
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
-_DIGITS = re.compile(r"\d+")
+# Eight digits already name no character, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
 class TagPath:
     """A sequence of block elements from the root. Elements with equal sequences share one object.
 
-    A container's step includes its class or id, less digits, which keeps the parts of a page apart.
+    A container's step includes its class or id, which keeps the parts of a page apart. A box or
+    cell that has neither is told from its siblings by its position, if it holds further blocks.
     """
 
     tag: str
@@ -55,6 +57,7 @@ class _Element:
     tag: str
     parent: "_Element | None" = field(repr=False)
     path: TagPath
+    path_for_children: TagPath
     is_furniture: bool = False
     chars: int = 0
     holds_title: bool = False
@@ -75,7 +78,7 @@ def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     Unclosed and stray tags are tolerated, and nesting may be of any depth.
     """
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     root, *elements = reader.elements
     for element in reversed(elements):
@@ -98,8 +101,9 @@ def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.elements = [_Element("", None, TagPath(""))]
-        self.paths: dict[tuple[TagPath, str, str], TagPath] = {}
+        root = TagPath("")
+        self.elements = [_Element("", None, root, root)]
+        self.paths: dict[tuple[TagPath, str, str | int], TagPath] = {}
         # For each block, its pieces of text with their elements and whether they are in a link.
         self.runs: list[list[tuple[str, _Element, bool]]] = [[]]
         self._open = self.elements[0]
@@ -114,11 +118,13 @@ class _BlockReader(HTMLParser):
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         named = {name: value or "" for name, value in attrs}
-        path = self._open.path
+        path, onward = self._open.path, self._open.path_for_children
         if tag in _BLOCKS:
             name = named.get("class") or named.get("id", "") if tag in CONTAINERS else ""
-            path = self.paths.setdefault((path, tag, _DIGITS.sub("", name)), TagPath(tag, path))
-        self._open = _Element(tag, self._open, path, self._is_furniture(tag, named))
+            path = onward = self._step(tag, name)
+            if tag in ("div", "td") and not name:
+                onward = self._step(tag, len(self.elements))
+        self._open = _Element(tag, self._open, path, onward, self._is_furniture(tag, named))
         self._open.holds_title = tag in ("h1", "main")
         self.elements.append(self._open)
         self._open_tags[tag] += 1
@@ -146,6 +152,10 @@ class _BlockReader(HTMLParser):
         """Take ``<![...>`` for a comment, as browsers do, where the base class may fail."""
         return self.parse_bogus_comment(start, report)
 
+    def _step(self, tag: str, name: str | int) -> TagPath:
+        parent = self._open.path_for_children
+        return self.paths.setdefault((parent, tag, name), TagPath(tag, parent))
+
     def _is_furniture(self, tag: str, named: dict[str, str]) -> bool:
         if tag in _FURNITURE or "hidden" in named or _HIDING_STYLE.search(named.get("style", "")):
             return True

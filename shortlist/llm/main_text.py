@@ -43,9 +43,12 @@ def main_text(html: str, threshold: float = 0.25) -> str:
     lengths, marks = (_smoothed(feature, paths) for feature in _path_features(blocks))
     scores = {path: lengths[path] * marks[path] for path in paths}
     least = threshold * max(scores.values())
-    return "\n".join(
-        block.text for block in blocks if scores[block.path] >= least > 0 and not _is_menu(block)
-    )
+    chosen = [at for at, b in enumerate(blocks) if scores[b.path] >= least > 0 and not _is_menu(b)]
+    # A title often stands just outside the container of its article.
+    first = min(chosen, default=0)
+    if first and blocks[first - 1].path.tag == "h1" != blocks[first].path.tag:
+        chosen.insert(0, first - 1)
+    return "\n".join(blocks[at].text for at in chosen)
 
 
 def _path_features(blocks: list[Block]) -> tuple[dict[TagPath, float], dict[TagPath, float]]:
