@@ -61,7 +61,8 @@ class VectorIndex:
             raise ValueError("A leaf must hold a vector, and any other page two entries")
 
         def build_shard(shard: pa.Table) -> pa.Table:
-            matrix = _matrix(shard["vector"], pc.max(pc.list_value_length(shard["vector"])).as_py())
+            longest = pc.max(pc.list_value_length(shard["vector"])).as_py()
+            matrix = _matrix(shard["vector"], max(longest, 1))
             pages, ceiling = build_tree(shard["vec_id"].to_numpy(), matrix, leaf_size, fanout)
             shared = {"shard": shard["shard"][0].as_py(), "ceiling": ceiling}
             rows = [
