@@ -169,7 +169,7 @@ def _parts(documents: DataFrame) -> DataFrame:
         .withColumn("scope", F.count_if(F.col("kind") == _SCOPE_BREAK.name).over(in_text))
         # A string that is merely the value of another part must not vouch for that part.
         .withColumn("claimed_to", F.max(F.when(~is_bare, F.col("end")).otherwise(0)).over(in_text))
-        .where(~is_bare | (F.col("claimed_to") < F.col("end")))
+        .where(~is_bare | (F.col("claimed_to") <= F.col("start")))
         .where(F.col("kind") != _SCOPE_BREAK.name)
         .drop("pos", "col", "claimed_to")
     )
