@@ -15,25 +15,40 @@ from shortlist.functions.arrays import evaluated_once
 OBJECT = "map<string, variant>"
 SEAL = "_seal"
 
-# The options that make `from_json` refuse what is not JSON.
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
+# The options that make `from_json` refuse what is not JSON, and take values of any length.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+# A variant holds 128 MiB, which no shorter text can fill. The parser's limit on names is fixed.
+_SURELY_FITTING_BYTES = 16 * 1024 * 1024
+_LONGEST_NAME = 50_000
+
+
+def with_json_object(rows: DataFrame, text: str, name: str, key: str | None = None) -> DataFrame:
     """Add the JSON object in column ``text`` as ``name``; it is null if the text is anything else.
 
-    Of a member that is named twice, the last counts.
+    Of a member that is named twice, the last counts; see :func:`allow_repeated_members`. An object
+    that is too large for Spark to hold never passes for malformed: it is an error that gives the
+    row's ``key``, by default its first column.
     """
     allow_repeated_members(rows)
+    key = key or rows.columns[0]
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    listed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
 
     def unseal(parsed: Column) -> Column:
         intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", OBJECT))
+        complaint = F.concat_ws(" ", F.lit(f"JSON too large to read at {key}"), key)
+        return F.when(intact, F.try_variant_get(parsed, "$[0]", OBJECT)).when(
+            _is_oversized(text), F.raise_error(complaint)
+        )
 
     # No filter is pushed through a generator, so later filters do not parse the text again.
-    return rows.withColumn(name, F.explode(F.transform(F.array(sealed), unseal)))
+    parsed = F.array(F.from_json(listed, "variant", _STRICT))
+    return rows.withColumn(name, F.explode(F.transform(parsed, unseal)))
 
 
 def sealed_object(text: Column, object_type: str) -> Column:
@@ -52,7 +67,11 @@ def sealed_object(text: Column, object_type: str) -> Column:
 
 
 def allow_repeated_members(rows: DataFrame) -> None:
-    """Make the session of ``rows`` keep the last of two equally named members, not refuse both."""
+    """Make the session of ``rows`` keep the last of two equally named members, not refuse both.
+
+    Tasks read the setting when a plan runs, so it has to stay set. ``build_session`` starts with
+    it; this is for sessions that were made elsewhere.
+    """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
@@ -79,3 +98,11 @@ def as_text_or_blank(value: Column) -> Column:
 def is_string(value: Column) -> Column:
     """Whether a value is present and a JSON string. Never null."""
     return F.schema_of_variant(value).eqNullSafe("STRING")
+
+
+def _is_oversized(text: str) -> Column:
+    """Whether a text that gave no variant failed for its size. Skipping members has no limit."""
+    size = F.octet_length(text)
+    well_formed = sealed_object(F.col(text), f"struct<{SEAL}: string>").isNotNull()
+    long_name = F.col(text).rlike(rf'"[^"]{{{_LONGEST_NAME},}}+"\s*:')
+    return (size > _LONGEST_NAME) & ((size > _SURELY_FITTING_BYTES) & well_formed | long_name)

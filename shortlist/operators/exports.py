@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.domain import APPLICANT_CODE, EXPORT_SPELLING, JOB_CODE, LISTING_TITLE, STATUS
+from shortlist.functions.arrays import array_literal
 from shortlist.functions.json_values import (
     as_list,
     as_object,
@@ -21,7 +22,7 @@ from shortlist.functions.json_values import (
 )
 from shortlist.functions.text import or_blank
 from shortlist.operators.joins import bounded
-from shortlist.session import collect_at_most, materialize, spread
+from shortlist.session import materialize, spread
 
 # The sections whose members become fields. If two name the same field, the first one counts.
 APPLICANT_SECTIONS = ("informacoes_pessoais", "infos_basicas")
@@ -32,9 +33,22 @@ CANDIDACY_KEY = (JOB_CODE, "list_position")
 CV = "cv_completo"
 HISTORY = "historico_profissional_texto"
 LISTING_MODALITY = "modalidade_vaga_prospect"
+OTHER_FIELDS = "other_fields"
 
 _FIELD_TYPES = {"idade": "bigint"}
-_MAX_FIELDS = 2000
+# Beyond this many fields, the rarer ones share the map column ``OTHER_FIELDS``.
+_MOST_FIELD_COLUMNS = 500
+
+
+@dataclass(frozen=True)
+class OtherFields:
+    """Stands for every field that has no column of its own and is not ``withheld`` in any case."""
+
+    withheld: Collection[str] = ()
+
+
+# The field, or the remaining fields, that each column is taken from.
+Fields = Mapping[str, str | OtherFields]
 
 
 @dataclass(frozen=True)
@@ -84,15 +98,10 @@ def record_member(name: str) -> Column:
     return F.col("record")[name]
 
 
-def section_fields(sections: Sequence[str], fields: Mapping[str, str]) -> dict[str, Column]:
+def section_fields(sections: Sequence[str], fields: Fields) -> dict[str, Column]:
     """For each column name, its member from the first section that names it, even as null."""
     members = [as_object(record_member(section)) for section in sections]
-    return {
-        column: F.coalesce(*[section[field] for section in members]).try_cast(
-            _FIELD_TYPES.get(field, "string")
-        )
-        for column, field in fields.items()
-    }
+    return _field_columns(members, fields, _FIELD_TYPES)
 
 
 def as_spelled(*columns: str) -> dict[str, str]:
@@ -112,13 +121,13 @@ def career_texts() -> dict[str, Column]:
     }
 
 
-def flatten_applicants(entries: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def flatten_applicants(entries: DataFrame, fields: Fields) -> DataFrame:
     """One row per applicant, with the given fields by column name, the CV and the history."""
     values = section_fields(APPLICANT_SECTIONS, fields) | career_texts()
     return current(entries, APPLICANT_CODE, values)
 
 
-def flatten_jobs(entries: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def flatten_jobs(entries: DataFrame, fields: Fields) -> DataFrame:
     """One row per job, with the given fields by column name."""
     return current(entries, JOB_CODE, section_fields(JOB_SECTIONS, fields))
 
@@ -128,7 +137,7 @@ def listing_titles(entries: DataFrame) -> DataFrame:
     return current(entries, JOB_CODE, {LISTING_TITLE: as_text_or_blank(record_member("titulo"))})
 
 
-def flatten_candidacies(entries: DataFrame, fields: Mapping[str, str] | None = None) -> DataFrame:
+def flatten_candidacies(entries: DataFrame, fields: Fields | None = None) -> DataFrame:
     """One row per candidacy in the prospects export, with its status and any further fields."""
     lists = current(
         entries,
@@ -140,14 +149,15 @@ def flatten_candidacies(entries: DataFrame, fields: Mapping[str, str] | None = N
         },
     )
     listed = F.posexplode(as_list(F.col("listed"))).alias("list_position", "candidacy")
-    members = {APPLICANT_CODE: "codigo", STATUS: STATUS, **(fields or {})}
+    wanted = {APPLICANT_CODE: "codigo", STATUS: STATUS, **(fields or {})}
+    members = _field_columns([F.col("members")], wanted, types={})
     candidacies = (
         lists.select("*", listed)
         .withColumn("members", as_object(F.col("candidacy")))
         .select(
             JOB_CODE,
             "list_position",
-            *[as_text(F.col("members")[field]).alias(name) for name, field in members.items()],
+            *[value.alias(name) for name, value in members.items()],
             LISTING_TITLE,
             LISTING_MODALITY,
         )
@@ -156,19 +166,19 @@ def flatten_candidacies(entries: DataFrame, fields: Mapping[str, str] | None = N
     return candidacies.repartition(*CANDIDACY_KEY)
 
 
-def discover_applicant_fields(entries: DataFrame, expected: Sequence[str] = ()) -> dict[str, str]:
+def discover_applicant_fields(entries: DataFrame, expected: Sequence[str] = ()) -> Fields:
     """Every field of current applicants, and the ``expected`` ones, by column name."""
     found = _section_member_names(entries, APPLICANT_CODE, APPLICANT_SECTIONS)
     return _name_columns(found, as_spelled(*expected), reserved=(APPLICANT_CODE, CV, HISTORY))
 
 
-def discover_job_fields(entries: DataFrame, expected: Sequence[str] = ()) -> dict[str, str]:
+def discover_job_fields(entries: DataFrame, expected: Sequence[str] = ()) -> Fields:
     """Every field of current vacancies, and the ``expected`` ones, by column name."""
     found = _section_member_names(entries, JOB_CODE, JOB_SECTIONS)
     return _name_columns(found, as_spelled(*expected), reserved=(JOB_CODE,))
 
 
-def discover_candidacy_fields(entries: DataFrame) -> dict[str, str]:
+def discover_candidacy_fields(entries: DataFrame) -> Fields:
     """Every field of current candidacies besides the applicant and the status, by column name."""
     per_candidacy = F.transform(as_list(record_member("prospects")), _member_names)
     others = F.array_except(F.flatten(per_candidacy), F.lit(["codigo", STATUS]))
@@ -223,7 +233,7 @@ def field_census(exports: Exports) -> DataFrame:
 
 
 def _with_record(entries: DataFrame) -> DataFrame:
-    return with_json_object(spread(entries), "record_json", "record")
+    return with_json_object(spread(entries), "record_json", "record", key="entry_no")
 
 
 def _member_names(value: Column) -> Column:
@@ -235,20 +245,50 @@ def _section_member_names(entries: DataFrame, code: str, sections: Sequence[str]
     return current(entries, code, {"names": F.concat(*names)})
 
 
-def _name_columns(
-    found: DataFrame, known: Mapping[str, str], reserved: Collection[str]
-) -> dict[str, str]:
+def _field_columns(
+    sections: Sequence[Column], fields: Fields, types: Mapping[str, str]
+) -> dict[str, Column]:
+    def value(field: str | OtherFields) -> Column:
+        if isinstance(field, OtherFields):
+            own = [name for name in fields.values() if isinstance(name, str)]
+            return _other_fields(sections, own, field.withheld)
+        found = F.coalesce(*[section[field] for section in sections])
+        return found.try_cast(types.get(field, "string"))
+
+    return {column: value(field) for column, field in fields.items()}
+
+
+def _other_fields(
+    sections: Sequence[Column], own: Collection[str], withheld: Collection[str]
+) -> Column:
+    """A map of the remaining fields as text, each from the first section that names it."""
+    texts = "map<string, string>"
+    own_names, withheld_names = array_literal(own, "string"), array_literal(withheld, "string")
+
+    def add(found: Column, section: Column) -> Column:
+        def is_new(name: Column, _: Column) -> Column:
+            elsewhere = F.array_contains(own_names, name) | F.map_contains_key(found, name)
+            return ~elsewhere & ~F.array_contains(withheld_names, F.lower(name))
+
+        return F.coalesce(F.map_concat(found, F.map_filter(section, is_new).cast(texts)), found)
+
+    return F.aggregate(F.array(*sections), F.create_map().cast(texts), add)
+
+
+def _name_columns(found: DataFrame, known: Mapping[str, str], reserved: Collection[str]) -> Fields:
     """Extend ``known`` by a safe column name for each further field in the arrays of ``names``."""
-    distinct = found.select(F.explode("names")).distinct()
-    fields = {field for (field,) in collect_at_most(distinct, _MAX_FIELDS, "distinct fields")}
+    counted = found.select(F.explode("names").alias("field")).groupBy("field").count()
+    commonest = counted.orderBy(F.desc("count"), "field").limit(_MOST_FIELD_COLUMNS + 1).collect()
+    fields = {row.field for row in commonest[:_MOST_FIELD_COLUMNS]}
+    rest = {OTHER_FIELDS: OtherFields()} if len(commonest) > len(fields) else {}
     columns = dict(known)
     # Fields whose names are safe already go first, so that they keep them.
     for field in sorted(fields - {*known.values()}, key=lambda name: (_safe(name) != name, name)):
         column = _safe(field)
-        while not column or column in columns or column in reserved:
+        while not column or column in columns or column in reserved or column in rest:
             column += "_field"
         columns[column] = field
-    return columns
+    return columns | rest
 
 
 def _safe(field: str) -> str:

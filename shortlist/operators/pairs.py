@@ -27,24 +27,61 @@ from shortlist.session import materialize, reusable
 
 EXCLUDED, HIRED, NOT_HIRED = "excluded", "hired", "not_hired"
 
-# Export fields that training must not see: identity and contact details, demographics, staff and
-# clients, dates, and sourcing and terms of employment.
-WITHHELD_FIELDS = frozenset(
-    """
-    codigo_vaga codigo_profissional nome cpf email email_secundario telefone telefone_recado
-    telefone_celular endereco skype url_linkedin facebook download_cv
-
-    idade data_nascimento faixa_etaria sexo estado_civil pcd vaga_especifica_para_pcd
-
-    recrutador inserido_por analista_responsavel requisitante superior_imediato nome_substituto
-    cliente solicitante_cliente empresa_divisao
-
-    data_candidatura ultima_atualizacao data_criacao data_atualizacao data_aceite data_requicisao
-    data_inicial data_final
-
-    sabendo_de_nos_por fonte_indicacao origem_vaga prioridade_vaga tipo_contratacao
-    prazo_contratacao local_trabalho horario_trabalho viagens_requeridas equipamentos_necessarios
-    """.split()
+# Export fields that training must not see.
+WITHHELD_FIELDS = (
+    # Identity and contact details
+    "codigo_vaga",
+    "codigo_profissional",
+    "nome",
+    "cpf",
+    "email",
+    "email_secundario",
+    "telefone",
+    "telefone_recado",
+    "telefone_celular",
+    "endereco",
+    "skype",
+    "url_linkedin",
+    "facebook",
+    "download_cv",
+    # Demographics
+    "idade",
+    "data_nascimento",
+    "faixa_etaria",
+    "sexo",
+    "estado_civil",
+    "pcd",
+    "vaga_especifica_para_pcd",
+    # Staff and clients
+    "recrutador",
+    "inserido_por",
+    "analista_responsavel",
+    "requisitante",
+    "superior_imediato",
+    "nome_substituto",
+    "cliente",
+    "solicitante_cliente",
+    "empresa_divisao",
+    # Dates
+    "data_candidatura",
+    "ultima_atualizacao",
+    "data_criacao",
+    "data_atualizacao",
+    "data_aceite",
+    "data_requicisao",
+    "data_inicial",
+    "data_final",
+    # Sourcing and terms of employment
+    "sabendo_de_nos_por",
+    "fonte_indicacao",
+    "origem_vaga",
+    "prioridade_vaga",
+    "tipo_contratacao",
+    "prazo_contratacao",
+    "local_trabalho",
+    "horario_trabalho",
+    "viagens_requeridas",
+    "equipamentos_necessarios",
 )
 
 
@@ -58,13 +95,14 @@ def treatment(words: WordLists) -> Column:
     )
 
 
-def applicant_profiles(exports: Exports) -> DataFrame:
-    """What the model sees of each applicant: the collapsed text and the location."""
-    fields = flat.as_spelled("objetivo_profissional", *APPLICANT.categories)
+def applicant_profiles(exports: Exports, further: flat.Fields | None = None) -> DataFrame:
+    """Each applicant's collapsed text and location, which the model sees, and further fields."""
+    fields = flat.as_spelled("objetivo_profissional", *APPLICANT.categories) | dict(further or {})
     return flat.flatten_applicants(exports.applicants, fields).select(
         APPLICANT_CODE,
         collapse(join_texts(APPLICANT.text_members)).alias(APPLICANT.text),
         *APPLICANT.categories,
+        *(further or ()),
     )
 
 
@@ -122,8 +160,12 @@ def pair_details(exports: Exports, withheld: Collection[str] = WITHHELD_FIELDS)
     This is for exploring which further inputs a model could use.
     """
 
-    def allowed(fields: dict[str, str]) -> dict[str, str]:
-        return {column: field for column, field in fields.items() if field.lower() not in withheld}
+    def allowed(fields: flat.Fields) -> flat.Fields:
+        return {
+            column: field if isinstance(field, str) else flat.OtherFields(withheld)
+            for column, field in fields.items()
+            if not (isinstance(field, str) and field.lower() in withheld)
+        }
 
     of_candidacies = flat.discover_candidacy_fields(exports.prospects)
     of_applicants = flat.discover_applicant_fields(exports.applicants)
@@ -171,5 +213,10 @@ def column_profile(table: DataFrame) -> DataFrame:
     return table.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
+def preview(pairs: DataFrame, rows: int = 5) -> DataFrame:
+    """The first few pairs by ``pair_id``, in that order."""
+    return pairs.orderBy("pair_id").limit(rows)
+
+
 def _pair_id() -> Column:
     return F.concat_ws(":", *flat.CANDIDACY_KEY).alias("pair_id")

@@ -1,6 +1,6 @@
 """From the raw exports to the pair table."""
 
-import logging
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +13,6 @@ from shortlist.session import reusable, scratch_folder
 from shortlist.sources.inputs import APPLICANTS, PROSPECTS, TRAINING_PAIRS, VACANCIES
 from shortlist.sources.pair_csv import read_pair_csv, write_pair_csv
 
-logger = logging.getLogger(__name__)
-
 
 def export_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the open sections of the exports hold, and how often each is filled."""
@@ -93,8 +91,10 @@ def pair_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type and the filled and empty cells of each column of the pair table. Logs a preview."""
+    """The type and the filled and empty cells of each column of the pair table.
+
+    A preview of five pairs goes to standard error.
+    """
     table = Dataset(spark, data_dir).read(TRAINING_PAIRS)
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("Five pairs:\n%s", table.limit(5).toPandas().to_string(max_colwidth=40))
+    print(pairs.preview(table).toPandas().to_string(index=False, max_colwidth=40), file=sys.stderr)
     return pairs.column_profile(table)

@@ -43,6 +43,7 @@ def read_keyed_json(
 
     large = spark.read.text(path, lineSep="}").where(f"_metadata.file_size > {largest_whole_file}")
     with staged(_measured(large)) as pieces:
+        _require_every_byte(pieces)
         return _entries(objects.union(_regrouped(pieces)).join(numbers, "file"), code)
 
 
@@ -99,6 +100,16 @@ def _measured(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _require_every_byte(pieces: DataFrame) -> None:
+    """Refuse a file whose pieces do not add up to it, as its last brace is told from their sizes.
+
+    The text reader drops a byte-order mark, which is no part of JSON and is refused in small files.
+    """
+    short = pieces.groupBy("file").agg((F.sum("bytes") < F.max("file_size")).alias("short"))
+    if name := short.where("short").agg(F.min("file")).first()[0]:
+        raise ValueError(f"Malformed export file: {name} begins with a byte-order mark")
+
+
 def _regrouped(pieces: DataFrame) -> DataFrame:
     """Join the pieces into object texts that each end with a record, with their ``start`` offset.
 

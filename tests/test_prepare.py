@@ -151,7 +151,10 @@ def test_a_large_file_is_read_in_splits_whatever_its_strings_hold(spark, tmp_pat
 @pytest.mark.parametrize("largest_whole_file", [LARGEST_WHOLE_FILE, 0])
 @pytest.mark.parametrize(
     "content",
-    [b"", b"[{}]", b'{"1": {}', b'{"1": {} ', b'{"1": {} "2": {}}', b"{} {}", b'{"\xff": {}}'],
+    [
+        *[b"", b"[{}]", b'{"1": {}', b'{"1": {} ', b'{"1": {} "2": {}}', b"{} {}", b'{"\xff": {}}'],
+        *[b'\xef\xbb\xbf{"1": {}', b'\xef\xbb\xbf{"1": {}}', b'{"1": {}}}', b'{"1": {},}'],
+    ],
 )
 def test_a_malformed_file_is_named(spark, tmp_path, content, largest_whole_file):
     (tmp_path / "fine.json").write_text('{"1": {}}')
