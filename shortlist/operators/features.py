@@ -128,22 +128,19 @@ def skill_summary(pairs: DataFrame, skills: Sequence[str]) -> DataFrame:
     """The skills in both texts of each pair, as lists and as a digit each, and their overlap."""
     listed = array_literal(skills, "string")
 
-    def describe(side: Side, texts: DataFrame) -> DataFrame:
-        found = F.col(side.name)
-        names = F.transform(found, lambda position: listed[position])
-        digits = F.transform(listed, lambda _, at: F.array_contains(found, at).cast("int"))
-        return texts.withColumn(side.name, skill_positions(F.lower(side.text), skills)).withColumns(
-            {
-                f"{side.name}_skills": F.array_join(names, ","),
-                side.skill_block: F.array_join(digits.cast("array<string>"), ""),
-            }
-        )
+    def names(side: Side) -> Column:
+        found = F.transform(side.name, lambda position: listed[position])
+        return F.array_join(found, ",").alias(f"{side.name}_skills")
+
+    def digits(side: Side) -> Column:
+        flags = F.transform(listed, lambda _, at: F.array_contains(side.name, at).cast("int"))
+        return F.array_join(flags.cast("array<string>"), "").alias(side.skill_block)
 
-    describers = {side.text: partial(describe, side) for side in SIDES}
-    return once_per_value(pairs, describers, "pair_id").select(
+    positions = [skill_positions(F.lower(side.text), skills).alias(side.name) for side in SIDES]
+    return pairs.select("pair_id", *positions).select(
         "pair_id",
-        *[f"{side.name}_skills" for side in SIDES],
-        *[side.skill_block for side in SIDES],
+        *map(names, SIDES),
+        *map(digits, SIDES),
         skill_overlap(APPLICANT.name, JOB.name).alias(OVERLAP),
     )
 

@@ -37,3 +37,9 @@ def test_telemetry_filters_reach_the_scan(plan_of):
     (scan,) = re.findall("FileScan.*", plan_of("latency_p95"))
     assert "EqualTo(metric" in scan
     assert "instance_name" not in scan
+
+
+def test_skills_are_found_in_one_scan_without_a_shuffle(plan_of):
+    plan = plan_of("skill_features")
+    assert plan.count("FileScan") == 1 and plan.count("lower(") == 2
+    assert "Exchange" not in plan
