@@ -4,10 +4,14 @@ Only the number of shared skills links the two parts of a pair's log-odds. So ea
 under one *shelf*: its first shared skill and how many it shares. On a given shelf an applicant has
 the same *merit* for every job, namely their own logit plus the reward for that many shared skills.
 
-1. A few leaders of each shelf are scored for each job. The worst of a job's best few sets a *floor*
+1. Of applicants with equal parts, only the first few by code contend. Each hire among them gives
+   that one job the next as a substitute.
+2. A few leaders of each shelf are scored for each job. The worst of a job's best few sets a *floor*
    that its true best few must reach.
-2. Each job fetches from its shelves only the applicants whose merit reaches its floor.
-3. Those are scored and ranked.
+3. Each job fetches from its shelves only the contenders whose merit reaches its floor.
+4. A job whose floor lies in a wide tie, as when its probabilities all round to 0, would fetch the
+   whole tie. It takes the contenders in growing stretches by code instead. Ties go to the earlier
+   code, so from each stretch it needs only those who beat its best so far outright.
 
 No candidate is cut off, so a poor floor costs time but never changes the result.
 """
@@ -28,9 +32,14 @@ from shortlist.session import materialize
 _SHELF = ["first_shared", "shared"]
 _NO_SKILL = -1
 _MAX_BANDS = 64
+_PAIRS_PER_TASK = 1_000_000
+_STRETCH_GROWTH = 8
 
-# Probabilities this close may tie after rounding, so the floor is set that much lower.
-_TIE_MARGIN = 2 * 10**-RANK_DECIMALS
+# In steps of the rounding, and with room for float noise: the least that a probability can be if
+# it ties with a rounded one, and if it beats it.
+_TYING, _BEATING = -0.51, 0.49
+# A tie is wide if it spans this much of the log-odds, or this many different parts among the best.
+_WIDE_LOGITS, _WIDE_PARTS = 1e-4, 3
 
 
 def top_candidates(
@@ -38,31 +47,110 @@ def top_candidates(
 ) -> DataFrame:
     """Each job's ``count`` best applicants who are not hired for it, from the parts of both."""
     jobs, hires = materialize(jobs), materialize(hires)
-    contenders = _contenders(applicants, hires, count)
-    merit = F.col("applicant_part.logit") + model.overlap_coefficient * F.col("shared")
-    shelved = _on_shelves(contenders, "applicant_part").withColumn("merit", merit)
+    hired = hires.select(APPLICANT_CODE).distinct().withColumn("ever_hired", F.lit(True))
+    marked = applicants.join(hired, APPLICANT_CODE, "left")
+    copies = materialize(with_rank(marked, ["applicant_part"], [APPLICANT_CODE], "copy"))
+    contenders = copies.where(F.col("copy") <= count).drop("copy")
 
-    floors = materialize(_with_floors(jobs, shelved, hires, model, count))
-    reached = _reaching_floor(_on_shelves(floors, "job_part"), shelved, _shelf_count(model))
-    scored = reached.where(_is_own_shelf()).select(
-        *CODES, sigmoid(pair_logit(model)).alias("probability")
+    floors = materialize(_with_floors(jobs, contenders, hires, model, count))
+    scored = _substitutes(copies, jobs, hires, model, count).union(
+        _search(floors.where("NOT tied"), contenders, model)
     )
-    best = _best(scored, hires, count)
-    return best.select(JOB_CODE, "rank", APPLICANT_CODE, "probability")
+    if not (tied := floors.where("tied")).isEmpty():
+        scored = scored.union(_search_by_code(tied, contenders, hires, model, count))
+    return _best(scored, hires, count).select(JOB_CODE, "rank", APPLICANT_CODE, "probability")
 
 
-def _contenders(applicants: DataFrame, hires: DataFrame, count: int) -> DataFrame:
-    """Leave out applicants who, for every job, lose the tie with ``count`` identical others."""
-    hired = hires.select(APPLICANT_CODE).distinct().withColumn("ever_hired", F.lit(True))
-    marked = materialize(applicants.join(hired, APPLICANT_CODE, "left"))
-    always_eligible = marked.where("ever_hired IS NULL")
-    first_copies = first_rows(always_eligible, ["applicant_part"], [APPLICANT_CODE], count)
-    last_needed = first_copies.where(F.col("rank") == count).select(
-        "applicant_part", F.col(APPLICANT_CODE).alias("last_needed")
+def _substitutes(
+    copies: DataFrame, jobs: DataFrame, hires: DataFrame, model: Model, count: int
+) -> DataFrame:
+    """Score, for each hire, one more applicant with the same part than those who contend."""
+    further = F.explode(F.sequence(F.lit(count + 1), count + F.col("count"))).alias("copy")
+    lost = hires.join(copies, APPLICANT_CODE).groupBy(JOB_CODE, "applicant_part").count()
+    spare = copies.where(F.col("copy") > count)
+    found = lookup(lost.select("*", further), spare, "applicant_part", "copy", how="inner")
+    return _scored(found.join(jobs, JOB_CODE), model)
+
+
+def _with_floors(
+    jobs: DataFrame, contenders: DataFrame, hires: DataFrame, model: Model, count: int
+) -> DataFrame:
+    """Add the merit below which no applicant is among a job's best, and whether it is ``tied``."""
+    # Applicants who were never hired lead separately, so that every job has eligible leaders.
+    by_merit = [-F.col("merit"), APPLICANT_CODE]
+    leaders = first_rows(_shelved(contenders, model), [*_SHELF, "ever_hired"], by_merit, count)
+    leaders = bounded(leaders, 2 * count * _shelf_count(model))
+    trials = _scored(_on_shelves(jobs, "job_part").join(leaders, _SHELF), model).distinct()
+    barred = jobs.join(_bars(_best(trials, hires, count), count), JOB_CODE, "left")
+    floor = _merit_for(_TYING, model)
+    narrow = (_merit_for(_BEATING, model) < floor + _WIDE_LOGITS) & (F.col("parts") < _WIDE_PARTS)
+    return barred.select(*jobs.columns, floor.alias("floor"), (~narrow).alias("tied"))
+
+
+def _bars(best: DataFrame, count: int) -> DataFrame:
+    """For jobs with enough candidates: the last one's rounded score, and the parts with it."""
+    levels = best.groupBy(JOB_CODE, (-best_first("probability")).alias("bar")).agg(
+        F.max("rank").alias("rank"), F.size(F.collect_set("part")).alias("parts")
     )
-    limited = lookup(marked, last_needed, "applicant_part")
-    needed = limited.where(f"last_needed IS NULL OR {APPLICANT_CODE} <= last_needed")
-    return needed.drop("last_needed")
+    return levels.where(F.col("rank") == count).drop("rank")
+
+
+def _merit_for(steps: float, model: Model) -> Column:
+    """The merit that gives a job the probability of its bar plus some steps of the rounding."""
+    wanted = F.col("bar") + steps * 10**-RANK_DECIMALS
+    merit = F.log(wanted / (1 - wanted)) - F.col("job_part.logit") - model.intercept
+    return F.when(wanted >= 1, math.inf).when(wanted > 0, merit).otherwise(-math.inf)
+
+
+def _search_by_code(
+    jobs: DataFrame, contenders: DataFrame, hires: DataFrame, model: Model, count: int
+) -> DataFrame:
+    """The best for some jobs, raising their floors after each stretch of the contenders."""
+    in_order = materialize(with_rank(contenders, [], [APPLICANT_CODE], "place"))
+    total, done = in_order.count(), 2 * count
+    scored = _search(jobs, in_order.where(F.col("place") <= done), model)
+    while done < total:
+        best = materialize(_best(scored, hires, count))
+        barred = jobs.join(_bars(best, count), JOB_CODE, "left")
+        raised = barred.withColumn("floor", F.greatest("floor", _merit_for(_BEATING, model)))
+        stretch = in_order.where(F.col("place").between(done + 1, done * _STRETCH_GROWTH))
+        scored = best.drop("rank").unionByName(_search(materialize(raised), stretch, model))
+        done *= _STRETCH_GROWTH
+    return scored
+
+
+def _search(floors: DataFrame, contenders: DataFrame, model: Model) -> DataFrame:
+    wanted, shelved = _on_shelves(floors, "job_part"), _shelved(contenders, model)
+    reached = _in_reach(wanted, shelved, _shelf_count(model)).where("merit >= floor")
+    return _scored(reached.where(_is_own_shelf()), model)
+
+
+def _in_reach(wanted: DataFrame, shelved: DataFrame, shelves: int) -> DataFrame:
+    """Join jobs to the applicants on their shelves whose merit may reach their floor.
+
+    A shelf is divided into bands that double in size from the top. A job is joined only to bands
+    whose best merit reaches its floor, so it meets at most twice the applicants it needs. The jobs
+    of a band are dealt out over as many tasks as their pairs could fill.
+    """
+    demand = wanted.groupBy(*_SHELF).agg(F.min("floor").alias("lowest"), F.count("*").alias("jobs"))
+    in_demand = shelved.join(bounded(demand, shelves), _SHELF).where("merit >= lowest")
+    ranked = with_rank(in_demand, _SHELF, [-F.col("merit"), APPLICANT_CODE])
+    band = F.floor(F.log2("rank"))
+    most_tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = F.ceil(F.col("jobs") * F.pow(2, band) / _PAIRS_PER_TASK)
+    banded = ranked.withColumns({"band": band, "salts": F.least(tasks, "jobs", F.lit(most_tasks))})
+    banded = materialize(banded.drop("rank", "lowest", "jobs"))
+
+    bands = banded.groupBy(*_SHELF, "band", "salts").agg(F.max("merit").alias("best_merit"))
+    needed = wanted.join(bounded(bands, shelves * _MAX_BANDS), _SHELF).where("best_merit >= floor")
+    salted = needed.withColumn("salt", F.pmod(F.xxhash64(JOB_CODE), F.col("salts")))
+    repeated = banded.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return salted.drop("salts").join(repeated, [*_SHELF, "band", "salt"])
+
+
+def _shelved(applicants: DataFrame, model: Model) -> DataFrame:
+    merit = F.col("applicant_part.logit") + model.overlap_coefficient * F.col("shared")
+    return _on_shelves(applicants, "applicant_part").withColumn("merit", merit)
 
 
 def _on_shelves(rows: DataFrame, part: str) -> DataFrame:
@@ -86,38 +174,9 @@ def _is_own_shelf() -> Column:
     return (F.size(shared) == F.col("shared")) & (first_shared == F.col("first_shared"))
 
 
-def _with_floors(
-    jobs: DataFrame, shelved: DataFrame, hires: DataFrame, model: Model, count: int
-) -> DataFrame:
-    """Add the merit below which no applicant can be among a job's best."""
-    # Applicants who were never hired lead separately, so that every job has eligible leaders.
-    leaders = first_rows(shelved, [*_SHELF, "ever_hired"], [-F.col("merit"), APPLICANT_CODE], count)
-    trials = (
-        _on_shelves(jobs, "job_part")
-        .join(bounded(leaders, 2 * count * _shelf_count(model)), _SHELF)
-        .select(*CODES, sigmoid(pair_logit(model)).alias("probability"))
-        .distinct()
-    )
-    bars = _best(trials, hires, count).where(F.col("rank") == count)
-    bars = bars.select(JOB_CODE, (F.col("probability") - _TIE_MARGIN).alias("bar"))
-    floor = F.log(F.col("bar") / (1 - F.col("bar"))) - F.col("job_part.logit") - model.intercept
-    barred = jobs.join(bars, JOB_CODE, "left")
-    return barred.withColumn("floor", F.coalesce(floor, F.lit(float("-inf")))).drop("bar")
-
-
-def _reaching_floor(wanted: DataFrame, shelved: DataFrame, shelves: int) -> DataFrame:
-    """Join jobs to the applicants on their shelves whose merit reaches their floor.
-
-    A shelf is divided into bands that double in size from the top. A job is joined only to bands
-    whose best merit reaches its floor, so it meets at most twice the applicants it needs.
-    """
-    lowest = wanted.groupBy(*_SHELF).agg(F.min("floor").alias("lowest_floor"))
-    in_demand = shelved.join(bounded(lowest, shelves), _SHELF).where("merit >= lowest_floor")
-    ranked = with_rank(in_demand, _SHELF, [-F.col("merit"), APPLICANT_CODE])
-    banded = materialize(ranked.withColumn("band", F.floor(F.log2("rank"))).drop("rank"))
-    bands = banded.groupBy(*_SHELF, "band").agg(F.max("merit").alias("best_merit"))
-    needed = wanted.join(bounded(bands, shelves * _MAX_BANDS), _SHELF).where("best_merit >= floor")
-    return needed.join(banded, [*_SHELF, "band"]).where("merit >= floor")
+def _scored(pairs: DataFrame, model: Model) -> DataFrame:
+    part = F.xxhash64("applicant_part").alias("part")
+    return pairs.select(*CODES, sigmoid(pair_logit(model)).alias("probability"), part)
 
 
 def _best(scored: DataFrame, hires: DataFrame, count: int) -> DataFrame:

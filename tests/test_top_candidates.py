@@ -7,7 +7,7 @@ import pytest
 
 from shortlist.domain import APPLICANT_CODE, JOB_CODE, SIDES
 from shortlist.model import FeatureSpace, Model
-from shortlist.operators.top_candidates import top_candidates
+from shortlist.operators import top_candidates as search
 from shortlist.plans.recommend import recommend_for_job
 from tests.helpers import assert_same_rows, frame
 
@@ -15,7 +15,7 @@ PART = "struct<logit: double, skills: array<int>>"
 COUNT = 4
 
 
-def best_of_all_pairs(applicants, jobs, hires, reward, intercept):
+def best_of_all_pairs(applicants, jobs, hires, reward, intercept, count):
     for job, (job_logit, wanted) in jobs.items():
         logits = {
             code: intercept + logit + job_logit + reward * len({*has} & {*wanted})
@@ -24,7 +24,19 @@ def best_of_all_pairs(applicants, jobs, hires, reward, intercept):
         }
         scored = [(code, 1 / (1 + math.exp(-logit))) for code, logit in logits.items()]
         scored.sort(key=lambda pair: (-round(pair[1], 9), pair[0]))
-        yield from ((job, rank, *pair) for rank, pair in enumerate(scored[:COUNT], 1))
+        yield from ((job, rank, *pair) for rank, pair in enumerate(scored[:count], 1))
+
+
+def assert_exact(spark, applicants, jobs, hires, reward, count):
+    no_text = FeatureSpace({side.term_block: {} for side in SIDES}, [], [], [])
+    result = search.top_candidates(
+        frame(spark, f"{APPLICANT_CODE} string, applicant_part {PART}", applicants.items()),
+        frame(spark, f"{JOB_CODE} string, job_part {PART}", jobs.items()),
+        frame(spark, f"{JOB_CODE} string, {APPLICANT_CODE} string", hires),
+        Model("test", no_text, [reward], intercept=-0.5),
+        count,
+    )
+    assert_same_rows(result, best_of_all_pairs(applicants, jobs, hires, reward, -0.5, count))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -50,15 +62,26 @@ def test_equals_all_pairs(spark, reward):
     if reward <= 0:
         hires |= {("filled", code) for code in codes[2:]}
 
-    no_text = FeatureSpace({side.term_block: {} for side in SIDES}, [], [], [])
-    result = top_candidates(
-        frame(spark, f"{APPLICANT_CODE} string, applicant_part {PART}", applicants.items()),
-        frame(spark, f"{JOB_CODE} string, job_part {PART}", jobs.items()),
-        frame(spark, f"{JOB_CODE} string, {APPLICANT_CODE} string", hires),
-        Model("test", no_text, [reward], intercept=-0.5),
-        COUNT,
-    )
-    assert_same_rows(result, best_of_all_pairs(applicants, jobs, hires, reward, -0.5))
+    assert_exact(spark, applicants, jobs, hires, reward, COUNT)
+
+
+@pytest.mark.parametrize("job_logit", [0.0, -60.0, -24.0, 21.0])
+def test_copies_and_wide_ties_are_not_joined_pair_by_pair(spark, monkeypatch, job_logit):
+    draw, joined, in_reach = random.Random(0), [], search._in_reach
+
+    def counting(*arguments):
+        pairs = in_reach(*arguments)
+        joined.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(search, "_in_reach", counting)
+    monkeypatch.setattr(search, "_PAIRS_PER_TASK", 100)
+    # A third of the pool shares the best profile, and all of those were hired for one job.
+    applicants = {f"a{n}": (draw.gauss(0, 1) if n % 3 else 4.0, [1]) for n in range(3000)}
+    jobs = {f"j{n}": (job_logit + draw.gauss(0, 1), [1]) for n in range(300)}
+    hires = {("j0", f"a{n}") for n in range(0, 3000, 3)}
+    assert_exact(spark, applicants, jobs, hires, 0.5, 10)
+    assert sum(joined) < 8 * (len(jobs) * 10 + len(hires))
 
 
 def test_recommending_for_an_unknown_job_is_an_error(awkward, model, tmp_path):
