@@ -11,33 +11,50 @@ from shortlist.model import Model
 from shortlist.operators import exports as flat
 from shortlist.operators import pairs, scoring
 from shortlist.operators.exports import Exports
+from shortlist.operators.joins import lookup
 from shortlist.operators.ordered import with_rank
-from shortlist.session import spread
+from shortlist.session import materialize, spread
 
+# What identifies a candidacy even after its list has changed.
+_IDENTITY = [*CODES, "repeat"]
 
-def past_traffic(
-    exports: Exports, model: Model, words: WordLists, start: datetime, first_id: int
-) -> DataFrame:
-    """Each candidacy as a one-applicant request, with both payloads and parts, and its result.
 
-    Requests are numbered from ``first_id`` and a microsecond apart from ``start``, in the order of
-    job and list. A rerun so repeats them exactly, and a candidacy that is listed twice still has a
-    prediction of its own for its feedback. ``applicant_found`` and ``job_found`` are false where a
-    record is missing or empty.
-    """
+def past_candidacies(exports: Exports, words: WordLists) -> DataFrame:
+    """Each candidacy with its result, and which ``repeat`` of its job and applicant it is."""
     candidacies = flat.flatten_candidacies(exports.prospects).select(
         *CODES, "list_position", (pairs.treatment(words) == pairs.HIRED).alias("was_hired")
     )
-    numbered = with_rank(candidacies, [], [JOB_CODE, "list_position"]).withColumns(
-        {
-            "request_id": F.col("rank") + (first_id - 1),
-            "ts": F.timestamp_micros(F.unix_micros(F.lit(start)) + F.col("rank") - 1),
-            "applicant_index": F.lit(0),
-        }
+    return materialize(with_rank(candidacies, CODES, ["list_position"], "repeat"))
+
+
+def new_numbers(
+    candidacies: DataFrame, numbered: DataFrame | None, start: datetime, first_id: int
+) -> DataFrame:
+    """A ``request_id`` and ``ts`` for each candidacy that has none yet, by job and list.
+
+    Times are a microsecond apart, so a candidacy that is listed twice still has a prediction of its
+    own for its feedback.
+    """
+    if numbered is not None:
+        candidacies = lookup(candidacies, numbered, *_IDENTITY, how="left_anti")
+    return with_rank(candidacies, [], [JOB_CODE, "list_position"]).select(
+        *_IDENTITY,
+        (F.col("rank") + (first_id - 1)).alias("request_id"),
+        F.timestamp_micros(F.unix_micros(F.lit(start)) + F.col("rank") - 1).alias("ts"),
     )
+
+
+def past_traffic(
+    candidacies: DataFrame, numbered: DataFrame, exports: Exports, model: Model
+) -> DataFrame:
+    """Each candidacy as a one-applicant request, with both payloads and parts, and its result.
+
+    ``applicant_found`` and ``job_found`` are false where a record is missing or empty.
+    """
+    requests = lookup(candidacies, numbered, *_IDENTITY).withColumn("applicant_index", F.lit(0))
     applicants = _requested(exports.applicants, APPLICANT, _applicant_members(), model)
     jobs = _requested(exports.vacancies, JOB, _job_members(), model)
-    return pairs.join_sides(numbered.drop("rank"), applicants, jobs)
+    return pairs.join_sides(materialize(requests), applicants, jobs)
 
 
 def as_requests(traffic: DataFrame) -> DataFrame:

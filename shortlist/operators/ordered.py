@@ -102,13 +102,22 @@ def first_rows(
 def with_serial_numbers(rows: DataFrame, name: str, first: int) -> tuple[DataFrame, int]:
     """Number the rows as they come, without gaps or a shuffle. Also returns the next number."""
     stamped = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _ROW_NUMBER_BITS).cast("int")
-    sizes = dict(stamped.groupBy(partition).count().collect())
-    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))
-    starts = list(itertools.accumulate(in_order, initial=first))
-    row_number = F.col(name).bitwiseAND(2**_ROW_NUMBER_BITS - 1)
-    serial = F.get(array_literal(starts, "bigint"), partition) + row_number
-    return stamped.withColumn(name, serial), starts[-1]
+    serial, following = serial_numbers(stamped, name, first)
+    return stamped.withColumn(name, serial), following
+
+
+def serial_numbers(stamped: DataFrame, stamp: str, first: int = 0) -> tuple[Column, int]:
+    """Close the gaps between the partitions of a stored ``monotonically_increasing_id``.
+
+    Also returns the next number.
+    """
+    partition = F.shiftright(stamp, _ROW_NUMBER_BITS).cast("int")
+    spans = stamped.groupBy(partition).agg(F.min(stamp), F.max(stamp)).collect()
+    shifts = [0] * (max((number for number, _, _ in spans), default=0) + 1)
+    for number, lowest, highest in sorted(spans):
+        shifts[number] = first - lowest
+        first += highest - lowest + 1
+    return F.col(stamp) + F.get(array_literal(shifts, "bigint"), partition), first
 
 
 def _windowed(

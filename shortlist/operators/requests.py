@@ -20,7 +20,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     faulty applicant rejects the whole request. ``body_json`` is kept for rejected requests only.
     """
     once = spread(requests.dropDuplicates(["request_id"]))
-    parsed = with_json_object(once, "body_json", "body").withColumns(
+    parsed = with_json_object(once, "body_json", "body", key="request_id").withColumns(
         {"job": F.col("body")["job"], "applicants": as_list(F.col("body")["applicants"])}
     )
     faulty = F.filter("applicants", lambda applicant: ~_is_complete(applicant, APPLICANT))
@@ -44,7 +44,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 def valid_requests(checked: DataFrame) -> DataFrame:
     """The valid requests, with a ``job`` struct and an array of ``applicants`` structs."""
-    return checked.where("reason IS NULL").select("request_id", "ts", "job", "applicants")
+    return checked.where("reason IS NULL").drop("reason", "bad_applicants", "body_json")
 
 
 def rejected_requests(checked: DataFrame) -> DataFrame:
@@ -69,15 +69,19 @@ def requested_pairs(valid: DataFrame) -> DataFrame:
     return listed.select("request_id", "applicant_index", "ts", "job.*", "applicant.*")
 
 
-def score_requests(valid: DataFrame, model: Model) -> DataFrame:
-    """One prediction per listed applicant, ready for the log. Each job is encoded only once."""
+def score_requests(valid: DataFrame, model: Model, first_id: Column) -> DataFrame:
+    """A log row per listed applicant, with ids from each request's ``first_id`` on.
+
+    Each job is encoded only once.
+    """
     jobs = _with_side(valid, model, JOB)
     listed = jobs.select("*", _each_applicant())
+    listed = listed.withColumn("id", first_id + F.col("applicant_index"))
     return as_predictions(_with_side(listed, model, APPLICANT), model)
 
 
 def as_predictions(pairs: DataFrame, model: Model) -> DataFrame:
-    """Log rows, but for their ids, from requested pairs that have both parts and both payloads."""
+    """Log rows from requested pairs that have an id, both parts and both payloads."""
     return pairs.select(
         "request_id",
         "applicant_index",
@@ -88,6 +92,7 @@ def as_predictions(pairs: DataFrame, model: Model) -> DataFrame:
         APPLICANT.payload,
         JOB.payload,
         F.lit(model.version).alias("model_version"),
+        "id",
     )
 
 

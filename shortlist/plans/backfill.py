@@ -5,18 +5,24 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shortlist.domain import CODES, WordLists
 from shortlist.model import Model
 from shortlist.operators import history
 from shortlist.operators.exports import Exports
 from shortlist.operators.requests import as_predictions
+from shortlist.period import Period
+from shortlist.session import materialize
 from shortlist.sources.files import staged
 from shortlist.sources.prediction_log import PredictionLog
 from shortlist.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
+# Far above the serial ids of live requests and calls.
+FIRST_ID = 2**62
+
 _BOTH_KNOWN = "job_found AND applicant_found"
 
 
@@ -43,24 +49,58 @@ class Backfill:
         self.requests = Table(spark, f"{output}/requests", "ts")
         self.feedback = Table(spark, f"{output}/feedback", "feedback_ts")
         self.origins = Table(spark, f"{output}/origins")
+        self._numbers = Table(spark, f"{output}/numbers")
 
     def run(
-        self, exports: Exports, words: WordLists, start: datetime, first_id: int = 1
+        self, exports: Exports, words: WordLists, start: datetime, first_id: int = FIRST_ID
     ) -> BackfillReport:
-        """Make the traffic from ``start`` on. A rerun with the same arguments logs nothing more.
+        """Make the traffic from ``start`` on, numbering requests and calls from ``first_id``.
 
-        Requests and calls are numbered from ``first_id``, which must be clear of live traffic.
+        A candidacy keeps its id and time for good, and its request, log row and call are written
+        once. So a rerun, also after a failure or on changed exports, adds only what is missing.
         """
-        with staged(history.past_traffic(exports, self.model, words, start, first_id)) as traffic:
+        candidacies = history.past_candidacies(exports, words)
+        self._number(candidacies, start, first_id)
+        numbered = self._numbers.read()
+        with staged(history.past_traffic(candidacies, numbered, exports, self.model)) as traffic:
             made = traffic.where(_BOTH_KNOWN)
-            self.requests.replace(history.as_requests(made))
-            self.origins.replace(made.select("request_id", *CODES, "list_position"))
-            self.log.append(as_predictions(self.log.unlogged(made), self.model))
-            self.feedback.replace(history.as_feedback(made))
+            self.requests.append_unseen(history.as_requests(made), ["request_id"])
+            self._update_origins(made.select("request_id", *CODES, "list_position"))
+            self._log(self.log.unlogged(made))
+            self.feedback.append_unseen(history.as_feedback(made), ["feedback_id"])
             report = _report(traffic)
         logger.info("Backfilled %s: %s", self.log.predictions.path, report)
         return report
 
+    def _number(self, candidacies: DataFrame, start: datetime, first_id: int) -> None:
+        """Number new candidacies after the earlier ones, unless live requests have those ids."""
+        earlier = self._numbers.read() if self._numbers.exists() else None
+        if earlier is not None and (taken := _request_ids(earlier)):
+            first_id = max(first_id, taken.stop)
+            start = max(start, Period.spanning(earlier, "ts").end)
+        new = materialize(history.new_numbers(candidacies, earlier, start, first_id))
+        if self.log.predictions.exists() and (ids := _request_ids(new)):
+            clashes = F.col("request_id").between(ids[0], ids[-1])
+            if not self.log.predictions.read().where(clashes).isEmpty():
+                raise ValueError(f"The log has requests with ids from {ids[0]} to {ids[-1]}")
+        self._numbers.append(new)
+
+    def _update_origins(self, origins: DataFrame) -> None:
+        if self.origins.exists():
+            origins = origins.union(self.origins.read().join(origins, "request_id", "left_anti"))
+        self.origins.replace(origins)
+
+    def _log(self, made: DataFrame) -> None:
+        ids = _request_ids(made)
+        numbered = made.withColumn("id", F.col("request_id") - ids.start)
+        self.log.append(as_predictions(numbered, self.model), len(ids))
+
+
+def _request_ids(rows: DataFrame) -> range:
+    """From the lowest id of some rows through the highest."""
+    lowest, highest = rows.agg(F.min("request_id"), F.max("request_id")).first()
+    return range(0) if lowest is None else range(lowest, highest + 1)
+
 
 def _report(traffic: DataFrame) -> BackfillReport:
     totals = traffic.selectExpr(

@@ -1,9 +1,14 @@
 """Serve scoring requests: validate, score, log and rank them."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shortlist.domain import APPLICANT_CODE
 from shortlist.model import Model
 from shortlist.operators import requests as intake
+from shortlist.operators.ordered import serial_numbers
 from shortlist.session import materialize
 from shortlist.sources.files import staged
 from shortlist.sources.prediction_log import PredictionLog
@@ -27,11 +32,10 @@ class RequestRanker:
         Rankings are made from the log, so the two agree even if a run that failed between them is
         repeated with another model.
         """
-        with staged(intake.check_requests(requests)) as checked:
+        with _staged_verdicts(requests) as checked:
             self.rejected.append_unseen(intake.rejected_requests(checked), _REQUEST_KEY)
-            valid = intake.valid_requests(checked)
-            self.log.append(intake.score_requests(self.log.unlogged(valid), self.model))
-            self._rank(valid)
+            _log_valid(checked, self.model, self.log)
+            self._rank(intake.valid_requests(checked))
 
     def _rank(self, valid: DataFrame) -> None:
         unranked = self.rankings.unseen(valid, _REQUEST_KEY).select(*_REQUEST_KEY)
@@ -41,17 +45,30 @@ class RequestRanker:
 
 def log_requests(requests: DataFrame, model: Model, log: PredictionLog) -> None:
     """Score and log the valid requests that are not logged yet, without ranking them."""
-    new = log.unlogged(requests.dropDuplicates(_REQUEST_KEY))
-    log.append(intake.score_requests(intake.valid_requests(intake.check_requests(new)), model))
+    with _staged_verdicts(requests) as checked:
+        _log_valid(checked, model, log)
 
 
 def validate_requests(requests: DataFrame, output: str) -> DataFrame:
     """Add requests to the typed table ``valid`` or to ``rejected``, and return the verdicts."""
     spark = requests.sparkSession
-    checked = materialize(intake.check_requests(requests))
-    for name, rows in (
-        ("valid", intake.valid_requests(checked)),
-        ("rejected", intake.rejected_requests(checked)),
-    ):
-        Table(spark, f"{output}/{name}", "ts").append_unseen(rows, _REQUEST_KEY)
-    return intake.request_verdicts(checked)
+    with staged(intake.check_requests(requests)) as checked:
+        for name, rows in (
+            ("valid", intake.valid_requests(checked)),
+            ("rejected", intake.rejected_requests(checked)),
+        ):
+            Table(spark, f"{output}/{name}", "ts").append_unseen(rows, _REQUEST_KEY)
+        return materialize(intake.request_verdicts(checked))
+
+
+def _staged_verdicts(requests: DataFrame) -> AbstractContextManager[DataFrame]:
+    checked = intake.check_requests(requests)
+    return staged(checked.withColumn("stamp", F.monotonically_increasing_id()))
+
+
+def _log_valid(checked: DataFrame, model: Model, log: PredictionLog) -> None:
+    """Each request gets a block of ids beforehand, so scored rows go straight to the log."""
+    new = log.unlogged(intake.valid_requests(checked))
+    number, count = serial_numbers(new, "stamp")
+    longest = checked.agg(F.max(F.array_size(f"applicants.{APPLICANT_CODE}"))).first()[0] or 0
+    log.append(intake.score_requests(new, model, number * longest), count * longest)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.operators.feedback import apply_calls
-from shortlist.operators.ordered import with_serial_numbers
 from shortlist.period import ALL_TIME, Period
 from shortlist.sources.table import Table
 
@@ -36,13 +35,16 @@ class PredictionLog:
         """The rows whose ``request_id`` has no predictions in the log yet."""
         return self.predictions.unseen(requests, ["request_id"])
 
-    def append(self, predictions: DataFrame) -> None:
-        """Give predictions new ids and add them, all or none. Filter by :meth:`unlogged` first."""
+    def append(self, predictions: DataFrame, ids: int) -> None:
+        """Add predictions, all or none. Filter by :meth:`unlogged` first.
+
+        Each must have its own ``id`` from 0 to below ``ids``; these are moved into a free range.
+        """
         first_id, limit = self.predictions.manifest().marks.get("free_ids", (1, _ID_LIMIT))
-        numbered, next_id = with_serial_numbers(predictions, "id", first_id)
-        if next_id > limit:
+        if first_id + ids > limit:
             raise OverflowError(f"The log at {self.predictions.path} has run out of ids")
-        self.predictions.append(numbered, free_ids=(next_id, limit))
+        moved = predictions.withColumn("id", F.col("id").cast("bigint") + first_id)
+        self.predictions.append(moved, free_ids=(first_id + ids, limit))
 
     def read(self, period: Period = ALL_TIME) -> DataFrame:
         """The predictions of a period, with each outcome and the ``feedback_id`` that set it."""
