@@ -50,6 +50,12 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date((_rounded_down(instant, DAY) / micros(DAY)).cast("int"))
 
 
+def utc_hour(instant: Column | str) -> Column:
+    """The UTC date and hour of ``instant`` as text, such as 2025-03-11T07."""
+    hour = F.pmod(F.unix_micros(instant), F.lit(micros(DAY))) / micros(HOUR)
+    return F.concat_ws("T", utc_day(instant), F.lpad(hour.cast("int"), 2, "0"))
+
+
 def event_order(time_column: str, id_column: str) -> Column:
     """One number that sorts as ``(time, id)`` does.
 

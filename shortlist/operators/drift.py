@@ -26,7 +26,7 @@ from shortlist.operators.joins import lookup, once_per_value
 from shortlist.operators.ordered import with_rank
 from shortlist.operators.payloads import decode_payloads, with_payload_read
 from shortlist.operators.ticks import fill_ticks
-from shortlist.period import ALL_TIME, Period
+from shortlist.period import ALL_TIME, Period, Times
 from shortlist.session import materialize
 
 # The stored name of each quality measure.
@@ -75,7 +75,7 @@ class DriftSettings:
         """The longest time that divides both windows."""
         return timedelta(microseconds=math.gcd(*map(clock.micros, (self.recent, self.baseline))))
 
-    def inputs_of(self, ticks: Period) -> Period:
+    def inputs_of(self, ticks: Times) -> Times:
         """The times of the predictions and feedback that some ticks depend on."""
         return ticks.widened(self.reach, self.label_delay)
 

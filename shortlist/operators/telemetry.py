@@ -16,7 +16,7 @@ from shortlist.functions.clock import FIVE_MINUTES, HOUR, MINUTE
 from shortlist.functions.measures import ratio
 from shortlist.functions.text import or_blank
 from shortlist.operators.ordered import Running, running_max, with_running
-from shortlist.operators.ticks import fill_ticks
+from shortlist.operators.ticks import fill_ticks, with_each_tick
 from shortlist.period import ALL_TIME, Period
 
 REQUESTS = "http_requests_total"
@@ -88,9 +88,9 @@ def gauge_history(telemetry: DataFrame, every: timedelta = FIVE_MINUTES) -> Data
     final_tick = updates.agg(F.max("tick")).scalar()
     next_update = F.lead("tick").over(Window.partitionBy(*_GAUGE).orderBy("tick"))
     last_shown = F.coalesce(clock.shifted(next_update, -every), final_tick)
-    shown = updates.withColumn("last_shown", last_shown)
-    ticks = F.explode(clock.ticks_through("tick", "last_shown", every))
-    return shown.select(*_GAUGE, ticks.alias("tick"), "value", "set_at")
+    ranges = updates.withColumn("last_shown", last_shown)
+    shown = with_each_tick(ranges, "tick", "last_shown", every)
+    return shown.select(*_GAUGE, "tick", "value", "set_at")
 
 
 def mean_durations(telemetry: DataFrame, window: timedelta = FIVE_MINUTES) -> DataFrame:
@@ -194,20 +194,12 @@ def minute_metrics(events: DataFrame) -> DataFrame:
     )
 
 
-def dashboard(telemetry: DataFrame, ticks: Period = ALL_TIME) -> DataFrame:
+def dashboard(windows: DataFrame, ticks: Period = ALL_TIME) -> DataFrame:
     """The scoring service's thirteen figures at every five-minute tick, gaps included.
 
-    Of the events before ``ticks``, only those that the totals and the version carry on are read.
+    ``windows`` are the :func:`dashboard_windows` of these ticks and of all earlier ones.
     """
-    carried = F.col("metric").isin(SUCCESSES, ERRORS, MODEL_VERSION)
-    events = telemetry.where(
-        (F.col("service") == SCORING_SERVICE)
-        & Period(end=ticks.end).holds("ts")
-        & (carried | ticks.widened(before=FIVE_MINUTES).holds("ts"))
-    )
-    counts = _dashboard_counts()
-    active = _dashboard_windows(events, counts)
-    windows = fill_ticks(active, FIVE_MINUTES, ticks).fillna(0, list(counts))
+    windows = fill_ticks(windows, FIVE_MINUTES, ticks).fillna(0, list(_dashboard_counts()))
     deployed = F.when(F.col("version").isNotNull(), F.struct("tick", "version"))
     so_far = with_running(
         windows,
@@ -235,28 +227,15 @@ def dashboard(telemetry: DataFrame, ticks: Period = ALL_TIME) -> DataFrame:
     )
 
 
-def _dashboard_counts() -> dict[str, str]:
-    """The events that the dashboard counts in each window, as SQL conditions."""
-    scoring_request = f"metric = '{REQUESTS}' AND scoring"
-    return {
-        "new_successes": f"metric = '{SUCCESSES}'",
-        "new_errors": f"metric = '{ERRORS}'",
-        "successes_per_min": f"metric = '{SUCCESSES}' AND last_minute",
-        "errors_per_min": f"metric = '{ERRORS}' AND last_minute",
-        "requests_per_min": f"metric = '{REQUESTS}' AND last_minute",
-        "predict_per_min": f"{scoring_request} AND post AND last_minute",
-        "scoring_requests": scoring_request,
-        "status_500": f"{scoring_request} AND status_code = '500'",
-        "status_5xx": f"{scoring_request} AND {_SERVER_ERROR}",
-    }
-
+def dashboard_windows(telemetry: DataFrame) -> DataFrame:
+    """All that the dashboard needs to know of the scoring service's events, per tick with any."""
 
-def _dashboard_windows(events: DataFrame, counts: dict[str, str]) -> DataFrame:
     def reading(metric: str) -> Column:
         return F.when(F.col("metric") == metric, F.col("value"))
 
+    counts = _dashboard_counts()
     distinct = _once(
-        events,
+        telemetry.where(F.col("service") == SCORING_SERVICE),
         "ts",
         "metric",
         "status_code",
@@ -283,6 +262,22 @@ def _dashboard_windows(events: DataFrame, counts: dict[str, str]) -> DataFrame:
     )
 
 
+def _dashboard_counts() -> dict[str, str]:
+    """The events that the dashboard counts in each window, as SQL conditions."""
+    scoring_request = f"metric = '{REQUESTS}' AND scoring"
+    return {
+        "new_successes": f"metric = '{SUCCESSES}'",
+        "new_errors": f"metric = '{ERRORS}'",
+        "successes_per_min": f"metric = '{SUCCESSES}' AND last_minute",
+        "errors_per_min": f"metric = '{ERRORS}' AND last_minute",
+        "requests_per_min": f"metric = '{REQUESTS}' AND last_minute",
+        "predict_per_min": f"{scoring_request} AND post AND last_minute",
+        "scoring_requests": scoring_request,
+        "status_500": f"{scoring_request} AND status_code = '500'",
+        "status_5xx": f"{scoring_request} AND {_SERVER_ERROR}",
+    }
+
+
 def _once(events: DataFrame, *columns: Column | str) -> DataFrame:
     """Each event once. Copies are equal, so it is enough to shuffle the columns that are needed."""
     return events.select("event_id", *columns).distinct()

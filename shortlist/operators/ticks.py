@@ -5,10 +5,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.functions.clock import ticks_through
+from shortlist.functions.clock import shifted, ticks_through
 from shortlist.period import ALL_TIME, MICROSECOND, Period, round_down
 from shortlist.session import materialize
 
+_TICKS_PER_BLOCK = 4096
+
+
+def with_each_tick(rows: DataFrame, first: str, last: str, every: timedelta) -> DataFrame:
+    """Repeat rows for each ``tick`` of their range, in blocks, so that a range may be very long."""
+    blocks = ticks_through(first, last, every * _TICKS_PER_BLOCK)
+    block_end = F.least(last, shifted("tick", every * (_TICKS_PER_BLOCK - 1)))
+    by_block = rows.withColumn("tick", F.explode(blocks))
+    return by_block.withColumn("tick", F.explode(ticks_through("tick", block_end, every)))
+
 
 def fill_ticks(rows: DataFrame, every: timedelta, period: Period = ALL_TIME) -> DataFrame:
     """Add a row of nulls for each ``tick`` missing between the first and the last.
@@ -22,5 +32,4 @@ def fill_ticks(rows: DataFrame, every: timedelta, period: Period = ALL_TIME) ->
     if period.end:
         last = F.greatest(last, F.lit(round_down(period.end - MICROSECOND, every)))
     span = rows.agg(first.alias("first"), last.alias("last")).where("first <= last")
-    ticks = span.select(F.explode(ticks_through("first", "last", every)).alias("tick"))
-    return ticks.join(rows, "tick", "left")
+    return with_each_tick(span, "first", "last", every).select("tick").join(rows, "tick", "left")

@@ -1,14 +1,20 @@
-"""Half-open ranges of time."""
+"""Half-open ranges of time, and unions of them."""
 
+import bisect
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shortlist.functions.clock import HOUR, bucket_start
+
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROSECOND = timedelta(microseconds=1)
 
+_EARLIEST, _LATEST = datetime.min.replace(tzinfo=UTC), datetime.max.replace(tzinfo=UTC)
+
 
 def parse_instant(text: str) -> datetime:
     """Read an ISO 8601 time. Without an offset it is UTC, whatever the machine's zone."""
@@ -46,8 +52,12 @@ class Period:
         return cls.through(*rows.agg(F.min(micros), F.max(micros)).first())
 
     def widened(self, before: timedelta = timedelta(), after: timedelta = timedelta()) -> "Period":
-        """This period with an earlier start and a later end."""
-        return Period(self.start and self.start - before, self.end and self.end + after)
+        """This period with an earlier start and a later end, open where the calendar runs out."""
+        start, end = _bounds(self)
+        return Period(
+            start - before if start - _EARLIEST > before else None,
+            end + after if _LATEST - end > after else None,
+        )
 
     def holds(self, column: str) -> Column:
         """A filter on a timestamp column, in a form that Spark pushes down to the scan."""
@@ -58,11 +68,66 @@ class Period:
             inside &= F.col(column) < self.end
         return inside
 
-    def touches(self, day: date) -> bool:
-        """Whether any instant of a UTC day lies in this period."""
-        midnight = datetime.combine(day, time(), UTC)
-        starts_in_time = self.start is None or self.start - midnight < timedelta(days=1)
-        return starts_in_time and (self.end is None or midnight < self.end)
+    def overlaps(self, other: "Period") -> bool:
+        """Whether some instant lies in both periods."""
+        (start, end), (other_start, other_end) = _bounds(self), _bounds(other)
+        return max(start, other_start) < min(end, other_end)
 
 
 ALL_TIME = Period()
+
+
+class Periods:
+    """A union of periods, so that a few stray times do not drag in everything between them.
+
+    Parts that are at most ``bridged`` apart are joined.
+    """
+
+    def __init__(self, parts: Iterable[Period], bridged: timedelta = timedelta()) -> None:
+        self.parts: list[Period] = []
+        for part in sorted(filter(ALL_TIME.overlaps, parts), key=_bounds):
+            if not self.parts or _bounds(part)[0] - _bounds(self.parts[-1])[1] > bridged:
+                self.parts.append(part)
+            elif _bounds(part)[1] > _bounds(self.parts[-1])[1]:
+                self.parts[-1] = Period(self.parts[-1].start, part.end)
+
+    @classmethod
+    def around(cls, rows: DataFrame, column: str, bridged: timedelta = HOUR / 2) -> "Periods":
+        """Periods that hold every row, with a break wherever none falls for over ``bridged``."""
+        micros = F.unix_micros(column)
+        spans = rows.groupBy(bucket_start(column, bridged).cast("long"))
+        found = spans.agg(F.min(micros), F.max(micros)).collect()
+        return cls((Period.through(first, last) for _, first, last in found), bridged)
+
+    def widened(self, before: timedelta = timedelta(), after: timedelta = timedelta()) -> "Periods":
+        """Each part with an earlier start and a later end."""
+        return Periods(part.widened(before, after) for part in self.parts)
+
+    def within(self, period: Period) -> "Periods":
+        """The instants that also lie in a period."""
+        return Periods(
+            Period(
+                max(filter(None, (part.start, period.start)), default=None),
+                min(filter(None, (part.end, period.end)), default=None),
+            )
+            for part in self.parts
+        )
+
+    def holds(self, column: str) -> Column:
+        """A filter that Spark pushes down, nested evenly so that it stays shallow."""
+        tests = [part.holds(column) for part in self.parts] or [F.lit(False)]
+        while len(tests) > 1:
+            tests.append(tests.pop(0) | tests.pop(0))
+        return tests[0]
+
+    def overlaps(self, other: Period) -> bool:
+        """Whether any part overlaps a period."""
+        ended = bisect.bisect_right(self.parts, _bounds(other)[0], key=lambda p: _bounds(p)[1])
+        return any(part.overlaps(other) for part in self.parts[ended : ended + 1])
+
+
+Times = Period | Periods
+
+
+def _bounds(period: Period) -> tuple[datetime, datetime]:
+    return period.start or _EARLIEST, period.end or _LATEST

@@ -1,16 +1,18 @@
 """Keep the drift table and the service dashboard, for any range of ticks at once."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shortlist.functions.clock import FIVE_MINUTES
 from shortlist.operators import drift, telemetry
 from shortlist.operators.drift import DriftSettings
 from shortlist.operators.feedback import with_final_outcomes
-from shortlist.period import ALL_TIME, EPOCH, Period
+from shortlist.period import ALL_TIME, MICROSECOND, Period, Periods, Times, parse_instant
 from shortlist.session import materialize
+from shortlist.sources.arrivals import Arrivals
 from shortlist.sources.inputs import FEEDBACK, PREDICTIONS, TELEMETRY
 from shortlist.sources.table import Table
 
@@ -42,24 +44,36 @@ class DriftMonitor:
         self.spark = spark
         self.predictions_path = predictions_path
         self.feedback_path = feedback_path
+        self.output = output
         self.settings = settings
         self.metrics = Table(spark, f"{output}/metrics", "tick")
         self.windows = Table(spark, f"{output}/windows", "tick")
 
     def run(self, ticks: Period = ALL_TIME) -> MonitorReport:
         """Compute the ticks of a period, replacing whatever was stored for them."""
-        return self._run(ticks)
+        return self._run(ticks, span=ticks)
 
     def catch_up(self, end: datetime | None = None) -> MonitorReport:
-        """Compute the ticks from where the last catch-up stopped, up to ``end`` if it is given.
+        """Compute the missing ticks, and again those that newly arrived files touch, however late.
 
-        The last ticks may still gain rows or feedback, so the next catch-up repeats them.
+        The result is that of a full run. Ticks from ``end`` on are left for a later catch-up.
         """
-        stopped = self.metrics.manifest().marks.get("caught_up_to")
-        ticks = Period(stopped and datetime.fromisoformat(stopped), end)
-        logged = Period.spanning(PREDICTIONS.read(self.spark, self.predictions_path, ticks), "ts")
-        settled = max(logged.end - self.settings.label_delay, ticks.start or EPOCH)
-        return self._run(ticks, caught_up_to=settled.isoformat())
+        arrivals = Arrivals(self.spark, f"{self.output}/arrivals")
+        postponed = arrivals.seen.manifest().marks.get("postponed", [])
+        due = [Period(*[time and parse_instant(time) for time in bounds]) for bounds in postponed]
+        for table, path in ((PREDICTIONS, self.predictions_path), (FEEDBACK, self.feedback_path)):
+            new = Periods.around(arrivals.new_rows(table.read(self.spark, path)), table.time_column)
+            due += new.widened(self.settings.label_delay, self.settings.reach).parts
+
+        stored, missing = ALL_TIME, [ALL_TIME]
+        if self.windows.manifest().folders:
+            stored = Period.spanning(self.windows.read(), "tick")
+            missing = [Period(end=stored.start), Period(start=stored.end)]
+        report = self._run(Periods(due + missing).within(Period(end=end)), span=stored)
+
+        later = Periods(due).within(Period(start=end)).parts if end else []
+        arrivals.record(postponed=[[time and str(time) for time in astuple(p)] for p in later])
+        return report
 
     def restate(self, ticks: Period = ALL_TIME) -> DataFrame:
         """Recompute the quality of stored ticks with all feedback, and return the changes."""
@@ -72,13 +86,14 @@ class DriftMonitor:
         self.metrics.replace_period(quality.union(stored.where(~drift.is_quality_metric())), ticks)
         return drift.metric_changes(stored.where(drift.is_quality_metric()), quality)
 
-    def _run(self, ticks: Period, **marks: str | None) -> MonitorReport:
+    def _run(self, ticks: Times, span: Period) -> MonitorReport:
+        """Replace some ticks. Those within ``span`` count as skipped even beyond the log's ends."""
         needed = self.settings.inputs_of(ticks)
         log = PREDICTIONS.read(self.spark, self.predictions_path, needed)
         feedback = FEEDBACK.read(self.spark, self.feedback_path, needed)
         counts = materialize(drift.pane_counts(log, feedback, self.settings))
-        self.windows.replace_period(drift.window_sizes(counts, self.settings, ticks), ticks)
-        self.metrics.replace_period(drift.tick_metrics(counts, self.settings), ticks, **marks)
+        self.windows.replace_period(drift.window_sizes(counts, self.settings, span), ticks)
+        self.metrics.replace_period(drift.tick_metrics(counts, self.settings), ticks)
 
         tally = dict(self.windows.read(ticks).groupBy("evaluated").count().collect())
         report = MonitorReport(evaluated=tally.get(True, 0), skipped=tally.get(False, 0))
@@ -89,8 +104,22 @@ class DriftMonitor:
 def refresh_dashboard(
     spark: SparkSession, telemetry_path: str, output: str, ticks: Period = ALL_TIME
 ) -> Table:
-    """Compute the dashboard for a period of ticks, replacing whatever was stored for them."""
-    events = TELEMETRY.read(spark, telemetry_path, Period(end=ticks.end))
+    """Compute the dashboard for a period of ticks, replacing whatever was stored for them.
+
+    Totals carry on from a table of per-tick counts, so only the events of these ticks are read, and
+    of any earlier ones that were never counted. A late event counts once its tick is refreshed.
+    """
+    windows = Table(spark, f"{output}/windows", "tick")
+    noted = windows.manifest().marks.get("counted_until")
+    counted_until = noted and parse_instant(noted)
+    counting = Period(counted_until and ticks.start and min(counted_until, ticks.start), ticks.end)
+    events = TELEMETRY.read(spark, telemetry_path, counting.widened(before=FIVE_MINUTES))
+    counts = materialize(telemetry.dashboard_windows(events).where(counting.holds("tick")))
+    # The newest tick may still gain events, so the next refresh counts it again.
+    if ALL_TIME.overlaps(span := Period.spanning(counts, "tick")):
+        noted = str(max(filter(None, (counted_until, span.end - MICROSECOND))))
+    windows.replace_period(counts, counting, counted_until=noted)
+
     table = Table(spark, output, "tick")
-    table.replace_period(telemetry.dashboard(events, ticks), ticks)
+    table.replace_period(telemetry.dashboard(windows.read(Period(end=ticks.end)), ticks), ticks)
     return table

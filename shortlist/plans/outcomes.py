@@ -2,13 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shortlist.operators.feedback import (
-    about_same_pairs,
-    accepted_calls,
-    refused_calls,
-    with_targets,
-)
+from shortlist.operators.feedback import accepted_calls, refused_calls, with_targets
+from shortlist.period import Period
 from shortlist.session import materialize
+from shortlist.sources.pair_index import PairIndex
 from shortlist.sources.prediction_log import PredictionLog
 from shortlist.sources.table import Table
 
@@ -21,15 +18,26 @@ class FeedbackApplier:
     def __init__(self, spark: SparkSession, log: PredictionLog, output: str) -> None:
         self.log = log
         self.rejected = Table(spark, f"{output}/rejected", "feedback_ts")
+        self._by_pair = PairIndex(log.predictions, f"{output}/pair_days")
 
     def process(self, feedback: DataFrame) -> None:
         """Apply the calls that have not been applied yet, however old their predictions are.
 
-        The log changes in the last step only. A call that was refused for want of a prediction is
-        tried again if it is delivered again, so ``rejected`` can be fed back in later.
+        Only the days that hold predictions for the calls' pairs are opened, and the log changes in
+        one step. A call that was refused for want of a prediction is tried again if it is delivered
+        again, so ``rejected`` can be fed back in later; it leaves that table once it is accepted.
         """
-        new = self.log.calls.unseen(feedback.distinct(), _CALL_KEY)
-        concerned = about_same_pairs(self.log.predictions.read(), feedback)
-        calls = materialize(with_targets(new, concerned))
+        new = materialize(self.log.calls.unseen(feedback.distinct(), _CALL_KEY))
+        until_last_call = Period(end=Period.spanning(new, "feedback_ts").end)
+        calls = materialize(with_targets(new, self._by_pair.rows_about(new, until_last_call)))
+        had_refusals = bool(self.rejected.manifest().folders)
         self.rejected.append_unseen(refused_calls(calls), _CALL_KEY)
         self.log.calls.append(accepted_calls(calls))
+        if had_refusals:
+            self._withdraw_refusals(feedback)
+
+    def _withdraw_refusals(self, feedback: DataFrame) -> None:
+        accepted = self.log.calls.read_around(feedback)
+        stale = materialize(self.rejected.read_around(feedback).join(accepted, _CALL_KEY, "semi"))
+        if not stale.isEmpty():
+            self.rejected.merge(stale, lambda rows: rows.join(stale, _CALL_KEY, "left_anti"))

@@ -74,7 +74,8 @@ def stream_frozen_drift_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks that a live monitor emits as they close, leaving out rows that came too late."""
     data = Dataset(spark, data_dir)
     monitor = FrozenDriftMonitor(spark, data.path(FEEDBACK), scratch_folder(spark, "drift"))
-    replay(monitor.start, data.read(PREDICTIONS))
+    replay(monitor.start, data.read(PREDICTIONS), instalments=5)
+    monitor.close()
     return monitor.metrics.read()
 
 

@@ -1,0 +1,40 @@
+"""Tell a batch job which input files have arrived since it last finished."""
+
+import re
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from shortlist.sources.table import Table
+
+
+class Arrivals:
+    """A record, in the table at ``path``, of the input files that a job has taken in."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.seen = Table(spark, path)
+        self._found: list[str] = []
+
+    def new_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows in those Parquet files behind a frame that are not on record."""
+        files = rows.inputFiles()
+        if self.seen.exists():
+            unseen = self._listed(files).join(self.seen.read(), "file", "left_anti")
+            files = [file for (file,) in unseen.collect()]
+        self._found += files
+        return self.spark.read.schema(rows.schema).parquet(*map(_as_pattern, files))
+
+    def record(self, **marks) -> None:
+        """Note that the files behind :meth:`new_rows` have been dealt with."""
+        self.seen.append(self._listed(self._found), **marks)
+        self._found = []
+
+    def _listed(self, files: list[str]) -> DataFrame:
+        return self.spark.createDataFrame(pa.table({"file": pa.array(files, pa.string())}))
+
+
+def _as_pattern(uri: str) -> str:
+    """The glob that matches just the file with a given URI."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

@@ -13,18 +13,16 @@ the second fails.
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shortlist.functions.clock import utc_day
-from shortlist.period import ALL_TIME, Period
+from shortlist.functions.clock import DAY, HOUR, utc_day, utc_hour
+from shortlist.period import ALL_TIME, Period, Periods, Times, parse_instant
 from shortlist.sources.files import Folder, Versions
 
 _MANIFEST = "_manifest.json"
-_DAY = "utc_day"
+_DAY, _HOUR = "utc_day", "utc_hour"
 
 
 @dataclass(frozen=True)
@@ -36,18 +34,25 @@ class Manifest:
     time_column: str | None = None
     folders: list[str] = field(default_factory=list)
     marks: dict = field(default_factory=dict)
+    hourly: bool = False
 
 
 class Table:
-    """A table at ``path``. With a ``time_column`` it is stored, read and rewritten by UTC day."""
+    """A table at ``path``. With a ``time_column`` it is stored, read and rewritten by UTC day.
 
-    def __init__(self, spark: SparkSession, path: str, time_column: str | None = None) -> None:
+    A table that a stream keeps rewriting should be ``hourly`` instead.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, time_column: str | None = None, hourly: bool = False
+    ) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._versions = Versions(self._folder)
         self._manifest = Manifest()
         self.path = self._folder.path
         self.time_column = self.manifest().time_column or time_column
+        self.hourly = self._manifest.hourly if self._manifest.version else hourly
 
     def manifest(self) -> Manifest:
         """The current version; number 0 if nothing has been published."""
@@ -60,8 +65,8 @@ class Table:
         """Whether any version has been published, even an empty one."""
         return self.manifest().version > 0
 
-    def read(self, period: Period = ALL_TIME) -> DataFrame:
-        """The rows of a period. Only the folders of its days are opened."""
+    def read(self, period: Times = ALL_TIME) -> DataFrame:
+        """The rows of a period. Only the folders of its days or hours are opened."""
         manifest = self.manifest()
         if period == ALL_TIME:
             return self._scan(manifest, manifest.folders)
@@ -69,10 +74,8 @@ class Table:
         return rows.where(period.holds(self.time_column))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows on the days of ``rows``, from the earliest of them to the latest."""
-        manifest = self.manifest()
-        folders, span = self._locate(manifest, rows)
-        return self._scan(manifest, folders).where(span.holds(self.time_column))
+        """The stored rows at and near the times of ``rows``. Long gaps in those are not read."""
+        return self.read(self._times_of(rows))
 
     def read_written_after(self, version: int) -> DataFrame:
         """The rows in files that came with later versions than the given one."""
@@ -102,7 +105,7 @@ class Table:
         manifest = self.manifest()
         self._publish(manifest, rows, manifest.folders, marks)
 
-    def replace_period(self, rows: DataFrame, period: Period, **marks) -> None:
+    def replace_period(self, rows: DataFrame, period: Times, **marks) -> None:
         """Make the rows that lie in ``period`` the table's only rows in it."""
         manifest = self.manifest()
         inside = period.holds(self.time_column)
@@ -112,23 +115,24 @@ class Table:
         self._publish(manifest, rows, folders, marks)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **marks) -> None:
-        """Rewrite the days that ``rows`` fall on as ``combine`` of their stored and new rows."""
+        """Rewrite the folders that ``rows`` fall in as ``combine`` of their stored and new rows."""
         manifest = self.manifest()
-        folders, _ = self._locate(manifest, rows)
+        folders = _folders_in(manifest, self._times_of(rows))
         if folders:
             rows = rows.unionByName(self._scan(manifest, folders).select(*rows.columns))
         self._publish(manifest, combine(rows), folders, marks)
 
-    def compact(self, period: Period = ALL_TIME) -> None:
+    def compact(self, period: Times = ALL_TIME) -> None:
         """Rewrite the days of a period into few, large files, as after many small appends."""
         manifest = self.manifest()
         folders = _folders_in(manifest, period)
         rows = self._scan(manifest, folders)
         if self.time_column:
-            rows = rows.withColumn(_DAY, utc_day(self.time_column)).hint("rebalance", _DAY)
+            name, value = self._partition()
+            rows = rows.withColumn(name, value).hint("rebalance", name).drop(name)
         else:
             rows = rows.hint("rebalance")
-        self._publish(manifest, rows.drop(_DAY), folders, {})
+        self._publish(manifest, rows, folders, {})
 
     def unused_versions(self) -> list[str]:
         """The paths of versions that the table no longer needs, for a retention job to remove."""
@@ -144,15 +148,14 @@ class Table:
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
         return reader.parquet(*[f"{self.path}/{name}" for name in folders])
 
-    def _locate(self, manifest: Manifest, rows: DataFrame) -> tuple[list[str], Period]:
-        """The stored folders of the days that ``rows`` fall on, and the period that they span."""
-        if not manifest.folders or not self.time_column:
-            return manifest.folders, ALL_TIME
-        time = F.unix_micros(self.time_column)
-        days = F.collect_set(utc_day(self.time_column))
-        found, first, last = rows.agg(days, F.min(time), F.max(time)).first()
-        folders = [name for name in manifest.folders if _day_of(name) in found]
-        return folders, Period.through(first, last)
+    def _times_of(self, rows: DataFrame) -> Times:
+        if not self.manifest().folders or not self.time_column:
+            return ALL_TIME
+        return Periods.around(rows, self.time_column)
+
+    def _partition(self) -> tuple[str, Column]:
+        name, of_time = (_HOUR, utc_hour) if self.hourly else (_DAY, utc_day)
+        return name, of_time(self.time_column)
 
     def _publish(
         self, base: Manifest, rows: DataFrame, replaced: Collection[str], marks: dict
@@ -160,9 +163,9 @@ class Table:
         version = Versions.name(base.version + 1)
         with self._folder.publishing(version) as draft:
             if self.time_column:
-                by_day = rows.withColumn(_DAY, utc_day(self.time_column))
-                by_day.write.partitionBy(_DAY).parquet(draft.path)
-                added = [f"{version}/{name}" for name in draft.names(f"{_DAY}=*")]
+                key, value = self._partition()
+                rows.withColumn(key, value).write.partitionBy(key).parquet(draft.path)
+                added = [f"{version}/{name}" for name in draft.names(f"{key}=*")]
             else:
                 rows.write.parquet(draft.path)
                 added = [version]
@@ -172,15 +175,18 @@ class Table:
                 time_column=self.time_column,
                 folders=sorted(set(base.folders).difference(replaced)) + added,
                 marks=base.marks | marks,
+                hourly=self.hourly,
             )
             draft.write_json(_MANIFEST, asdict(manifest))
 
 
-def _day_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+def _period_of(folder: str) -> Period:
+    key, _, value = folder.rpartition("/")[2].partition("=")
+    start = parse_instant(value)
+    return Period(start, start).widened(after=HOUR if key == _HOUR else DAY)
 
 
-def _folders_in(manifest: Manifest, period: Period) -> list[str]:
+def _folders_in(manifest: Manifest, period: Times) -> list[str]:
     if period == ALL_TIME:
         return manifest.folders
-    return [name for name in manifest.folders if period.touches(_day_of(name))]
+    return [name for name in manifest.folders if period.overlaps(_period_of(name))]

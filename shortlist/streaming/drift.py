@@ -1,6 +1,6 @@
 """Two ways to keep the drift table while predictions are being logged."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shortlist.operators import drift
 from shortlist.operators.drift import DriftSettings
-from shortlist.period import MICROSECOND, Period, round_down
+from shortlist.period import MICROSECOND, Period, Periods, round_down
 from shortlist.session import materialize
 from shortlist.sources.inputs import FEEDBACK
 from shortlist.sources.table import Table
@@ -17,6 +17,8 @@ from shortlist.streaming.ledger import Ledger
 
 GRACE = timedelta(minutes=1)
 
+_STRAY_SHARE = 0.1
+
 
 class RevisingDriftMonitor:
     """Keeps ``metrics`` equal to the batch result: a late row revises the ticks that it is in."""
@@ -33,8 +35,8 @@ class RevisingDriftMonitor:
         self.output = output
         self.settings = settings
         self.metrics = Table(spark, f"{output}/metrics", "tick")
-        self._observed = Table(spark, f"{output}/observed", "ts")
-        self._panes = Table(spark, f"{output}/panes", "pane")
+        self._observed = Table(spark, f"{output}/observed", "ts", hourly=True)
+        self._panes = Table(spark, f"{output}/panes", "pane", hourly=True)
 
     def start(self, predictions: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of log rows."""
@@ -51,7 +53,7 @@ class RevisingDriftMonitor:
         ledger = Ledger(self._observed, ["id"], self._panes, drift.add_up)
         ledger.post(observed, lambda new, _: drift.feature_counts(new, settings))
 
-        logged = Period.spanning(observed, "ts")
+        logged = Periods.around(observed, "ts")
         ticks = logged.widened(settings.recent + settings.label_delay, settings.reach)
         needed = settings.inputs_of(ticks)
         feedback = FEEDBACK.read(self.spark, self.feedback_path, needed)
@@ -63,9 +65,12 @@ class RevisingDriftMonitor:
 class FrozenDriftMonitor:
     """Appends each tick to ``metrics`` once, when it closes, and never revises it.
 
-    A tick closes when a prediction at least ``grace`` after it has been seen. A row that arrives
-    after its tick has closed counts nowhere, and is kept in :meth:`late_rows`. Spark's own
-    watermark would discard such rows without a trace.
+    A tick closes when the traffic has gone ``grace`` beyond it. Rows that follow a silence longer
+    than the baseline window are believed only if there are several, and they make up a tenth of a
+    batch. So stray dates in the future close nothing. When traffic ends, call :meth:`close`.
+
+    A row that arrives after its tick has closed is kept in :meth:`late_rows`, and still counts in
+    the baselines of open ticks. Spark's own watermark would discard it without a trace.
     """
 
     def __init__(
@@ -82,7 +87,7 @@ class FrozenDriftMonitor:
         self.settings = settings
         self.wait = grace + settings.label_delay
         self.metrics = Table(spark, f"{output}/metrics", "tick")
-        self._observed = Table(spark, f"{output}/observed", "ts")
+        self._observed = Table(spark, f"{output}/observed", "ts", hourly=True)
 
     def start(self, predictions: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of log rows."""
@@ -95,20 +100,36 @@ class FrozenDriftMonitor:
     def process(self, batch: DataFrame) -> None:
         """Record log rows, and emit the ticks that they close."""
         observed = _observed_once(batch, self.settings)
-        noted = self.metrics.manifest().marks.get("last_closed")
-        last_closed = noted and datetime.fromisoformat(noted)
-        is_late = ~Period(start=last_closed).holds("ts")
+        is_late = ~Period(start=self._last_closed()).holds("ts")
         self._observed.append_unseen(observed.withColumn("late", is_late), ["id"])
-
-        seen_until = Period.spanning(observed, "ts").end
-        closing = round_down(seen_until - MICROSECOND - self.wait, self.settings.recent)
-        if last_closed is None or closing > last_closed:
+        if reached := self._traffic_reached(observed):
+            self.close(min(reached, datetime.now(UTC)) - self.wait)
+
+    def close(self, through: datetime | None = None) -> None:
+        """Emit the open ticks up to an instant, by default now. Not while the stream is running."""
+        last_closed = self._last_closed()
+        closing = round_down(through or datetime.now(UTC), self.settings.recent)
+        if self._observed.exists() and (last_closed is None or closing > last_closed):
             ticks = Period(last_closed and last_closed + MICROSECOND, closing + MICROSECOND)
             self.metrics.append(self._metrics(ticks), last_closed=closing.isoformat())
 
+    def _last_closed(self) -> datetime | None:
+        noted = self.metrics.manifest().marks.get("last_closed")
+        return noted and datetime.fromisoformat(noted)
+
+    def _traffic_reached(self, batch: DataFrame) -> datetime | None:
+        """The end of the last unbroken run of stored rows that can be believed."""
+        (usual,) = batch.agg(F.percentile_approx(F.unix_micros("ts"), 1 - _STRAY_SHARE)).first()
+        believed, silence = Period(end=Period.through(usual, usual).end), self.settings.baseline
+        stored = self._observed.read(Period(start=self._last_closed()).widened(before=silence))
+        for run in reversed(Periods.around(stored, "ts", bridged=silence).parts):
+            if run.overlaps(believed) and run.start < run.end - MICROSECOND:
+                return run.end - MICROSECOND
+        return None
+
     def _metrics(self, ticks: Period) -> DataFrame:
         needed = self.settings.inputs_of(ticks)
-        observed = self._observed.read(needed).where(~F.col("late"))
+        observed = self._observed.read(needed)
         feedback = FEEDBACK.read(self.spark, self.feedback_path, needed)
         verdicts = drift.timely_verdict_counts(observed, feedback, self.settings)
         counts = drift.feature_counts(observed, self.settings).union(verdicts)

@@ -1,7 +1,7 @@
 """Exactly-once totals over a stream whose events can be late or repeated without limit.
 
 A watermark would have to drop late events, and streaming state without one would grow forever. So
-the state lives in two tables by day, of which a batch opens only the days that it touches.
+the state lives in two tables by time, of which a batch opens only the parts that it touches.
 """
 
 from collections.abc import Callable, Sequence

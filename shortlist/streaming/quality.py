@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shortlist.domain import BASELINE_F1, CODES, HIRE_THRESHOLD
 from shortlist.functions.measures import CELLS
 from shortlist.operators import quality
-from shortlist.operators.feedback import about_same_pairs, with_final_outcomes
+from shortlist.operators.feedback import with_final_outcomes
 from shortlist.session import materialize
+from shortlist.sources.pair_index import PairIndex
 from shortlist.sources.table import Table
 from shortlist.streaming import runner
 from shortlist.streaming.ledger import Ledger
@@ -22,7 +23,8 @@ class SettledQualityMonitor:
     """Keeps the quality of each hour in ``hours``, with all feedback, in whatever order it comes.
 
     An event can only change the outcomes of its own job and applicant. So a batch replays just
-    those pairs, with and without its events, and adds the difference to the stored hours.
+    those pairs, with and without its events, and adds the difference to the stored hours. It
+    opens only the days on which those pairs have events.
     """
 
     def __init__(
@@ -36,6 +38,7 @@ class SettledQualityMonitor:
         self.threshold = threshold
         self.baseline_f1 = baseline_f1
         self._events = Table(spark, f"{output}/events", "ts")
+        self._by_pair = PairIndex(self._events, f"{output}/pair_days")
         self.hours = Table(spark, f"{output}/hours", "hour_start")
 
     def start(
@@ -56,7 +59,7 @@ class SettledQualityMonitor:
         ledger.post(batch.distinct(), self._effect)
 
     def _effect(self, pending: DataFrame, was_counted: Column) -> DataFrame:
-        events = materialize(about_same_pairs(self._events.read(), pending))
+        events = materialize(self._by_pair.rows_about(pending))
         after, before = self._confusion(events), self._confusion(events.where(was_counted))
         return after.union(before.withColumns({cell: -F.col(cell) for cell in CELLS}))
 

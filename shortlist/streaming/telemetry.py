@@ -21,8 +21,8 @@ class ServiceMetricsMonitor:
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.output = output
-        self._events = Table(spark, f"{output}/events", "minute_start")
-        self.minutes = Table(spark, f"{output}/minutes", "minute_start")
+        self._events = Table(spark, f"{output}/events", "minute_start", hourly=True)
+        self.minutes = Table(spark, f"{output}/minutes", "minute_start", hourly=True)
 
     def start(self, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of telemetry."""

@@ -10,7 +10,16 @@ from shortlist import session
 from shortlist.model import Model
 from shortlist.operators import skew
 from shortlist.queries.dataset import Dataset
+from shortlist.sources.inputs import FEEDBACK
+from shortlist.streaming.replay import Inbox
 from tests.awkward_data import write_awkward_tables
+from tests.helpers import frame
+
+
+def _generated(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
@@ -31,13 +40,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the generated data sets."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """A data set that is large enough to fill the vocabularies."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _generated("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -65,3 +74,32 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     monkeypatch.setattr(skew, "_SMALLEST_SLICE_ROWS", skew.SAMPLED_ROWS_PER_SLICE)
     with session.configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def feeder(spark, tmp_path):
+    """Makes a function that delivers one list of rows per input, and lets the job catch up."""
+
+    def attach(start, *inputs):
+        inboxes = [Inbox(spark, table.schema, str(tmp_path / table.name)) for table in inputs]
+
+        def feed(*deliveries):
+            for inbox, rows in zip(inboxes, deliveries):
+                inbox.deliver(frame(spark, inbox.schema, rows).coalesce(1))
+            start(*[inbox.stream() for inbox in inboxes]).awaitTermination()
+
+        return feed
+
+    return attach
+
+
+@pytest.fixture
+def stored_calls(spark, tmp_path):
+    """Makes a function that adds calls to a feedback table, and returns its path."""
+    path = str(tmp_path / "feedback")
+
+    def store(*calls):
+        frame(spark, FEEDBACK.schema, calls).write.mode("append").parquet(path)
+        return path
+
+    return store

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shortlist.functions import clock, histogram, text
 from shortlist.functions.json_values import SEAL, as_text, sealed_object, with_json_object
-from shortlist.period import Period, parse_instant
+from shortlist.period import Period, Periods, parse_instant
 from tests.helpers import at, frame, rows_of
 
 # JSON that is damaged on purpose, and JSON that is not an object.
@@ -107,7 +107,18 @@ def test_p95_is_interpolated_in_its_bucket(spark, values, expected):
 def test_periods_are_half_open_and_need_a_zone():
     midnight = parse_instant("2025-03-11")
     one_day = Period(midnight, midnight + timedelta(days=1))
-    assert [one_day.touches(date(2025, 3, day)) for day in (10, 11, 12)] == [False, True, False]
+    others = Period(end=midnight), Period(at(0), at(1)), Period(start=one_day.end)
+    assert list(map(one_day.overlaps, others)) == [False, True, False]
     assert parse_instant("2025-03-11T09:00-03:00") == at(0)
     with pytest.raises(ValueError, match="time zone"):
         Period(midnight.replace(tzinfo=None))
+
+
+def test_a_union_of_periods_leaves_out_the_gaps(spark):
+    rows = frame(spark, "ts timestamp", [(at(minutes),) for minutes in (0, 29, 58, 200)])
+    around = Periods.around(rows, "ts")
+    assert around.parts == [Period(at(0), at(58, 1)), Period(at(200), at(200, 1))]
+    assert not around.overlaps(Period(at(59), at(200))) and around.overlaps(Period(at(59)))
+    assert rows.where(around.within(Period(at(1), at(200))).holds("ts")).count() == 2
+    assert Periods([Period(at(5)), Period(end=at(5)), Period(at(9), at(8))]).parts == [Period()]
+    assert not Periods.around(rows.limit(0), "ts").overlaps(Period())

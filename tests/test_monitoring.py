@@ -81,12 +81,29 @@ def test_catching_up_and_rerunning_give_the_table_of_one_run(spark, awkward, awk
     for period in (Period(end=mid_tick), Period(start=mid_tick)):
         awkward.read(PREDICTIONS).where(period.holds("ts")).write.mode("append").parquet(growing)
         monitor.catch_up()
-    assert monitor.catch_up().evaluated == 1, "only the last, open tick is computed again"
+    assert monitor.catch_up().evaluated == 0, "nothing has arrived, so nothing is computed again"
     monitor.run(Period(BURSTS[0], mid_tick))
     assert_same_rows(monitor.metrics.read(), run_sql(drift_sql.MONITOR_DRIFT, awkward_dir))
     assert_same_rows(monitor.windows.read(), run_sql(drift_sql.DRIFT_WINDOWS, awkward_dir))
 
 
+def test_catching_up_takes_in_late_rows_and_feedback(spark, monitor_of, tmp_path):
+    recent = [prediction(1, at(-6)), prediction(2, at(-4), 0.9)]
+    recent += [prediction(3, at(-4), 0.1, False, "B")]
+    monitor = monitor_of([prediction(0, at(-400)), *recent])
+    monitor.catch_up()
+    late = [prediction(10 + n, at(n - 200), local=str(n % 3)) for n in range(30)]
+    monitor_of([*late, prediction(50, at(-500)), prediction(51, at(90))], [call(1, at(-1), True)])
+    assert monitor.catch_up(end=at(-180)).evaluated == 2
+    assert monitor.catch_up().evaluated == 4
+
+    full = DriftMonitor(spark, monitor.predictions_path, monitor.feedback_path, f"{tmp_path}/full")
+    full.run()
+    assert metrics_at(full, at(0))["model_f1_score"] == 1
+    assert_same_rows(monitor.metrics.read(), full.metrics.read())
+    assert_same_rows(monitor.windows.read(), full.windows.read())
+
+
 def test_restating_inserts_and_deletes_quality_rows_only(monitor_of):
     monitor = monitor_of(
         [

@@ -6,12 +6,13 @@ import pytest
 
 from shortlist.domain import APPLICANT, JOB
 from shortlist.operators import feedback
+from shortlist.operators.exports import Exports
 from shortlist.period import Period
 from shortlist.plans.backfill import Backfill
 from shortlist.plans.outcomes import FeedbackApplier
-from shortlist.plans.rank import RequestRanker, validate_requests
+from shortlist.plans.rank import RequestRanker, log_requests, validate_requests
 from shortlist.queries import exports_sql, scoring, scoring_sql
-from shortlist.sources.inputs import FEEDBACK, PREDICTIONS, REQUESTS
+from shortlist.sources.inputs import APPLICANTS, FEEDBACK, PREDICTIONS, REQUESTS, VACANCIES
 from shortlist.sources.prediction_log import PredictionLog
 from shortlist.sources.table import Table
 from tests.helpers import assert_same_rows, at, frame, interrupted_at, records_of, rows_of, run_sql
@@ -126,6 +127,26 @@ def test_feedback_changes_only_outcomes_and_only_when_the_run_succeeds(spark, lo
     assert rows_of(applier.rejected.read()) == [(*call(8, at(1), True, "C"), "orphan")]
 
 
+def test_an_orphan_leaves_the_rejects_once_its_prediction_is_logged(spark, model, log, tmp_path):
+    log.start_from(frame(spark, PREDICTIONS.schema, []))
+    applier = FeedbackApplier(spark, log, str(tmp_path))
+    calls = [call(1, at(1), True, "A0"), call(2, at(1), True, "B")]
+    applier.process(frame(spark, FEEDBACK.schema, calls))
+    log_requests(frame(spark, REQUESTS.schema, [request(1, "cv")]), model, log)
+    applier.process(FEEDBACK.read(spark, applier.rejected.path))
+    assert rows_of(log.read().select("feedback_id")) == [(1,)]
+    assert rows_of(applier.rejected.read()) == [(*calls[1], "orphan")]
+
+
+def test_log_ids_are_distinct_without_a_checkpoint(spark, model, log, monkeypatch, tmp_path):
+    batches = [[request(n, *"x" * (n % 4)) for n in range(first, first + 9)] for first in (0, 5)]
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    for batch in batches:
+        ranker = RequestRanker(spark, model, log, str(tmp_path))
+        ranker.process(frame(spark, REQUESTS.schema, batch).repartition(3))
+    assert log.read().select("id").distinct().count() == log.read().count() == 19
+
+
 def test_a_backfill_is_the_traffic_that_serving_would_have_made(
     spark, awkward, awkward_dir, model, log, tmp_path
 ):
@@ -145,3 +166,31 @@ def test_a_backfill_is_the_traffic_that_serving_would_have_made(
     settled = records_of(log.read())
     assert all(row["feedback_id"] == row["request_id"] for row in settled)
     assert sum(row["actual_outcome"] for row in settled) == report.hired
+
+
+def listing(spark, *codes):
+    """Exports in which job J lists the given ones of the applicants A and B."""
+    listed = json.dumps({"prospects": [{"codigo": code} for code in codes]})
+    return Exports(
+        frame(spark, APPLICANTS.schema, [(1, "A", '{"cv": "a"}'), (2, "B", '{"cv": "b"}')]),
+        frame(spark, VACANCIES.schema, [(1, "J", '{"perfil_vaga": {}}')]),
+        frame(spark, VACANCIES.schema, [(1, "J", listed)]),
+    )
+
+
+def test_a_backfill_of_changed_exports_adds_only_what_is_new(spark, awkward, model, log, tmp_path):
+    log_requests(frame(spark, REQUESTS.schema, [request(1, "live")]), model, log)
+    backfill = Backfill(spark, model, log, str(tmp_path))
+    with pytest.raises(ValueError, match="ids from 1"):
+        backfill.run(listing(spark, "A"), awkward.words, at(0), first_id=1)
+    with interrupted_at("feedback"):
+        backfill.run(listing(spark, "A", "A"), awkward.words, at(0))
+    backfill.run(listing(spark, "B", "A", "A"), awkward.words, at(-5))
+
+    origins = backfill.origins.read().select("request_id", APPLICANT.code, "list_position")
+    assert [row[1:] for row in rows_of(origins)] == [("A", 1), ("A", 2), ("B", 0)]
+    logged = log.read().where("request_id != 1").select("request_id", APPLICANT.code, "ts")
+    assert_same_rows(logged.drop("ts"), origins.drop("list_position"))
+    assert_same_rows(logged.drop(APPLICANT.code), backfill.requests.read().drop("body_json"))
+    calls = backfill.feedback.read().select("feedback_id", APPLICANT.code, "feedback_ts")
+    assert_same_rows(logged, calls)

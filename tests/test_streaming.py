@@ -3,55 +3,20 @@
 import os
 from datetime import timedelta
 
-import pytest
-
 from shortlist.operators.drift import DriftSettings
 from shortlist.plans.monitor import DriftMonitor
 from shortlist.queries import drift_sql, streams
+from shortlist.queries.dataset import Dataset
 from shortlist.sources.inputs import FEEDBACK, MODEL_FEATURES, PREDICTIONS, REQUESTS, TELEMETRY
 from shortlist.sources.model_store import ModelStore
 from shortlist.sources.prediction_log import PredictionLog
 from shortlist.streaming import serving
 from shortlist.streaming.drift import FrozenDriftMonitor, RevisingDriftMonitor
 from shortlist.streaming.quality import SettledQualityMonitor
-from shortlist.streaming.replay import Inbox
+from shortlist.streaming.replay import Inbox, replay
 from shortlist.streaming.telemetry import GaugeMonitor, ServiceMetricsMonitor
 from tests.helpers import assert_same_rows, at, frame, interrupted_at, rows_of, run_sql
-from tests.traffic import call, prediction, request
-
-
-@pytest.fixture
-def feeder(spark, tmp_path):
-    """Makes a function that delivers one list of rows per input, and lets the job catch up."""
-
-    def attach(start, *inputs):
-        inboxes = [Inbox(spark, table.schema, str(tmp_path / table.name)) for table in inputs]
-
-        def feed(*deliveries):
-            for inbox, rows in zip(inboxes, deliveries):
-                inbox.deliver(frame(spark, inbox.schema, rows).coalesce(1))
-            start(*[inbox.stream() for inbox in inboxes]).awaitTermination()
-
-        return feed
-
-    return attach
-
-
-@pytest.fixture
-def stored_calls(spark, tmp_path):
-    path = str(tmp_path / "feedback")
-
-    def store(*calls):
-        frame(spark, FEEDBACK.schema, calls).write.mode("append").parquet(path)
-        return path
-
-    return store
-
-
-def event(event_id, ts, metric, value=None, **labels):
-    kind = "gauge" if metric == "model_version" else "counter"
-    common = {"service": "api", "instance_name": "a", "kind": kind, "metric": metric}
-    return {"event_id": event_id, "ts": ts, "value": value, **common, **labels}
+from tests.traffic import call, event, prediction, request
 
 
 def test_a_request_that_comes_again_after_a_rollover_is_not_scored_again(
@@ -146,10 +111,45 @@ def test_frozen_ticks_come_once_and_late_rows_are_set_aside(spark, feeder, store
     with interrupted_at("metrics"):
         feed([late, in_grace, prediction(6, at(6))])
     feed()
-    assert local_drift() == [(at(0), 0), (at(5), 1)]
+    assert local_drift() == [(at(0), 0), (at(5), 2 / 3)], "the late row is in the open baseline"
     assert rows_of(monitor.late_rows().select("id")) == [(4,)]
 
 
+def test_frozen_ticks_survive_a_future_date_and_use_late_rows_as_baseline(
+    spark, feeder, stored_calls, tmp_path
+):
+    monitor = FrozenDriftMonitor(spark, stored_calls(), str(tmp_path / "drift"))
+    feed = feeder(monitor.start, PREDICTIONS)
+    feed([prediction(1, at(1)), prediction(2, at(2)), prediction(3, at(9999))])
+    feed([prediction(4, at(20_000))])
+    feed([prediction(5, at(-1), local="x"), prediction(6, at(3), local="x"), prediction(7, at(4))])
+    assert monitor.metrics.read().isEmpty()
+    monitor.close()
+
+    assert rows_of(monitor.late_rows().select("id")) == [(5,)]
+    drift = monitor.metrics.read().where("feature_name = 'local'").select("tick", "metric_value")
+    assert rows_of(drift) == [(at(5), 0.75)]
+
+
+def test_frozen_ticks_equal_the_batch_monitors_unless_they_missed_a_row(
+    spark, larger_sample_dir, tmp_path
+):
+    data = Dataset(spark, larger_sample_dir)
+    monitor = FrozenDriftMonitor(spark, data.path(FEEDBACK), str(tmp_path))
+    replay(monitor.start, data.read(PREDICTIONS), instalments=5)
+    monitor.close()
+    late = [ts for (ts,) in rows_of(monitor.late_rows().select("ts"))]
+
+    def complete(metrics):
+        reach = monitor.settings.reach
+        return [row for row in rows_of(metrics) if not any(t < row[0] <= t + reach for t in late)]
+
+    frozen = complete(monitor.metrics.read())
+    assert late and len(frozen) > 1000
+    expected = complete(run_sql(drift_sql.MONITOR_DRIFT, larger_sample_dir))
+    assert_same_rows(frame(spark, monitor.metrics.read().schema.toDDL(), frozen), expected)
+
+
 def test_frozen_ticks_are_among_those_of_the_batch_monitor(spark, sample_dir):
     metrics = streams.stream_frozen_drift_ticks(spark, sample_dir)
     frozen = rows_of(metrics.where("feature_name IS NOT NULL"))

@@ -1,4 +1,4 @@
-"""Builders for made-up requests, log rows and feedback calls."""
+"""Builders for made-up requests, log rows, feedback calls and telemetry."""
 
 import json
 from datetime import datetime
@@ -34,3 +34,12 @@ def prediction(
 def call(feedback_id: int, ts: datetime, hired: bool | None, applicant: str = "A") -> tuple:
     """A feedback call about job J."""
     return feedback_id, ts, "J", applicant, hired
+
+
+def event(
+    event_id: int, ts: datetime, metric: str, value: float | None = None, **labels: str
+) -> dict:
+    """A telemetry event of the scoring service."""
+    kind = "gauge" if metric == "model_version" else "counter"
+    common = {"service": "api", "instance_name": "a", "kind": kind, "metric": metric}
+    return {"event_id": event_id, "ts": ts, "value": value, **common, **labels}
