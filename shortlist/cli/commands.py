@@ -1,7 +1,9 @@
 """What each subcommand runs. A function's name and docstring are the command's name and help."""
 
+import json
 from argparse import Namespace
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +14,7 @@ from shortlist.plans import prepare as preparing
 from shortlist.plans import rank as ranking
 from shortlist.plans import recommend as recommending
 from shortlist.plans import train as training
-from shortlist.plans.backfill import Backfill
+from shortlist.plans.backfill import FIRST_ID, Backfill
 from shortlist.plans.train import TrainingSettings
 from shortlist.queries.catalog import all_queries
 from shortlist.sources.inputs import FEEDBACK, MODEL_FEATURES, PREDICTIONS, REQUESTS, TELEMETRY
@@ -140,12 +142,16 @@ def rank(spark: SparkSession, options: Namespace) -> None:
     opt.MODEL,
     opt.OUTPUT,
     opt.optional("--job-code", "rank the whole pool for this job only"),
+    opt.optional("--new-job", "or for the job in this JSON file, written as in a request"),
     opt.optional("--count", "applicants per job otherwise", 10),
 )
 def recommend(spark: SparkSession, options: Namespace) -> None:
     """Recommend applicants from the whole pool, for one job or for all."""
     sources = opt.exports(spark, options), opt.model(spark, options), opt.words(spark, options)
-    if options.job_code is None:
+    if options.new_job:
+        job = json.loads(Path(options.new_job).read_text(encoding="utf-8"))
+        recommending.recommend_for_new_job(*sources, job, options.output)
+    elif options.job_code is None:
         recommending.recommend_for_all_jobs(*sources, options.output, options.count)
     else:
         recommending.recommend_for_job(*sources, options.job_code, options.output)
@@ -171,7 +177,7 @@ def fetch_log(spark: SparkSession, options: Namespace) -> None:
     opt.LOG,
     opt.OUTPUT,
     opt.required("--start", "time of the first request", type=opt.parse_instant),
-    opt.optional("--first-id", "id of the first request and feedback call", 1),
+    opt.optional("--first-id", "id of the first request and feedback call", FIRST_ID),
 )
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Turn past candidacies into requests, log rows and feedback."""
@@ -189,7 +195,7 @@ def apply_feedback(spark: SparkSession, options: Namespace) -> None:
 
 @command(opt.PREDICTIONS, opt.FEEDBACK, opt.OUTPUT, opt.PERIOD, opt.DRIFT)
 def drift(spark: SparkSession, options: Namespace) -> None:
-    """Compute the drift table's ticks from --start, or else from where it last caught up to."""
+    """Compute the drift table's ticks from --start, or else all that new input affects."""
     if options.start:
         _drift_monitor(spark, options).run(opt.period(options))
     else:
@@ -237,6 +243,7 @@ def stream_feedback(spark: SparkSession, options: Namespace) -> None:
     opt.STREAM,
     opt.switch("--frozen", "emit each tick once and set late rows aside, instead of revising"),
     opt.optional("--grace", "minutes that a frozen tick waits for rows", GRACE, type=opt.minutes),
+    opt.switch("--close", "traffic has ended: once caught up, emit the frozen ticks still open"),
 )
 def stream_drift(spark: SparkSession, options: Namespace) -> None:
     """Keep the drift table up to date while predictions are being logged."""
@@ -247,6 +254,8 @@ def stream_drift(spark: SparkSession, options: Namespace) -> None:
         job = RevisingDriftMonitor(*arguments)
     predictions = PREDICTIONS.stream(spark, options.predictions, options.max_files)
     job.start(predictions, options.every).awaitTermination()
+    if options.frozen and options.close:
+        job.close()
 
 
 @command(opt.PREDICTIONS, opt.FEEDBACK, opt.OUTPUT, opt.STREAM)

@@ -1,5 +1,8 @@
 """Match the applicants and jobs of the exports with a saved model."""
 
+from collections.abc import Mapping, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,18 +10,19 @@ from shortlist.domain import (
     APPLICANT,
     APPLICANT_CODE,
     CODES,
+    HIRE_THRESHOLD,
     JOB,
     JOB_CODE,
     STATUS,
     Side,
     WordLists,
 )
-from shortlist.functions.measures import best_first, sigmoid
-from shortlist.functions.text import skill_positions
+from shortlist.functions.measures import best_first, predicts_hire, sigmoid
+from shortlist.functions.text import collapse, join_texts, or_blank, skill_positions
 from shortlist.model import OVERLAP, Model
 from shortlist.operators import pairs, scoring
 from shortlist.operators.exports import CANDIDACY_KEY, Exports, current_codes, flatten_candidacies
-from shortlist.operators.joins import salted_lookups
+from shortlist.operators.joins import bounded, salted_lookups
 from shortlist.operators.ordered import with_rank
 from shortlist.session import materialize, numbered_rows, reusable, spread
 
@@ -61,23 +65,62 @@ def rank_candidacies(exports: Exports, model: Model) -> DataFrame:
 
 def rank_pool(exports: Exports, model: Model, words: WordLists, job_code: str | None) -> DataFrame:
     """Rank all applicants for one vacancy, except those hired for it. An unknown job gives none."""
-    is_chosen = F.col(JOB_CODE) == F.lit(job_code)
-    chosen = Exports(
-        exports.applicants, exports.vacancies.where(is_chosen), exports.prospects.where(is_chosen)
+    chosen = _about_job(exports, job_code)
+    return _rank_pool(chosen, model, words, job_code, job_parts(chosen, model))
+
+
+def rank_pool_for_description(
+    exports: Exports, model: Model, words: WordLists, job: Mapping[str, str]
+) -> DataFrame:
+    """Rank the pool for a job that is given by its request members and need not be exported."""
+    if lacking := [name for name in JOB.members if not isinstance(job.get(name), str)]:
+        raise ValueError(f"The job description lacks text for {lacking}")
+    members = pa.table({name: [job[name]] for name in JOB.members})
+    profile = exports.vacancies.sparkSession.createDataFrame(members).withColumn(
+        JOB.text, collapse(join_texts(JOB.text_members))
     )
-    job = job_parts(chosen, model).select(scoring.part_column(JOB))
-    pool = (
-        applicant_parts(chosen, model)
-        .join(hires(chosen, words), APPLICANT_CODE, "left_anti")
-        .withColumn(scoring.part_column(JOB), materialize(job).scalar())
-        .where(F.col(scoring.part_column(JOB)).isNotNull())
+    code = job[JOB_CODE]
+    return _rank_pool(_about_job(exports, code), model, words, code, _parts(profile, model, JOB))
+
+
+def selection_rates(
+    exports: Exports,
+    model: Model,
+    words: WordLists,
+    attributes: Sequence[str] = ("sexo", "pcd"),
+    threshold: float = HIRE_THRESHOLD,
+) -> DataFrame:
+    """How often the model selects candidates, for each value of fields that it does not see.
+
+    ``recall`` is the selected share of those who were hired. ``impact_ratio`` compares a group's
+    rate with the attribute's highest; applicants without a value take no part in that.
+    """
+    hired = F.bool_or(pairs.treatment(words) == pairs.HIRED).alias("hired")
+    applied = reusable(flatten_candidacies(exports.prospects).groupBy(*CODES).agg(hired))
+    fields = {f"attribute{number}": name for number, name in enumerate(attributes)}
+    profiles = spread(pairs.applicant_profiles(exports, fields))
+    applicants = scoring.with_part(profiles, model, APPLICANT, APPLICANT.text).drop(APPLICANT.text)
+    parts = {APPLICANT_CODE: applicants, JOB_CODE: job_parts(exports, model)}
+    values = F.array(*[or_blank(F.col(column).cast("string")) for column in fields])
+    groups = F.explode(F.map_from_arrays(F.lit(list(attributes)), values))
+    counts = materialize(
+        salted_lookups(applied, parts, CODES, how="inner")
+        .withColumn("probability", sigmoid(scoring.pair_logit(model)))
+        .withColumn("selected", predicts_hire("probability", threshold))
+        .select("selected", "hired", groups.alias("attribute", "group_value"))
+        .groupBy("attribute", "group_value")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.count_if("selected").alias("selected"),
+            F.count_if("hired").alias("hired"),
+            F.expr("count_if(selected) / count(*)").alias("selection_rate"),
+            F.expr("try_divide(count_if(selected AND hired), count_if(hired))").alias("recall"),
+        )
     )
-    scored = pool.select(
-        F.lit(job_code).cast("string").alias(JOB_CODE),
-        APPLICANT_CODE,
-        sigmoid(scoring.pair_logit(model)).alias("probability"),
-    )
-    return _ranked(scored)
+    compared = F.when(F.col("group_value") != "", F.col("selection_rate"))
+    highest = counts.groupBy("attribute").agg(F.max(compared).alias("highest"))
+    rated = counts.join(bounded(highest, len(attributes)), "attribute")
+    return rated.withColumn("impact_ratio", F.try_divide(compared, "highest")).drop("highest")
 
 
 def skill_market(exports: Exports, words: WordLists) -> DataFrame:
@@ -109,6 +152,31 @@ def skill_market(exports: Exports, words: WordLists) -> DataFrame:
     return per_skill.withColumn("hire_rate", F.try_divide("hired", "matched"))
 
 
+def _about_job(exports: Exports, job_code: str | None) -> Exports:
+    is_chosen = F.col(JOB_CODE) == F.lit(job_code)
+    return Exports(
+        exports.applicants, exports.vacancies.where(is_chosen), exports.prospects.where(is_chosen)
+    )
+
+
+def _rank_pool(
+    chosen: Exports, model: Model, words: WordLists, job_code: str | None, job: DataFrame
+) -> DataFrame:
+    part = scoring.part_column(JOB)
+    pool = (
+        applicant_parts(chosen, model)
+        .join(hires(chosen, words), APPLICANT_CODE, "left_anti")
+        .withColumn(part, materialize(job.select(part)).scalar())
+        .where(F.col(part).isNotNull())
+    )
+    scored = pool.select(
+        F.lit(job_code).cast("string").alias(JOB_CODE),
+        APPLICANT_CODE,
+        sigmoid(scoring.pair_logit(model)).alias("probability"),
+    )
+    return _ranked(scored)
+
+
 def _parts(profiles: DataFrame, model: Model, side: Side) -> DataFrame:
     scored = scoring.with_part(spread(profiles), model, side, side.text)
     return scored.select(side.code, scoring.part_column(side))

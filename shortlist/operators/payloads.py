@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.domain import CATEGORIES, EXPORT_SPELLING, SIDES, Side
@@ -28,6 +28,11 @@ def with_payload_read(rows: DataFrame, side: Side, text: bool = True) -> DataFra
     return parsed.withColumns(read).drop("_members")
 
 
+def is_readable(side: Side) -> Column:
+    """After :func:`with_payload_read`, whether that side's payload was a JSON object."""
+    return F.col(_named_by(side)).isNotNull()
+
+
 def with_categories(rows: DataFrame) -> DataFrame:
     """Merge what both payloads name into the category columns, and add ``payloads_readable``.
 

@@ -1,5 +1,7 @@
 """Publish recommendations from the whole applicant pool, for one job or for all."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import functions as F
 
 from shortlist.domain import JOB_CODE, WordLists
@@ -21,6 +23,15 @@ def recommend_for_job(
     return table
 
 
+def recommend_for_new_job(
+    exports: Exports, model: Model, words: WordLists, job: Mapping[str, str], output: str
+) -> Table:
+    """Replace the table at ``output`` by the ranking of the pool for a described job."""
+    table = Table(exports.vacancies.sparkSession, output)
+    table.replace(matching.rank_pool_for_description(exports, model, words, job))
+    return table
+
+
 def recommend_for_all_jobs(
     exports: Exports, model: Model, words: WordLists, output: str, count: int = 10
 ) -> Table:

@@ -102,6 +102,13 @@ def retrain_model(
         return _train(split, words, store, version, settings, test_of_logged_scores=logged)
 
 
+def held_out_report(store: ModelStore, version: str) -> DataFrame:
+    """A published model's classification report, with its ROC and precision-recall areas."""
+    measures = store.describe(version)["summary"]["test"]
+    areas = {name: F.lit(measures[name]).cast("double") for name in ("roc_auc", "pr_auc")}
+    return store.report(version, "classification_report").withColumns(areas)
+
+
 def _logged_pairs(log: DataFrame, feedback: DataFrame) -> DataFrame:
     """The log rows with a final outcome and readable payloads, as labelled pairs."""
     labelled = with_final_outcomes(log, feedback).where("actual_outcome IS NOT NULL")

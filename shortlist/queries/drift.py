@@ -1,8 +1,10 @@
 """How the logged traffic shifts: from tick to tick, and against training data and saved models."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shortlist.operators import drift, traffic
+from shortlist.operators import drift, reconcile, traffic
 from shortlist.operators.drift import DriftSettings
 from shortlist.plans.monitor import DriftMonitor
 from shortlist.queries.dataset import Dataset
@@ -17,6 +19,13 @@ def monitor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up_monitor(spark, data_dir).metrics.read()
 
 
+def delayed_label_drift(
+    spark: SparkSession, data_dir: str, delay: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """The drift table when feedback still counts for a tick until ``delay`` after it."""
+    return _caught_up_monitor(spark, data_dir, DriftSettings(label_delay=delay)).metrics.read()
+
+
 def restate_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge feedback that missed its tick into the drift table, and return what changed."""
     return _caught_up_monitor(spark, data_dir).restate()
@@ -75,8 +84,16 @@ def rescore_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.rescore(data.read(PREDICTIONS), data.model())
 
 
-def _caught_up_monitor(spark: SparkSession, data_dir: str) -> DriftMonitor:
+def reconcile_logged_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and model input, how many logged values differ from what the exports now give."""
+    data = Dataset(spark, data_dir)
+    return reconcile.compare_inputs(data.read(PREDICTIONS), data.exports())
+
+
+def _caught_up_monitor(
+    spark: SparkSession, data_dir: str, settings: DriftSettings = _SETTINGS
+) -> DriftMonitor:
     data, output = Dataset(spark, data_dir), scratch_folder(spark, "drift")
-    monitor = DriftMonitor(spark, data.path(PREDICTIONS), data.path(FEEDBACK), output)
+    monitor = DriftMonitor(spark, data.path(PREDICTIONS), data.path(FEEDBACK), output, settings)
     monitor.run()
     return monitor

@@ -1,13 +1,18 @@
 """The drift queries in DuckDB SQL."""
 
+from shortlist.domain import SIDES, Side
 from shortlist.queries.shared_sql import (
     CALLS,
+    CURRENT,
     DECODED_LOG,
     LOGGED_PAIRS,
+    PROFILES,
     SCORES,
     WORDS,
     category_values,
+    collapsed,
     day,
+    json_object,
     measures,
     outcomes,
     statement,
@@ -73,19 +78,21 @@ FROM measures WHERE telling""",
 
 _TIMELY = _quality("timely", f"feedback_ts < {tick('prediction_ts')}")
 
-MONITOR_DRIFT = statement(
-    DECODED_LOG,
-    CALLS,
-    _WINDOWS,
-    _SHARES,
-    _skill_shares("SELECT 'python'"),
-    _TIMELY,
-    """
+_DRIFT_INPUTS = (DECODED_LOG, CALLS, _WINDOWS, _SHARES, _skill_shares("SELECT 'python'"))
+
+_DRIFT_ROWS = """
 SELECT tick, 'data_drift_' || category AS metric_name,
     abs(recent_share - baseline_share) AS metric_value, category AS feature_name
 FROM shares WHERE is_baseline_mode
 UNION ALL SELECT tick, 'data_drift_skill_python', drift, 'skill_python' FROM skill_shares
-UNION ALL SELECT *, NULL FROM timely""",
+UNION ALL SELECT *, NULL FROM timely"""
+
+MONITOR_DRIFT = statement(*_DRIFT_INPUTS, _TIMELY, _DRIFT_ROWS)
+
+DELAYED_LABEL_DRIFT = statement(
+    *_DRIFT_INPUTS,
+    _quality("timely", f"feedback_ts < {tick('prediction_ts')} + INTERVAL 60 MINUTE"),
+    _DRIFT_ROWS,
 )
 
 RESTATE_QUALITY_METRICS = statement(
@@ -153,9 +160,11 @@ compared AS (
 )""",
     """
 SELECT "day", category,
-    first(category_value ORDER BY training DESC, category_value) AS training_mode,
-    first(abs(training - serving) ORDER BY training DESC, category_value) AS mode_drift,
-    sum(abs(training - serving)) / 2 AS total_variation,
+    first(category_value ORDER BY training DESC, category_value) FILTER (training > 0)
+        AS training_mode,
+    first(abs(training - serving) ORDER BY training DESC, category_value) FILTER (training > 0)
+        AS mode_drift,
+    if(training_mode IS NULL, 1, sum(abs(training - serving)) / 2) AS total_variation,
     sum(if(training = 0, serving, 0)) AS unseen_share
 FROM compared GROUP BY 1, 2""",
 )
@@ -203,3 +212,37 @@ SELECT id, predicted_probability AS old_probability,
         WHEN new_probability >= 0.7 THEN 'promoted' ELSE 'demoted' END AS change
 FROM served""",
 )
+
+
+def _findings(side: Side, column: str) -> str:
+    is_text = column == side.text
+    logged = collapsed(f"decoded.{column}") if is_text else f"decoded.{column}"
+    return f"""
+    SELECT decoded.ts, '{f"{side.name}_text" if is_text else column}' AS input_name,
+        CASE WHEN ({json_object(side.payload)}) IS NULL THEN 'unreadable'
+            WHEN exported.{side.code} IS NULL THEN 'unknown'
+            WHEN {logged} != coalesce(exported.{column}, '') THEN 'different'
+            ELSE 'equal' END AS finding
+    FROM prediction_logs JOIN decoded USING (id)
+    LEFT JOIN known_{side.name}s exported ON exported.{side.code} = prediction_logs.{side.code}"""
+
+
+_ALL_FINDINGS = [_findings(side, name) for side in SIDES for name in (side.text, *side.categories)]
+
+RECONCILE_LOGGED_INPUTS = statement(
+    DECODED_LOG,
+    CURRENT,
+    PROFILES,
+    f"""
+known_applicants AS (SELECT * FROM applicant_profiles),
+known_jobs AS (SELECT * FROM job_profiles WHERE is_vacancy),
+findings AS ({" UNION ALL ".join(_ALL_FINDINGS)})""",
+    f"""
+SELECT {day("ts")} AS "day", input_name,
+    count(*) FILTER (finding = 'unreadable') AS unreadable_rows,
+    count(*) FILTER (finding = 'unknown') AS unknown_rows,
+    count(*) FILTER (finding = 'different') AS different_rows,
+    count(*) FILTER (finding = 'equal') AS equal_rows,
+    different_rows / nullif(different_rows + equal_rows, 0) AS different_share
+FROM findings GROUP BY 1, 2""",
+)

@@ -3,15 +3,23 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shortlist.domain import APPLICANT_CODE, JOB_CODE
 from shortlist.operators import matching
+from shortlist.operators.exports import current_codes
+from shortlist.operators.joins import lookup
+from shortlist.operators.requests import check_requests, valid_requests
 from shortlist.plans.backfill import Backfill
 from shortlist.plans.recommend import recommend_for_all_jobs
 from shortlist.queries.dataset import Dataset
 from shortlist.session import scratch_folder
+from shortlist.sources.inputs import REQUESTS
 from shortlist.sources.prediction_log import PredictionLog
 
+# Backfilled traffic is dated before any that was served live.
+HISTORY_START = datetime(2020, 1, 1, tzinfo=UTC)
+
 
 def rank_job_candidacies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every job, its applicants in the order in which to look at them."""
@@ -27,6 +35,27 @@ def recommend_for_job(spark: SparkSession, data_dir: str, job_code: str | None =
     return matching.rank_pool(exports, data.model(), data.words, chosen)
 
 
+def recommend_for_new_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole pool ranked for the last requested job that is not exported yet, else the last."""
+    data = Dataset(spark, data_dir)
+    exports, model = data.exports(), data.model()
+    valid = valid_requests(check_requests(data.read(REQUESTS))).select("*", f"job.{JOB_CODE}")
+    exported = current_codes(exports.vacancies, JOB_CODE).withColumn("exported", F.lit(True))
+    order = F.asc_nulls_first("exported"), F.desc("ts"), F.desc("request_id")
+    last = lookup(valid, exported, JOB_CODE).orderBy(*order).select("request_id", "job").first()
+    if last is None:
+        ranking = matching.rank_pool(exports, model, data.words, job_code=None)
+    else:
+        ranking = matching.rank_pool_for_description(exports, model, data.words, last.job.asDict())
+    return ranking.select(F.lit(last and last.request_id).cast("bigint").alias("request_id"), "*")
+
+
+def selection_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the model selects candidates at different rates by sex or disability."""
+    data = Dataset(spark, data_dir)
+    return matching.selection_rates(data.exports(), data.model(), data.words)
+
+
 def top_candidates_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return, for every job, the ten best of all applicants not yet hired for it."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark, "recommendations")
@@ -43,7 +72,7 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a new log, and return each candidacy with its logged score and its feedback."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark, "backfill")
     backfill = Backfill(spark, data.model(), PredictionLog(spark, f"{output}/log"), output)
-    backfill.run(data.exports(), data.words, start=datetime.now(UTC))
+    backfill.run(data.exports(), data.words, HISTORY_START)
     scores = backfill.log.read().selectExpr("request_id", "predicted_probability AS probability")
     results = backfill.feedback.read().selectExpr("feedback_id AS request_id", "was_hired")
     joined = backfill.origins.read().join(scores, "request_id").join(results, "request_id")

@@ -1,12 +1,17 @@
 """The matching queries in DuckDB SQL."""
 
 from shortlist.domain import EXPORT_SPELLING, JOB
+from shortlist.queries.scoring_sql import VALIDATE_REQUESTS
 from shortlist.queries.shared_sql import (
     CANDIDACIES,
     CURRENT,
     HISTORY_TEXT,
     PROFILES,
     SCORES,
+    applicant_field,
+    collapsed,
+    json_object,
+    payload_text,
     spaced,
     statement,
 )
@@ -18,13 +23,12 @@ def _profile_member(name: str) -> str:
     return f"""record ->> '$.perfil_vaga."{EXPORT_SPELLING.get(name, name)}"'"""
 
 
-# Every applicant against every vacancy. Each is first scored as a pair whose other side is blank.
-_WHOLE_POOL = (
-    *_EXPORTS,
+# Every applicant against all `jobs`. Each is first scored as a pair whose other side is blank.
+_POOL = (
     """
 pairs AS (
     SELECT 'a' || codigo_profissional AS pair_id, * FROM applicant_profiles
-    UNION ALL BY NAME SELECT 'j' || codigo_vaga AS pair_id, * FROM job_profiles WHERE is_vacancy
+    UNION ALL BY NAME SELECT 'j' || codigo_vaga AS pair_id, * FROM jobs
 )""",
     SCORES,
     """
@@ -56,17 +60,26 @@ pool AS (
 )""",
 )
 
-RANK_JOB_CANDIDACIES = statement(
+_WHOLE_POOL = (*_EXPORTS, "\njobs AS (SELECT * FROM job_profiles WHERE is_vacancy)", *_POOL)
+
+_APPLIED = (
     *_EXPORTS,
     """
 pairs AS (
     SELECT [codigo_vaga, codigo_profissional]::JSON::VARCHAR AS pair_id, *
-    FROM (SELECT DISTINCT codigo_vaga, codigo_profissional FROM candidacies)
+    FROM (
+        SELECT codigo_vaga, codigo_profissional, bool_or(hired) AS hired
+        FROM candidacies GROUP BY ALL
+    )
     JOIN applicant_profiles USING (codigo_profissional)
     JOIN job_profiles USING (codigo_vaga)
     WHERE is_vacancy
 )""",
     SCORES,
+)
+
+RANK_JOB_CANDIDACIES = statement(
+    *_APPLIED,
     """
 SELECT codigo_vaga, codigo_profissional, probability,
     coalesce(shared, 0)::INT AS common_skills_count,
@@ -85,6 +98,46 @@ SELECT * FROM pool WHERE codigo_vaga = (
 )""",
 )
 
+RECOMMEND_FOR_NEW_JOB = statement(
+    *_EXPORTS,
+    f"""
+jobs AS (
+    SELECT request_id, job ->> 'codigo_vaga' AS codigo_vaga,
+        {collapsed(payload_text("job", JOB))} AS job_text_features,
+        {", ".join(f"job ->> '{name}' AS {name}" for name in JOB.categories)}
+    FROM (SELECT *, ({json_object("body_json")}) -> 'job' AS job FROM predict_requests)
+    WHERE request_id IN (SELECT request_id FROM ({VALIDATE_REQUESTS}) WHERE valid)
+    ORDER BY (job ->> 'codigo_vaga') IN (SELECT v.codigo_vaga FROM current_vacancies v),
+        ts DESC, request_id DESC
+    LIMIT 1
+)""",
+    *_POOL,
+    "SELECT request_id, pool.* FROM jobs, pool",
+)
+
+SELECTION_RATE_AUDIT = statement(
+    *_APPLIED,
+    f"""
+rates AS (
+    SELECT attribute, group_value, count(*) AS pairs,
+        count(*) FILTER (probability >= 0.7) AS selected, count(*) FILTER (hired) AS hired,
+        avg((probability >= 0.7)::INT) AS selection_rate,
+        avg((probability >= 0.7)::INT) FILTER (hired) AS recall
+    FROM served JOIN (
+        SELECT codigo_profissional, unnest(['sexo', 'pcd']) AS attribute,
+            coalesce(unnest([{applicant_field("sexo")}, {applicant_field("pcd")}]), '')
+                AS group_value
+        FROM current_applicants
+    ) USING (codigo_profissional)
+    GROUP BY attribute, group_value
+)""",
+    """
+SELECT *, if(group_value = '', NULL, selection_rate)
+    / nullif(max(selection_rate) FILTER (group_value != '') OVER (PARTITION BY attribute), 0)
+    AS impact_ratio
+FROM rates""",
+)
+
 TOP_CANDIDATES_ALL_JOBS = statement(
     *_WHOLE_POOL,
     """

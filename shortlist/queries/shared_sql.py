@@ -75,7 +75,8 @@ def job_field(name: str) -> str:
     return _field(name, "perfil_vaga", "informacoes_basicas")
 
 
-def _collapsed(text: str) -> str:
+def collapsed(text: str) -> str:
+    """A text with each run of white space as one space, and none at its ends."""
     return rf"trim(regexp_replace({text}, '[\t-\r\x1c-\x1f\x85\p{{Z}}]+', ' ', 'g'), ' ')"
 
 
@@ -130,13 +131,13 @@ PROFILES = f"""
 applicant_profiles AS (
     SELECT codigo_profissional, {applicant_field("local")} AS local,
         {applicant_field("objetivo_profissional")} AS goal,
-        {_collapsed(spaced("goal", HISTORY_TEXT, "record ->> 'cv'"))} AS applicant_text_features
+        {collapsed(spaced("goal", HISTORY_TEXT, "record ->> 'cv'"))} AS applicant_text_features
     FROM current_applicants
 ),
 job_profiles AS (
     SELECT codigo_vaga, record IS NOT NULL AS is_vacancy,
         {", ".join(f"{job_field(name)} AS {name}" for name in JOB.categories)},
-        {_collapsed(spaced("title", *map(job_field, JOB.text_members[1:])))} AS job_text_features
+        {collapsed(spaced("title", *map(job_field, JOB.text_members[1:])))} AS job_text_features
     FROM current_vacancies
     FULL JOIN (SELECT codigo_vaga, record ->> 'titulo' AS title FROM current_prospects)
         USING (codigo_vaga)

@@ -48,6 +48,13 @@ def train_hire_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.scored.select("pair_id", LABEL, "split", "probability", "predicted")
 
 
+def test_set_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the training job, and return the figures that it published for the held-out pairs."""
+    data, store = Dataset(spark, data_dir), _new_store(spark)
+    train.train_model(data.read(TRAINING_PAIRS), data.words, store, NEXT_VERSION)
+    return train.held_out_report(store, NEXT_VERSION)
+
+
 def release_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release a model from the exports, then score its pairs with the published bundle."""
     data, store = Dataset(spark, data_dir), _new_store(spark)

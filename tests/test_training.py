@@ -237,3 +237,14 @@ def test_unknown_and_incomplete_versions_are_refused(spark, awkward, tmp_path):
         ModelStore(spark, str(tmp_path)).deploy("9.9")
     with pytest.raises(IncompleteModelError, match="deployed"):
         ModelStore(spark, str(tmp_path)).load()
+
+
+def test_the_held_out_report_is_that_of_the_test_rows(spark, sample_dir):
+    rows = records_of(queries.train_hire_model(spark, sample_dir).where("split = 'test'"))
+    lines = {row["line"]: row for row in records_of(queries.test_set_report(spark, sample_dir))}
+    hired = [row["predicted"] for row in rows if row[LABEL]]
+    accuracy = np.mean([row["predicted"] == row[LABEL] for row in rows])
+    assert (lines["1"]["support"], lines["accuracy"]["support"]) == (len(hired), len(rows))
+    assert lines["1"]["recall"] == pytest.approx(np.mean(hired))
+    assert lines["accuracy"]["f1"] == pytest.approx(accuracy) == lines["weighted avg"]["recall"]
+    assert all(line["roc_auc"] == pytest.approx(roc_area(rows)) for line in lines.values())
