@@ -143,6 +143,10 @@ def _cut(
 
 def _sequences(pieces: Iterable[_Piece], window: int, pool_size: int) -> Iterator[list[_Piece]]:
     def dealt(pool: list[_Piece]) -> Iterator[list[_Piece]]:
+        # Two exact halves need no balancing, and would only blunt the differences of the rest.
+        pool.sort(key=lambda piece: piece.length)
+        while len(pool) > 1 and pool[-1].length + pool[-2].length == window:
+            yield [pool.pop(), pool.pop()]
         for members in fill_windows([piece.length for piece in pool], window):
             yield [pool[member] for member in members]
 
