@@ -86,7 +86,8 @@ def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
         element.parent.holds_title |= element.holds_title
     for element in elements:
         # Some sites wrap a whole page in a form, or in a layout that is named after its sidebar.
-        if element.holds_title and 2 * element.chars > root.chars and element.tag != "header":
+        is_large = 2 * element.chars > root.chars and element.tag != "header"
+        if element.holds_title and (is_large or element.tag in ("article", "main")):
             element.is_furniture = False
         element.is_furniture |= element.parent.is_furniture
     blocks = []

@@ -21,6 +21,9 @@ _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
 # The share of a feature that a container passes to one inside it, and to the one around it.
 _INWARD = 0.8
 _OUTWARD = 0.55
+_OUTSIDE = 0.1
+
+_ByPath = dict[TagPath, float]
 
 
 def with_main_text(pages: DataFrame, threshold: float = 0.25) -> DataFrame:
@@ -40,7 +43,8 @@ def with_main_text(pages: DataFrame, threshold: float = 0.25) -> DataFrame:
 def main_text(html: str, threshold: float = 0.25) -> str:
     """The article of one page."""
     blocks, paths = read_blocks(html)
-    lengths, marks = (_smoothed(feature, paths) for feature in _path_features(blocks))
+    features = _path_features(blocks, _weights(blocks, paths))
+    lengths, marks = (_smoothed(feature, paths) for feature in features)
     scores = {path: lengths[path] * marks[path] for path in paths}
     least = threshold * max(scores.values())
     chosen = [at for at, b in enumerate(blocks) if scores[b.path] >= least > 0 and not _is_menu(b)]
@@ -51,7 +55,18 @@ def main_text(html: str, threshold: float = 0.25) -> str:
     return "\n".join(blocks[at].text for at in chosen)
 
 
-def _path_features(blocks: list[Block]) -> tuple[dict[TagPath, float], dict[TagPath, float]]:
+def _weights(blocks: list[Block], paths: list[TagPath]) -> _ByPath:
+    """Discount the paths outside the ``article`` or ``main`` around the title, if there is one."""
+    holder = next((block.path for block in blocks if block.path.tag == "h1"), paths[0])
+    while holder.parent and holder.tag not in ("article", "main"):
+        holder = holder.parent
+    weights = {}
+    for path in paths:
+        weights[path] = 1.0 if path is holder else weights.get(path.parent, _OUTSIDE)
+    return weights
+
+
+def _path_features(blocks: list[Block], weights: _ByPath) -> tuple[_ByPath, _ByPath]:
     """For text and for punctuation outside links, each path's total over the root of its blocks.
 
     That is the geometric mean of the total and of the ratio per block, so that neither a long list
@@ -63,14 +78,14 @@ def _path_features(blocks: list[Block]) -> tuple[dict[TagPath, float], dict[TagP
             by_path[block.path].append(block.text)
     lengths, marks = {}, {}
     for path, texts in by_path.items():
-        joined, root = "".join(texts), math.sqrt(len(texts))
-        lengths[path] = len(joined) / root
+        joined, scale = "".join(texts), weights[path] / math.sqrt(len(texts))
+        lengths[path] = len(joined) * scale
         # Long text counts as lightly punctuated even without a mark, as verse and some scripts are.
-        marks[path] = (len(_PUNCTUATION.findall(joined)) + len(joined) / 100) / root
+        marks[path] = (len(_PUNCTUATION.findall(joined)) + len(joined) / 100) * scale
     return lengths, marks
 
 
-def _smoothed(feature: dict[TagPath, float], paths: list[TagPath]) -> dict[TagPath, float]:
+def _smoothed(feature: _ByPath, paths: list[TagPath]) -> _ByPath:
     """Let each path take the best value near it, which fades at the edge of every container.
 
     So headings, lists and quotations share the fate of the paragraphs beside them. Nothing fades

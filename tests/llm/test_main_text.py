@@ -30,6 +30,8 @@ LAYOUTS = {
         <section><p>{STORY[1]}<p>{STORY[2]}<p>{STORY[3]}</section></div><div>{ASIDE}</div>""",
     "loose title": f"<p>{ASIDE}<h1>Title</h1><div class=text>{BODY}</div><p>{ASIDE}",
     "boxed lines": f"<div><div>Title</div><div>{'</div><div>'.join(STORY)}</div></div>{ASIDE}",
+    "long thread": f"""<article class=comments-open><h1>Title</h1>{BODY}</article>
+        <div>{LONG_COMMENTS.replace("comment", "c")}</div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}<td>{ASIDE}
         <tr><td>{ASIDE}</table>""",
     "line breaks": f"<div><b>Title</b><br>{'<br><br>'.join(STORY)}</div><p>{ASIDE}",
