@@ -6,12 +6,13 @@ columns that they came with. Null and empty texts go at the quality stage, and c
 without an id at the next. No documents in gives no rows out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shortlist.llm import credentials, quality_rules, queries, simhash, toxicity
 from shortlist.operators.joins import bounded
-from shortlist.session import materialize
+from shortlist.session import build_session, scratch_folder
 from shortlist.sources.files import temporary_folder
 
 
@@ -38,12 +39,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Blank out credentials, keeping every document, and bring ``n_chars`` up to date."""
-    return credentials.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return credentials.redact_secrets(docs, length="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in sequences of 1,024 tokens, with a row for each piece."""
-    return queries.packing_manifest(docs)
+    """Lay the documents out in sequences of 1,024 tokens, with a row and the ids of each piece."""
+    return queries.pack_with_checksums(docs)
 
 
 STAGES = [
@@ -59,8 +60,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's documents, handing them on as Parquet in the shared folder."""
     docs = queries.read_table(spark, sf_dir, "documents")
     with temporary_folder(spark, "corpus") as folder:
-        for name, stage in STAGES:
-            kept = stage(spark, docs, sf_dir)
-            kept.write.parquet(f"{folder}/{name}")
-            docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
-        return materialize(docs)
+        paths = [f"{folder}/{name}" for name, _ in STAGES[:-1]] + [scratch_folder(spark, "packed")]
+        for (_, stage), path in zip(STAGES, paths):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+            docs = spark.read.schema(result.schema).parquet(path)
+    return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it for training.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)

@@ -103,18 +103,22 @@ def find_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
     return rows.join(_spans_by_row(documents, reach), "row", "left").select("doc_id", secrets)
 
 
-def redact_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
+def redact_secrets(documents: DataFrame, reach: int = 200, length: str | None = None) -> DataFrame:
     """Put ``REDACTED`` in place of the value of each span that ``find_secrets`` reports.
 
-    Values that overlap or touch become one mark. All rows and all other columns stay, and so do
-    null texts. Only texts with a strong match, a secret or an identifier are shuffled.
+    Values that overlap or touch become one mark. All rows stay, and so do null texts and all other
+    columns, except that the one named by ``length`` follows a changed text. Only texts with a
+    strong match, a secret or an identifier are shuffled.
     """
     row, secrets = unused_name(documents, "row"), unused_name(documents, "secrets")
     spans = _spans_by_row(documents, reach).toDF(row, secrets)
     suspects = documents.where(_is_suspect()).join(spans, _row_key() == F.col(row), "left")
     text = F.when(F.col(secrets).isNull(), F.col("text")).otherwise(_without(F.col(secrets)))
-    redacted = suspects.withColumn("text", text).drop(row, secrets)
-    return documents.where(~_is_suspect()).union(redacted)
+    redacted = suspects.withColumn("text", text)
+    if length:
+        updated = F.when(F.col(secrets).isNull(), F.col(length)).otherwise(F.length("text"))
+        redacted = redacted.withColumn(length, updated)
+    return documents.where(~_is_suspect()).union(redacted.drop(row, secrets))
 
 
 def _row_key() -> Column:

@@ -76,14 +76,16 @@ def importance_resample(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(read_table(spark, folder, "documents"))
+    return pack_with_checksums(read_table(spark, folder, "documents")).drop("packed_ids")
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 1,024 tokens, with a checksum for each piece's ids."""
+def pack_with_checksums(documents: DataFrame) -> DataFrame:
+    """Pack documents into sequences of 1,024 tokens, with a checksum of each piece's ids."""
     pieces = pack_documents(documents, tokenizer_file(TOKENIZER_FILE), window=1024, end_id=0)
-    checked = pieces.withColumn("packed_ids", F.crc32("packed_ids"))
-    return checked.withColumnRenamed("packed_ids", "ids_crc32")
+    checksum = F.crc32("packed_ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "packed_ids"
+    )
 
 
 def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
