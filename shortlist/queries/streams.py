@@ -71,7 +71,7 @@ def stream_monitor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_frozen_drift_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks that a live monitor emits as they close, leaving out rows that came too late."""
+    """The ticks that a live monitor emits as they close, setting aside rows that come late."""
     data = Dataset(spark, data_dir)
     monitor = FrozenDriftMonitor(spark, data.path(FEEDBACK), scratch_folder(spark, "drift"))
     replay(monitor.start, data.read(PREDICTIONS), instalments=5)
