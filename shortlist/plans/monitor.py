@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import astuple, dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,9 +69,10 @@ class DriftMonitor:
         if self.windows.manifest().folders:
             stored = Period.spanning(self.windows.read(), "tick")
             missing = [Period(end=stored.start), Period(start=stored.end)]
-        report = self._run(Periods(due + missing).within(Period(end=end)), span=stored)
+        ticks = Periods(due + missing)
+        report = self._run(ticks.within(Period(end=end)), span=stored)
 
-        later = Periods(due).within(Period(start=end)).parts if end else []
+        later = ticks.within(Period(start=end)).parts if end else []
         arrivals.record(postponed=[[time and str(time) for time in astuple(p)] for p in later])
         return report
 
@@ -117,7 +118,8 @@ def refresh_dashboard(
     counts = materialize(telemetry.dashboard_windows(events).where(counting.holds("tick")))
     # The newest tick may still gain events, so the next refresh counts it again.
     if ALL_TIME.overlaps(span := Period.spanning(counts, "tick")):
-        noted = str(max(filter(None, (counted_until, span.end - MICROSECOND))))
+        newest = min(span.end - MICROSECOND, datetime.now(UTC))
+        noted = str(max(counted_until or newest, newest))
     windows.replace_period(counts, counting, counted_until=noted)
 
     table = Table(spark, output, "tick")
