@@ -22,7 +22,7 @@ from shortlist.functions.arrays import array_literal
 from shortlist.functions.measures import CELLS, confusion_cell, predicts_hire, quality_measures
 from shortlist.functions.text import skill_positions
 from shortlist.operators.feedback import apply_calls, with_targets
-from shortlist.operators.joins import lookup, once_per_value
+from shortlist.operators.joins import lookup
 from shortlist.operators.ordered import with_rank
 from shortlist.operators.payloads import decode_payloads, with_payload_read
 from shortlist.operators.ticks import fill_ticks
@@ -178,17 +178,12 @@ def category_shares(log: DataFrame, settings: DriftSettings) -> DataFrame:
 
 def skill_drift(log: DataFrame, skills: Sequence[str], settings: DriftSettings) -> DataFrame:
     """The recent and baseline share of applicants with each skill at every evaluated tick."""
-
-    def find_skills(payloads: DataFrame) -> DataFrame:
-        found = skill_positions(F.lower(APPLICANT.text), skills)
-        read = with_payload_read(payloads, APPLICANT)
-        return read.select(APPLICANT.payload, found.alias("found"))
-
     # Every row also has the position after the last skill, which so counts all rows.
     everyone = len(skills)
+    found = F.array_append(skill_positions(F.lower(APPLICANT.text), skills), everyone)
     panes = (
-        once_per_value(log, {APPLICANT.payload: find_skills}, "id")
-        .select("ts", F.explode(F.array_append("found", everyone)).alias("position"))
+        with_payload_read(spread(log), APPLICANT)
+        .select("ts", F.explode(found).alias("position"))
         .groupBy(clock.bucket_start("ts", settings.pane).alias("pane"), "position")
         .agg(F.count("*").alias("rows"))
     )

@@ -2,12 +2,12 @@
 
 The log-odds of a pair are the intercept, plus a part that depends only on the applicant, plus one
 that depends only on the job, plus a multiple of the number of skills they share. A *part* is a
-struct of that ``logit`` and the side's ``skills``. It is computed once per applicant, job or
-distinct text, and pairs then combine two small structs where they would have carried two texts.
+struct of that ``logit`` and the side's ``skills``. Where pairs come from a join, it is computed
+once per applicant or job, and pairs then combine two small structs where they would have carried
+two texts. A table that holds its texts already is scored row by row, without a shuffle.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,8 @@ from shortlist.functions.measures import best_first, predicts_hire, sigmoid
 from shortlist.functions.text import skill_positions
 from shortlist.model import CATEGORY_BLOCK, Model
 from shortlist.operators import evaluation, features
-from shortlist.operators.joins import once_per_value
 from shortlist.operators.ordered import first_rows
-from shortlist.session import numbered_rows
+from shortlist.session import numbered_rows, spread
 
 
 def part_column(side: Side) -> str:
@@ -77,12 +76,10 @@ def pair_logit(
 
 def with_probabilities(pairs: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Replace the texts of a pair table by its probability under each model, named by its key."""
-
-    def add_parts(side: Side, texts: DataFrame) -> DataFrame:
+    rows = spread(pairs)
+    for side in SIDES:
         named = {f"{name}_{side.name}": model for name, model in models.items()}
-        return with_text_parts(texts, named, side, side.text)
-
-    rows = once_per_value(pairs, {side.text: partial(add_parts, side) for side in SIDES}, "pair_id")
+        rows = with_text_parts(rows, named, side, side.text).drop(side.text)
     for name, model in models.items():
         parts = [f"{name}_{side.name}" for side in SIDES]
         rows = with_category_logit(rows, model, CATEGORIES, name)
