@@ -23,13 +23,14 @@ class FeedbackApplier:
     def process(self, feedback: DataFrame) -> None:
         """Apply the calls that have not been applied yet, however old their predictions are.
 
-        Only the days that hold predictions for the calls' pairs are opened, and the log changes in
+        Only the days that may hold the calls' targets are opened, and the log changes in
         one step. A call that was refused for want of a prediction is tried again if it is delivered
         again, so ``rejected`` can be fed back in later; it leaves that table once it is accepted.
         """
         new = materialize(self.log.calls.unseen(feedback.distinct(), _CALL_KEY))
         until_last_call = Period(end=Period.spanning(new, "feedback_ts").end)
-        calls = materialize(with_targets(new, self._by_pair.rows_about(new, until_last_call)))
+        concerned = self._by_pair.rows_affected_by(new, "feedback_ts", until_last_call)
+        calls = materialize(with_targets(new, concerned))
         had_refusals = bool(self.rejected.manifest().folders)
         self.rejected.append_unseen(refused_calls(calls), _CALL_KEY)
         self.log.calls.append(accepted_calls(calls))

@@ -18,36 +18,52 @@ _PUSHED_VALUES = "spark.sql.parquet.pushdown.inFilterThreshold"
 class PairIndex:
     """A narrow table at ``path`` of the days on which ``table`` has rows for each pair of codes.
 
-    Pairs are kept as sorted hashes, so a collision only opens a day too many. The index catches up
-    with the table whenever it is used, and the table's writer need not know of it.
+    Pairs are kept as sorted hashes. The index catches up with the table whenever it is used, so the
+    table's writer need not know of it. ``is_prediction`` is a condition in SQL, for a table that
+    holds calls too.
     """
 
-    def __init__(self, table: Table, path: str) -> None:
+    def __init__(self, table: Table, path: str, is_prediction: str = "true") -> None:
         self.table = table
+        self.is_prediction = is_prediction
         self._days = Table(table.spark, path)
 
-    def rows_about(self, others: DataFrame, period: Period = ALL_TIME) -> DataFrame:
-        """The table's rows in a period whose job and applicant also occur in ``others``."""
+    def rows_affected_by(self, news: DataFrame, time: str, period: Period = ALL_TIME) -> DataFrame:
+        """The rows of a period that new predictions or calls can bear on, and perhaps a few more.
+
+        For each pair, those are its rows from its last earlier prediction on. So even a pair that
+        is scored every day opens only its last days.
+        """
         self._catch_up()
-        wanted = others.select(_pair()).distinct()
-        few = [pair for (pair,) in wanted.limit(_MOST_PUSHED_PAIRS + 1).collect()]
-        if len(few) > _MOST_PUSHED_PAIRS:
-            entries = self._days.read().join(wanted, "pair", "left_semi")
-        else:
-            entries = self._days.read().where(F.col("pair").isin(few))
+        wanted = news.groupBy(_pair()).agg(F.min(utc_day(time)).alias("first_day"))
+        entries = self._days.read()
+        few = [row.pair for row in wanted.limit(_MOST_PUSHED_PAIRS + 1).collect()]
+        if len(few) <= _MOST_PUSHED_PAIRS:
+            entries = entries.where(F.col("pair").isin(few))
+        since = "coalesce(max(day) FILTER (WHERE predicted AND day < first_day), min(first_day))"
+        per_pair = (
+            entries.join(wanted, "pair")
+            .groupBy("pair")
+            .agg(F.collect_set("day").alias("days"), F.expr(since).alias("since"))
+        )
+        needed = per_pair.select("since", F.explode("days").alias("day")).where("day >= since")
         with configured(self.table.spark, {_PUSHED_VALUES: str(_MOST_PUSHED_PAIRS)}):
-            (days,) = entries.agg(F.collect_set(F.unix_date("day"))).first()
+            (days,) = needed.agg(F.collect_set(F.unix_date("day"))).first()
         times = Periods(Period(EPOCH + day * DAY, EPOCH + day * DAY + DAY) for day in days)
-        return about_same_pairs(self.table.read(times.within(period)), others)
+        return about_same_pairs(self.table.read(times.within(period)), news)
 
     def _catch_up(self) -> None:
         version = self.table.manifest().version
         indexed = self._days.manifest().marks.get("indexed_through", -1)
         if indexed < version:
-            day = utc_day(self.table.time_column).alias("day")
-            entries = self.table.read_written_after(indexed).select(_pair(), day).distinct()
+            entries = (
+                self.table.read_written_after(indexed)
+                .groupBy(_pair(), utc_day(self.table.time_column).alias("day"))
+                .agg(F.bool_or(F.expr(self.is_prediction)).alias("predicted"))
+            )
             self._days.append(entries.sortWithinPartitions("pair"), indexed_through=version)
 
 
 def _pair() -> Column:
-    return F.xxhash64(*CODES).alias("pair")
+    """128 bits of a digest, since two pairs with one hash could hide each other's predictions."""
+    return F.unhex(F.sha2(F.to_json(F.array(*CODES)), 256).substr(1, 32)).alias("pair")

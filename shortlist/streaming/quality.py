@@ -24,7 +24,7 @@ class SettledQualityMonitor:
 
     An event can only change the outcomes of its own job and applicant. So a batch replays just
     those pairs, with and without its events, and adds the difference to the stored hours. It
-    opens only the days on which those pairs have events.
+    opens only those pairs' days since their last earlier prediction.
     """
 
     def __init__(
@@ -38,7 +38,7 @@ class SettledQualityMonitor:
         self.threshold = threshold
         self.baseline_f1 = baseline_f1
         self._events = Table(spark, f"{output}/events", "ts")
-        self._by_pair = PairIndex(self._events, f"{output}/pair_days")
+        self._by_pair = PairIndex(self._events, f"{output}/pair_days", "NOT is_call")
         self.hours = Table(spark, f"{output}/hours", "hour_start")
 
     def start(
@@ -59,7 +59,7 @@ class SettledQualityMonitor:
         ledger.post(batch.distinct(), self._effect)
 
     def _effect(self, pending: DataFrame, was_counted: Column) -> DataFrame:
-        events = materialize(self._by_pair.rows_about(pending))
+        events = materialize(self._by_pair.rows_affected_by(pending, "ts"))
         after, before = self._confusion(events), self._confusion(events.where(was_counted))
         return after.union(before.withColumns({cell: -F.col(cell) for cell in CELLS}))
 

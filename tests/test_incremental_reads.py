@@ -62,6 +62,19 @@ def test_settled_quality_opens_only_the_days_of_a_batchs_pairs(spark, feeder, tm
     assert rows_of(hours) == [(at(-29 * DAY), 1)]
 
 
+def test_a_pair_that_is_scored_daily_opens_only_its_last_days(spark, feeder, tmp_path, watch):
+    monitor = SettledQualityMonitor(spark, str(tmp_path))
+    feed = feeder(monitor.start, PREDICTIONS, FEEDBACK)
+    daily = [prediction(age, at(-age * DAY), 0.9) for age in range(3, 30)]
+    feed(daily, [call(1, at(-9 * DAY), True), call(2, at(-DAY), True)])
+
+    opened = watch("events")
+    feed([], [call(3, at(0), False)])
+    assert opened == {"2025-03-08", "2025-03-10", "2025-03-11"}
+    hours = monitor.hours.read().select("hour_start", "true_positives", "false_positives")
+    assert rows_of(hours) == [(at(-9 * DAY), 1, 0), (at(-3 * DAY), 0, 1)]
+
+
 def test_a_late_event_does_not_reopen_the_hours_in_between(spark, feeder, tmp_path, watch):
     monitor = ServiceMetricsMonitor(spark, str(tmp_path))
     feed = feeder(monitor.start, TELEMETRY)
