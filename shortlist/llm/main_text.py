@@ -21,7 +21,10 @@ _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
 # The share of a feature that a container passes to one inside it, and to the one around it.
 _INWARD = 0.8
 _OUTWARD = 0.55
-_OUTSIDE = 0.1
+# What text counts for outside the title's part of the page.
+_OUTSIDE_DECLARED = 0.1
+_OUTSIDE_LIKELY = 0.45
+_FAIR_SHARE = 0.2
 
 _ByPath = dict[TagPath, float]
 
@@ -56,13 +59,28 @@ def main_text(html: str, threshold: float = 0.25) -> str:
 
 
 def _weights(blocks: list[Block], paths: list[TagPath]) -> _ByPath:
-    """Discount the paths outside the ``article`` or ``main`` around the title, if there is one."""
-    holder = next((block.path for block in blocks if block.path.tag == "h1"), paths[0])
-    while holder.parent and holder.tag not in ("article", "main"):
-        holder = holder.parent
+    """Discount the paths outside the part of the page that the title belongs to.
+
+    That is the ``article`` or ``main`` around it. Failing those it is, with less confidence, the
+    nearest element around it that holds a fair share of the page's prose.
+    """
+    prose = dict.fromkeys(paths, 0)
+    for block in blocks:
+        if not block.is_link and block.path.tag not in HEADINGS:
+            prose[block.path] += len(block.text)
+    for path in reversed(paths[1:]):
+        prose[path.parent] += prose[path]
+
+    around = [next((block.path for block in blocks if block.path.tag == "h1"), paths[0])]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    declared = [(path, _OUTSIDE_DECLARED) for path in around if path.tag in ("article", "main")]
+    fair = _FAIR_SHARE * prose[paths[0]]
+    likely = [(path, _OUTSIDE_LIKELY) for path in around if prose[path] >= fair]
+    holder, outside = (declared or likely)[0]
     weights = {}
     for path in paths:
-        weights[path] = 1.0 if path is holder else weights.get(path.parent, _OUTSIDE)
+        weights[path] = 1.0 if path is holder else weights.get(path.parent, outside)
     return weights
 
 

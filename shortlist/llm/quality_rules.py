@@ -26,7 +26,7 @@ def learn_quality_rules(
 ) -> DecisionList:
     """Learn rules that describe the documents labelled 0.
 
-    The statistics of at most ``rows_per_class`` documents of each class reach the driver. Null and
+    The statistics of at most ``rows_per_class`` documents of each class are collected. Null and
     contradictory labels are ignored, and a repeated id counts once. Without both classes, there are
     no rules.
     """

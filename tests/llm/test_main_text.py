@@ -32,6 +32,10 @@ LAYOUTS = {
     "boxed lines": f"<div><div>Title</div><div>{'</div><div>'.join(STORY)}</div></div>{ASIDE}",
     "long thread": f"""<article class=comments-open><h1>Title</h1>{BODY}</article>
         <div>{LONG_COMMENTS.replace("comment", "c")}</div>""",
+    "unnamed thread": f"""<div class=x><h1>Title</h1>{BODY}</div>
+        <div class=y>{f"<div class=z><b>Ann</b><p>{prose(9, 60)}</div>" * 3}</div>""",
+    "lead apart": f"""<div class=top><h1>Title</h1><p>{STORY[0]}</div>
+        <div class=rest><p>{"<p>".join(STORY[1:])}</div><div class=end>{ASIDE}</div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}<td>{ASIDE}
         <tr><td>{ASIDE}</table>""",
     "line breaks": f"<div><b>Title</b><br>{'<br><br>'.join(STORY)}</div><p>{ASIDE}",
