@@ -4,10 +4,11 @@ Each rule is grown on two thirds of the rows by FOIL gain and pruned on the othe
 Cohen's "Fast Effective Rule Induction" (1995). The rows that it covers are then set aside.
 """
 
-import functools
+import itertools
 import operator
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column
@@ -41,7 +42,7 @@ class Rule:
 
     def holds[Values: (np.ndarray, Column)](self, features: Mapping[str, Values]) -> Values:
         """Test NumPy arrays or Spark columns."""
-        return functools.reduce(operator.and_, (each.holds(features) for each in self.conditions))
+        return reduce(operator.and_, (each.holds(features) for each in self.conditions))
 
     def __str__(self) -> str:
         return " AND ".join(map(str, self.conditions))
@@ -62,24 +63,33 @@ class DecisionList:
 
 
 def learn_decision_list(
-    features: Features, wanted: np.ndarray, min_precision: float = 0.8, min_support: int = 2
+    features: Features, wanted: np.ndarray, min_precision: float = 0.9, min_support: int = 2
 ) -> DecisionList:
     """Find rules that cover the ``wanted`` rows, which should come in random order.
 
-    Learning stops at the first rule that is less precise than ``min_precision`` on the rows that
-    are left, or that covers fewer than ``min_support`` wanted ones.
+    A rule is grown from each feature's best condition, because the one that gains the most at first
+    may only be a loose proxy. Learning stops when the best of them is not worth having: it must be
+    more precise than ``min_precision`` on the rows that are left, by a margin of ``min_support``
+    wanted rows for each of its conditions.
     """
+
+    def worth(rule: Rule, rows: Features, is_wanted: np.ndarray) -> float:
+        covered = is_wanted[rule.holds(rows)]
+        price = (1 - min_precision) * min_support * len(rule.conditions)
+        return covered.sum() - min_precision * len(covered) - price
+
     rules = []
-    while wanted.sum() >= min_support:
+    while wanted.any():
         pruning = np.where(wanted, np.cumsum(wanted), np.cumsum(~wanted)) % 3 == 0
-        conditions = _grow(_rows(features, ~pruning), wanted[~pruning])
-        if not conditions:
-            break
-        rule = _prune(conditions, _rows(features, pruning), wanted[pruning])
-        covered = rule.holds(features)
-        if wanted[covered].sum() < min_support or wanted[covered].mean() < min_precision:
+        on_unseen = partial(worth, rows=_rows(features, pruning), is_wanted=wanted[pruning])
+        on_all = partial(worth, rows=features, is_wanted=wanted)
+        growing = _rows(features, ~pruning)
+        grown = filter(None, (_grow(growing, wanted[~pruning], first) for first in features))
+        rule = max((_prune(Rule(each), on_unseen) for each in grown), key=on_all, default=None)
+        if rule is None or on_all(rule) <= 0:
             break
         rules.append(rule)
+        covered = rule.holds(features)
         features, wanted = _rows(features, ~covered), wanted[~covered]
     return DecisionList(tuple(rules))
 
@@ -88,18 +98,19 @@ def _rows(features: Features, chosen: np.ndarray) -> Features:
     return {name: values[chosen] for name, values in features.items()}
 
 
-def _grow(features: Features, wanted: np.ndarray) -> list[Condition]:
+def _grow(features: Features, wanted: np.ndarray, first: str) -> tuple[Condition, ...]:
     """Add the best condition until only wanted rows are covered, or none helps."""
     conditions = []
     while wanted.any() and not wanted.all():
-        offers = [_best_condition(name, values, wanted) for name, values in features.items()]
+        names = features if conditions else [first]
+        offers = [_best_condition(name, features[name], wanted) for name in names]
         gain, condition = max(offers, key=operator.itemgetter(0))
         if gain <= 0:
             break
         conditions.append(condition)
         covered = condition.holds(features)
         features, wanted = _rows(features, covered), wanted[covered]
-    return conditions
+    return tuple(conditions)
 
 
 def _best_condition(
@@ -120,12 +131,11 @@ def _best_condition(
     return float(gains.max()), Condition(name, bool(above), middle if middle < high else low)
 
 
-def _prune(conditions: list[Condition], features: Features, wanted: np.ndarray) -> Rule:
-    """Drop final conditions unless they put more unseen rows right than wrong."""
-
-    def worth(rule: Rule) -> int:
-        covered = wanted[rule.holds(features)]
-        return int(covered.sum() - (~covered).sum())
-
-    lengths = range(1, len(conditions) + 1)
-    return max((Rule(tuple(conditions[:length])) for length in lengths), key=worth)
+def _prune(rule: Rule, worth: Callable[[Rule], float]) -> Rule:
+    """Drop conditions one by one, for as long as the rule is worth no less without them."""
+    while (count := len(rule.conditions)) > 1:
+        shorter = max(map(Rule, itertools.combinations(rule.conditions, count - 1)), key=worth)
+        if worth(shorter) < worth(rule):
+            break
+        rule = shorter
+    return rule

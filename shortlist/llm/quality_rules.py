@@ -22,16 +22,16 @@ RATIOS = {
 
 
 def learn_quality_rules(
-    documents: DataFrame, labels: DataFrame, label: str = "quality", rows_per_class: int = 20_000
+    documents: DataFrame, labels: DataFrame, label: str = "quality", sample_rows: int = 50_000
 ) -> DecisionList:
     """Learn rules that describe the documents labelled 0.
 
-    The statistics of at most ``rows_per_class`` documents of each class are collected. Null and
-    contradictory labels are ignored, and a repeated id counts once. Without both classes, there are
-    no rules.
+    The statistics of at most ``sample_rows`` documents are collected. They are drawn regardless of
+    class, so that a rule is as precise on them as on the corpus. Null and contradictory labels are
+    ignored, and a repeated id counts once. Without both classes, there are no rules.
     """
-    drawn = draw_labels(usable_labels(labels, label), rows_per_class)
-    measured = with_statistics(labelled_texts(documents, drawn, 2 * rows_per_class))
+    drawn = draw_labels(usable_labels(labels, label), sample_rows)
+    measured = with_statistics(labelled_texts(documents, drawn, sample_rows))
     ratios = F.struct("label", *[ratio.alias(name) for name, ratio in _ratios().items()])
     sample = (
         measured.groupBy("doc_id")

@@ -19,12 +19,14 @@ def usable_labels(labels: DataFrame, column: str) -> DataFrame:
     )
 
 
-def draw_labels(labels: DataFrame, rows_per_class: int) -> DataFrame:
-    """Up to so many usable labels of each class: those whose ids have the lowest hashes."""
-    zeros, ones = (
-        labels.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(rows_per_class)
-        for label in (0, 1)
-    )
+def draw_labels(labels: DataFrame, rows: int) -> DataFrame:
+    """Up to so many usable labels: those whose ids have the lowest hashes."""
+    return labels.orderBy(F.xxhash64("doc_id")).limit(rows)
+
+
+def draw_from_each_class(labels: DataFrame, rows_per_class: int) -> DataFrame:
+    """The same for either class, so that a rare one is not crowded out."""
+    zeros, ones = (draw_labels(labels.where(F.col("label") == n), rows_per_class) for n in (0, 1))
     return zeros.unionByName(ones)
 
 

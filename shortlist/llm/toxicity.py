@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.llm.columns import unused_name, with_fields
-from shortlist.llm.samples import draw_labels, labelled_texts, usable_labels
+from shortlist.llm.samples import draw_from_each_class, labelled_texts, usable_labels
 from shortlist.llm.tasks import PerWorker, over_texts
 from shortlist.llm.text_cnn import TextCnn, train_text_cnn
 from shortlist.operators.joins import bounded
@@ -34,7 +34,7 @@ def split_labels(
     """
     usable = usable_labels(labels, label)
     trainable = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(_CALIBRATION_SHARE)) != 0)
-    training = materialize(draw_labels(trainable, rows_per_class))
+    training = materialize(draw_from_each_class(trainable, rows_per_class))
     return training, usable.join(bounded(training, 2 * rows_per_class), "doc_id", "left_anti")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shortlist.llm import queries
 from shortlist.llm.decision_list import Condition, DecisionList, Rule, learn_decision_list
 from shortlist.llm.quality_rules import drop_low_quality, learn_quality_rules, with_quality_verdicts
-from shortlist.llm.samples import draw_labels, usable_labels
+from shortlist.llm.samples import draw_from_each_class, usable_labels
 from shortlist.llm.text_statistics import with_statistics
 from tests.helpers import executed_plan, frame, rows_of
 from tests.llm import brute_force
@@ -45,6 +45,15 @@ def test_covering_finds_planted_rules_despite_wrong_labels():
     assert (np.any([rule.holds(features) for rule in learned.rules], 0) == truth).mean() > 0.99
 
 
+def test_a_proxy_that_covers_two_faults_loosely_is_passed_over():
+    draw = np.random.default_rng(2)
+    fault = draw.choice(3, 9000, p=[0.8, 0.1, 0.1])
+    proxy = (fault > 0) | (draw.random(9000) < 0.02)
+    features = {"proxy": 1.0 * proxy, "first": 1.0 * (fault == 1), "second": 1.0 * (fault == 2)}
+    learned = learn_decision_list(features, fault > 0)
+    assert sorted(map(str, learned.rules)) == ["first > 0.5", "second > 0.5"]
+
+
 def test_nothing_is_learned_from_noise_or_ties():
     draw = np.random.default_rng(1)
     assert not learn_decision_list({"a": draw.random(3000)}, draw.random(3000) < 0.3).rules
@@ -87,7 +96,7 @@ def test_the_sample_is_bounded_and_skips_doubtful_labels(spark):
     labels = frame(spark, LABELS, [(key, int(key > 2)) for key in [0, *range(50)]] + doubtful)
     usable = usable_labels(labels, "quality")
     assert usable.count() == 50
-    assert rows_of(draw_labels(usable, 10).groupBy("label").count()) == [(0, 3), (1, 10)]
+    assert rows_of(draw_from_each_class(usable, 10).groupBy("label").count()) == [(0, 3), (1, 10)]
 
 
 def test_rules_learned_on_half_the_labels_judge_the_other_half(spark, larger_sample_dir):
