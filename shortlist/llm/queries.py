@@ -12,6 +12,7 @@ from shortlist.llm.byte_bpe import ByteBpe
 from shortlist.llm.main_text import with_main_text
 from shortlist.llm.packing import pack_documents
 from shortlist.llm.samples import labelled_texts, usable_labels
+from shortlist.llm.tasks import use_small_batches
 from shortlist.llm.text_cnn import TextCnn
 from shortlist.llm.token_cache import tokenizer_file
 from shortlist.llm.vector_search import VectorIndex, quantized
@@ -32,7 +33,8 @@ UNWANTED_HOST_WORDS = ("adult", "porn", "xxx", "bets", "casino", "poker", "pills
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A whole table."""
+    """A whole table. As every query starts here, this also calls ``use_small_batches``."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

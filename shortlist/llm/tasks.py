@@ -13,6 +13,18 @@ from shortlist.llm.columns import whole_text
 # Working arrays take some tens of times the size of the text that they describe.
 SLICE_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Make a session send texts to Python about a slice at a time, unless it has its own setting.
+
+    Spark's default of 64 MB is held several times over by each task, outside the JVM's heap. Tasks
+    read the setting when a plan runs, so it stays set.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 7 // 8)
+
 
 class PerWorker[Source, Built]:
     """An object that each Python worker builds once, and keeps from one task to the next.
@@ -55,6 +67,7 @@ def over_texts(function: Callable[[pa.Array], pa.Array], text: str, returns: str
         for texts in batches:
             for part in slices(texts):
                 yield function(texts[part])
+        pa.default_memory_pool().release_unused()
 
     return in_slices(whole_text(text))
 

@@ -21,8 +21,8 @@ PACKED_ID = np.dtype("<u4")
 
 # The next-to-last UTF-8 byte of every white space character outside ASCII.
 _WIDE_SPACE_BYTES = b"\x80\x81\x9a\xc2"
-# Together these hold the cache to about 100 MB.
-_MOST_CACHED_CHUNKS = 690_000
+# Together these hold the cache to about 50 MB.
+_MOST_CACHED_CHUNKS = 340_000
 _LONGEST_CACHED_CHUNK = 32
 
 
