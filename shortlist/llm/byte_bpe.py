@@ -6,6 +6,7 @@ All three are projections: they shuffle nothing, and give one result for each ro
 import base64
 import struct
 from collections.abc import Iterator, Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -90,11 +91,9 @@ class Codec:
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         vocabulary = Vocabulary(ranks)
-        self._table = PrefixTable(vocabulary)
         self._tokens = pa.array([*vocabulary.tokens, b""], pa.binary())
         self._lengths = np.array([*vocabulary.lengths, 0])
-        self._pattern = regex.compile(SPLIT_PATTERN)
-        self._cache = ChunkCache(self._encode_chunks)
+        self._cache = ChunkCache(partial(_encode_chunks, PrefixTable(vocabulary)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -131,14 +130,15 @@ class Codec:
         ids, empty = lists.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
         return np.where((ids >= 0) & (ids < empty), ids, empty).astype(np.int32)
 
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        """Sorted, each chunk takes over most of its prefix table from the one before."""
-        table, split = self._table, self._pattern.findall
-        packed = {}
-        for chunk in sorted(chunks):
-            ids = []
-            for piece in split(chunk.decode()):
-                table.rewrite(piece.encode())
-                ids += table.ids()
-            packed[chunk] = struct.pack(f"<{len(ids)}I", *ids)
-        return [packed[chunk] for chunk in chunks]
+
+def _encode_chunks(table: PrefixTable, chunks: list[bytes]) -> list[bytes]:
+    """Sorted, each chunk takes over most of its prefix table from the one before."""
+    split = regex.compile(SPLIT_PATTERN).findall
+    packed = {}
+    for chunk in sorted(chunks):
+        ids = []
+        for piece in split(chunk.decode()):
+            table.rewrite(piece.encode())
+            ids += table.ids()
+        packed[chunk] = struct.pack(f"<{len(ids)}I", *ids)
+    return [packed[chunk] for chunk in chunks]
