@@ -25,14 +25,15 @@ BITS = 64
 
 @dataclass(frozen=True)
 class _Segment:
-    number: int
     bits: range
     radius: int
 
     def key(self, flips: Column) -> Column:
-        """The bucket of a fingerprint in this segment's table, after some bits are flipped."""
-        value = F.col("fingerprint").bitwiseXOR(flips).bitwiseAND(F.lit(_mask(self.bits)))
-        return F.struct(F.lit(self.number).alias("segment"), value.alias("value"))
+        """A fingerprint's bucket after some bits are flipped: this segment's bits, in their place.
+
+        Segments so share one table. Only their all-zero buckets coincide, which loses no match.
+        """
+        return F.col("fingerprint").bitwiseXOR(flips).bitwiseAND(F.lit(_mask(self.bits)))
 
 
 def hamming_links(
@@ -65,7 +66,7 @@ def _layout(max_distance: int, segments: int) -> list[_Segment]:
     """The smallest radii such that exceeding all of them takes over ``max_distance`` bits."""
     edges = [BITS * number // segments for number in range(segments + 1)]
     return [
-        _Segment(number, range(*edges[number : number + 2]), (max_distance - number) // segments)
+        _Segment(range(*edges[number : number + 2]), (max_distance - number) // segments)
         for number in range(min(segments, max_distance + 1))
     ]
 
@@ -80,8 +81,7 @@ def _probes(prints: DataFrame, layout: Sequence[_Segment], downward: bool) -> Da
 
     def ball(segment: _Segment) -> Column:
         keys = F.transform(_ball(segment.bits, segment.radius), lambda flips: segment.key(flips))
-        own = segment.key(F.lit(0))["value"]
-        return F.filter(keys, lambda key: key["value"] <= own) if downward else keys
+        return F.filter(keys, lambda key: key <= segment.key(F.lit(0))) if downward else keys
 
     return prints.select("fingerprint", F.explode(F.concat(*map(ball, layout))).alias("key"))
 
