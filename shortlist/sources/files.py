@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shortlist.session import scratch_folder
 
 _VERSION_NAME = re.compile(r"v(\d{8})")
+# A reader holds a row group at a time, and tasks can share a file only at their borders.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 
 class Folder:
@@ -122,3 +124,10 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     with temporary_folder(rows.sparkSession, "staged") as path:
         rows.write.parquet(path)
         yield rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`staged`, for rows that a result is read from: they stay in the shared folder."""
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
