@@ -8,13 +8,16 @@ from shortlist.session import build_session
 
 QUERIES = (
     queries.bpe_round_trip,
+    queries.exact_copies,
     queries.importance_resample,
+    queries.manifest_audit,
     queries.nearest_embeddings,
     queries.packed_pieces,
     queries.page_texts,
     queries.quality_verdicts,
     queries.secret_report,
     queries.simhash_classes,
+    queries.source_audit,
     queries.toxicity_scores,
     queries.url_verdicts,
 )

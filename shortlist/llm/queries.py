@@ -1,16 +1,21 @@
 """Each operator with its production settings, over a folder that holds ``<table>.parquet``.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``pages``
-(page_id, url, html) and ``embeddings`` (vec_id, embedding).
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
+toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shortlist.functions.text import or_blank
 from shortlist.llm import credentials, importance, quality_rules, simhash, toxicity, url_filter
 from shortlist.llm.byte_bpe import ByteBpe
+from shortlist.llm.divergence import source_divergence
 from shortlist.llm.main_text import with_main_text
+from shortlist.llm.manifest import FIELDS, Manifest, leaf_digest, siblings
 from shortlist.llm.packing import pack_documents
+from shortlist.llm.postorder_log import folded
+from shortlist.llm.radix_dedup import with_copy_groups
 from shortlist.llm.samples import labelled_texts, usable_labels
 from shortlist.llm.tasks import use_small_batches
 from shortlist.llm.text_cnn import TextCnn
@@ -154,3 +159,37 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     blocklist = url_filter.hosts_named_with(pages, UNWANTED_HOST_WORDS)
     rules = url_filter.rule_table(spark, URL_RULES)
     return url_filter.with_url_verdicts(pages, rules, materialize(blocklist)).drop("url")
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many have the very same text, and which of them stays."""
+    digest = F.sha2(or_blank("text"), 256).alias("text_sha256")
+    documents = spread(read_table(spark, folder, "documents")).select("doc_id", "text", digest)
+    groups = with_copy_groups(documents)
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def manifest_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the corpus's Merkle manifest, and check every document against its proof.
+
+    To show that a change is noticed, about one document in seven is presented with ``n_chars``
+    raised by one. All other columns describe the untouched corpus.
+    """
+    raised = F.col("n_chars").cast("decimal(20, 0)") + 1
+    n_chars = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, raised)
+    fields = [n_chars.otherwise(F.col(name)) if name == "n_chars" else name for name in FIELDS]
+    documents = read_table(spark, folder, "documents")
+    proofs = Manifest.build(documents, notes={"presented": leaf_digest(fields)}).proofs()
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings("proof"), ""), 256).alias("proof_sha256"),
+        folded("notes.presented", "proof").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and which terms each one overuses."""
+    return source_divergence(read_table(spark, folder, "documents"))

@@ -13,12 +13,14 @@ from tests.helpers import assert_same_rows
     [
         (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS),
         (queries.url_verdicts, queries_sql.URL_VERDICTS),
+        (queries.exact_copies, queries_sql.EXACT_COPIES),
+        (queries.source_audit, queries_sql.SOURCE_AUDIT),
     ],
-    ids=["search", "urls"],
+    ids=["search", "urls", "copies", "sources"],
 )
 def test_a_query_equals_its_statement(spark, larger_sample_dir, query, statement):
     with duckdb.connect() as connection:
-        for table in ("embeddings", "pages"):
+        for table in ("documents", "embeddings", "pages"):
             connection.sql(f"CREATE VIEW {table} AS FROM '{larger_sample_dir}/{table}.parquet'")
         expected = connection.sql(statement).to_arrow_table()
     result = query(spark, larger_sample_dir)
