@@ -20,3 +20,13 @@ def array_total(numbers: Column) -> Column:
 def evaluated_once(value: Column | str, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing ``value`` once per row even where ``use`` needs it in a loop."""
     return F.transform(F.array(value), use)[0]
+
+
+def running_totals(numbers: Column) -> Column:
+    """The sum of an array up to each element. Every pass doubles the span that a sum covers."""
+
+    def doubled(sums: Column, span: Column) -> Column:
+        wider = F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - span), own))
+        return F.when(span < F.size(sums), wider).otherwise(sums)
+
+    return F.aggregate(array_literal((2**power for power in range(31)), "int"), numbers, doubled)

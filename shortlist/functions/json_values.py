@@ -5,53 +5,76 @@ member is SQL NULL while a null member is a variant, and a number never passes f
 
 Spark stops reading after the first value and would accept ``{} junk``. A text is therefore read as
 the head of a list that has to go on with a *seal*: the text's own hash, which it cannot contain.
+
+A text that the parser refuses gets a second reading through :mod:`json_limits`, in the same pass.
+So what is valid is read however deep or long-named it is, and only what is malformed gives null.
 """
 
+import functools
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shortlist.functions import json_limits
 from shortlist.functions.arrays import evaluated_once
 
 OBJECT = "map<string, variant>"
 SEAL = "_seal"
 
-# The options that make `from_json` refuse what is not JSON, and take values of any length.
+_UNLIMITED = str(2**31 - 1)
+# The options that make `from_json` refuse what is not JSON, and take strings of any length.
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
-    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": str(json_limits.LONGEST_NUMBER),
 }
-# A variant holds 128 MiB, which no shorter text can fill. The parser's limit on names is fixed.
-_SURELY_FITTING_BYTES = 16 * 1024 * 1024
-_LONGEST_NAME = 50_000
+# Skipping a value checks it in linear time and without recursion, so that needs no limits.
+_SKIPPING = _STRICT | {"maxNumLen": _UNLIMITED, "maxNestingDepth": _UNLIMITED}
 
 
 def with_json_object(rows: DataFrame, text: str, name: str, key: str | None = None) -> DataFrame:
     """Add the JSON object in column ``text`` as ``name``; it is null if the text is anything else.
 
-    Of a member that is named twice, the last counts; see :func:`allow_repeated_members`. An object
-    that is too large for Spark to hold never passes for malformed: it is an error that gives the
-    row's ``key``, by default its first column.
+    Of a member that is named twice, the last counts; see :func:`allow_repeated_members`. Malformed
+    text is never an error. A valid object beyond the 128 MiB that Spark can hold is one, and gives
+    the row's ``key``. Without a key it is null too, and :func:`is_object` tells the two apart.
     """
     allow_repeated_members(rows)
-    key = key or rows.columns[0]
-    seal = F.xxhash64(text)
-    listed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    # No filter is pushed through a generator, so later filters do not parse the text again.
+    return rows.withColumn(name, F.explode(F.array(_json_object(text, key))))
 
-    def unseal(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
-        complaint = F.concat_ws(" ", F.lit(f"JSON too large to read at {key}"), key)
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", OBJECT)).when(
-            _is_oversized(text), F.raise_error(complaint)
-        )
 
-    # No filter is pushed through a generator, so later filters do not parse the text again.
-    parsed = F.array(F.from_json(listed, "variant", _STRICT))
-    return rows.withColumn(name, F.explode(F.transform(parsed, unseal)))
+@functools.cache
+def projected(text: str, struct_type: str) -> Column:
+    """:func:`sealed_object` of a column, for any valid JSON."""
+    return _in_two_readings(F.col(text), lambda json: sealed_object(json, struct_type))
+
+
+@functools.cache
+def members_as_text(text: str) -> Column:
+    """The ``name`` and ``json`` of each member in a column, repeats included; null if no object."""
+    parsed = F.transform(
+        F.map_entries(sealed_object(F.col(text), OBJECT)),
+        lambda pair: F.struct(pair["key"].alias("name"), F.to_json(pair["value"]).alias("json")),
+    )
+    return F.coalesce(parsed, members_as_written(text))
+
+
+@functools.cache
+def members_as_written(text: str) -> Column:
+    """The same, more slowly, but with the members of nested objects left in their order."""
+    return F.when(is_object(text), json_limits.cut_into_members(F.col(text)))
+
+
+@functools.cache
+def is_object(text: str) -> Column:
+    """Whether a column holds exactly one valid JSON object, of whatever size. Never null."""
+    return evaluated_once(json_limits.with_short_tokens(F.col(text)), _can_be_skipped)
 
 
-def sealed_object(text: Column, object_type: str) -> Column:
+def sealed_object(text: Column, object_type: str, options: Mapping[str, str] = _STRICT) -> Column:
     """Read JSON text as a struct with a string ``SEAL``, or as a map; null unless it is an object.
 
     A struct skips the members that it does not name, which is much faster than building a variant.
@@ -63,7 +86,7 @@ def sealed_object(text: Column, object_type: str) -> Column:
     def unseal(objects: Column) -> Column:
         return F.when(F.get(objects, 1)[SEAL].cast("string") == seal, F.get(objects, 0))
 
-    return evaluated_once(F.from_json(sealed, f"array<{object_type}>", _STRICT), unseal)
+    return evaluated_once(F.from_json(sealed, f"array<{object_type}>", options), unseal)
 
 
 def allow_repeated_members(rows: DataFrame) -> None:
@@ -97,12 +120,41 @@ def as_text_or_blank(value: Column) -> Column:
 
 def is_string(value: Column) -> Column:
     """Whether a value is present and a JSON string. Never null."""
-    return F.schema_of_variant(value).eqNullSafe("STRING")
+    # Working out the schema of a list or object would recurse through all of it.
+    is_scalar = as_list(value).isNull() & as_object(value).isNull()
+    return is_scalar & F.schema_of_variant(value).eqNullSafe("STRING")
+
+
+@functools.cache
+def _json_object(text: str, key: str | None) -> Column:
+    if key is None:
+        return _in_two_readings(F.col(text), _as_variants)
+    complaint = F.concat_ws(" ", F.lit(f"JSON too large to read at {key}"), key)
+    return _in_two_readings(F.col(text), _as_variants, F.raise_error(complaint))
+
+
+def _in_two_readings(text: Column, read: Callable[[Column], Column], *too_large: Column) -> Column:
+    """``read`` a text, or else a form of it within the parser's limits if it is a valid object."""
+
+    def again(short: Column) -> Column:
+        shallow = evaluated_once(json_limits.with_few_levels(short), read)
+        return F.when(_can_be_skipped(short), F.coalesce(shallow, *too_large))
+
+    may_pass_a_limit = F.octet_length(text) > json_limits.LONGEST_NUMBER
+    second = F.when(may_pass_a_limit, evaluated_once(json_limits.with_short_tokens(text), again))
+    return F.coalesce(read(text), second)
+
+
+def _as_variants(text: Column) -> Column:
+    seal = F.xxhash64(text)
+    listed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+
+    def unseal(parsed: Column) -> Column:
+        intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
+        return F.when(intact, F.try_variant_get(parsed, "$[0]", OBJECT))
+
+    return evaluated_once(F.from_json(listed, "variant", _STRICT), unseal)
 
 
-def _is_oversized(text: str) -> Column:
-    """Whether a text that gave no variant failed for its size. Skipping members has no limit."""
-    size = F.octet_length(text)
-    well_formed = sealed_object(F.col(text), f"struct<{SEAL}: string>").isNotNull()
-    long_name = F.col(text).rlike(rf'"[^"]{{{_LONGEST_NAME},}}+"\s*:')
-    return (size > _LONGEST_NAME) & ((size > _SURELY_FITTING_BYTES) & well_formed | long_name)
+def _can_be_skipped(text: Column) -> Column:
+    return sealed_object(text, f"struct<{SEAL}: string>", _SKIPPING).isNotNull()

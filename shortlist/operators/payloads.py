@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.domain import CATEGORIES, EXPORT_SPELLING, SIDES, Side
-from shortlist.functions.json_values import SEAL, sealed_object
+from shortlist.functions.json_values import SEAL, projected
 from shortlist.functions.text import join_texts
 from shortlist.session import spread
 
@@ -18,7 +18,7 @@ def with_payload_read(rows: DataFrame, side: Side, text: bool = True) -> DataFra
     """
     wanted = (SEAL, *CATEGORIES, *EXPORT_SPELLING.values(), *(side.text_members if text else ()))
     fields = ", ".join(f"`{name}`: string" for name in wanted)
-    members = sealed_object(F.col(side.payload), f"struct<{fields}>")
+    members = projected(side.payload, f"struct<{fields}>")
     named = ", ".join(f"{_category(name)} AS {name}" for name in CATEGORIES)
     read = {_named_by(side): F.expr(f"IF(_members IS NULL, NULL, struct({named}))")}
     if text:

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from shortlist.domain import APPLICANT, CODES, JOB, Side
 from shortlist.functions.arrays import array_literal, evaluated_once
-from shortlist.functions.json_values import as_list, as_object, is_string, with_json_object
+from shortlist.functions.json_values import (
+    as_list,
+    as_object,
+    is_object,
+    is_string,
+    with_json_object,
+)
 from shortlist.functions.measures import best_first, sigmoid
 from shortlist.functions.text import join_texts
 from shortlist.model import Model
@@ -18,14 +24,16 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
     A request is valid if its job and each applicant give all their members as JSON strings. One
     faulty applicant rejects the whole request. ``body_json`` is kept for rejected requests only.
+    No body can fail the others: valid JSON that Spark cannot hold is rejected as 'too_large'.
     """
     once = spread(requests.dropDuplicates(["request_id"]))
-    parsed = with_json_object(once, "body_json", "body", key="request_id").withColumns(
+    parsed = with_json_object(once, "body_json", "body").withColumns(
         {"job": F.col("body")["job"], "applicants": as_list(F.col("body")["applicants"])}
     )
     faulty = F.filter("applicants", lambda applicant: ~_is_complete(applicant, APPLICANT))
+    unread = F.when(is_object("body_json"), "too_large").otherwise("unreadable")
     reason = (
-        F.when(F.col("body").isNull(), "unreadable")
+        F.when(F.col("body").isNull(), unread)
         .when(~_is_complete(F.col("job"), JOB), "bad_job")
         .when(F.col("applicants").isNull(), "bad_list")
         .when(F.col("bad_applicants") > 0, "bad_applicant")

@@ -21,7 +21,9 @@ def test_scoring_needs_no_python_no_nested_loop_and_no_token_shuffle(plan_of):
 
 def test_each_payload_is_parsed_once_and_without_a_shuffle(plan_of):
     plan = plan_of("decode_log_features")
-    assert plan.count("from_json(") == 2
+    parsed = re.findall(r"concat\(\[, (input_features_[a-z]+)", plan)
+    assert sorted(parsed) == ["input_features_applicant", "input_features_job"]
+    assert "Python" not in plan
     assert "Exchange" not in plan
 
 
