@@ -2,6 +2,10 @@
 
 An export is a table of entries with ``entry_no``, a code and ``record_json``. A code may recur; its
 *current* entry is the readable one with the highest number.
+
+An entry may hold only the beginning of a long list. The rest then comes in *slices*: further rows
+with the same ``entry_no`` whose record has just a stretch of that list, from ``FIRST_POSITION`` on.
+That column is null in the entries themselves, and a table without slices need not have it.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -22,7 +26,7 @@ from shortlist.functions.json_values import (
 )
 from shortlist.functions.text import or_blank
 from shortlist.operators.joins import bounded
-from shortlist.session import materialize, spread
+from shortlist.session import collect_at_most, materialize, spread
 
 # The sections whose members become fields. If two name the same field, the first one counts.
 APPLICANT_SECTIONS = ("informacoes_pessoais", "infos_basicas")
@@ -34,10 +38,10 @@ CV = "cv_completo"
 HISTORY = "historico_profissional_texto"
 LISTING_MODALITY = "modalidade_vaga_prospect"
 OTHER_FIELDS = "other_fields"
+FIRST_POSITION = "first_position"
 
 _FIELD_TYPES = {"idade": "bigint"}
-# Beyond this many fields, the rarer ones share the map column ``OTHER_FIELDS``.
-_MOST_FIELD_COLUMNS = 500
+_MOST_PLANNABLE_COLUMNS = 50_000
 
 
 @dataclass(frozen=True)
@@ -71,12 +75,37 @@ class Exports:
         ]
         return reduce(DataFrame.union, named).toDF("export_name", "entry_no", "code", "record_json")
 
+    def first_and_later(self) -> tuple["Exports", "Exports"]:
+        """Each code's earliest readable entry, and all the other entries."""
+
+        def divided(entries: DataFrame, code: str) -> list[DataFrame]:
+            by_code = readable_entries(entries).groupBy(code)
+            earliest = materialize(by_code.agg(F.min("entry_no").alias("entry_no")).drop(code))
+            return [entries.join(earliest, "entry_no", how) for how in ("left_semi", "left_anti")]
+
+        first, later = map(
+            Exports,
+            divided(self.applicants, APPLICANT_CODE),
+            divided(self.vacancies, JOB_CODE),
+            divided(self.prospects, JOB_CODE),
+        )
+        return first, later
+
 
 def unreadable_entries(entries: DataFrame) -> DataFrame:
     """The entries whose record is null, malformed or not an object."""
     return _with_record(entries).where("record IS NULL").drop("record")
 
 
+def readable_entries(entries: DataFrame) -> DataFrame:
+    """The other entries and their slices, always with the column ``FIRST_POSITION``."""
+    readable = _with_record(entries).where("record IS NOT NULL").drop("record")
+    readable = readable.withColumn(FIRST_POSITION, F.lit(None).cast("int"))
+    if FIRST_POSITION not in entries.columns:
+        return readable
+    return readable.unionByName(entries.where(F.col(FIRST_POSITION).isNotNull()))
+
+
 def current(entries: DataFrame, code: str, values: Mapping[str, Column]) -> DataFrame:
     """One row per code with ``values``: expressions on the ``record`` of its current entry.
 
@@ -139,16 +168,14 @@ def listing_titles(entries: DataFrame) -> DataFrame:
 
 def flatten_candidacies(entries: DataFrame, fields: Fields | None = None) -> DataFrame:
     """One row per candidacy in the prospects export, with its status and any further fields."""
-    lists = current(
+    lists = _current_lists(
         entries,
-        JOB_CODE,
         {
             LISTING_TITLE: as_text_or_blank(record_member("titulo")),
             LISTING_MODALITY: as_text_or_blank(record_member("modalidade")),
-            "listed": record_member("prospects"),
         },
     )
-    listed = F.posexplode(as_list(F.col("listed"))).alias("list_position", "candidacy")
+    listed = F.posexplode(as_list(F.col("listed"))).alias("offset", "candidacy")
     wanted = {APPLICANT_CODE: "codigo", STATUS: STATUS, **(fields or {})}
     members = _field_columns([F.col("members")], wanted, types={})
     candidacies = (
@@ -156,7 +183,7 @@ def flatten_candidacies(entries: DataFrame, fields: Fields | None = None) -> Dat
         .withColumn("members", as_object(F.col("candidacy")))
         .select(
             JOB_CODE,
-            "list_position",
+            (F.col(FIRST_POSITION) + F.col("offset")).alias("list_position"),
             *[value.alias(name) for name, value in members.items()],
             LISTING_TITLE,
             LISTING_MODALITY,
@@ -166,28 +193,39 @@ def flatten_candidacies(entries: DataFrame, fields: Fields | None = None) -> Dat
     return candidacies.repartition(*CANDIDACY_KEY)
 
 
-def discover_applicant_fields(entries: DataFrame, expected: Sequence[str] = ()) -> Fields:
-    """Every field of current applicants, and the ``expected`` ones, by column name."""
+def discover_applicant_fields(
+    entries: DataFrame, expected: Sequence[str] = (), max_columns: int | None = None
+) -> Fields:
+    """Every field of current applicants, and the ``expected`` ones, by column name.
+
+    With ``max_columns``, only that many of the commonest are added to the expected ones, and the
+    map column ``OTHER_FIELDS`` takes whatever else there is.
+    """
     found = _section_member_names(entries, APPLICANT_CODE, APPLICANT_SECTIONS)
-    return _name_columns(found, as_spelled(*expected), reserved=(APPLICANT_CODE, CV, HISTORY))
+    return _name_columns(found, as_spelled(*expected), (APPLICANT_CODE, CV, HISTORY), max_columns)
 
 
-def discover_job_fields(entries: DataFrame, expected: Sequence[str] = ()) -> Fields:
-    """Every field of current vacancies, and the ``expected`` ones, by column name."""
+def discover_job_fields(
+    entries: DataFrame, expected: Sequence[str] = (), max_columns: int | None = None
+) -> Fields:
+    """The same for current vacancies."""
     found = _section_member_names(entries, JOB_CODE, JOB_SECTIONS)
-    return _name_columns(found, as_spelled(*expected), reserved=(JOB_CODE,))
+    return _name_columns(found, as_spelled(*expected), (JOB_CODE,), max_columns)
 
 
-def discover_candidacy_fields(entries: DataFrame) -> Fields:
-    """Every field of current candidacies besides the applicant and the status, by column name."""
-    per_candidacy = F.transform(as_list(record_member("prospects")), _member_names)
+def discover_candidacy_fields(entries: DataFrame, max_columns: int | None = None) -> Fields:
+    """The same for current candidacies, besides the applicant and the status."""
+    per_candidacy = F.transform(as_list(F.col("listed")), _member_names)
     others = F.array_except(F.flatten(per_candidacy), F.lit(["codigo", STATUS]))
+    found = _current_lists(entries, {}).select(others.alias("names"))
     reserved = (JOB_CODE, APPLICANT_CODE, STATUS, "list_position", LISTING_TITLE, LISTING_MODALITY)
-    return _name_columns(current(entries, JOB_CODE, {"names": others}), {}, reserved)
+    return _name_columns(found, {}, reserved, max_columns)
 
 
 def latest_records(exports: Exports) -> DataFrame:
     """Per export and code: its readable ``occurrences``, and the current record and its members."""
+    if FIRST_POSITION in exports.prospects.columns:
+        raise ValueError("Whole records are needed here, so read the exports without slices")
     readable = _with_record(exports.stacked()).where("record IS NOT NULL")
     member_names = F.array_join(F.sort_array(F.map_keys("record")), ",")
     return readable.groupBy("export_name", "code").agg(
@@ -200,7 +238,7 @@ def latest_records(exports: Exports) -> DataFrame:
 def field_census(exports: Exports) -> DataFrame:
     """How many records, or candidacies, name each field of each section, and with what in it."""
     record = {"unit": F.col("record")}
-    lists = current(exports.prospects, JOB_CODE, {"listed": record_member("prospects")})
+    lists = _current_lists(exports.prospects, {})
     candidacies = lists.select(F.explode(as_list(F.col("listed"))).alias("candidacy"))
     units = {
         "applicants": current(exports.applicants, APPLICANT_CODE, record),
@@ -232,7 +270,25 @@ def field_census(exports: Exports) -> DataFrame:
     )
 
 
+def _current_lists(entries: DataFrame, of_job: Mapping[str, Column]) -> DataFrame:
+    """The stretches of each job's current candidacies, as ``listed`` from ``FIRST_POSITION`` on."""
+    listed = record_member("prospects")
+    heads = current(entries, JOB_CODE, {**of_job, "entry_no": F.col("entry_no"), "listed": listed})
+    lists = heads.withColumn(FIRST_POSITION, F.lit(0))
+    if FIRST_POSITION not in entries.columns:
+        return lists
+    # Joining the slices by their entry would gather them in one task, so only their keys go there.
+    key = ["entry_no", FIRST_POSITION]
+    slices = entries.where(F.col(FIRST_POSITION).isNotNull()).drop(JOB_CODE)
+    standing = slices.select(*key).distinct().join(heads.drop("listed"), "entry_no")
+    further = slices.hint("merge").join(standing, key)
+    further = with_json_object(further, "record_json", "record", key="entry_no")
+    return lists.unionByName(further.withColumn("listed", listed).select(*lists.columns))
+
+
 def _with_record(entries: DataFrame) -> DataFrame:
+    if FIRST_POSITION in entries.columns:
+        entries = entries.where(F.col(FIRST_POSITION).isNull()).drop(FIRST_POSITION)
     return with_json_object(spread(entries), "record_json", "record", key="entry_no")
 
 
@@ -275,12 +331,16 @@ def _other_fields(
     return F.aggregate(F.array(*sections), F.create_map().cast(texts), add)
 
 
-def _name_columns(found: DataFrame, known: Mapping[str, str], reserved: Collection[str]) -> Fields:
+def _name_columns(
+    found: DataFrame, known: Mapping[str, str], reserved: Collection[str], max_columns: int | None
+) -> Fields:
     """Extend ``known`` by a safe column name for each further field in the arrays of ``names``."""
     counted = found.select(F.explode("names").alias("field")).groupBy("field").count()
-    commonest = counted.orderBy(F.desc("count"), "field").limit(_MOST_FIELD_COLUMNS + 1).collect()
-    fields = {row.field for row in commonest[:_MOST_FIELD_COLUMNS]}
-    rest = {OTHER_FIELDS: OtherFields()} if len(commonest) > len(fields) else {}
+    if max_columns is not None:
+        counted = counted.orderBy(F.desc("count"), "field").limit(max_columns)
+    advice = "fields; set max_columns to keep the rarer ones in a map"
+    fields = {row.field for row in collect_at_most(counted, _MOST_PLANNABLE_COLUMNS, advice)}
+    rest = {} if max_columns is None else {OTHER_FIELDS: OtherFields()}
     columns = dict(known)
     # Fields whose names are safe already go first, so that they keep them.
     for field in sorted(fields - {*known.values()}, key=lambda name: (_safe(name) != name, name)):

@@ -139,8 +139,10 @@ def join_sides(candidacies: DataFrame, applicants: DataFrame, jobs: DataFrame) -
     return joined.fillna(False, list(flags.values()))
 
 
-def training_pairs(candidacies: DataFrame, exports: Exports, words: WordLists) -> DataFrame:
-    """One labelled row per candidacy whose status is not excluded.
+def training_pairs(
+    candidacies: DataFrame, exports: Exports, words: WordLists, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One labelled row per candidacy whose status is not excluded, with its columns in ``keep``.
 
     Only the model's inputs are selected, so no name, contact, demographic, staff or date field can
     reach training, whatever fields an export gains. An unknown applicant or job counts as blank.
@@ -151,13 +153,17 @@ def training_pairs(candidacies: DataFrame, exports: Exports, words: WordLists) -
         _pair_id(),
         *[or_blank(name).alias(name) for name in (APPLICANT.text, JOB.text, *CATEGORIES)],
         (treatment(words) == HIRED).cast("int").alias(LABEL),
+        *keep,
     )
 
 
-def pair_details(exports: Exports, withheld: Collection[str] = WITHHELD_FIELDS) -> DataFrame:
+def pair_details(
+    exports: Exports, withheld: Collection[str] = WITHHELD_FIELDS, max_columns: int | None = None
+) -> DataFrame:
     """Per ``pair_id``, a column for every field of the exports that is not withheld.
 
-    This is for exploring which further inputs a model could use.
+    This is for exploring which further inputs a model could use. ``max_columns`` bounds the columns
+    that are discovered in each export; a map then takes the others.
     """
 
     def allowed(fields: flat.Fields) -> flat.Fields:
@@ -167,9 +173,9 @@ def pair_details(exports: Exports, withheld: Collection[str] = WITHHELD_FIELDS)
             if not (isinstance(field, str) and field.lower() in withheld)
         }
 
-    of_candidacies = flat.discover_candidacy_fields(exports.prospects)
-    of_applicants = flat.discover_applicant_fields(exports.applicants)
-    of_jobs = flat.discover_job_fields(exports.vacancies, expected=JOB.categories)
+    of_candidacies = flat.discover_candidacy_fields(exports.prospects, max_columns)
+    of_applicants = flat.discover_applicant_fields(exports.applicants, (), max_columns)
+    of_jobs = flat.discover_job_fields(exports.vacancies, JOB.categories, max_columns)
     joined = join_sides(
         reusable(flat.flatten_candidacies(exports.prospects, allowed(of_candidacies))),
         flat.flatten_applicants(exports.applicants, allowed(of_applicants)),

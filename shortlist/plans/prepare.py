@@ -4,7 +4,8 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shortlist.domain import JOB, LISTING_TITLE, WordLists
 from shortlist.operators import exports as flat
@@ -28,15 +29,21 @@ class PrepareReport:
 
 
 def prepare_pairs(exports: Exports, words: WordLists, output: str) -> PrepareReport:
-    """Publish ``pairs`` as CSV, and the unreadable entries as ``quarantine``, under ``output``."""
-    candidacies = flat.flatten_candidacies(exports.prospects)
+    """Publish ``pairs`` as CSV, and the unreadable entries as ``quarantine``, under ``output``.
+
+    The report is counted on the way, in the pass that stores the candidacies. That is a job's last
+    stage, where Spark counts a task once however often it has to run.
+    """
+    treated = Observation()
+    treatments = pairs.EXCLUDED, pairs.HIRED, pairs.NOT_HIRED
+    counters = [F.count_if(pairs.treatment(words) == name).alias(name) for name in treatments]
+    candidacies = flat.flatten_candidacies(exports.prospects).observe(treated, *counters)
     candidacies = materialize(candidacies.drop(LISTING_TITLE, flat.LISTING_MODALITY))
     _quarantine(exports.stacked(), output)
     write_pair_csv(pairs.training_pairs(candidacies, exports, words), f"{output}/pairs")
 
-    counts = dict(candidacies.groupBy(pairs.treatment(words)).count().collect())
-    hired, not_hired = counts.get(pairs.HIRED, 0), counts.get(pairs.NOT_HIRED, 0)
-    report = PrepareReport(counts.get(pairs.EXCLUDED, 0), hired + not_hired, hired, not_hired)
+    removed, hired, not_hired = (treated.get.get(name, 0) for name in treatments)
+    report = PrepareReport(removed, hired + not_hired, hired, not_hired)
     logger.info("Prepared pairs in %s: %s", output, report)
     return report
 
@@ -46,24 +53,32 @@ def read_prepared_pairs(spark: SparkSession, output: str) -> DataFrame:
     return read_pair_csv(spark, f"{output}/pairs", missing=()).fillna("")
 
 
-def publish_applicants(entries: DataFrame, output: str, expected: Sequence[str] = ()) -> Table:
-    """Publish ``applicants`` with a column per field found or expected, and ``quarantine``."""
-    fields = flat.discover_applicant_fields(entries, expected)
+def publish_applicants(
+    entries: DataFrame, output: str, expected: Sequence[str] = (), max_columns: int | None = None
+) -> Table:
+    """Publish ``applicants`` with a column per field found or expected, and ``quarantine``.
+
+    With ``max_columns``, the rarer fields beyond that number share a map column instead.
+    """
+    fields = flat.discover_applicant_fields(entries, expected, max_columns)
     return _publish_flat(flat.flatten_applicants(entries, fields), entries, output, "applicants")
 
 
 def publish_jobs(
-    entries: DataFrame, output: str, expected: Sequence[str] = JOB.categories
+    entries: DataFrame,
+    output: str,
+    expected: Sequence[str] = JOB.categories,
+    max_columns: int | None = None,
 ) -> Table:
-    """Publish ``jobs`` with a column per field found or expected, and ``quarantine``."""
-    fields = flat.discover_job_fields(entries, expected)
+    """Publish ``jobs`` and ``quarantine`` likewise."""
+    fields = flat.discover_job_fields(entries, expected, max_columns)
     return _publish_flat(flat.flatten_jobs(entries, fields), entries, output, "jobs")
 
 
-def publish_candidacies(entries: DataFrame, output: str) -> Table:
-    """Publish ``candidacies`` with a column for every field found, and ``quarantine``."""
-    candidacies = flat.flatten_candidacies(entries, flat.discover_candidacy_fields(entries))
-    return _publish_flat(candidacies, entries, output, "candidacies")
+def publish_candidacies(entries: DataFrame, output: str, max_columns: int | None = None) -> Table:
+    """Publish ``candidacies`` and ``quarantine`` likewise."""
+    fields = flat.discover_candidacy_fields(entries, max_columns)
+    return _publish_flat(flat.flatten_candidacies(entries, fields), entries, output, "candidacies")
 
 
 def _publish_flat(rows: DataFrame, entries: DataFrame, output: str, name: str) -> Table:

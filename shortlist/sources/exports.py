@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from shortlist.domain import APPLICANT_CODE, JOB_CODE
 from shortlist.operators.exports import Exports
 from shortlist.sources.inputs import APPLICANTS, PROSPECTS, VACANCIES
-from shortlist.sources.keyed_json import read_keyed_json
+from shortlist.sources.keyed_json import SLICE_BYTES, read_keyed_json
 
 
 @dataclass(frozen=True)
@@ -19,8 +19,11 @@ class ExportPaths:
     prospects: str
     keyed_json: bool = False
 
-    def read(self, spark: SparkSession) -> Exports:
-        """Read all three. JSON files are split into entries once, so a bad one fails right here."""
+    def read(self, spark: SparkSession, slice_bytes: int | None = SLICE_BYTES) -> Exports:
+        """Read all three. JSON files are split into entries once, so a bad one fails right here.
+
+        A long list of candidacies in them comes in slices, unless ``slice_bytes`` is None.
+        """
         if not self.keyed_json:
             return Exports(
                 APPLICANTS.read(spark, self.applicants),
@@ -30,5 +33,5 @@ class ExportPaths:
         return Exports(
             read_keyed_json(spark, self.applicants, APPLICANT_CODE),
             read_keyed_json(spark, self.vacancies, JOB_CODE),
-            read_keyed_json(spark, self.prospects, JOB_CODE),
+            read_keyed_json(spark, self.prospects, JOB_CODE, slice_bytes=slice_bytes),
         )

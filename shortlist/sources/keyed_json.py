@@ -2,17 +2,28 @@
 
 Spark's JSON reader gives such a file to one task. That is done here only with small files. A large
 one is read in parallel as pieces of text, which are regrouped into one small object per record.
+A record with a long list can in turn be cut into *segments*, between two objects of that list.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shortlist.functions.json_values import OBJECT, allow_repeated_members, sealed_object
+from shortlist.functions.arrays import evaluated_once
+from shortlist.functions.json_limits import quoted
+from shortlist.functions.json_values import (
+    allow_repeated_members,
+    as_list,
+    members_as_text,
+    members_as_written,
+    with_json_object,
+)
+from shortlist.operators.exports import FIRST_POSITION
 from shortlist.operators.ordered import Running, running_max, with_running
 from shortlist.session import materialize, numbered_rows
 from shortlist.sources.files import staged
 
 LARGEST_WHOLE_FILE = 32 * 1024 * 1024
+SLICE_BYTES = 4 * 1024 * 1024
 
 # The most that Spark can hold in one variant.
 _LARGEST_RECORD = 128 * 1024 * 1024
@@ -22,29 +33,45 @@ _OFFSET_BITS = 42
 
 # What turns the text `, "code": {...}` from the middle of a file into the start of an object.
 _OPENING = '{"": null'
+# The same for a segment from the middle of a record's list, and what ends one there.
+_SEGMENT_OPENING = _OPENING + ', "": {"": ['
+_SEGMENT_CLOSING = "]}}"
 
 
 def read_keyed_json(
-    spark: SparkSession, path: str, code: str, largest_whole_file: int = LARGEST_WHOLE_FILE
+    spark: SparkSession,
+    path: str,
+    code: str,
+    largest_whole_file: int = LARGEST_WHOLE_FILE,
+    slice_bytes: int | None = None,
 ) -> DataFrame:
     """The entries of a file, folder or glob, as ``entry_no``, ``code`` and ``record_json``.
 
     ``entry_no`` rises through the files in name order, and a code that recurs keeps every entry.
     The files are read at once, and one that is missing or malformed is an error that names it.
+
+    With ``slice_bytes``, a record's lists may be of any length. In a large file, the entry then
+    holds about that much of each, and further rows hold the rest; see ``FIRST_POSITION``.
     """
     files = spark.read.format("binaryFile").load(path).withColumn("file", F.input_file_name())
     sizes = _file_sizes(files, path)
     numbers = numbered_rows(spark, sorted(sizes), "file_no", "file")
     objects = files.where(files.length <= largest_whole_file).selectExpr(
-        "file", "0L AS start", "string(content) AS text"
+        "file", "0L AS start", "bigint(NULL) AS segment", "string(content) AS text"
     )
     if max(sizes.values()) <= largest_whole_file:
-        return _entries(objects.join(numbers, "file"), code)
+        return _entries(objects.join(numbers, "file"), code).drop("record", "segment")
 
     large = spark.read.text(path, lineSep="}").where(f"_metadata.file_size > {largest_whole_file}")
     with staged(_measured(large)) as pieces:
         _require_every_byte(pieces)
-        return _entries(objects.union(_regrouped(pieces)).join(numbers, "file"), code)
+        objects = objects.union(_regrouped(pieces, slice_bytes))
+        entries = _entries(objects.join(numbers, "file"), code)
+    whole = entries.where("segment IS NULL").drop("record", "segment")
+    segments = entries.where("segment IS NOT NULL")
+    if slice_bytes is None or segments.isEmpty():
+        return whole
+    return whole.unionByName(_in_slices(segments, code), allowMissingColumns=True)
 
 
 def _file_sizes(files: DataFrame, path: str) -> dict[str, int]:
@@ -58,21 +85,68 @@ def _file_sizes(files: DataFrame, path: str) -> dict[str, int]:
 
 
 def _entries(objects: DataFrame, code: str) -> DataFrame:
+    """The members of object texts. Only the last member of a segment is part of a cut record."""
     allow_repeated_members(objects)
-    members = F.posexplode(F.coalesce(sealed_object(F.col("text"), OBJECT), _malformed()))
+    whole = F.when(F.col("segment").isNull(), members_as_text("text"))
+    members = F.coalesce(whole.otherwise(members_as_written("text")), _malformed())
     entries = (
         objects.withColumn("text", F.try_validate_utf8("text"))
-        .select("file_no", "start", members.alias("position", code, "record"))
-        .where("start = 0 OR position > 0")
+        .select("file_no", "start", "segment", F.explode(F.array(members)).alias("members"))
+        .withColumn("last", F.size("members") - 1)
+        .select("*", F.posexplode("members").alias("position", "member"))
+        .where("start = 0 AND coalesce(segment, 0) = 0 OR position > 0")
+        .withColumn("record", F.col("file_no") * 2**_OFFSET_BITS + F.col("start"))
         .selectExpr(
-            f"file_no * {2**_OFFSET_BITS} + start + position AS entry_no",
-            code,
-            "to_json(record) AS record_json",
+            "record + position AS entry_no",
+            f"member.name AS {code}",
+            "member.json AS record_json",
+            "record",
+            "IF(position = last, segment, NULL) AS segment",
         )
     )
     return materialize(entries)
 
 
+def _in_slices(segments: DataFrame, code: str) -> DataFrame:
+    """Turn the segments of records into one entry each, and a row per further slice of a list.
+
+    The first member of a later segment continues the last one before it. A running total of their
+    lengths gives each slice its first position. Only those lengths meet in one task.
+    """
+    member = F.posexplode(members_as_text("record_json")).alias("place", "member")
+    members = segments.select("record", "segment", "entry_no", code, member).select("*", "member.*")
+    wrapped = members.withColumn("text", F.concat(F.lit('{"list":'), "json", F.lit("}")))
+    length = F.array_size(as_list(F.col("parsed")["list"])).alias("length")
+    key = ["record", "segment", "place"]
+    members = with_json_object(wrapped, "text", "parsed", key="entry_no")
+    members = materialize(members.select(*key, "entry_no", code, "name", "json", length))
+
+    in_record = Window.partitionBy("record").orderBy("segment", "place")
+    in_member = Window.partitionBy("record", "member_no").orderBy("segment")
+    begins = (F.col("segment") == 0) | (F.col("place") > 0)
+    placed = (
+        members.drop("json")
+        .withColumns({name: F.first(name).over(in_record) for name in ("entry_no", code)})
+        .withColumn("member_no", F.count_if(begins).over(in_record))
+        .withColumn("name", F.first("name").over(in_member))
+        .withColumn("earlier", F.sum("length").over(in_member) - F.col("length"))
+        .withColumn("standing", F.max("member_no").over(Window.partitionBy("record", "name")))
+        .where("member_no = standing")
+        .join(members.select(*key, "json").hint("merge"), key)
+        .withColumn("text", F.concat(quoted("name"), F.lit(":"), "json"))
+    )
+
+    def as_record(text: Column | str) -> Column:
+        return F.concat(F.lit("{"), text, F.lit("}")).alias("record_json")
+
+    texts = F.sort_array(F.collect_list(F.struct("member_no", "text")))["text"]
+    heads = placed.where(begins).groupBy("entry_no", code).agg(as_record(F.array_join(texts, ",")))
+    slices = placed.where(~begins).select(
+        "entry_no", code, as_record("text"), F.col("earlier").cast("int").alias(FIRST_POSITION)
+    )
+    return materialize(heads.unionByName(slices, allowMissingColumns=True))
+
+
 def _malformed() -> Column:
     return F.raise_error(F.concat(F.lit("Malformed export file: "), "file"))
 
@@ -83,9 +157,13 @@ def _measured(pieces: DataFrame) -> DataFrame:
     A piece may start inside a string, so the brackets that it opens are counted for both cases.
     """
 
+    def counted(bare: Column) -> Column:
+        lists = F.regexp_count(bare, F.lit(r"\[")) - F.regexp_count(bare, F.lit(r"\]"))
+        return F.struct(F.regexp_count(bare, F.lit(r"\{")).alias("objects"), lists.alias("lists"))
+
     def opened(outside: int) -> Column:
         bare = F.array_join(F.filter("spans", lambda _, index: index % 2 == outside), "")
-        return F.regexp_count(bare, F.lit(r"[{\[]")) - F.regexp_count(bare, F.lit(r"\]"))
+        return evaluated_once(bare, counted)
 
     spans = F.split(F.regexp_replace("value", r"\\.", ""), '"')
     return pieces.select("*", "_metadata", spans.alias("spans")).select(
@@ -96,6 +174,7 @@ def _measured(pieces: DataFrame) -> DataFrame:
         (F.octet_length("value") + 1).alias("bytes"),
         (F.size("spans") - 1).alias("quotes"),
         F.array(opened(0), opened(1)).alias("opened"),
+        F.col("value").rlike(r"\A\s*+,\s*+\{").alias("goes_on_a_list"),
         "value",
     )
 
@@ -110,14 +189,40 @@ def _require_every_byte(pieces: DataFrame) -> None:
         raise ValueError(f"Malformed export file: {name} begins with a byte-order mark")
 
 
-def _regrouped(pieces: DataFrame) -> DataFrame:
+def _regrouped(pieces: DataFrame, slice_bytes: int | None) -> DataFrame:
     """Join the pieces into object texts that each end with a record, with their ``start`` offset.
 
+    The texts of a record that is cut have rising numbers as ``segment``; others have none.
+    """
+    later = F.col("segment") > 0
+    # Every piece lost its closing brace, except a last one that runs up to the end of the file.
+    restored = "struct(end, value || IF(end <= file_size, '}', '') AS text)"
+    body = F.expr(f"array_join(sort_array(collect_list({restored})).text, '')")
+    opened = (
+        F.when(later, F.concat(F.lit(_SEGMENT_OPENING), F.regexp_replace(body, r"\A(\s*),", "$1")))
+        .when(F.col("start") > 0, F.concat(F.lit(_OPENING), body))
+        .otherwise(body)
+    )
+    is_followed = F.max("end") < F.max("file_size")
+    ends_in_a_list = is_followed & (F.max_by("depth", "end") > 1)
+    closing = F.when(ends_in_a_list, _SEGMENT_CLOSING).when(is_followed, "}").otherwise("")
+    return (
+        _assigned(pieces.drop("value"), slice_bytes)
+        .join(pieces.select("piece_id", "value"), "piece_id")
+        .groupBy("file", "start", "segment")
+        .agg(F.concat(opened, closing).alias("text"), (later | ends_in_a_list).alias("is_cut"))
+        .selectExpr("file", "start", "IF(is_cut, segment, NULL) AS segment", "text")
+    )
+
+
+def _assigned(pieces: DataFrame, slice_bytes: int | None) -> DataFrame:
+    """Add the ``start`` of each piece's record, its ``segment``, and the ``depth`` after it.
+
     Running totals of quotes tell which braces are inside strings, and running totals of the other
-    brackets tell where the nesting is back at the top level.
+    brackets tell where the nesting is back at the top level, or at a list right inside a record.
     """
     placed = with_running(
-        pieces.drop("value"),
+        pieces,
         ["file"],
         ["file_block_start", "piece_id"],
         end=Running("bytes"),
@@ -125,21 +230,25 @@ def _regrouped(pieces: DataFrame) -> DataFrame:
     ).selectExpr(
         "*",
         "int((all_quotes - quotes) % 2) AS in_string",
-        "opened[in_string] - IF(all_quotes % 2 = 0, 1, 0) AS step",
+        "opened[in_string].lists AS list_step",
+        "list_step + opened[in_string].objects - IF(all_quotes % 2 = 0, 1, 0) AS step",
     )
-    nested = with_running(placed, ["file"], ["end"], depth=Running("step"))
-    opens_entry = F.expr("IF(in_string = 0 AND depth - step = 1, end - bytes, 0)")
-    assigned = with_running(nested, ["file"], ["end"], start=running_max(opens_entry))
-    # After a bracket that is never closed, the rest of the file would pile up as one record.
-    fits = F.col("end") - F.col("start") <= _LARGEST_RECORD
-    assigned = assigned.withColumn("start", F.when(fits, F.col("start")).otherwise(_malformed()))
-
-    # Every piece lost its closing brace, except a last one that runs up to the end of the file.
-    restored = "struct(end, value || IF(end <= file_size, '}', '') AS text)"
-    text = F.concat(
-        F.when(F.col("start") > 0, _OPENING).otherwise(""),
-        F.expr(f"array_join(sort_array(collect_list({restored})).text, '')"),
-        F.expr("IF(max(end) < max(file_size), '}', '')"),
+    nested = with_running(
+        placed, ["file"], ["end"], depth=Running("step"), lists=Running("list_step")
     )
-    with_text = assigned.join(pieces.select("piece_id", "value"), "piece_id")
-    return with_text.groupBy("file", "start").agg(text.alias("text"))
+
+    def last_piece_where(condition: str) -> Running:
+        return running_max(F.expr(f"IF(in_string = 0 AND {condition}, end - bytes, 0)"))
+
+    between_objects = "depth - step = 3 AND lists - list_step = 1 AND goes_on_a_list"
+    assigned = with_running(
+        nested,
+        ["file"],
+        ["end"],
+        start=last_piece_where("depth - step = 1"),
+        cut=last_piece_where(between_objects if slice_bytes else "false"),
+    ).withColumn("cut", F.greatest("cut", "start"))
+    # After a bracket that is never closed, the rest of the file would pile up as one record.
+    fits = F.col("end") - F.col("cut") <= _LARGEST_RECORD
+    segment = F.expr(f"(cut - start) div {slice_bytes or 1}")
+    return assigned.withColumn("segment", F.when(fits, segment).otherwise(_malformed()))

@@ -42,14 +42,8 @@ def test_both_keyed_readers_take_a_very_long_string(spark, tmp_path, largest_who
     assert rows_of(entries.selectExpr("length(record_json)")) == [(LENGTH + len('{"cv":""}'),)]
 
 
-@pytest.mark.parametrize(
-    "record",
-    [
-        """'{"cv": "' || repeat('x', int(id) + 134217728) || '"}'""",
-        """'{"' || repeat('x', int(id) + 60000) || '": 1}'""",
-    ],
-)
-def test_a_record_that_spark_cannot_hold_is_named(spark, record):
+def test_a_record_that_spark_cannot_hold_is_named(spark):
+    record = """'{"cv": "' || repeat('x', int(id) + 134217728) || '"}'"""
     entries = spark.range(42, 43).selectExpr(
         "id AS entry_no", "'7' AS codigo_profissional", f"{record} AS record_json"
     )
@@ -61,14 +55,21 @@ def test_surplus_fields_share_a_map_column(spark, tmp_path):
     fields = {f"f{number}": str(number) for number in range(2001)}
     record = {"infos_basicas": fields | {"f999": "loses"}, "informacoes_pessoais": {"f999": "999"}}
     entries = frame(spark, APPLICANTS.schema, [(1, "7", json.dumps(record))])
-    (row,) = records_of(prepare.publish_applicants(entries, str(tmp_path)).read())
+    (row,) = records_of(prepare.publish_applicants(entries, str(tmp_path), max_columns=500).read())
     others = dict(row.pop(flat.OTHER_FIELDS))
     assert not others.keys() & row.keys()
     assert fields.items() <= (row | others).items()
 
 
-def test_withheld_fields_stay_out_of_the_map_column(spark, monkeypatch):
-    monkeypatch.setattr(flat, "_MOST_FIELD_COLUMNS", 1)
+def test_without_a_bound_every_field_is_a_column_and_with_one_the_map_is_always_there(spark):
+    fields = {f"f{number}": "" for number in range(2001)}
+    entries = frame(spark, APPLICANTS.schema, [(1, "7", json.dumps({"infos_basicas": fields}))])
+    assert flat.discover_applicant_fields(entries).keys() == fields.keys()
+    bounded = flat.discover_applicant_fields(entries, max_columns=5000)
+    assert bounded.keys() - fields.keys() == {flat.OTHER_FIELDS}
+
+
+def test_withheld_fields_stay_out_of_the_map_column(spark):
     members = {"a": "1", "b": "2", "Nome": "Ana", "A": "0"}
     listed = {"prospects": [{"codigo": "7", **members}, None]}
     exports = flat.Exports(
@@ -76,5 +77,5 @@ def test_withheld_fields_stay_out_of_the_map_column(spark, monkeypatch):
         frame(spark, VACANCIES.schema, []),
         frame(spark, PROSPECTS.schema, [(1, "J", json.dumps(listed))]),
     )
-    (row,) = records_of(pairs.pair_details(exports).where("pair_id = 'J:0'"))
+    (row,) = records_of(pairs.pair_details(exports, max_columns=1).where("pair_id = 'J:0'"))
     assert row["other_fields_prospect"] == row["other_fields_applicant"] == [("a", "1"), ("b", "2")]

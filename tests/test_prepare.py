@@ -89,6 +89,23 @@ def test_the_job_labels_reports_and_quarantines(spark, exports, tmp_path):
     assert rows_of(quarantined) == [("applicants", "003", '"not a record"')]
 
 
+def test_the_report_takes_no_job_of_its_own_and_is_zero_without_entries(
+    spark, exports, tmp_path, monkeypatch
+):
+    context = spark.sparkContext
+
+    def write_and_start_watching(*arguments):
+        write_pair_csv(*arguments)
+        context.setLocalProperty("spark.jobGroup.id", "after the pairs")
+
+    monkeypatch.setattr(prepare, "write_pair_csv", write_and_start_watching)
+    unlisted = flat.Exports(exports.applicants, exports.vacancies, exports.prospects.limit(0))
+    report = prepare.prepare_pairs(unlisted, WORDS, str(tmp_path))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert report == prepare.PrepareReport(0, 0, 0, 0)
+    assert not context.statusTracker().getJobIdsForGroup("after the pairs")
+
+
 def test_details_keep_other_fields_and_suffix_clashes(exports):
     (details,) = records_of(pairs.pair_details(exports).where("pair_id = 'V1:0'"))
     assert details["nota"] == "boa"
