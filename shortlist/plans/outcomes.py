@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shortlist.operators.feedback import accepted_calls, refused_calls, with_targets
-from shortlist.period import Period
+from shortlist.period import Period, Periods
 from shortlist.session import materialize
 from shortlist.sources.pair_index import PairIndex
 from shortlist.sources.prediction_log import PredictionLog
@@ -18,7 +18,7 @@ class FeedbackApplier:
     def __init__(self, spark: SparkSession, log: PredictionLog, output: str) -> None:
         self.log = log
         self.rejected = Table(spark, f"{output}/rejected", "feedback_ts")
-        self._by_pair = PairIndex(log.predictions, f"{output}/pair_days")
+        self._by_pair = PairIndex(log.predictions, f"{output}/pair_buckets")
 
     def process(self, feedback: DataFrame) -> None:
         """Apply the calls that have not been applied yet, however old their predictions are.
@@ -28,15 +28,24 @@ class FeedbackApplier:
         again, so ``rejected`` can be fed back in later; it leaves that table once it is accepted.
         """
         new = materialize(self.log.calls.unseen(feedback.distinct(), _CALL_KEY))
-        until_last_call = Period(end=Period.spanning(new, "feedback_ts").end)
-        concerned = self._by_pair.rows_affected_by(new, "feedback_ts", until_last_call)
-        calls = materialize(with_targets(new, concerned))
+        calls = materialize(with_targets(new, self._possible_targets(new)))
         had_refusals = bool(self.rejected.manifest().folders)
         self.rejected.append_unseen(refused_calls(calls), _CALL_KEY)
         self.log.calls.append(accepted_calls(calls))
         if had_refusals:
             self._withdraw_refusals(feedback)
 
+    def _possible_targets(self, calls: DataFrame) -> DataFrame:
+        """Calls from most of the logged days, as in a bulk load, gain nothing from the index."""
+        times = Periods.around(calls, "feedback_ts")
+        if not times.parts:
+            return self.log.predictions.read(times)
+        until_last_call = Period(end=times.parts[-1].end)
+        days = set(filter(until_last_call.overlaps, self.log.predictions.periods()))
+        if 2 * sum(map(times.overlaps, days)) > len(days) > 1:
+            return self.log.predictions.read(until_last_call)
+        return self._by_pair.rows_affected_by(calls, "feedback_ts", until_last_call)
+
     def _withdraw_refusals(self, feedback: DataFrame) -> None:
         accepted = self.log.calls.read_around(feedback)
         stale = materialize(self.rejected.read_around(feedback).join(accepted, _CALL_KEY, "semi"))

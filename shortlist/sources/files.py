@@ -31,6 +31,14 @@ class Folder:
         """Whether anything is stored at this path."""
         return self._files.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        """Whether this path is a single file."""
+        return self._files.isFile(self._hadoop_path)
+
+    def uri(self) -> str:
+        """This path with its file system, and independent of the working folder."""
+        return self._files.makeQualified(self._hadoop_path).toString()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob. A missing folder has none."""
         matches = self._files.globStatus((self / pattern)._hadoop_path) or []

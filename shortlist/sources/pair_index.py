@@ -7,26 +7,28 @@ from shortlist.domain import CODES
 from shortlist.functions.clock import DAY, utc_day
 from shortlist.operators.feedback import about_same_pairs
 from shortlist.period import ALL_TIME, EPOCH, Period, Periods
-from shortlist.session import configured
+from shortlist.sources.buckets import ROWS_PER_BUCKET, BucketedTable
 from shortlist.sources.table import Table
 
-# Up to this many pairs are named in the scan, which then skips most pages of the sorted index.
-_MOST_PUSHED_PAIRS = 200
-_PUSHED_VALUES = "spark.sql.parquet.pushdown.inFilterThreshold"
-
 
 class PairIndex:
     """A narrow table at ``path`` of the days on which ``table`` has rows for each pair of codes.
 
-    Pairs are kept as sorted hashes. The index catches up with the table whenever it is used, so the
-    table's writer need not know of it. ``is_prediction`` is a condition in SQL, for a table that
-    holds calls too.
+    It is bucketed by a hash of the pair, so a batch reads only the buckets of its own pairs. It
+    catches up with the table whenever it is used, so the table's writer need not know of it.
+    ``is_prediction`` is a condition in SQL, for a table that holds calls too.
     """
 
-    def __init__(self, table: Table, path: str, is_prediction: str = "true") -> None:
+    def __init__(
+        self,
+        table: Table,
+        path: str,
+        is_prediction: str = "true",
+        rows_per_bucket: int = ROWS_PER_BUCKET,
+    ) -> None:
         self.table = table
         self.is_prediction = is_prediction
-        self._days = Table(table.spark, path)
+        self.days = BucketedTable(table.spark, path, "pair", rows_per_bucket)
 
     def rows_affected_by(self, news: DataFrame, time: str, period: Period = ALL_TIME) -> DataFrame:
         """The rows of a period that new predictions or calls can bear on, and perhaps a few more.
@@ -34,34 +36,32 @@ class PairIndex:
         For each pair, those are its rows from its last earlier prediction on. So even a pair that
         is scored every day opens only its last days.
         """
-        self._catch_up()
-        wanted = news.groupBy(_pair()).agg(F.min(utc_day(time)).alias("first_day"))
-        entries = self._days.read()
-        few = [row.pair for row in wanted.limit(_MOST_PUSHED_PAIRS + 1).collect()]
-        if len(few) <= _MOST_PUSHED_PAIRS:
-            entries = entries.where(F.col("pair").isin(few))
-        since = "coalesce(max(day) FILTER (WHERE predicted AND day < first_day), min(first_day))"
-        per_pair = (
-            entries.join(wanted, "pair")
-            .groupBy("pair")
-            .agg(F.collect_set("day").alias("days"), F.expr(since).alias("since"))
-        )
-        needed = per_pair.select("since", F.explode("days").alias("day")).where("day >= since")
-        with configured(self.table.spark, {_PUSHED_VALUES: str(_MOST_PUSHED_PAIRS)}):
-            (days,) = needed.agg(F.collect_set(F.unix_date("day"))).first()
-        times = Periods(Period(EPOCH + day * DAY, EPOCH + day * DAY + DAY) for day in days)
-        return about_same_pairs(self.table.read(times.within(period)), news)
+        return about_same_pairs(self.table.read(self._days_of(news, time).within(period)), news)
 
     def _catch_up(self) -> None:
         version = self.table.manifest().version
-        indexed = self._days.manifest().marks.get("indexed_through", -1)
+        indexed = self.days.marks().get("indexed_through", -1)
         if indexed < version:
             entries = (
                 self.table.read_written_after(indexed)
                 .groupBy(_pair(), utc_day(self.table.time_column).alias("day"))
                 .agg(F.bool_or(F.expr(self.is_prediction)).alias("predicted"))
             )
-            self._days.append(entries.sortWithinPartitions("pair"), indexed_through=version)
+            self.days.append(entries, indexed_through=version)
+
+    def _days_of(self, news: DataFrame, time: str) -> Periods:
+        self._catch_up()
+        wanted = news.groupBy(_pair()).agg(F.min(utc_day(time)).alias("first_day"))
+        since = "coalesce(max(day) FILTER (WHERE predicted AND day < first_day), min(first_day))"
+        per_pair = (
+            self.days.matching(wanted)
+            .join(wanted, "pair")
+            .groupBy("pair")
+            .agg(F.collect_set("day").alias("days"), F.expr(since).alias("since"))
+        )
+        needed = per_pair.select("since", F.explode("days").alias("day")).where("day >= since")
+        (days,) = needed.agg(F.collect_set(F.unix_date("day"))).first()
+        return Periods(Period(EPOCH + day * DAY, EPOCH + day * DAY + DAY) for day in days)
 
 
 def _pair() -> Column:

@@ -65,6 +65,10 @@ class Table:
         """Whether any version has been published, even an empty one."""
         return self.manifest().version > 0
 
+    def periods(self) -> set[Period]:
+        """The days or hours that have rows."""
+        return set(map(_period_of, self.manifest().folders))
+
     def read(self, period: Times = ALL_TIME) -> DataFrame:
         """The rows of a period. Only the folders of its days or hours are opened."""
         manifest = self.manifest()

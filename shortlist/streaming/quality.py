@@ -38,7 +38,7 @@ class SettledQualityMonitor:
         self.threshold = threshold
         self.baseline_f1 = baseline_f1
         self._events = Table(spark, f"{output}/events", "ts")
-        self._by_pair = PairIndex(self._events, f"{output}/pair_days", "NOT is_call")
+        self._by_pair = PairIndex(self._events, f"{output}/pair_buckets", "NOT is_call")
         self.hours = Table(spark, f"{output}/hours", "hour_start")
 
     def start(
