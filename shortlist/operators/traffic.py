@@ -13,6 +13,7 @@ from shortlist.functions.measures import predicts_hire, sigmoid
 from shortlist.functions.text import tokens, without
 from shortlist.model import FeatureSpace, Model
 from shortlist.operators import features, payloads, scoring
+from shortlist.operators.heavy_hitters import above_share
 from shortlist.operators.joins import bounded, lookup, once_per_value
 from shortlist.operators.ordered import Running, with_running
 from shortlist.operators.vocabulary import category_values, count_category_values
@@ -93,20 +94,13 @@ def vocabulary_coverage(log: DataFrame, models: Sequence[Model]) -> DataFrame:
 def frequent_unknown_terms(log: DataFrame, space: FeatureSpace, one_in: int = 1000) -> DataFrame:
     """The terms that make up at least one in ``one_in`` of a side's unknown tokens.
 
-    Counting each distinct payload once makes exact counts cheap, so the estimates are exact.
+    A sketch finds the candidates, which are then counted, so the estimates are exact.
     """
-    counts = (
-        reduce(DataFrame.union, [_term_mentions(log, side) for side in SIDES])
-        .where(~F.col("term").isin(*space.stop_words))
-        .groupBy("side", "block", "term")
-        .agg(F.sum("count").alias("estimated_count"))
-    )
+    mentions = reduce(DataFrame.union, [_term_mentions(log, side) for side in SIDES])
     known = features.feature_table(log.sparkSession, space).withColumnRenamed("feature", "term")
-    unknown = materialize(counts.join(known, ["block", "term"], "left_anti"))
-    totals = unknown.groupBy("side").agg(F.sum("estimated_count").alias("total"))
-    shares = unknown.join(bounded(totals, len(SIDES)), "side")
-    frequent = shares.where(F.col("estimated_count") * one_in >= F.col("total"))
-    return frequent.select("side", "term", "estimated_count")
+    unknown = mentions.where(~F.col("term").isin(*space.stop_words))
+    unknown = unknown.join(known, ["block", "term"], "left_anti").drop("block")
+    return above_share(unknown, one_in).withColumnRenamed("total_count", "estimated_count")
 
 
 def applicant_reach(log: DataFrame) -> DataFrame:
@@ -147,10 +141,10 @@ def _count_tokens(models: Sequence[Model], side: Side, distinct: DataFrame) -> D
 
 
 def _term_mentions(log: DataFrame, side: Side) -> DataFrame:
-    distinct = spread(log.groupBy(side.payload).count())
-    return payloads.with_payload_read(distinct, side).select(
+    distinct = payloads.with_payload_read(spread(log.groupBy(side.payload).count()), side)
+    return materialize(distinct.select(side.text, "count")).select(
         F.lit(side.name).alias("side"),
         F.lit(side.term_block).alias("block"),
         F.explode(tokens(F.lower(side.text))).alias("term"),
-        "count",
+        F.col("count").alias("total_count"),
     )

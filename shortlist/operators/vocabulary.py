@@ -9,8 +9,9 @@ from shortlist.domain import CATEGORIES, SIDES, WordLists
 from shortlist.functions.arrays import array_literal
 from shortlist.functions.text import or_blank, tokens
 from shortlist.model import MAX_FEATURES, FeatureSpace
-from shortlist.operators.ordered import first_rows, with_rank
-from shortlist.session import collect_at_most, spread
+from shortlist.operators.heavy_hitters import leading, most_frequent, summed
+from shortlist.operators.ordered import with_rank
+from shortlist.session import collect_at_most, fits_one_split, materialize, spread
 
 MAX_TERMS = 5000
 
@@ -38,28 +39,15 @@ def fit_vocabularies(
     """Each side's most frequent terms, numbered alphabetically, with their smoothed idf.
 
     Every pair is one document. A text that recurs is split once and counted as often as it occurs.
+    Unless the table is tiny, a sketch keeps the rare terms out of the shuffle; the result is exact.
     """
     texts = spread(side_texts(pairs).groupBy("side", "text").agg(F.count("*").alias("copies")))
-    # The distinct terms follow the text's tokens, so one pass counts occurrences and documents.
-    mentions = texts.withColumn("tokens", tokens(F.lower("text"))).select(
-        "side",
-        "copies",
-        F.size("tokens").alias("length"),
-        F.concat("tokens", F.array_distinct("tokens")).alias("terms"),
-    )
-    is_occurrence = F.col("position") < F.col("length")
-    terms = F.posexplode_outer("terms").alias("position", "term")
-    counts = (
-        mentions.select("side", "copies", "length", terms)
-        .where(F.col("term").isNotNull() & ~F.col("term").isin(*stop_words))
-        .groupBy("side", "term")
-        .agg(
-            F.sum(F.when(is_occurrence, F.col("copies"))).alias("total_count"),
-            F.sum(F.when(~is_occurrence, F.col("copies"))).alias("doc_count"),
-        )
-    )
+    if fits_one_split(pairs):
+        kept = leading(summed(_term_mentions(texts, stop_words)), max_terms)
+    else:
+        kept = most_frequent(_term_mentions(materialize(texts), stop_words), max_terms)
     alphabetical = Window.partitionBy("side").orderBy("term")
-    return first_rows(counts, ["side"], [-F.col("total_count"), "term"], max_terms).select(
+    return kept.select(
         "side",
         "term",
         (F.row_number().over(alphabetical) - 1).alias("term_index"),
@@ -106,3 +94,24 @@ def fit_feature_space(
         skills=words.skills,
         stop_words=words.stop_words,
     )
+
+
+def _term_mentions(texts: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    # The distinct terms follow the text's tokens, so one pass counts occurrences and documents.
+    listed = texts.withColumn("tokens", tokens(F.lower("text"))).select(
+        "side",
+        "copies",
+        F.size("tokens").alias("length"),
+        F.concat("tokens", F.array_distinct("tokens")).alias("terms"),
+    )
+    terms = F.posexplode_outer("terms").alias("position", "term")
+    return (
+        listed.select("side", "copies", "length", terms)
+        .where(F.col("term").isNotNull() & ~F.col("term").isin(*stop_words))
+        .selectExpr(
+            "side",
+            "term",
+            "IF(position < length, copies, 0) AS total_count",
+            "IF(position < length, 0, copies) AS doc_count",
+        )
+    )
