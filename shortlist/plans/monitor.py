@@ -1,6 +1,7 @@
 """Keep the drift table and the service dashboard, for any range of ticks at once."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
 
@@ -12,12 +13,15 @@ from shortlist.operators.drift import DriftSettings
 from shortlist.operators.feedback import with_final_outcomes
 from shortlist.period import ALL_TIME, MICROSECOND, Period, Periods, Times, parse_instant
 from shortlist.session import materialize
-from shortlist.sources.arrivals import Arrivals
+from shortlist.sources.files import Folder, Versions
 from shortlist.sources.inputs import FEEDBACK, PREDICTIONS, TELEMETRY
 from shortlist.sources.table import Table
+from shortlist.streaming import runner
 
 logger = logging.getLogger(__name__)
 
+_DUE = "due.json"
+
 
 @dataclass(frozen=True)
 class MonitorReport:
@@ -48,6 +52,7 @@ class DriftMonitor:
         self.settings = settings
         self.metrics = Table(spark, f"{output}/metrics", "tick")
         self.windows = Table(spark, f"{output}/windows", "tick")
+        self._notes = Versions(Folder(spark, f"{output}/due"))
 
     def run(self, ticks: Period = ALL_TIME) -> MonitorReport:
         """Compute the ticks of a period, replacing whatever was stored for them."""
@@ -57,23 +62,21 @@ class DriftMonitor:
         """Compute the missing ticks, and again those that newly arrived files touch, however late.
 
         The result is that of a full run. Ticks from ``end`` on are left for a later catch-up.
+        Spark's file source finds the new files, and only their times are read from it.
         """
-        arrivals = Arrivals(self.spark, f"{self.output}/arrivals")
-        postponed = arrivals.seen.manifest().marks.get("postponed", [])
-        due = [Period(*[time and parse_instant(time) for time in bounds]) for bounds in postponed]
-        for table, path in ((PREDICTIONS, self.predictions_path), (FEEDBACK, self.feedback_path)):
-            new = Periods.around(arrivals.new_rows(table.read(self.spark, path)), table.time_column)
-            due += new.widened(self.settings.label_delay, self.settings.reach).parts
+        logged = PREDICTIONS.stream(self.spark, self.predictions_path).select("ts")
+        called = FEEDBACK.stream(self.spark, self.feedback_path).select("feedback_ts")
+        arrivals = runner.start(logged.union(called), self._note_arrivals, self._notes.folder.path)
+        arrivals.awaitTermination()
 
         stored, missing = ALL_TIME, [ALL_TIME]
         if self.windows.manifest().folders:
             stored = Period.spanning(self.windows.read(), "tick")
             missing = [Period(end=stored.start), Period(start=stored.end)]
-        ticks = Periods(due + missing)
+        ticks = Periods(self._due() + missing)
         report = self._run(ticks.within(Period(end=end)), span=stored)
 
-        later = ticks.within(Period(start=end)).parts if end else []
-        arrivals.record(postponed=[[time and str(time) for time in astuple(p)] for p in later])
+        self._set_due(ticks.within(Period(start=end)).parts if end else [])
         return report
 
     def restate(self, ticks: Period = ALL_TIME) -> DataFrame:
@@ -87,6 +90,21 @@ class DriftMonitor:
         self.metrics.replace_period(quality.union(stored.where(~drift.is_quality_metric())), ticks)
         return drift.metric_changes(stored.where(drift.is_quality_metric()), quality)
 
+    def _note_arrivals(self, times: DataFrame) -> None:
+        ticks = Periods.around(times, "ts").widened(self.settings.label_delay, self.settings.reach)
+        self._set_due(Periods(self._due() + ticks.parts).parts)
+
+    def _due(self) -> list[Period]:
+        """The ticks that are known to be out of date."""
+        noted = self._notes.current()
+        spans = noted.read_json(_DUE)["ticks"] if noted else []
+        return [Period(*[time and parse_instant(time) for time in span]) for span in spans]
+
+    def _set_due(self, ticks: Sequence[Period]) -> None:
+        spans = [[time and str(time) for time in astuple(period)] for period in ticks]
+        with self._notes.publishing() as draft:
+            draft.write_json(_DUE, {"ticks": spans})
+
     def _run(self, ticks: Times, span: Period) -> MonitorReport:
         """Replace some ticks. Those within ``span`` count as skipped even beyond the log's ends."""
         needed = self.settings.inputs_of(ticks)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from shortlist.domain import APPLICANT, APPLICANT_CODE, CATEGORIES, JOB, JOB_CODE, LABEL, WordLists
 from shortlist.period import ALL_TIME, Period
 from shortlist.session import collect_at_most
+from shortlist.sources.files import Folder
 from shortlist.sources.table import Table
 
 _MAX_LISTED_WORDS = 100_000
@@ -39,7 +40,10 @@ class Input:
         return rows.select(*schema.names)
 
     def stream(self, spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-        """Follow the Parquet files that appear anywhere under a folder."""
+        """Follow the Parquet files that appear anywhere under a folder, or take a single one."""
+        if Folder(spark, path).is_file():
+            # A file source wants a folder or a pattern.
+            path = f"{path[:-1]}[{path[-1]}]"
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         # By default Spark ignores a file that is moved in with a date over a week old.
         reader = reader.option("maxFileAge", "36500d")

@@ -104,6 +104,16 @@ def test_catching_up_takes_in_late_rows_and_feedback(spark, monitor_of, tmp_path
     assert_same_rows(monitor.windows.read(), full.windows.read())
 
 
+def test_files_that_a_failed_catch_up_took_in_are_not_forgotten(monitor_of):
+    monitor = monitor_of([prediction(1, at(-6)), prediction(2, at(-4)), prediction(3, at(90))])
+    monitor.catch_up()
+    monitor_of([prediction(4, at(-3), local="Sul")])
+    with interrupted_at("metrics"):
+        monitor.catch_up()
+    monitor.catch_up()
+    assert metrics_at(monitor, at(0))["data_drift_local"] == 0.5
+
+
 def test_restating_inserts_and_deletes_quality_rows_only(monitor_of):
     monitor = monitor_of(
         [
