@@ -119,9 +119,14 @@ def timely_verdict_counts(
     log: DataFrame, feedback: DataFrame, settings: DriftSettings
 ) -> DataFrame:
     """:func:`verdict_counts` with only the feedback that came in time for each row's tick."""
+    return verdict_counts(timely_outcomes(log, feedback, settings), settings)
+
+
+def timely_outcomes(log: DataFrame, feedback: DataFrame, settings: DriftSettings) -> DataFrame:
+    """The log with the calls applied that came in time for the tick of their target."""
     tick = clock.next_tick("prediction_ts", settings.recent)
     in_time = F.col("feedback_ts") < clock.shifted(tick, settings.label_delay)
-    return verdict_counts(apply_calls(log, with_targets(feedback, log).where(in_time)), settings)
+    return apply_calls(log, with_targets(feedback, log).where(in_time))
 
 
 def add_up(counts: DataFrame) -> DataFrame:
@@ -142,6 +147,28 @@ def tick_metrics(counts: DataFrame, settings: DriftSettings) -> DataFrame:
     A feature's drift is the change in share of the baseline's commonest value. A keyword has two
     values, so that is also the change in the share of applicants who mention it.
     """
+    return window_metrics(in_windows(counts, settings), settings)
+
+
+def in_windows(panes: DataFrame, settings: DriftSettings) -> DataFrame:
+    """Repeat each pane for every ``tick`` that sees it, :func:`with_sides`."""
+    ticks = clock.ticks_covering("pane", settings.reach, settings.recent)
+    return with_sides(panes.withColumn("tick", F.explode(ticks)), F.col("tick"), settings)
+
+
+def with_sides(panes: DataFrame, tick: Column, settings: DriftSettings) -> DataFrame:
+    """Add a pane's ``rows`` as ``recent`` or as ``baseline``, whichever they are at a tick."""
+    is_recent = clock.shifted("pane", settings.recent) >= tick
+    return panes.withColumns(
+        {
+            "recent": F.when(is_recent, F.col("rows")).otherwise(0),
+            "baseline": F.when(~is_recent, F.col("rows")).otherwise(0),
+        }
+    )
+
+
+def window_metrics(sided: DataFrame, settings: DriftSettings) -> DataFrame:
+    """:func:`tick_metrics` of counts that are in their windows. This also runs on a stream."""
     shift = F.expr("abs(mode.recent / recent_rows - mode.baseline / baseline_rows)")
     data_drift = _metric(F.concat(F.lit("data_drift_"), "feature"), shift, F.col("feature"))
     quality = [
@@ -149,13 +176,14 @@ def tick_metrics(counts: DataFrame, settings: DriftSettings) -> DataFrame:
         for name, measure in quality_measures(settings.baseline_f1).items()
     ]
     metrics = F.when(F.col("feature") == _VERDICT, F.array(*quality)).otherwise(F.array(data_drift))
-    features = _per_feature(_window_counts(counts, settings)).where(_EVALUATED)
+    features = _per_feature(_window_counts(sided)).where(_EVALUATED)
     return features.select("tick", F.inline(metrics)).where("metric_value IS NOT NULL")
 
 
 def window_sizes(counts: DataFrame, settings: DriftSettings, ticks: Period = ALL_TIME) -> DataFrame:
     """The rows in both windows of every tick, gaps included, and whether it is ``evaluated``."""
-    features = _per_feature(_window_counts(counts.where(F.col("feature") == _VERDICT), settings))
+    verdicts = in_windows(counts.where(F.col("feature") == _VERDICT), settings)
+    features = _per_feature(_window_counts(verdicts))
     sizes = features.select("tick", "recent_rows", "baseline_rows")
     filled = fill_ticks(sizes, settings.recent, ticks).fillna(0)
     return filled.withColumn("evaluated", F.expr(_EVALUATED))
@@ -164,7 +192,7 @@ def window_sizes(counts: DataFrame, settings: DriftSettings, ticks: Period = ALL
 def category_shares(log: DataFrame, settings: DriftSettings) -> DataFrame:
     """The recent and baseline share of every category value at every evaluated tick."""
     counts = feature_counts(observe(log, replace(settings, keywords=())), settings)
-    values = materialize(_window_counts(counts, settings))
+    values = materialize(_window_counts(in_windows(counts, settings)))
     features = _per_feature(values).where(_EVALUATED)
     return lookup(values, features, "tick", "feature", how="inner").selectExpr(
         "tick",
@@ -188,7 +216,7 @@ def skill_drift(log: DataFrame, skills: Sequence[str], settings: DriftSettings)
         .agg(F.count("*").alias("rows"))
     )
     ticks = (
-        _in_windows(panes, settings)
+        in_windows(panes, settings)
         .groupBy("tick", "position")
         .agg(F.expr("struct(sum(recent) AS recent, sum(baseline) AS baseline)").alias("rows"))
         .groupBy("tick")
@@ -242,21 +270,8 @@ def metric_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.withColumn("action", action)
 
 
-def _in_windows(panes: DataFrame, settings: DriftSettings) -> DataFrame:
-    """Repeat each pane for the ticks that see it, with its ``rows`` as recent or baseline."""
-    ticks = clock.ticks_covering("pane", settings.reach, settings.recent)
-    is_recent = clock.shifted("pane", settings.recent) >= F.col("tick")
-    return panes.withColumn("tick", F.explode(ticks)).withColumns(
-        {
-            "recent": F.when(is_recent, F.col("rows")).otherwise(0),
-            "baseline": F.when(~is_recent, F.col("rows")).otherwise(0),
-        }
-    )
-
-
-def _window_counts(counts: DataFrame, settings: DriftSettings) -> DataFrame:
-    by_value = _in_windows(counts, settings).groupBy("tick", "feature", "value")
-    return by_value.agg(
+def _window_counts(sided: DataFrame) -> DataFrame:
+    return sided.groupBy("tick", "feature", "value").agg(
         F.sum("recent").alias("recent"),
         F.sum("baseline").alias("baseline"),
         F.expr("min(first_seen) FILTER (WHERE baseline > 0)").alias("first_seen"),

@@ -32,6 +32,8 @@ MONITOR_SERVICE, FEEDBACK_ENDPOINT = "monitor", "/feedback"
 
 SAMPLING_INTERVAL = timedelta(seconds=15)
 
+EXPOSED_SERIES = ("service", "instance_name", "kind", "metric", "method", "endpoint", "status_code")
+
 _SERIES = ("service", "metric", "method", "endpoint", "status_code")
 _INSTANCE_SERIES = ("service", "instance_name", "metric", "method", "endpoint", "status_code")
 _GAUGE = ("service", "metric", "feature_name")
@@ -77,6 +79,29 @@ def cumulative_histograms(
     return totals.select(*_SERIES, buckets.alias("le", "bucket_count"), "total_count", "total_sum")
 
 
+def lifetime_totals(telemetry: DataFrame, bounds: Sequence[float] = histogram.BOUNDS) -> DataFrame:
+    """One row for each instance's counter or histogram, over all time. This also runs on a stream.
+
+    It has the series' ``events``, and a histogram's cumulative ``counts`` and ``total_sum``.
+    """
+    counted = telemetry.where("kind = 'counter' OR kind = 'histogram' AND value IS NOT NULL")
+    reading = F.when(F.col("kind") == "histogram", F.col("value")).alias("value")
+    events = counted.select("event_id", *_labels(EXPOSED_SERIES), reading)
+    by_series = events.dropDuplicates(["event_id"]).groupBy(*EXPOSED_SERIES)
+    return by_series.agg(
+        F.count("*").alias("events"),
+        histogram.cumulative_counts("value", bounds).alias("counts"),
+        F.sum("value").alias("total_sum"),
+    )
+
+
+def as_exposed(totals: DataFrame, bounds: Sequence[float] = histogram.BOUNDS) -> DataFrame:
+    """Lifetime totals with a row per bound ``le`` of a histogram; a counter's has '' there."""
+    buckets = F.map_from_arrays(histogram.bound_labels(bounds), "counts")
+    rows = F.when(F.col("kind") == "counter", F.create_map(F.lit(""), "events")).otherwise(buckets)
+    return totals.select(*EXPOSED_SERIES, F.explode(rows).alias("le", "events"), "total_sum")
+
+
 def current_gauges(telemetry: DataFrame) -> DataFrame:
     """The last reading of each instance's gauges. This also runs on a stream."""
     return _last_readings(telemetry, *_labels(_INSTANCE_GAUGE))

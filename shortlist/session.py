@@ -42,14 +42,17 @@ def build_session(
 @contextlib.contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -99,6 +102,8 @@ def spread(rows: DataFrame) -> DataFrame:
     A few megabytes of compressed text are a single split but seconds of parsing. An input that is
     large enough to occupy every core is returned as it is, so this never shuffles much.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = _estimated_bytes(rows)
     if not _SMALLEST_USEFUL_TASK_BYTES < size < cores * _SMALLEST_SPLIT_BYTES:

@@ -14,8 +14,7 @@ from shortlist.sources.inputs import FEEDBACK
 from shortlist.sources.table import Table
 from shortlist.streaming import runner
 from shortlist.streaming.ledger import Ledger
-
-GRACE = timedelta(minutes=1)
+from shortlist.streaming.watermark import GRACE
 
 _STRAY_SHARE = 0.1
 

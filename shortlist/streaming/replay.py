@@ -1,6 +1,6 @@
 """Bring a streaming job up to date with stored history."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +34,17 @@ class Inbox:
 def replay(resume: Callable[..., StreamingQuery], *tables: DataFrame, instalments: int = 3) -> None:
     """Deliver whole tables in instalments, and after each let a job catch up and stop.
 
-    ``resume`` starts the job on one stream per table. Rows come in the order of their table's first
-    column, the serial id that records when they first arrived.
+    ``resume`` starts the job on one stream per table.
+    """
+    for inboxes in deliveries(*tables, instalments=instalments):
+        resume(*[inbox.stream() for inbox in inboxes]).awaitTermination()
+
+
+def deliveries(*tables: DataFrame, instalments: int = 3) -> Iterator[list[Inbox]]:
+    """An inbox for each table, after each instalment. They are removed when the last is through.
+
+    Rows come in the order of their table's first column, the serial id that records when they first
+    arrived.
     """
     spark = tables[0].sparkSession
     with temporary_folder(spark, "replay") as folder:
@@ -43,7 +52,7 @@ def replay(resume: Callable[..., StreamingQuery], *tables: DataFrame, instalment
         for parts in zip(*[_in_instalments(table, instalments) for table in tables]):
             for inbox, part in zip(inboxes, parts):
                 inbox.deliver(part)
-            resume(*[inbox.stream() for inbox in inboxes]).awaitTermination()
+            yield inboxes
 
 
 def _in_instalments(table: DataFrame, count: int) -> list[DataFrame]:

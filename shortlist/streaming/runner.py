@@ -6,6 +6,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shortlist.session import configured
+
+# State lives in RocksDB, off the heap, and a batch uploads only what it has changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(
     stream: DataFrame,
@@ -30,3 +40,27 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def start_with_state(
+    stream: DataFrame,
+    process: Callable[[DataFrame], None],
+    output: str,
+    every: timedelta | None = None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """:func:`start` for a stream whose state may be large. ``process`` must read its batch once.
+
+    The state is divided among as many partitions as there are cores at the first start, or as
+    ``spark.default.parallelism`` says, and keeps that number for good.
+    """
+    spark = stream.sparkSession
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with configured(spark, _STATE_SETTINGS | partitions):
+        return start(stream, process, output, every, mode)
+
+
+def state_rows(query: StreamingQuery) -> int:
+    """How many rows a query's state held after its last batch."""
+    progress = query.lastProgress
+    return sum(state.numRowsTotal for state in progress.stateOperators) if progress else 0

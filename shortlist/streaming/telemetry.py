@@ -1,10 +1,13 @@
-"""Keep per-minute service metrics and the current gauges from the telemetry stream."""
+"""Keep per-minute service metrics, lifetime totals and gauges from the telemetry stream."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shortlist.functions.histogram import BOUNDS
 from shortlist.operators import telemetry
 from shortlist.session import configured
 from shortlist.sources.table import Table
@@ -14,6 +17,8 @@ from shortlist.streaming.ledger import Ledger
 # Tasks reduce their readings to one per gauge before the shuffle, so few partitions suffice, and
 # each partition costs checkpoint files in every batch.
 _STATE_PARTITIONS = "8"
+# Changed totals are appended this many times, and then merged with the earlier ones.
+_APPENDS_PER_MERGE = 16
 
 
 class ServiceMetricsMonitor:
@@ -33,6 +38,37 @@ class ServiceMetricsMonitor:
         ledger.post(telemetry.request_events(batch), lambda new, _: telemetry.minute_totals(new))
 
 
+class TotalsMonitor:
+    """Keeps every instance's counter totals and cumulative histograms, which never reset.
+
+    Spark drops repeated events and updates the totals of the others in its state, and a batch
+    writes only the series that it changed. An event may come again at any time, so the state has a
+    key for every event so far, on disk, besides one row per series.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, bounds: Sequence[float] = BOUNDS) -> None:
+        self.output = output
+        self.bounds = sorted(set(map(float, bounds)))
+        self._updates = Table(spark, f"{output}/updates")
+        if self._updates.manifest().marks.get("bounds", self.bounds) != self.bounds:
+            raise ValueError(f"The histograms at {output} were begun with other bounds")
+
+    def start(self, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Follow a stream of telemetry."""
+        totals = telemetry.lifetime_totals(events, self.bounds)
+        return runner.start_with_state(totals, self._store, self.output, every, mode="update")
+
+    def totals(self) -> DataFrame:
+        """The totals as of the last batch, with a row per counter and per bucket."""
+        return telemetry.as_exposed(_latest(self._updates.read()), self.bounds)
+
+    def _store(self, changed: DataFrame) -> None:
+        if len(self._updates.manifest().folders) < _APPENDS_PER_MERGE:
+            self._updates.append(changed, bounds=self.bounds)
+        else:
+            self._updates.replace(_latest(changed.unionByName(self._updates.read())))
+
+
 class GaugeMonitor:
     """Keeps the last reading of each instance's gauges in ``gauges``.
 
@@ -48,3 +84,10 @@ class GaugeMonitor:
         current = telemetry.current_gauges(events)
         with configured(events.sparkSession, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
             return runner.start(current, self.gauges.replace, self.output, every, mode="complete")
+
+
+def _latest(updates: DataFrame) -> DataFrame:
+    """Totals only grow, so a series' last row has the most events, even if a batch came twice."""
+    figures = updates.drop(*telemetry.EXPOSED_SERIES).columns
+    by_series = updates.groupBy(*telemetry.EXPOSED_SERIES)
+    return by_series.agg(*[F.max_by(name, "events").alias(name) for name in figures])
