@@ -1,12 +1,13 @@
-"""Publish recommendations from the whole applicant pool, for one job or for all."""
+"""Publish recommendations of applicants, for one job or for all."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import functions as F
 
 from shortlist.domain import JOB_CODE, WordLists
-from shortlist.model import Model
+from shortlist.model import OVERLAP, Model
 from shortlist.operators import matching
+from shortlist.operators.assignment import proposals
 from shortlist.operators.exports import Exports, current_codes
 from shortlist.operators.top_candidates import top_candidates
 from shortlist.sources.table import Table
@@ -40,3 +41,10 @@ def recommend_for_all_jobs(
     table = Table(exports.vacancies.sparkSession, output)
     table.replace(top_candidates(applicants, jobs, matching.hires(exports, words), model, count))
     return table
+
+
+def assign_applicants(exports: Exports, model: Model, output: str) -> Table:
+    """Replace the table at ``output`` by one of its own applicants per job, nobody twice."""
+    table = Table(exports.vacancies.sparkSession, output)
+    table.replace(proposals(matching.rank_candidacies(exports, model).drop(OVERLAP)))
+    return table
