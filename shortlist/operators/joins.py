@@ -66,10 +66,11 @@ def once_per_value(
     derived = {}
     for column, derive in derivations.items():
         values = spread(rows.select(or_blank(column).alias(column)).distinct())
-        derived[column] = derive(values).withColumn(column, _digest(column))
-    digested = rows.withColumns({column: _digest(column) for column in derivations})
+        derived[column] = derive(values).withColumn(column, text_digest(column))
+    digested = rows.withColumns({column: text_digest(column) for column in derivations})
     return salted_lookups(digested, derived, [row_key]).drop(*derivations)
 
 
-def _digest(column: str) -> Column:
+def text_digest(column: str) -> Column:
+    """A short stand-in for a text in joins, with null as ''."""
     return F.unhex(F.sha2(or_blank(column), 256))
