@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from shortlist.cli import options as opt
+from shortlist.functions.histogram import BOUNDS
 from shortlist.operators.drift import DriftSettings
 from shortlist.plans import monitor, outcomes, tune
 from shortlist.plans import prepare as preparing
@@ -15,6 +16,7 @@ from shortlist.plans import rank as ranking
 from shortlist.plans import recommend as recommending
 from shortlist.plans import train as training
 from shortlist.plans.backfill import FIRST_ID, Backfill
+from shortlist.plans.refresh import PairTable
 from shortlist.plans.train import TrainingSettings
 from shortlist.queries.catalog import all_queries
 from shortlist.sources.inputs import FEEDBACK, MODEL_FEATURES, PREDICTIONS, REQUESTS, TELEMETRY
@@ -22,9 +24,11 @@ from shortlist.sources.model_store import ModelStore, table_versions
 from shortlist.sources.prediction_log import PredictionLog
 from shortlist.sources.table import Table
 from shortlist.streaming import serving
-from shortlist.streaming.drift import GRACE, FrozenDriftMonitor, RevisingDriftMonitor
+from shortlist.streaming.concept_drift import ConceptDriftMonitor
+from shortlist.streaming.data_drift import DataDriftMonitor
+from shortlist.streaming.drift import FrozenDriftMonitor, RevisingDriftMonitor
 from shortlist.streaming.quality import SettledQualityMonitor
-from shortlist.streaming.telemetry import GaugeMonitor, ServiceMetricsMonitor
+from shortlist.streaming.telemetry import GaugeMonitor, ServiceMetricsMonitor, TotalsMonitor
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -41,13 +45,20 @@ def command(*option_groups: opt.Group) -> Callable[[Command], Command]:
     return register
 
 
-@command(opt.EXPORTS, opt.OUTPUT)
+@command(
+    opt.EXPORTS,
+    opt.OUTPUT,
+    opt.optional("--max-columns", "keep the fields beyond this many in a map column", type=int),
+)
 def flatten(spark: SparkSession, options: Namespace) -> None:
     """Flatten the three exports into tables with a column per field."""
     exports = opt.exports(spark, options)
-    preparing.publish_applicants(exports.applicants, f"{options.output}/applicants")
-    preparing.publish_jobs(exports.vacancies, f"{options.output}/jobs")
-    preparing.publish_candidacies(exports.prospects, f"{options.output}/candidacies")
+    for publish, entries, name in (
+        (preparing.publish_applicants, exports.applicants, "applicants"),
+        (preparing.publish_jobs, exports.vacancies, "jobs"),
+        (preparing.publish_candidacies, exports.prospects, "candidacies"),
+    ):
+        publish(entries, f"{options.output}/{name}", max_columns=options.max_columns)
 
 
 @command(opt.EXPORTS, opt.WORDS, opt.OUTPUT)
@@ -56,6 +67,12 @@ def prepare(spark: SparkSession, options: Namespace) -> None:
     preparing.prepare_pairs(opt.exports(spark, options), opt.words(spark, options), options.output)
 
 
+@command(opt.EXPORTS, opt.WORDS, opt.required("--table", "folder of the pair table to keep"))
+def refresh(spark: SparkSession, options: Namespace) -> None:
+    """Bring a stored pair table up to date from a delivery of new and revised entries."""
+    PairTable(spark, options.table).apply(opt.exports(spark, options), opt.words(spark, options))
+
+
 @command(opt.PAIRS, opt.WORDS, opt.NEW_MODEL, opt.TRAINING)
 def train(spark: SparkSession, options: Namespace) -> None:
     """Train, evaluate and publish a model from labelled pairs."""
@@ -157,6 +174,13 @@ def recommend(spark: SparkSession, options: Namespace) -> None:
         recommending.recommend_for_job(*sources, options.job_code, options.output)
 
 
+@command(opt.EXPORTS, opt.MODEL, opt.OUTPUT)
+def assign(spark: SparkSession, options: Namespace) -> None:
+    """Propose one of its applicants for each job, best matches first and nobody twice."""
+    sources = opt.exports(spark, options), opt.model(spark, options)
+    recommending.assign_applicants(*sources, options.output)
+
+
 @command(opt.PREDICTIONS, opt.LOG)
 def import_log(spark: SparkSession, options: Namespace) -> None:
     """Begin a stored log with the rows of an existing one."""
@@ -242,7 +266,7 @@ def stream_feedback(spark: SparkSession, options: Namespace) -> None:
     opt.DRIFT,
     opt.STREAM,
     opt.switch("--frozen", "emit each tick once and set late rows aside, instead of revising"),
-    opt.optional("--grace", "minutes that a frozen tick waits for rows", GRACE, type=opt.minutes),
+    opt.WAITING,
     opt.switch("--close", "traffic has ended: once caught up, emit the frozen ticks still open"),
 )
 def stream_drift(spark: SparkSession, options: Namespace) -> None:
@@ -258,6 +282,23 @@ def stream_drift(spark: SparkSession, options: Namespace) -> None:
         job.close()
 
 
+@command(opt.PREDICTIONS, opt.OUTPUT, opt.DRIFT, opt.STREAM, opt.WAITING)
+def stream_data_drift(spark: SparkSession, options: Namespace) -> None:
+    """Append each tick's data drift as the watermark closes it, and set late rows aside."""
+    settings = opt.settings(DriftSettings, options)
+    job = DataDriftMonitor(spark, options.predictions, options.output, settings, options.grace)
+    job.start(options.every, options.max_files).awaitTermination()
+
+
+@command(opt.PREDICTIONS, opt.FEEDBACK, opt.OUTPUT, opt.DRIFT, opt.STREAM, opt.WAITING)
+def stream_concept_drift(spark: SparkSession, options: Namespace) -> None:
+    """Keep each tick's model quality by joining predictions to the feedback that is in time."""
+    paths = options.predictions, options.feedback, options.output
+    job = ConceptDriftMonitor(spark, *paths, opt.settings(DriftSettings, options), options.grace)
+    job.start(options.every, options.max_files).awaitTermination()
+    job.flush()
+
+
 @command(opt.PREDICTIONS, opt.FEEDBACK, opt.OUTPUT, opt.STREAM)
 def stream_quality(spark: SparkSession, options: Namespace) -> None:
     """Keep hourly model quality while predictions and feedback arrive."""
@@ -275,6 +316,19 @@ def stream_service_metrics(spark: SparkSession, options: Namespace) -> None:
     ServiceMetricsMonitor(spark, options.output).start(events, options.every).awaitTermination()
 
 
+@command(
+    opt.TELEMETRY,
+    opt.OUTPUT,
+    opt.STREAM,
+    opt.optional("--bounds", "upper bounds of the buckets", BOUNDS, type=float, nargs="+"),
+)
+def stream_totals(spark: SparkSession, options: Namespace) -> None:
+    """Keep each instance's lifetime counters and histograms from the telemetry stream."""
+    events = TELEMETRY.stream(spark, options.telemetry, options.max_files)
+    job = TotalsMonitor(spark, options.output, options.bounds)
+    job.start(events, options.every).awaitTermination()
+
+
 @command(opt.TELEMETRY, opt.OUTPUT, opt.STREAM)
 def stream_gauges(spark: SparkSession, options: Namespace) -> None:
     """Keep each instance's current gauges from the telemetry stream."""

@@ -11,12 +11,14 @@ from shortlist.model import Model
 from shortlist.operators.drift import DriftSettings
 from shortlist.operators.exports import Exports
 from shortlist.period import Period, parse_instant
+from shortlist.plans.refresh import PairTable
 from shortlist.plans.train import TrainingSettings
 from shortlist.session import materialize
 from shortlist.sources import inputs
 from shortlist.sources.exports import ExportPaths
 from shortlist.sources.model_store import ModelStore
 from shortlist.sources.pair_csv import read_pair_csv
+from shortlist.streaming.watermark import GRACE
 
 Group = dict[str, dict]
 
@@ -72,6 +74,8 @@ STREAM = optional(
     "--every", "minutes between batches; without it, stop once caught up", type=minutes
 ) | optional("--max-files", "most files in one batch", type=int)
 
+WAITING = optional("--grace", "minutes that a closing tick waits for rows", GRACE, type=minutes)
+
 TRAINING = (
     optional("--max-terms", "vocabulary size per side", TrainingSettings.max_terms)
     | optional("--test-share", "share of the pairs to hold out", TrainingSettings.test_share)
@@ -111,6 +115,8 @@ def pairs(spark: SparkSession, options: Namespace) -> DataFrame:
     """The pairs given by ``PAIRS``. CSV is parsed once, as training makes several passes."""
     if options.csv:
         return materialize(read_pair_csv(spark, options.pairs, missing=()))
+    if (refreshed := PairTable(spark, options.pairs)).exists():
+        return refreshed.read()
     return inputs.TRAINING_PAIRS.read(spark, options.pairs)
 
 

@@ -3,13 +3,14 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shortlist.operators import drift, reconcile, traffic
+from shortlist.operators import drift, reconcile, score_shift, traffic
 from shortlist.operators.drift import DriftSettings
 from shortlist.plans.monitor import DriftMonitor
-from shortlist.queries.dataset import Dataset
+from shortlist.queries.dataset import SERVING_VERSION, Dataset
 from shortlist.session import scratch_folder
-from shortlist.sources.inputs import FEEDBACK, PREDICTIONS, TRAINING_PAIRS
+from shortlist.sources.inputs import FEEDBACK, MODEL_FEATURES, PREDICTIONS, TRAINING_PAIRS
 
 _SETTINGS = DriftSettings()
 
@@ -48,6 +49,20 @@ def skill_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.skill_drift(data.read(PREDICTIONS), data.words.skills, _SETTINGS)
 
 
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every tick, a test of whether the recent scores are distributed as the baseline's."""
+    return score_shift.score_drift(Dataset(spark, data_dir).read(PREDICTIONS), _SETTINGS)
+
+
+def score_shift_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms, skills and categories behind each day's change in the model's mean log-odds."""
+    data = Dataset(spark, data_dir)
+    drivers = score_shift.shift_drivers(data.read(PREDICTIONS), data.model())
+    # A loaded model also has the listed skills that were saved without a coefficient.
+    saved = data.read(MODEL_FEATURES).where(F.col("model_version") == SERVING_VERSION)
+    return drivers.join(saved, ["block", "feature"], "left_semi").select(*drivers.columns)
+
+
 def quality_drop_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of ticks with F1 below the baseline, as episodes to alert on."""
     data = Dataset(spark, data_dir)

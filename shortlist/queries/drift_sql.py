@@ -5,6 +5,7 @@ from shortlist.queries.shared_sql import (
     CALLS,
     CURRENT,
     DECODED_LOG,
+    FEATURE_VALUES,
     LOGGED_PAIRS,
     PROFILES,
     SCORES,
@@ -89,6 +90,75 @@ UNION ALL SELECT *, NULL FROM timely"""
 
 MONITOR_DRIFT = statement(*_DRIFT_INPUTS, _TIMELY, _DRIFT_ROWS)
 
+DATA_DRIFT = f"SELECT * FROM ({MONITOR_DRIFT}) WHERE feature_name IS NOT NULL"
+
+CONCEPT_DRIFT = statement(
+    CALLS,
+    _WINDOWS,
+    outcomes("counted", f"feedback_ts < {tick('prediction_ts')}"),
+    """
+recent_outcomes AS (
+    SELECT tick, predicted_probability AS score, actual_outcome AS outcome, feedback_id
+    FROM evaluated JOIN counted USING (id) WHERE recent
+)""",
+    measures("FROM recent_outcomes", "tick"),
+    """
+SELECT counts.*, accuracy, "precision", recall, f1, 0.47 - f1 AS f1_drop
+FROM (
+    SELECT tick, count(*) AS predictions, count(feedback_id) AS answered, count(outcome) AS labelled
+    FROM recent_outcomes GROUP BY tick
+) counts
+LEFT JOIN (FROM measures WHERE telling) USING (tick)""",
+)
+
+SCORE_DRIFT = statement(
+    _WINDOWS,
+    """
+gaps AS (
+    SELECT tick, recent, recent_rows, baseline_rows, predicted_probability AS score,
+        abs(sum(recent::INT) OVER up_to / recent_rows
+            - sum((NOT recent)::INT) OVER up_to / baseline_rows) AS gap
+    FROM evaluated JOIN prediction_logs USING (id)
+    WINDOW up_to AS (PARTITION BY tick ORDER BY predicted_probability)
+),
+distances AS (
+    SELECT tick, recent_rows, baseline_rows, avg(score) FILTER (recent) AS recent_mean,
+        avg(score) FILTER (NOT recent) AS baseline_mean, max(gap) AS ks_distance
+    FROM gaps GROUP BY ALL
+)""",
+    """
+SELECT * EXCLUDE (x), if(x < 0.1, 1, greatest(1e-12,
+    2 * list_sum([(k % 2 * 2 - 1) * exp(-2 * k * k * x * x) FOR k IN range(1, 100)]))) AS p_value
+FROM (
+    SELECT *, ks_distance * sqrt(recent_rows * baseline_rows / (recent_rows + baseline_rows)) AS x
+    FROM distances
+)""",
+)
+
+SCORE_SHIFT_DRIVERS = statement(
+    DECODED_LOG,
+    f"""
+pairs AS (SELECT id AS pair_id, {day("ts")} AS used_on, * FROM decoded WHERE payloads_readable),
+known AS (FROM model_features WHERE model_version = '2.0' AND block != 'intercept')""",
+    WORDS,
+    FEATURE_VALUES,
+    """
+daily AS (
+    SELECT used_on AS "day", lag(used_on) OVER (ORDER BY used_on) AS baseline_day, count(*) AS used
+    FROM pairs GROUP BY used_on
+),
+means AS (
+    SELECT used_on, block, feature, coefficient, sum(value) / any_value(used) AS mean
+    FROM feature_values JOIN pairs USING (pair_id) JOIN daily ON used_on = "day" GROUP BY ALL
+)""",
+    """
+SELECT "day", baseline_day, block, feature, sum(if(used_on = "day", mean, 0)) AS mean_value,
+    sum(if(used_on = "day", 0, mean)) AS baseline_mean,
+    coefficient * (mean_value - baseline_mean) AS contribution
+FROM daily JOIN means ON used_on IN ("day", baseline_day) WHERE baseline_day IS NOT NULL
+GROUP BY "day", baseline_day, block, feature, coefficient""",
+)
+
 DELAYED_LABEL_DRIFT = statement(
     *_DRIFT_INPUTS,
     _quality("timely", f"feedback_ts < {tick('prediction_ts')} + INTERVAL 60 MINUTE"),

@@ -8,6 +8,7 @@ from shortlist.domain import APPLICANT_CODE, JOB, JOB_CODE, LISTING_TITLE, STATU
 from shortlist.operators import exports as flat
 from shortlist.operators import pairs
 from shortlist.plans import prepare
+from shortlist.plans.refresh import PairTable
 from shortlist.queries.dataset import Dataset
 from shortlist.session import reusable, scratch_folder
 from shortlist.sources.inputs import APPLICANTS, PROSPECTS, TRAINING_PAIRS, VACANCIES
@@ -78,6 +79,17 @@ def prepare_training_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.read_prepared_pairs(spark, output)
 
 
+def refresh_training_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a pair table from each code's first entry, deliver the rest, and tell what changed.
+
+    Every pair that was stored before or after is 'inserted', 'updated', 'deleted' or 'kept'.
+    """
+    data, table = Dataset(spark, data_dir), PairTable(spark, scratch_folder(spark, "refresh"))
+    first, revisions = data.exports().first_and_later()
+    table.apply(first, data.words)
+    return table.with_unchanged(table.apply(revisions, data.words))
+
+
 def pair_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of each pair's candidacy, applicant and job, less the personal and clerical."""
     return pairs.pair_details(Dataset(spark, data_dir).exports())

@@ -8,6 +8,7 @@ from shortlist.queries.shared_sql import (
     PROFILES,
     applicant_field,
     job_field,
+    json_object,
     statement,
 )
 
@@ -96,6 +97,32 @@ LEFT JOIN job_profiles USING (codigo_vaga)
 WHERE NOT excluded""",
 )
 
+
+def _earliest(export: str, code: str) -> str:
+    return f"""
+{export} AS (
+    SELECT * FROM main.{export} WHERE {json_object("record_json")} IS NOT NULL
+    QUALIFY entry_no = min(entry_no) OVER (PARTITION BY {code})
+)"""
+
+
+_FIRST_PAIRS = statement(
+    _earliest("applicants", "codigo_profissional"),
+    _earliest("vacancies", "codigo_vaga"),
+    _earliest("prospects", "codigo_vaga"),
+    f"FROM ({PREPARE_TRAINING_PAIRS})",
+)
+_PAIR_VALUES = (*_PAIR_TEXTS, "contratado")
+_DIFFERING = ", ".join(f"if(b.{name} != a.{name}, '{name}', NULL)" for name in sorted(_PAIR_VALUES))
+
+REFRESH_TRAINING_PAIRS = f"""
+SELECT coalesce(a.pair_id, b.pair_id) AS pair_id,
+    CASE WHEN b.pair_id IS NULL THEN 'inserted' WHEN a.pair_id IS NULL THEN 'deleted'
+        WHEN b != a THEN 'updated' ELSE 'kept' END AS action,
+    concat_ws(',', {_DIFFERING}) AS changed_columns,
+    {", ".join(f"coalesce(a.{name}, b.{name}) AS {name}" for name in _PAIR_VALUES)}
+FROM ({_FIRST_PAIRS}) b FULL JOIN ({PREPARE_TRAINING_PAIRS}) a ON a.pair_id = b.pair_id"""
+
 PAIR_CSV_ROUND_TRIP = f"""
 SELECT pair_id,
     nullif(nullif(nullif(COLUMNS(* EXCLUDE (pair_id, contratado)), ''), 'NA'), 'None'),

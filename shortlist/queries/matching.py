@@ -10,8 +10,8 @@ from shortlist.operators import matching
 from shortlist.operators.exports import current_codes
 from shortlist.operators.joins import lookup
 from shortlist.operators.requests import check_requests, valid_requests
+from shortlist.plans import recommend
 from shortlist.plans.backfill import Backfill
-from shortlist.plans.recommend import recommend_for_all_jobs
 from shortlist.queries.dataset import Dataset
 from shortlist.session import scratch_folder
 from shortlist.sources.inputs import REQUESTS
@@ -59,7 +59,16 @@ def selection_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_candidates_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return, for every job, the ten best of all applicants not yet hired for it."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark, "recommendations")
-    return recommend_for_all_jobs(data.exports(), data.model(), data.words, output).read()
+    return recommend.recommend_for_all_jobs(data.exports(), data.model(), data.words, output).read()
+
+
+def assign_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return one proposed applicant per job, best matches first and nobody twice.
+
+    A job whose applicants all went to other jobs has nulls.
+    """
+    data, output = Dataset(spark, data_dir), scratch_folder(spark, "proposals")
+    return recommend.assign_applicants(data.exports(), data.model(), output).read()
 
 
 def skill_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,12 @@ from shortlist.sources.inputs import FEEDBACK, MODEL_FEATURES, PREDICTIONS, REQU
 from shortlist.sources.model_store import ModelStore
 from shortlist.sources.prediction_log import PredictionLog
 from shortlist.streaming import runner, serving
+from shortlist.streaming.concept_drift import ConceptDriftMonitor
+from shortlist.streaming.data_drift import DataDriftMonitor
 from shortlist.streaming.drift import FrozenDriftMonitor, RevisingDriftMonitor
 from shortlist.streaming.quality import SettledQualityMonitor
-from shortlist.streaming.replay import Inbox, replay
-from shortlist.streaming.telemetry import GaugeMonitor, ServiceMetricsMonitor
+from shortlist.streaming.replay import Inbox, deliveries, replay
+from shortlist.streaming.telemetry import GaugeMonitor, ServiceMetricsMonitor, TotalsMonitor
 
 # The version that served before the current one, and when it was replaced.
 RETIRED_VERSION = "1.0"
@@ -79,6 +81,24 @@ def stream_frozen_drift_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.metrics.read()
 
 
+def stream_data_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data drift that a watermarked stream emits, with its late rows and open ticks settled."""
+    data, output = Dataset(spark, data_dir), scratch_folder(spark, "drift")
+    for (log,) in deliveries(data.read(PREDICTIONS)):
+        DataDriftMonitor(spark, log.path, output).start().awaitTermination()
+    return DataDriftMonitor(spark, data.path(PREDICTIONS), output).settled()
+
+
+def stream_concept_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tick's quality after joining the streams of predictions and of feedback in time."""
+    data, output = Dataset(spark, data_dir), scratch_folder(spark, "quality")
+    for log, calls in deliveries(data.read(PREDICTIONS), data.read(FEEDBACK)):
+        ConceptDriftMonitor(spark, log.path, calls.path, output).start().awaitTermination()
+    monitor = ConceptDriftMonitor(spark, data.path(PREDICTIONS), data.path(FEEDBACK), output)
+    monitor.flush()
+    return monitor.ticks.read()
+
+
 def stream_settled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly model quality after predictions and feedback have come in as two streams."""
     data = Dataset(spark, data_dir)
@@ -94,6 +114,13 @@ def stream_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.minutes.read().drop("server_errors", "durations", "seconds")
 
 
+def stream_metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instance's lifetime counters and cumulative histograms after streaming all telemetry."""
+    monitor = TotalsMonitor(spark, scratch_folder(spark, "totals"))
+    replay(monitor.start, Dataset(spark, data_dir).read(TELEMETRY))
+    return monitor.totals()
+
+
 def stream_latest_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instance's current gauges after streaming all telemetry."""
     monitor = GaugeMonitor(spark, scratch_folder(spark, "gauges"))

@@ -1,5 +1,6 @@
 """What the streaming jobs end up with, in DuckDB SQL, where no batch query states it already."""
 
+from shortlist.functions.histogram import BOUNDS
 from shortlist.queries.scoring_sql import REQUESTED_PAIRS
 from shortlist.queries.shared_sql import SCORES, bucket, ratio, statement
 from shortlist.queries.telemetry_sql import EVENTS
@@ -26,6 +27,19 @@ WHERE request OR metric = 'http_request_duration_seconds' AND value IS NOT NULL
 GROUP BY 1, 2, 3""",
 )
 
+METRIC_TOTALS = statement(
+    EVENTS,
+    f"""
+SELECT service, instance_name, kind, metric, method, endpoint, status_code, le,
+    count(*) FILTER (kind = 'counter' OR value <= TRY_CAST(le AS DOUBLE) OR le = '+Inf') AS events,
+    sum(value) FILTER (kind = 'histogram') AS total_sum
+FROM (
+    SELECT *, unnest(if(kind = 'counter', [''], {[*map(str, BOUNDS), "+Inf"]})) AS le
+    FROM distinct_events WHERE kind = 'counter' OR kind = 'histogram' AND value IS NOT NULL
+)
+GROUP BY ALL""",
+)
+
 CURRENT_GAUGES = statement(
     EVENTS,
     """

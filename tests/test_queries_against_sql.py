@@ -41,6 +41,9 @@ STREAM_STATEMENTS = {
     "stream_model_rollover": streams_sql.MODEL_ROLLOVER,
     "stream_apply_feedback": log_sql.APPLY_FEEDBACK,
     "stream_monitor_drift": drift_sql.MONITOR_DRIFT,
+    "stream_data_drift": drift_sql.DATA_DRIFT,
+    "stream_concept_drift": drift_sql.CONCEPT_DRIFT,
+    "stream_metric_totals": streams_sql.METRIC_TOTALS,
     "stream_settled_quality": evaluation_sql.SETTLED_QUALITY,
     "stream_service_metrics": streams_sql.SERVICE_METRICS,
     "stream_latest_gauges": streams_sql.CURRENT_GAUGES,
