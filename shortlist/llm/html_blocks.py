@@ -1,9 +1,11 @@
 """Read a web page as a list of text blocks, each with its path of tags from the root."""
 
+import functools
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from enum import Enum
+from html import unescape
 
 # HTML elements by how they affect text.
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param"}
@@ -26,19 +28,45 @@ _ENDED_BY = {
     "tr": {"tr"},
     "p": _BLOCKS,
 }
-# Words by which a class, id or role declares that an element is not part of the article.
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)"
-    r"(ads?|advert[a-z]*|alert(dialog)?|banner|breadcrumbs?|comments?|complementary|consent"
-    r"|contentinfo|cookies?|copyright|dialog|footer|masthead|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notice|pagination|popup|promo|related|replies|reply|share|sidebar|social"
-    r"|sponsor(ed)?|subscribe|widget)(?![a-z])"
+# Words in a class, id or role that name reader comments, other page furniture, and mere layout.
+_THREAD_WORD = re.compile("comm?ent(s|i|aires?|[aá]rios?)?|disqus|kommentare?|replies|reply")
+_FURNITURE_WORD = re.compile(
+    "ads?|advert[a-z]*|alert(dialog)?|banner|breadcrumbs?|complementary|consent|contentinfo"
+    "|cookies?|copyright|dialog|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice"
+    "|pagination|popup|promo|related|share|sidebar|social|sponsor(ed)?|subscribe|widget"
+)
+_LAYOUT_WORD = re.compile(
+    "area|articles?|bar|block|body|bottom|box|buttons?|container|content|form|inner|items?|layout"
+    "|left|links|list|main|page|panel|posts?|primary|reader|right|section|signup|site|slot|text"
+    "|thread|top|unit|user|wrap(per)?"
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 # Eight digits already name no character, and Python refuses to convert thousands.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
+# Each branch takes all that it has looked at, even if the page ends first, so the time is linear.
+_MARKUP = re.compile(
+    r"""<(?P<ends>/?)(?P<tag>[a-zA-Z][^\s/>]*+)"""
+    r"""(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?P<closed>>?)"""
+    r"""|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_END_OF_CODE = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("script", "style")}
+
+_FEWEST_COMMENTS = 3
+_LONGEST_BYLINE = 60
+
+
+class Doubt(float, Enum):
+    """What an element's text counts for, going by its tag, its names or its shape."""
+
+    NONE = 1.0
+    NAMED_IN_PASSING = 0.8
+    FURNITURE = 0.1
+    THREAD = 0.01
+
 
 @dataclass(eq=False)
 class TagPath:
@@ -50,6 +78,14 @@ class TagPath:
 
     tag: str
     parent: "TagPath | None" = field(default=None, repr=False)
+    doubt: Doubt = Doubt.NONE
+
+    def lineage(self) -> list["TagPath"]:
+        """This path and all that it extends, from the inside out."""
+        around = [self]
+        while around[-1].parent:
+            around.append(around[-1].parent)
+        return around
 
 
 @dataclass(eq=False)
@@ -58,9 +94,9 @@ class _Element:
     parent: "_Element | None" = field(repr=False)
     path: TagPath
     path_for_children: TagPath
-    is_furniture: bool = False
-    chars: int = 0
-    holds_title: bool = False
+    is_unseen: bool = False
+    blocks: int = 0
+    first_block: int | None = None
 
 
 @dataclass(frozen=True)
@@ -72,66 +108,110 @@ class Block:
     is_link: bool
 
 
-def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
-    """The visible blocks that are not declared to be furniture, and all paths, parents first.
+def read_blocks(html: str, use_names: bool = True) -> tuple[list[Block], list[TagPath]]:
+    """All blocks of text, and all paths, parents first.
 
-    Unclosed and stray tags are tolerated, and nesting may be of any depth.
+    Unclosed and stray tags are tolerated, and nesting may be of any depth. Without ``use_names``,
+    no class, id or role casts doubt on a path.
     """
-    reader = _BlockReader()
-    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
-    reader.close()
-    root, *elements = reader.elements
-    for element in reversed(elements):
-        element.parent.chars += element.chars
-        element.parent.holds_title |= element.holds_title
-    for element in elements:
-        # Some sites wrap a whole page in a form, or in a layout that is named after its sidebar.
-        is_large = 2 * element.chars > root.chars and element.tag != "header"
-        if element.holds_title and (is_large or element.tag in ("article", "main")):
-            element.is_furniture = False
-        element.is_furniture |= element.parent.is_furniture
+    reader = _BlockReader(use_names)
+    reader.read(_LONG_REFERENCE.sub(r"&#\1", html))
     blocks = []
     for runs in reader.runs:
-        own = [run for run in runs if not run[1].is_furniture]
-        if text := " ".join("".join(data for data, _, _ in own).split()):
-            linked = sum(len(data.strip()) for data, _, in_link in own if in_link)
-            blocks.append(Block(text, own[0][1].path, is_link=linked > 0.6 * len(text)))
-    return blocks, [root.path, *reader.paths.values()]
-
-
-class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__()
+        if text := " ".join("".join(data for data, _, _ in runs).split()):
+            element = around = runs[0][1]
+            element.blocks += 1
+            while around and around.first_block is None:
+                around.first_block, around = len(blocks), around.parent
+            linked = sum(len(data.strip()) for data, _, in_link in runs if in_link)
+            blocks.append(Block(text, element.path, is_link=linked > 0.6 * len(text)))
+    paths = [reader.elements[0].path, *reader.paths.values()]
+    _doubt_threads(reader.elements, blocks, paths)
+    return blocks, paths
+
+
+def _doubt_threads(elements: list[_Element], blocks: list[Block], paths: list[TagPath]) -> None:
+    """Find comments by shape: equal boxes that each open with a byline, after the title's box."""
+    titles = [at for at, block in enumerate(blocks) if block.path.tag == "h1"]
+    with_a_title = {blocks[at].path.parent for at in titles}
+    for path in paths:
+        if path.parent in with_a_title or path.tag == "article":
+            with_a_title.add(path)
+
+    siblings = defaultdict(list)
+    for box in reversed(elements[1:]):
+        box.parent.blocks += box.blocks
+        if titles and box.blocks > 1 and box.first_block > titles[0] + 1:
+            opening = blocks[box.first_block]
+            if len(opening.text) <= _LONGEST_BYLINE and opening.path.tag not in HEADINGS:
+                siblings[box.parent, box.path].append(box)
+    for (_, path), boxes in siblings.items():
+        is_box = path.tag == boxes[0].tag and path.tag in ("article", "div", "li")
+        if is_box and len(boxes) >= _FEWEST_COMMENTS and path.parent not in with_a_title:
+            for box in boxes:
+                box.path.doubt = box.path_for_children.doubt = Doubt.THREAD
+
+
+@functools.lru_cache(maxsize=4096)
+def _doubt_by_name(name: str) -> Doubt:
+    """A name such as 'related-posts' declares furniture, while 'related-work' has it in passing."""
+    words = re.findall(r"[^\W\d_]+", _CAMEL_HUMP.sub("-", name).lower())
+    telling = [word for word in words if not _LAYOUT_WORD.fullmatch(word)]
+    threads = sum(1 for word in telling if _THREAD_WORD.fullmatch(word))
+    listed = threads + sum(1 for word in telling if _FURNITURE_WORD.fullmatch(word))
+    if listed < len(telling) or not listed:
+        return Doubt.NAMED_IN_PASSING if listed else Doubt.NONE
+    return Doubt.THREAD if threads else Doubt.FURNITURE
+
+
+class _BlockReader:
+    def __init__(self, use_names: bool) -> None:
         root = TagPath("")
         self.elements = [_Element("", None, root, root)]
-        self.paths: dict[tuple[TagPath, str, str | int], TagPath] = {}
+        self.paths: dict[tuple[TagPath, str, str | int, Doubt], TagPath] = {}
         # For each block, its pieces of text with their elements and whether they are in a link.
         self.runs: list[list[tuple[str, _Element, bool]]] = [[]]
+        self._use_names = use_names
         self._open = self.elements[0]
         self._open_tags = Counter()
-        self._unseen = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        """Go through a whole page. A tag that is never closed is taken for text."""
+        at = 0
+        while (markup := _MARKUP.search(html, at)) and markup["closed"] != "":
+            self._text(html[at : markup.start()])
+            at, tag = markup.end(), (markup["tag"] or "").lower()
+            if tag and not markup["ends"]:
+                self._start(tag, markup["attributes"])
+            if tag and (markup["ends"] or markup["attributes"][-2:] in ("/", " /", '"/', "'/")):
+                self._end(tag)
+            elif tag in _END_OF_CODE:
+                at = _END_OF_CODE[tag].search(html, at).start()
+        self._text(html[at:])
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or tag == "br":
             self.runs.append([])
         while tag in _ENDED_BY.get(self._open.path.tag, ()):
-            self.handle_endtag(self._open.path.tag)
+            self._end(self._open.path.tag)
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        named = {name: value or "" for name, value in attrs}
+        named = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        is_hidden = bool("hidden" in named or _HIDING_STYLE.search(named.get("style", "")))
         path, onward = self._open.path, self._open.path_for_children
         if tag in _BLOCKS:
+            # A script may reveal a hidden block, and some sites hide their whole page until then.
+            doubt = Doubt.FURNITURE if is_hidden else self._doubt(tag, named)
             name = named.get("class") or named.get("id", "") if tag in CONTAINERS else ""
-            path = onward = self._step(tag, name)
+            path = onward = self._step(tag, name, doubt)
             if tag in ("div", "td") and not name:
-                onward = self._step(tag, len(self.elements))
-        self._open = _Element(tag, self._open, path, onward, self._is_furniture(tag, named))
-        self._open.holds_title = tag in ("h1", "main")
+                onward = self._step(tag, len(self.elements), doubt)
+        is_unseen = self._open.is_unseen or tag in _UNSEEN or (is_hidden and tag not in _BLOCKS)
+        self._open = _Element(tag, self._open, path, onward, is_unseen)
         self.elements.append(self._open)
         self._open_tags[tag] += 1
-        self._unseen += tag in _UNSEEN
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.runs.append([])
         # The end of an inline element does not end a block that was opened inside it.
@@ -141,26 +221,21 @@ class _BlockReader(HTMLParser):
             if self._open.tag in _BLOCKS and not may_end_blocks:
                 break
             self._open_tags[self._open.tag] -= 1
-            self._unseen -= self._open.tag in _UNSEEN
             self._open = self._open.parent
 
-    def handle_data(self, data: str) -> None:
-        if not self._unseen:
-            self.runs[-1].append((data, self._open, self._open_tags["a"] > 0))
-            self._open.chars += len(data.strip())
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Take ``<![...>`` for a comment, as browsers do, where the base class may fail."""
-        return self.parse_bogus_comment(start, report)
+    def _text(self, data: str) -> None:
+        if data and not self._open.is_unseen:
+            self.runs[-1].append((unescape(data), self._open, self._open_tags["a"] > 0))
 
-    def _step(self, tag: str, name: str | int) -> TagPath:
+    def _step(self, tag: str, name: str | int, doubt: Doubt) -> TagPath:
         parent = self._open.path_for_children
-        return self.paths.setdefault((parent, tag, name), TagPath(tag, parent))
-
-    def _is_furniture(self, tag: str, named: dict[str, str]) -> bool:
-        if tag in _FURNITURE or "hidden" in named or _HIDING_STYLE.search(named.get("style", "")):
-            return True
-        if tag == "header" and not (self._open_tags["article"] or self._open_tags["main"]):
-            return True
-        names = " ".join(named[key] for key in ("class", "id", "role") if key in named)
-        return bool(names and _FURNITURE_NAME.search(_CAMEL_HUMP.sub("-", names).lower()))
+        return self.paths.setdefault((parent, tag, name, doubt), TagPath(tag, parent, doubt))
+
+    def _doubt(self, tag: str, named: dict[str, str]) -> Doubt:
+        in_content = self._open_tags["article"] or self._open_tags["main"]
+        is_furniture = tag in _FURNITURE or (tag == "header" and not in_content)
+        doubts = [Doubt.FURNITURE] if is_furniture else []
+        if self._use_names and tag not in HEADINGS:
+            names = " ".join(named.get(key, "") for key in ("class", "id", "role")).split()
+            doubts += map(_doubt_by_name, names)
+        return min(doubts, default=Doubt.NONE)

@@ -3,6 +3,9 @@
 An article's blocks share a few tag paths, which carry much text and much punctuation per block.
 Both features are gathered per path, smoothed over neighbouring paths and fused, and the paths above
 a threshold are the content (after Wu and others, "Web News Extraction via Path Ratios", 2013).
+
+Tags and names such as ``aside`` or ``comments`` remove nothing. They lower the weight of a path's
+text, and they are not believed of a wrapper around the page or around its best path.
 """
 
 import math
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.llm.columns import with_fields
-from shortlist.llm.html_blocks import CONTAINERS, HEADINGS, Block, TagPath, read_blocks
+from shortlist.llm.html_blocks import CONTAINERS, HEADINGS, Block, Doubt, TagPath, read_blocks
 from shortlist.llm.tasks import as_list, over_texts
 
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
@@ -25,6 +28,8 @@ _OUTWARD = 0.55
 _OUTSIDE_DECLARED = 0.1
 _OUTSIDE_LIKELY = 0.45
 _FAIR_SHARE = 0.2
+# The score of a short sentence. A page of mere furniture stays below it, and has no content.
+_LEAST_DESPITE_DOUBT = 50
 
 _ByPath = dict[TagPath, float]
 
@@ -33,8 +38,9 @@ def with_main_text(pages: DataFrame, threshold: float = 0.25) -> DataFrame:
     """Add or replace ``text``: the blocks of the article in each whole ``html``, one to a line.
 
     Character references are decoded, and white space within a block becomes one space. A page that
-    is null, empty or without content gives ''. Broken markup is tolerated. Every row gets its
-    result, without a shuffle. ``threshold`` is a share of the score of the page's best path.
+    is null, empty or without content gives ''. Broken markup is tolerated, and the time is linear
+    in a page's length. Every row gets its result, without a shuffle, so an empty table gives none.
+    ``threshold`` is a share of the score of the page's best path.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
@@ -43,37 +49,86 @@ def with_main_text(pages: DataFrame, threshold: float = 0.25) -> DataFrame:
     return with_fields(pages, F.struct(over_texts(extract, "html", "string").alias("text")))
 
 
-def main_text(html: str, threshold: float = 0.25) -> str:
+def main_text(html: str, threshold: float = 0.25, use_names: bool = True) -> str:
     """The article of one page."""
-    blocks, paths = read_blocks(html)
-    features = _path_features(blocks, _weights(blocks, paths))
-    lengths, marks = (_smoothed(feature, paths) for feature in features)
-    scores = {path: lengths[path] * marks[path] for path in paths}
+    blocks, paths = read_blocks(html, use_names)
+    if not _title(blocks, _trust(paths)):
+        _believe_wrappers(blocks, paths)
+    scores = path_scores(blocks, paths)
+    best = max(reversed(paths), key=lambda path: scores[path])
+    if doubted := [path for path in best.lineage() if path.doubt < Doubt.NONE and scores[best]]:
+        for path in doubted:
+            path.doubt = Doubt.NONE
+        scores = path_scores(blocks, paths)
+
     least = threshold * max(scores.values())
     chosen = [at for at, b in enumerate(blocks) if scores[b.path] >= least > 0 and not _is_menu(b)]
     # A title often stands just outside the container of its article.
     first = min(chosen, default=0)
-    if first and blocks[first - 1].path.tag == "h1" != blocks[first].path.tag:
+    if first and blocks[first].path.tag != "h1" and _title([blocks[first - 1]], _trust(paths)):
         chosen.insert(0, first - 1)
     return "\n".join(blocks[at].text for at in chosen)
 
 
-def _weights(blocks: list[Block], paths: list[TagPath]) -> _ByPath:
-    """Discount the paths outside the part of the page that the title belongs to.
+def path_scores(blocks: list[Block], paths: list[TagPath]) -> _ByPath:
+    """The product of each path's smoothed text and punctuation."""
+    trust = _trust(paths)
+    nearness = _nearness_to_title(blocks, paths, trust)
+    features = _path_features(blocks, {path: trust[path] * nearness[path] for path in paths})
+    lengths, marks = (_smoothed(feature, paths, trust) for feature in features)
+    scores = {path: lengths[path] * marks[path] for path in paths}
+    return {
+        path: score if trust[path] > Doubt.FURNITURE or score >= _LEAST_DESPITE_DOUBT else 0.0
+        for path, score in scores.items()
+    }
 
-    That is the ``article`` or ``main`` around it. Failing those it is, with less confidence, the
-    nearest element around it that holds a fair share of the page's prose.
-    """
-    prose = dict.fromkeys(paths, 0)
+
+def _trust(paths: list[TagPath]) -> _ByPath:
+    """The weight of the most doubtful step of each path."""
+    trust = {}
+    for path in paths:
+        trust[path] = min(trust.get(path.parent, 1.0), path.doubt.value)
+    return trust
+
+
+def _title(blocks: list[Block], trust: _ByPath) -> TagPath | None:
+    titles = (block.path for block in blocks if block.path.tag == "h1")
+    return next((path for path in titles if trust[path] > Doubt.FURNITURE), None)
+
+
+def _prose_within(blocks: list[Block], paths: list[TagPath], weights: _ByPath) -> _ByPath:
+    prose = dict.fromkeys(paths, 0.0)
     for block in blocks:
         if not block.is_link and block.path.tag not in HEADINGS:
-            prose[block.path] += len(block.text)
+            prose[block.path] += len(block.text) * weights[block.path]
     for path in reversed(paths[1:]):
         prose[path.parent] += prose[path]
+    return prose
+
+
+def _believe_wrappers(blocks: list[Block], paths: list[TagPath]) -> None:
+    """Some sites wrap a page in a form, or in a layout that is named after its sidebar.
+
+    Such a wrapper holds a main heading, and most of the prose that is no comment.
+    """
+    counted = {path: float(trust > Doubt.THREAD) for path, trust in _trust(paths).items()}
+    prose = _prose_within(blocks, paths, counted)
+    headed = {block.path for block in blocks if block.path.tag in ("h1", "h2")}
+    for path in reversed(paths):
+        if path in headed:
+            headed.add(path.parent)
+            if 2 * prose[path] > prose[paths[0]]:
+                path.doubt = Doubt.NONE
 
-    around = [next((block.path for block in blocks if block.path.tag == "h1"), paths[0])]
-    while around[-1].parent:
-        around.append(around[-1].parent)
+
+def _nearness_to_title(blocks: list[Block], paths: list[TagPath], trust: _ByPath) -> _ByPath:
+    """Discount the paths outside the part of the page that the title belongs to.
+
+    That is the ``article`` or ``main`` around it. Failing those it is, with less confidence, the
+    nearest element around it that holds a fair share of the page's prose.
+    """
+    prose = _prose_within(blocks, paths, trust)
+    around = (_title(blocks, trust) or paths[0]).lineage()
     declared = [(path, _OUTSIDE_DECLARED) for path in around if path.tag in ("article", "main")]
     fair = _FAIR_SHARE * prose[paths[0]]
     likely = [(path, _OUTSIDE_LIKELY) for path in around if prose[path] >= fair]
@@ -103,11 +158,12 @@ def _path_features(blocks: list[Block], weights: _ByPath) -> tuple[_ByPath, _ByP
     return lengths, marks
 
 
-def _smoothed(feature: _ByPath, paths: list[TagPath]) -> _ByPath:
+def _smoothed(feature: _ByPath, paths: list[TagPath], trust: _ByPath) -> _ByPath:
     """Let each path take the best value near it, which fades at the edge of every container.
 
     So headings, lists and quotations share the fate of the paragraphs beside them. Nothing fades
     within an ``article`` element, and nothing passes between the containers of the page's body.
+    Furniture takes only its weight's share from around it.
     """
     values = {path: feature.get(path, 0.0) for path in paths}
     root, *others = paths
@@ -123,7 +179,10 @@ def _smoothed(feature: _ByPath, paths: list[TagPath]) -> _ByPath:
     for path in reversed(others):
         values[path.parent] = max(values[path.parent], values[path] * passed(path, _OUTWARD))
     for path in others:
-        values[path] = max(values[path], values[path.parent] * passed(path, _INWARD))
+        inherited = values[path.parent] * passed(path, _INWARD)
+        if trust[path] <= Doubt.FURNITURE:
+            inherited *= trust[path] / trust[path.parent]
+        values[path] = max(values[path], inherited)
     return values
 
 

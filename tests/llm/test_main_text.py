@@ -1,5 +1,9 @@
 """Article extraction from pages that are made up for the tests."""
 
+import random
+import time
+
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,6 +44,17 @@ LAYOUTS = {
         <tr><td>{ASIDE}</table>""",
     "line breaks": f"<div><b>Title</b><br>{'<br><br>'.join(STORY)}</div><p>{ASIDE}",
     "wrapped": f"<form><div class=sidebar-layout><h1>Title</h1>{BODY}</div></form><p>{ASIDE}",
+    "telling ids": f"""<article><h1 id=market-share>Title</h1><p>{STORY[0]}<p>{STORY[1]}
+        <section id=related-work><p>{STORY[2]}</section><div id=social-impact>{STORY[3]}</div>""",
+    "page builder": f"<h1>Title</h1><div class=elementor-widget-container>{BODY}</div>",
+    "plain widget": f"<div><h1>Title</h1><div class=widget>{BODY}</div></div><div>{ASIDE}</div>",
+    "sidebar wrap": f"""<header><h1>Site</h1></header><div class=content-sidebar-wrap><h2>Title</h2>
+        {BODY}<div class=sidebar>{ASIDE}</div></div><p>{ASIDE}""",
+    "page-wide form": f"<form><h2>Title</h2>{BODY}<footer>{ASIDE}</footer></form>{LONG_COMMENTS}",
+    "hosted thread": f"<div><h1>Title</h1>{BODY}<div id=disqus_thread>{BODY}</div></div>",
+    "foreign thread": f"<div><h1>Title</h1>{BODY}</div><div class=comentarios>{BODY * 50}</div>",
+    "thread by shape": f"""<div><h1>Title</h1>{BODY}</div>
+        <div>{f"<div><b>Ann</b><p>{prose(9, 300)}</div>" * 20}</div>""",
     "unclosed": f"<title>Site</title><article><h1>Title</h1><p><b>{'<p>'.join(STORY)}",
 }
 
@@ -57,6 +72,44 @@ def test_small_parts_of_an_article_stay_and_intruders_go():
     assert main_text(html).split("\n") == STORY + small
 
 
+def test_names_on_headings_and_inline_elements_mean_nothing():
+    html = f"<h1>T</h1>{BODY}<h2 id=share>Share</h2><pre>x = 1 <span class=comment># one</span>"
+    assert main_text(html).split("\n") == ["T", *STORY, "Share", "x = 1 # one"]
+
+
+def test_a_page_of_mere_furniture_has_no_text():
+    html = f"<header><h1>Site</h1></header><div class=ad>{ASIDE}</div><footer>{ASIDE}"
+    assert main_text(html) == ""
+
+
+def test_the_ratios_alone_choose_between_plain_boxes():
+    draw = random.Random(1)
+    for _ in range(200):
+        boxes = [
+            [" ".join(prose(draw.random(), draw.randint(3, 80)).split()) for _ in range(paragraphs)]
+            for paragraphs in draw.choices(range(1, 6), k=5)
+        ]
+        texts = ["".join(box) for box in boxes]
+        marks = [text.count(".") + text.count(",") + len(text) / 100 for text in texts]
+        scores = [len(text) * count / len(box) for text, count, box in zip(texts, marks, boxes)]
+        kept = [box for box, score in zip(boxes, scores) if score >= max(scores) / 4]
+        html = "".join(f"<div><p>{'<p>'.join(box)}</div>" for box in boxes)
+        assert main_text(html).split("\n") == sum(kept, [])
+
+
+def test_sample_pages_come_out_alike_without_the_list_of_names(larger_sample_dir):
+    htmls = pq.read_table(f"{larger_sample_dir}/pages.parquet")["html"].to_pylist()
+    alike = [main_text(html) == main_text(html, use_names=False) for html in htmls]
+    assert sum(alike) >= 0.99 * len(alike)
+
+
+@pytest.mark.parametrize("scrap", ["a<b ", "<!-- >", '<a b="x>" ', "<a b='", "<script>"])
+def test_a_megabyte_of_unfinished_markup_is_read_in_linear_time(scrap):
+    started = time.process_time()
+    assert main_text(BODY + scrap * (1_000_000 // len(scrap)))
+    assert time.process_time() - started < 10
+
+
 def test_references_are_decoded_once_and_white_space_is_folded():
     html = "<p>\n a&amp;lt;&#x1F642;&eacute;\t<i>b</i>c&nbsp; 1 < 2 </p><p> </p>"
     assert main_text(html) == "a&lt;🙂é bc 1 < 2"
