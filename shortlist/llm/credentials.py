@@ -6,6 +6,7 @@ in the same *scope*, which is a paragraph.
 """
 
 import codecs
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -84,6 +85,15 @@ KINDS = (
 )
 STRONG_KINDS = tuple(kind.name for kind in KINDS if not kind.needs)
 
+# An 'assign' span stops at the first unusual character. The value that it begins goes on to the
+# closing quote, or else to the next white space.
+_WHOLE_VALUE = Kind(
+    "value",
+    "redacted",
+    KINDS[0].lead,
+    r"""(?=[A-Za-z0-9+/_.=-]{8})"""
+    r"""(?:(?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')[^'\n]++(?=')|\S++)""",
+)
 _SCOPE_BREAK = Kind("break", "break", "", r"\n[\x20\t\r]*+\n")
 _SPANS = "array<struct<kind:string,start:bigint,value_start:bigint,end:bigint>>"
 
@@ -95,23 +105,28 @@ def find_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
     name if it has one. Matches are leftmost, and do not overlap within a kind. A weak part needs
     its complement at most ``reach`` code points away.
 
-    A null or empty text has no spans. Every row gets the spans of its own text, even if its id is
-    null or repeated. Other columns are ignored, and no text is shuffled.
+    A null or empty text has no spans. Every row gets the spans of its own whole text, however long,
+    even if its id is null or repeated. Other columns are ignored, no text is shuffled, and an empty
+    table gives no rows.
     """
     rows = documents.select("doc_id", _row_key().alias("row"))
     secrets = F.coalesce("secrets", F.array().cast(_SPANS)).alias("secrets")
-    return rows.join(_spans_by_row(documents, reach), "row", "left").select("doc_id", secrets)
+    spans = _spans_by_row(documents, reach, KINDS)
+    return rows.join(spans, "row", "left").select("doc_id", secrets)
 
 
 def redact_secrets(documents: DataFrame, reach: int = 200, length: str | None = None) -> DataFrame:
     """Put ``REDACTED`` in place of the value of each span that ``find_secrets`` reports.
 
+    An assigned secret is blanked to the end of its value, and the host of a URL is left alone.
     Values that overlap or touch become one mark. All rows stay, and so do null texts and all other
     columns, except that the one named by ``length`` follows a changed text. Only texts with a
     strong match, a secret or an identifier are shuffled.
     """
     row, secrets = unused_name(documents, "row"), unused_name(documents, "secrets")
-    spans = _spans_by_row(documents, reach).toDF(row, secrets)
+    private = F.filter("secrets", lambda span: span["kind"] != "url").alias(secrets)
+    spans = _spans_by_row(documents, reach, (*KINDS, _WHOLE_VALUE))
+    spans = spans.select(F.col("row").alias(row), private)
     suspects = documents.where(_is_suspect()).join(spans, _row_key() == F.col(row), "left")
     text = F.when(F.col(secrets).isNull(), F.col("text")).otherwise(_without(F.col(secrets)))
     redacted = suspects.withColumn("text", text)
@@ -138,8 +153,8 @@ def _is_suspect() -> Column:
     return suspect
 
 
-def _spans_by_row(documents: DataFrame, reach: int) -> DataFrame:
-    parts = materialize(_parts(documents.where(_is_suspect())))
+def _spans_by_row(documents: DataFrame, reach: int, kinds: Sequence[Kind]) -> DataFrame:
+    parts = materialize(_parts(documents.where(_is_suspect()), kinds))
     is_weak = F.size("needs") > 0
     span = F.struct("start", "place", "kind", "value_start", "end").alias("span")
     linked = _near_a_complement(parts.where(is_weak), parts, reach)
@@ -151,12 +166,12 @@ def _spans_by_row(documents: DataFrame, reach: int) -> DataFrame:
     return reported.groupBy("row").agg(listed.cast(_SPANS).alias("secrets"))
 
 
-def _parts(documents: DataFrame) -> DataFrame:
+def _parts(documents: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """A row for each candidate, with its interval and the number of its scope."""
-    kinds = F.array(*[_matches(kind, place) for place, kind in enumerate([*KINDS, _SCOPE_BREAK])])
+    found = F.array(*[_matches(kind, place) for place, kind in enumerate([*kinds, _SCOPE_BREAK])])
     matches = (
         documents.select(_row_key().alias("row"), whole_text("text").alias("text"))
-        .select("row", F.inline(kinds))
+        .select("row", F.inline(found))
         .select("row", "place", "kind", "role", "needs", F.posexplode("matches"))
         .repartition("row")
         .distinct()

@@ -54,5 +54,11 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, planted_dir, tmp_
     assert rows_of(whole_run) == rows_of(tokens) and tokens.count() == docs.count()
 
 
+def test_secrets_are_blanked_whole_also_without_a_length_column(spark):
+    docs = frame(spark, "doc_id long, text string", [(1, "password=madeup12!TAIL#9 end")])
+    redacted = corpus_pipeline.redact_secrets(spark, docs, "")
+    assert rows_of(redacted) == [(1, "password=[SECRET] end")]
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).count() == 0

@@ -2,11 +2,12 @@
 
 import hashlib
 import random
+import re
 
 import pyarrow.parquet as pq
 
 from shortlist.llm import queries
-from shortlist.llm.credentials import STRONG_KINDS, find_secrets, redact_secrets
+from shortlist.llm.credentials import KINDS, STRONG_KINDS, find_secrets, redact_secrets
 from tests.helpers import executed_plan, frame, records_of, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, VERY_LONG, documents, with_clashing_columns
@@ -54,6 +55,34 @@ def test_strong_spans_equal_plain_python(spark):
     assert strong == list(map(brute_force.strong_spans, texts))
 
 
+def test_linking_equals_comparing_every_two_parts(spark):
+    def linked(text):
+        parts = [
+            (match.start(), place, match.end(), kind)
+            for place, kind in enumerate(KINDS)
+            for match in re.finditer(kind.pattern, text, re.ASCII)
+            if re.search(kind.check, match[1])
+        ]
+        claimed = [range(start, end) for start, _, end, kind in parts if kind.name != "opaque"]
+        parts = [p for p in parts if p[3].name != "opaque" or all(p[0] not in c for c in claimed)]
+        scope = {start: len(re.findall(r"\n *\n", text[:start])) for start, *_ in parts}
+
+        def roles_near(start, end):
+            near = [p for p in parts if start <= p[2] + 200 and p[0] - 200 <= end]
+            return {kind.role for other, _, _, kind in near if scope[other] == scope[start]}
+
+        return [
+            (kind.name, start, end)
+            for start, _, end, kind in sorted(parts)
+            if not kind.needs or roles_near(start, end) & set(kind.needs)
+        ]
+
+    draw = random.Random(1)
+    pieces = [ACCESS, OPAQUE, HEX, "user=ann", "pwd=x1!y", "host=db.test", "s://a:b@c", "\n\n"]
+    texts = [" ".join(draw.choices(pieces + ["é" * 95] * 6, k=20)) for _ in range(200)]
+    assert spans_of(spark, texts) == list(map(linked, texts))
+
+
 def test_a_text_that_is_dense_with_parts_loses_none(spark):
     text = f"é {ACCESS} {OPAQUE}\n" * 10_000
     assert len(spans_of(spark, [text])[0]) == 20_000
@@ -67,6 +96,10 @@ def test_redaction_keeps_all_else_and_runs_in_the_jvm(spark):
         (None, "user=ann pwd=x1!y", "user=[SECRET] pwd=[SECRET]"),
         (None, "user=ann pwd=x1!y", "user=[SECRET] pwd=[SECRET]"),
         (2, "user=ann", "user=ann"),
+        (5, "password=abcdefgh!TAIL#9 next", "password=[SECRET] next"),
+        (6, 'token=x,secret: "abcdefgh \\" tail", b', 'token=x,secret: "[SECRET]", b'),
+        (7, "token=abcdefgh\nsee https://docs.test/a", "token=[SECRET]\nsee https://docs.test/a"),
+        (8, "sql://ann:pw@db.test/x", "sql://[SECRET]@db.test/x"),
         (3, None, None),
         (4, "", ""),
     ]
