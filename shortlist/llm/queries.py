@@ -128,21 +128,22 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> tuple[TextCnn, DataFrame]:
-    """A model trained on a folder's labels, and the labels that are left to calibrate it with."""
+def toxicity_model(spark: SparkSession, folder: str) -> tuple[TextCnn, DataFrame, DataFrame]:
+    """A model trained on a folder's labels, the labels left over, and its out-of-fold scores."""
     learnable = read_table(spark, folder, "labels").where(~toxicity.is_held_out())
     training, calibration = toxicity.split_labels(learnable)
     documents = read_table(spark, folder, "documents")
-    return toxicity.train_toxicity_model(documents, training), calibration
+    model, out_of_fold = toxicity.train_toxicity_model(documents, training)
+    return model, calibration, out_of_fold
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's score, with its verdicts by the common threshold and by its language's."""
-    model, calibration = toxicity_model(spark, folder)
+    model, calibration, out_of_fold = toxicity_model(spark, folder)
     documents = spread(read_table(spark, folder, "documents"))
     scored = toxicity.with_toxicity_scores(documents, model).select("doc_id", "lang", "score")
     scored = materialize(scored)
-    thresholds = toxicity.calibrate_thresholds(scored, calibration)
+    thresholds = toxicity.calibrate_thresholds(scored, calibration, out_of_fold)
     return toxicity.with_toxicity_verdicts(scored, thresholds).select(
         "doc_id",
         toxicity.is_held_out().alias("held_out"),

@@ -30,7 +30,9 @@ def draw_from_each_class(labels: DataFrame, rows_per_class: int) -> DataFrame:
     return zeros.unionByName(ones)
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, most_labels: int) -> DataFrame:
+def labelled_texts(
+    documents: DataFrame, labels: DataFrame, most_labels: int, *keep: str
+) -> DataFrame:
     """The ``doc_id``, ``text`` and ``label`` of the documents that have one of a few labels."""
-    texts = documents.select("doc_id", "text").join(bounded(labels, most_labels), "doc_id")
+    texts = documents.select("doc_id", "text", *keep).join(bounded(labels, most_labels), "doc_id")
     return texts.withColumn("text", whole_text("text"))

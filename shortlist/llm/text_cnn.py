@@ -35,12 +35,18 @@ _FILTER_MASK = (
 )
 _WINDOWS_AT_ONCE = 8192
 _TEXTS_PER_STEP = 32
+_FEWEST_STEPS = 750
 _PRIOR_COUNT = 2.0
 _LEARNING_RATE = 0.02
 _EMBEDDING_RATE = 0.5
 _WEIGHT_DECAY = 1e-4
+# Without it, the embeddings of rare words learn the training texts by heart.
+_EMBEDDING_DECAY = 0.01
 _SKETCH_SIZE = 16
 
+# A text, its label 0 or 1, and any tags, which are no inputs.
+Example = tuple
+
 
 @dataclass
 class TextCnn:
@@ -56,9 +62,13 @@ class TextCnn:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of the positive class for each whole text."""
         words, hashes = _hashed(texts)
-        buckets = _buckets(hashes)
-        vectors = self._embed(buckets, self.leanings[buckets])
-        pooled, _ = self._pool(vectors, *_padded(words))
+        return self.coded_scores(_buckets(hashes), *_padded(words))
+
+    def coded_scores(
+        self, buckets: np.ndarray, codes: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """The same for texts whose words have been hashed already."""
+        pooled, _ = self._pool(self._embed(buckets, self.leanings[buckets]), codes, starts)
         return self._probabilities(pooled)
 
     def to_bytes(self) -> bytes:
@@ -127,16 +137,58 @@ class _Batch:
     labels: np.ndarray
     buckets: np.ndarray
     counts: np.ndarray
+    tags: tuple[tuple, ...]
     leanings: np.ndarray | None = None
 
 
-def train_text_cnn(examples: Iterable[tuple[str, int]], steps: int = 750, seed: int = 0) -> TextCnn:
-    """Fit the network to texts with 0 or 1 as labels, given in random order.
+@dataclass(frozen=True)
+class Training:
+    """Every text is visited at least ``epochs`` times, and those of a small sample more often.
+
+    A text whose word pairs have a Jaccard similarity of ``copy_similarity`` or more with those of
+    an earlier one of its class is a copy, and is skipped, as its every word would seem evidence.
+    None keeps them all.
+    """
+
+    epochs: int = 3
+    copy_similarity: float | None = 0.5
+    seed: int = 0
+
+
+def train_text_cnn(examples: Iterable[Example], training: Training = Training()) -> TextCnn:
+    """Fit the network to examples that are given in random order.
 
     Without both classes there is nothing to learn, and every text scores close to 0.
     """
-    batches = [_batch(*zip(*some)) for some in itertools.batched(_novel(examples), _TEXTS_PER_STEP)]
-    random = np.random.default_rng(seed)
+    return _fitted(_batches(examples, training), training, _FEWEST_STEPS)
+
+
+def train_and_cross_validate(
+    examples: Iterable[Example], training: Training = Training(), folds: int = 3
+) -> tuple[TextCnn, list[tuple]]:
+    """Also score each example by a network that was fitted without its fold.
+
+    The scored examples have the score in place of the text.
+    """
+    batches, scored = _batches(examples, training), []
+    for fold in range(folds):
+        others = [batch for number, batch in enumerate(batches) if number % folds != fold]
+        judge = _fitted(others, training, _FEWEST_STEPS // folds)
+        for batch in batches[fold::folds]:
+            scores = judge.coded_scores(batch.buckets, batch.codes, batch.starts)
+            scored += zip(scores.tolist(), batch.labels.tolist(), *batch.tags)
+    return _fitted(batches, training, _FEWEST_STEPS), scored
+
+
+def _batches(examples: Iterable[Example], training: Training) -> list[_Batch]:
+    if training.copy_similarity is not None:
+        examples = _without_copies(examples, training.copy_similarity)
+    return [_batch(*zip(*some)) for some in itertools.batched(examples, _TEXTS_PER_STEP)]
+
+
+def _fitted(batches: list[_Batch], training: Training, fewest_steps: int) -> TextCnn:
+    steps = max(training.epochs * len(batches), fewest_steps)
+    random = np.random.default_rng(training.seed)
     model = TextCnn(
         leanings=_fit_leanings(batches),
         embeddings=np.zeros((_LEARNED_BUCKETS, _LEARNED_SIZE), np.float32),
@@ -159,6 +211,7 @@ def train_text_cnn(examples: Iterable[tuple[str, int]], steps: int = 750, seed:
         moved = by_word.any(1)
         rows = batch.buckets[moved, 0] % _LEARNED_BUCKETS
         np.subtract.at(model.embeddings, rows, _EMBEDDING_RATE * by_word[moved])
+        model.embeddings *= 1 - _EMBEDDING_DECAY
     return model
 
 
@@ -191,25 +244,33 @@ def _padded(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return codes, words.bounds[:-1] + 2 * pad * np.arange(len(words.counts))
 
 
-def _novel(examples: Iterable[tuple[str, int]]) -> Iterator[tuple[str, int]]:
-    """Skip near copies of a class's earlier examples, whose every word would seem evidence."""
-    seen = {0: set(), 1: set()}
+def _without_copies(examples: Iterable[Example], similarity: float) -> Iterator[Example]:
+    """Texts that share one of their lowest hashes are candidates, and are then compared in full."""
+    kept, holder_of = [], {}
     for some in itertools.batched(examples, _TEXTS_PER_STEP):
-        words, hashes = _hashed(pa.array([text for text, _ in some]))
-        for (text, label), own in zip(some, np.split(hashes[0][words.codes], words.bounds[1:-1])):
-            sketch = set(np.unique(scramble(own[:-1]) + own[1:])[:_SKETCH_SIZE].tolist())
-            if len(sketch - seen[label]) >= 0.4 * len(sketch):
-                seen[label] |= sketch
-                yield text, label
+        words, hashes = _hashed(pa.array([text for text, *_ in some]))
+        for example, own in zip(some, np.split(hashes[0][words.codes], words.bounds[1:-1])):
+            pairs = np.unique((scramble(own[:-1]) + own[1:]).astype(np.uint32))
+            sketch = [(example[1], lowest) for lowest in pairs[:_SKETCH_SIZE].tolist()]
+            candidates = {holder_of[key] for key in sketch if key in holder_of}
+            if all(_jaccard(pairs, kept[number]) < similarity for number in candidates):
+                holder_of |= dict.fromkeys(sketch, len(kept))
+                kept.append(pairs)
+                yield example
+
+
+def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return shared / (len(one) + len(other) - shared)
 
 
-def _batch(texts: Iterable[str], labels: Iterable[int]) -> _Batch:
+def _batch(texts: Iterable[str], labels: Iterable[int], *tags: tuple) -> _Batch:
     words, hashes = _hashed(pa.array(texts))
     labels = np.array(labels)
     present = np.zeros((len(labels), len(words.distinct)), bool)
     present[words.owners(), words.codes] = True
     counts = np.stack([present[labels == label].sum(0, dtype=np.uint8) for label in (0, 1)])
-    return _Batch(*_padded(words), labels, _buckets(hashes), counts)
+    return _Batch(*_padded(words), labels, _buckets(hashes), counts, tags)
 
 
 def _fit_leanings(batches: list[_Batch]) -> np.ndarray:

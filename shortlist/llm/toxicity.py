@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 from shortlist.llm.columns import unused_name, with_fields
 from shortlist.llm.samples import draw_from_each_class, labelled_texts, usable_labels
 from shortlist.llm.tasks import PerWorker, over_texts
-from shortlist.llm.text_cnn import TextCnn, train_text_cnn
+from shortlist.llm.text_cnn import (
+    Example,
+    TextCnn,
+    Training,
+    train_and_cross_validate,
+    train_text_cnn,
+)
 from shortlist.operators.joins import bounded
 from shortlist.session import materialize
 
 DEFAULT_THRESHOLD = 0.3
 
-# One label in this many is never trained on, so even a small corpus has some to calibrate with.
-_CALIBRATION_SHARE = 10
+_SCORED = pa.struct({"score": pa.float64(), "label": pa.int32(), "lang": pa.string()})
 _THRESHOLD_STEPS = 100
 
 
@@ -33,42 +38,51 @@ def split_labels(
     Null and contradictory labels are ignored.
     """
     usable = usable_labels(labels, label)
-    trainable = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(_CALIBRATION_SHARE)) != 0)
-    training = materialize(draw_from_each_class(trainable, rows_per_class))
+    training = materialize(draw_from_each_class(usable, rows_per_class))
     return training, usable.join(bounded(training, 2 * rows_per_class), "doc_id", "left_anti")
 
 
 def train_toxicity_model(
-    documents: DataFrame, training: DataFrame, max_sample_chars: int = 40_000_000
-) -> TextCnn:
-    """Fit the network to the documents that the ``training`` labels of ``split_labels`` name.
+    documents: DataFrame,
+    labels: DataFrame,
+    max_sample_chars: int = 40_000_000,
+    training: Training = Training(),
+) -> tuple[TextCnn, DataFrame]:
+    """Fit the network to the documents that the training labels of ``split_labels`` name.
+
+    Also returns the out-of-fold ``score``, the ``label`` and the ``lang`` of each, for calibration.
 
     One task reads their whole texts in a fixed random order, passing over any that would take the
     total above ``max_sample_chars``. Without both classes, the model scores every text near 0.
     """
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int]]:
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[Example]:
         room = max_sample_chars
-        for batch in batches:
-            for text, label in zip(map(str, batch["text"]), batch["label"].to_pylist()):
-                if len(text) <= room:
-                    room -= len(text)
-                    yield text, label
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if len(row["text"]) <= room:
+                room -= len(row["text"])
+                yield row["text"], row["label"], row["lang"]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"weights": [train_text_cnn(examples(batches)).to_bytes()]})
+        model, scored = train_and_cross_validate(examples(batches), training)
+        out_of_fold = pa.array([scored], pa.list_(_SCORED))
+        yield pa.record_batch({"weights": [model.to_bytes()], "out_of_fold": out_of_fold})
 
-    sample = labelled_texts(documents, training, training.count())
-    once = sample.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    sample = labelled_texts(documents, labels, labels.count(), "lang")
+    once = sample.groupBy("doc_id", "label").agg(*[F.min(c).alias(c) for c in ("text", "lang")])
     in_order = once.repartition(1).sortWithinPartitions(F.hash("doc_id"), "doc_id")
-    trained = in_order.mapInArrow(train, "weights binary").collect()
-    return TextCnn.from_bytes(trained[0].weights) if trained else train_text_cnn([])
+    outputs = "weights binary, out_of_fold array<struct<score: double, label: int, lang: string>>"
+    trained = materialize(in_order.mapInArrow(train, outputs))
+    saved = trained.select("weights").first()
+    model = TextCnn.from_bytes(saved.weights) if saved else train_text_cnn([])
+    return model, trained.select(F.inline("out_of_fold"))
 
 
 def with_toxicity_scores(documents: DataFrame, model: TextCnn) -> DataFrame:
     """Add or replace ``score``, from 0 to 1, which depends on the whole ``text`` and nothing else.
 
-    A null text scores as an empty one does. Every row gets its score, without a shuffle.
+    A null text scores as an empty one does. Every row gets its score, without a shuffle, so an
+    empty table gives no rows.
     """
     network = PerWorker(documents.sparkSession, TextCnn.from_bytes, model.to_bytes())
     score = over_texts(lambda texts: pa.array(network.get().scores(texts)), "text", "double")
@@ -76,20 +90,23 @@ def with_toxicity_scores(documents: DataFrame, model: TextCnn) -> DataFrame:
 
 
 def calibrate_thresholds(
-    scored: DataFrame, labels: DataFrame, min_per_class: int = 20
+    scored: DataFrame,
+    labels: DataFrame,
+    out_of_fold: DataFrame | None = None,
+    min_per_class: int = 20,
 ) -> DataFrame:
     """For each ``lang``, the ``threshold`` in hundredths that gives the best F1 on the labels.
 
-    Of equally good ones, that nearest to the default is taken. A language with fewer than
+    ``labels`` must not have been trained on. Those that were count by their ``out_of_fold`` scores.
+    Of equally good thresholds, that nearest to the default is taken. A language with fewer than
     ``min_per_class`` labels of a class has no row. Null is a language like any other.
     """
     step = F.floor(F.col("score") * _THRESHOLD_STEPS).alias("step")
-    histogram = (
-        scored.select("doc_id", "lang", step)
-        .join(labels, "doc_id")
-        .groupBy("lang", "step")
-        .agg(F.count("*").alias("rows"), F.sum("label").alias("toxic"))
-    )
+    judged = scored.select("doc_id", "lang", "score").join(labels, "doc_id").drop("doc_id")
+    if out_of_fold is not None:
+        judged = judged.unionByName(out_of_fold)
+    by_step = judged.groupBy("lang", step)
+    histogram = by_step.agg(F.count("*").alias("rows"), F.sum("label").alias("toxic"))
     flagged = (F.col("step") >= F.col("cut")).cast("int")
     hits, alarms = F.sum(flagged * F.col("toxic")), F.sum(flagged * F.col("rows"))
     f1 = F.try_divide(2 * hits, alarms + F.sum("toxic"))

@@ -1,12 +1,14 @@
 """The toxicity classifier on held-out texts. The insults are made up for the tests."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shortlist.llm import queries, text_cnn, toxicity
-from shortlist.llm.text_cnn import TextCnn, train_text_cnn
+from shortlist.llm.text_cnn import TextCnn, Training, train_and_cross_validate, train_text_cnn
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import (
     INSULTS,
@@ -41,6 +43,59 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless():
     assert ((scores > 0.5) == np.arange(600, 800) % 2).mean() > 0.95
 
 
+def plain_score(network, text):
+    """The forward pass, one window at a time."""
+    words, hashes = text_cnn._hashed(pa.array([text]))
+    vectors = [
+        [*network.leanings[places], *network.embeddings[places[0] % len(network.embeddings)]]
+        for places in text_cnn._buckets(hashes)[words.codes]
+    ]
+    padded = [[0] * 8] * 2 + vectors + [[0] * 8] * 2
+    windows = [np.ravel(padded[at : at + 3]).astype(float) for at in range(len(padded) - 2)]
+    pooled = [
+        max(0, *[weights @ window + bias for window in windows])
+        for weights, bias in zip(network.filters, network.filter_biases)
+    ]
+    return 1 / (1 + np.exp(-np.dot(pooled, network.output) - network.output_bias[0]))
+
+
+def test_scores_and_gradients_match_a_plain_version(network):
+    texts, labels = ["", prose(1, 9), insulting(2, 9), INSULTS[0]], np.array([0, 1, 0, 1])
+    plain = [plain_score(network, text) for text in texts]
+    assert network.scores(pa.array(texts)) == pytest.approx(plain, abs=1e-5)
+
+    def slope(name, place):
+        losses = []
+        for nudge in (-1e-6, 1e-6):
+            weights = getattr(network, name).astype(float)
+            weights[place] += nudge
+            scores = np.array([plain_score(replace(network, **{name: weights}), t) for t in texts])
+            losses.append(-np.log(np.where(labels, scores, 1 - scores)).mean())
+        return pytest.approx((losses[1] - losses[0]) / 2e-6, abs=1e-3)
+
+    batch = text_cnn._batch(texts, labels)
+    batch.leanings = network.leanings[batch.buckets]
+    (by_filter, by_bias, by_output, by_last), by_word = network.gradients(batch)
+    assert by_last == slope("output_bias", 0)
+    for at in range(len(by_output)):
+        assert by_filter[at, 0] == slope("filters", (at, 0))
+        assert (by_bias[at], by_output[at]) == (slope("filter_biases", at), slope("output", at))
+    for places, gradient in zip(batch.buckets, by_word):
+        assert gradient[0] == slope("embeddings", (places[0] % len(network.embeddings), 0))
+
+
+def test_only_verified_copies_are_skipped_and_the_rest_get_out_of_fold_scores():
+    texts = [insulting(n) if n % 2 else prose(n) for n in range(200)]
+    patchwork = " ".join(text[:200] for text in texts[0:12:2])
+    texts += [texts[0] + " more", texts[2], patchwork, INSULTS[0]]
+    examples = [(text, n % 2, n) for n, text in enumerate(texts)]
+    _, scored = train_and_cross_validate(examples)
+    assert set(range(204)) - {number for *_, number in scored} == {200}
+    assert np.mean([(score > 0.5) == label for score, label, _ in scored]) > 0.9
+    everything = text_cnn._batches(examples, Training(copy_similarity=None))
+    assert sum(len(batch.labels) for batch in everything) == 204
+
+
 def test_a_score_depends_neither_on_other_texts_nor_on_block_edges(network, monkeypatch):
     texts = ["", INSULTS[0], "", prose(1), insulting(2), "ba"]
     alone = [network.scores(pa.array([text]))[0] for text in texts]
@@ -83,7 +138,8 @@ def test_training_and_calibration_share_no_label(spark):
 )
 def test_without_both_classes_nothing_is_toxic(spark, texts, labels):
     table = frame(spark, LABELS, [(key, None, label) for key, label in enumerate(labels)])
-    model = toxicity.train_toxicity_model(documents(spark, texts), toxicity.split_labels(table)[0])
+    training, _ = toxicity.split_labels(table)
+    model, _ = toxicity.train_toxicity_model(documents(spark, texts), training)
     assert model.scores(pa.array(["", "a"])).max() < 0.01
 
 
