@@ -71,7 +71,8 @@ shares AS (
     FROM counts
 ),
 language_shares AS (
-    SELECT lang, term, 1 + 1000000000 * (sum(n) + 2) // sum(sum(n) + 2) OVER (PARTITION BY lang) AS q
+    SELECT lang, term,
+        1 + 1000000000 * (sum(n) + 2) // sum(sum(n) + 2) OVER (PARTITION BY lang) AS q
     FROM counts GROUP BY lang, term
 ),
 parts AS (

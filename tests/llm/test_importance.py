@@ -56,6 +56,19 @@ def test_the_draw_follows_the_weights_and_not_the_partitioning(spark, as_if_larg
     assert rows_of(again) == drawn
 
 
+def test_the_draw_equals_sorting_all_noisy_keys(spark):
+    weighted = spark.range(300).selectExpr("id AS doc_id", "sin(id) * 3 AS log_weight")
+    hashed = rows_of(weighted.withColumn("hash", F.xxhash64("doc_id", F.lit(0))))
+
+    def key(row):
+        _, log_weight, bits = row
+        return log_weight - math.log(-math.log(bits % 2**64 / 2**64))
+
+    best_first = enumerate(sorted(hashed, key=key, reverse=True), 1)
+    expected = [(doc_id, weight, rank, rank <= 40) for rank, (doc_id, weight, _) in best_first]
+    assert_same_rows(gumbel_top_k(weighted, 40), expected)
+
+
 def test_exactly_k_of_tied_and_repeated_rows_are_kept(spark):
     rows = frame(spark, "doc_id long, log_weight double", [(1, 0.0)] * 3 + [(None, 0.0)] * 2)
     assert [gumbel_top_k(rows, k).where("kept").count() for k in (0, 4, 9)] == [0, 4, 5]

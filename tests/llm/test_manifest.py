@@ -82,7 +82,8 @@ def test_the_log_lists_trees_of_every_size_in_postorder(spark, block_height):
         for node in enumerate(postorder(levels, len(levels) - 1, 0))
     ]
     proved = log.with_proofs(leaves)
-    assert rows_of(proved.select("tree", "index", siblings("proof"), folded("digest", "proof"))) == [
+    proved = proved.select("tree", "index", siblings("proof"), folded("digest", "proof"))
+    assert rows_of(proved) == [
         (size, index, others_in(path_of(levels, index)), levels[-1][0])
         for size, levels in trees.items()
         for index in range(size)
@@ -92,7 +93,8 @@ def test_the_log_lists_trees_of_every_size_in_postorder(spark, block_height):
 def test_nulls_repeats_odd_texts_and_clashing_columns(spark):
     languages = itertools.cycle([None, "", "en", "￿", "🙂"])
     rows = [(-n, text, next(languages), "s", n) for n, text in enumerate(ODD_TEXTS)]
-    rows += [(None,), (None,), (None, "b"), (-2, "again", "en"), (7, "-", "lone"), (8, None, "en", "-")]
+    rows += [(None,), (None,), (None, "b"), (-2, "again", "en")]
+    rows += [(7, "-", "lone"), (8, None, "en", "-")]
     table = frame(spark, DOCUMENTS, rows)
     assert_right_proofs(with_clashing_columns(table, "leaf", "tree", "index", "root", "proof"))
 

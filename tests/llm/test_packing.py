@@ -114,3 +114,16 @@ def test_the_query_gives_checksums_and_little_padding(spark, sample_dir, packed)
     lengths = sequence_lengths(pieces)
     assert 4 * sum(lengths) == sum(map(len, ids.values()))
     assert max(lengths) == 1024 and sum(lengths) > 0.985 * 1024 * len(lengths)
+
+
+def test_differencing_equals_the_textbook_version():
+    draw = random.Random(8)
+    for count in (2, 3, 7, 40):
+        sizes = draw.sample(range(1, 10**12), 30)
+        partitions = [[size] + [0] * (count - 1) for size in sizes]
+        while len(partitions) > 1:
+            partitions.sort(key=lambda loads: max(loads) - min(loads))
+            rising, falling = sorted(partitions.pop()), sorted(partitions.pop(), reverse=True)
+            partitions.append([one + other for one, other in zip(rising, falling)])
+        loads = [load for load, _ in balance(sizes, count)]
+        assert sorted(loads) == sorted(filter(None, partitions[0]))

@@ -22,7 +22,8 @@ def by_whole_texts(texts):
 
 
 def test_odd_and_very_long_texts_are_compared_to_their_last_byte(spark):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, VERY_LONG + "!", VERY_LONG[:-1] + "!", "one ", "One", "one\x00"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, VERY_LONG + "!", VERY_LONG[:-1] + "!"]
+    texts += ["one ", "One", "one\x00"]
     grouped = with_copy_groups(documents(spark, texts))
     assert rows_of(grouped.select(*RESULTS)) == by_whole_texts(texts)
 
@@ -40,7 +41,7 @@ def test_texts_may_end_or_differ_at_any_byte_of_a_digit(spark, first_digit):
 def test_a_hot_group_and_a_shared_opening_need_no_broadcast(spark, monkeypatch):
     monkeypatch.setattr(radix_dedup, "_BROADCAST_BYTES", 0)
     hot = prose(1, 600)
-    texts = [hot if n % 3 == 0 else hot + str(n % 400) if n % 3 == 1 else str(n) for n in range(1500)]
+    texts = [text for n in range(500) for text in (hot, hot + str(n % 400), str(n))]
     grouped = with_copy_groups(documents(spark, texts))
     assert rows_of(grouped.select(*RESULTS)) == by_whole_texts(texts)
 
