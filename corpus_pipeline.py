@@ -3,7 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder with the
 ``documents`` and ``labels`` that its model is fitted on. All but the last return documents with the
 columns that they came with. Null and empty texts go at the quality stage, and copies and rows
-without an id at the next. No documents in gives no rows out.
+without an id at the next. Every stage reads texts whole, however long, and is not
+disturbed by further columns. No documents in gives no rows out.
 """
 
 import argparse
@@ -17,33 +18,52 @@ from shortlist.sources.files import temporary_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose toxicity reaches the threshold of their language."""
-    model, calibration = queries.toxicity_model(spark, sf_dir)
+    """Drop the documents whose toxicity reaches the threshold of their language.
+
+    A null text is scored as an empty one, and a null language is one like any other. A score right
+    on the threshold goes, and repeated rows share their fate.
+    """
+    model, calibration, out_of_fold = queries.toxicity_model(spark, sf_dir)
     labelled = queries.read_table(spark, sf_dir, "documents").join(
         bounded(calibration, calibration.count()), "doc_id", "left_semi"
     )
     scored = toxicity.with_toxicity_scores(labelled, model)
-    return toxicity.drop_toxic(docs, model, toxicity.calibrate_thresholds(scored, calibration))
+    thresholds = toxicity.calibrate_thresholds(scored, calibration, out_of_fold)
+    return toxicity.drop_toxic(docs, model, thresholds)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a fixed or a learned quality rule."""
+    """Drop the documents that fail a fixed or a learned quality rule.
+
+    Null and empty texts fail for having too few words, and repeated rows share their fate.
+    """
     labelled = (queries.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return quality_rules.drop_low_quality(docs, quality_rules.learn_quality_rules(*labelled))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose 3-word SimHash fingerprints link within two bits."""
+    """Keep one document of each group whose 3-word SimHash fingerprints link within two bits.
+
+    The smallest id stays, once even if its row is repeated. Rows without an id go, and null and
+    empty texts form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out credentials, keeping every document, and bring ``n_chars`` up to date."""
-    return credentials.redact_secrets(docs, length="n_chars")
+    """Blank out credentials, and bring ``n_chars`` up to date if there is such a column.
+
+    Every row stays, repeated or not, and a null or empty text stays as it is.
+    """
+    length = "n_chars" if "n_chars" in docs.columns else None
+    return credentials.redact_secrets(docs, length=length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in sequences of 1,024 tokens, with a row and the ids of each piece."""
+    """Lay the documents out in sequences of 1,024 tokens, with a row and the ids of each piece.
+
+    A null or empty text is just its end token, and a long one is cut over many sequences.
+    """
     return queries.pack_with_checksums(docs)
 
 
