@@ -11,6 +11,7 @@ Published files are never changed or removed. A table has one writer at a time;
 the second fails.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from shortlist.functions.clock import DAY, HOUR, utc_day, utc_hour
 from shortlist.period import ALL_TIME, Period, Periods, Times, parse_instant
+from shortlist.session import fits_one_split
 from shortlist.sources.files import Folder, Versions
 
 _MANIFEST = "_manifest.json"
@@ -65,9 +67,9 @@ class Table:
         """Whether any version has been published, even an empty one."""
         return self.manifest().version > 0
 
-    def periods(self) -> set[Period]:
-        """The days or hours that have rows."""
-        return set(map(_period_of, self.manifest().folders))
+    def periods(self) -> Counter[Period]:
+        """The days or hours that have rows, with their numbers of folders."""
+        return Counter(map(_period_of, self.manifest().folders))
 
     def read(self, period: Times = ALL_TIME) -> DataFrame:
         """The rows of a period. Only the folders of its days or hours are opened."""
@@ -168,7 +170,11 @@ class Table:
         with self._folder.publishing(version) as draft:
             if self.time_column:
                 key, value = self._partition()
-                rows.withColumn(key, value).write.partitionBy(key).parquet(draft.path)
+                placed = rows.withColumn(key, value)
+                if self.hourly and fits_one_split(rows):
+                    # Making many small files is most of the work, so all cores share in that.
+                    placed = placed.repartition(self.spark.sparkContext.defaultParallelism, key)
+                placed.write.partitionBy(key).parquet(draft.path)
                 added = [f"{version}/{name}" for name in draft.names(f"{key}=*")]
             else:
                 rows.write.parquet(draft.path)

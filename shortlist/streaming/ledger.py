@@ -9,9 +9,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shortlist.period import EPOCH, Periods
 from shortlist.session import materialize
 from shortlist.sources.table import Table
 
+# A past hour or day is compacted when so many batches have added to it.
+_MOST_FOLDERS = 8
+
 
 class Ledger:
     """Keeps each event once by ``key`` in ``events``, and sums their effects in ``totals``."""
@@ -43,3 +47,11 @@ class Ledger:
         pending = self.events.read_written_after(counted_through).where(~was_counted)
         change = materialize(effect(pending, was_counted))
         self.totals.merge(change, self.add_up, counted_through=arrival)
+        self._compact_the_past()
+
+    def _compact_the_past(self) -> None:
+        """Keep the number of folders in step with the calendar, not with the number of batches."""
+        folders = self.events.periods()
+        past = sorted(folders, key=lambda period: period.start or EPOCH)[:-1]
+        if crowded := [period for period in past if folders[period] >= _MOST_FOLDERS]:
+            self.events.compact(Periods(crowded))

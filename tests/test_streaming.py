@@ -10,7 +10,8 @@ from shortlist.queries.dataset import Dataset
 from shortlist.sources.inputs import FEEDBACK, MODEL_FEATURES, PREDICTIONS, REQUESTS, TELEMETRY
 from shortlist.sources.model_store import ModelStore
 from shortlist.sources.prediction_log import PredictionLog
-from shortlist.streaming import serving
+from shortlist.sources.table import Table
+from shortlist.streaming import ledger, serving
 from shortlist.streaming.drift import FrozenDriftMonitor, RevisingDriftMonitor
 from shortlist.streaming.quality import SettledQualityMonitor
 from shortlist.streaming.replay import Inbox, replay
@@ -172,6 +173,17 @@ def test_events_count_once_across_batches_and_a_failure(spark, feeder, tmp_path)
     )
 
 
+def test_past_hours_are_compacted_while_the_stream_runs(spark, feeder, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "_MOST_FOLDERS", 2)
+    monitor = ServiceMetricsMonitor(spark, str(tmp_path))
+    feed = feeder(monitor.start, TELEMETRY)
+    for numbers in ((0, 1), (2, 3), (0, 2, 5)):
+        feed([event(n, at(60 * (n % 2)), "http_requests_total") for n in numbers])
+    assert sorted(Table(spark, str(tmp_path / "events")).periods().values()) == [1, 3]
+    counted = monitor.minutes.read().select("minute_start", "requests")
+    assert rows_of(counted) == [(at(0), 2), (at(60), 3)]
+
+
 def test_gauges_keep_their_values_across_restarts(spark, feeder, tmp_path):
     monitor = GaugeMonitor(spark, str(tmp_path))
     feed = feeder(monitor.start, TELEMETRY)
