@@ -282,20 +282,20 @@ def stream_drift(spark: SparkSession, options: Namespace) -> None:
         job.close()
 
 
-@command(opt.PREDICTIONS, opt.OUTPUT, opt.DRIFT, opt.STREAM, opt.WAITING)
+@command(opt.PREDICTIONS, opt.OUTPUT, opt.DRIFT, opt.STATEFUL_STREAM, opt.WAITING)
 def stream_data_drift(spark: SparkSession, options: Namespace) -> None:
     """Append each tick's data drift as the watermark closes it, and set late rows aside."""
     settings = opt.settings(DriftSettings, options)
     job = DataDriftMonitor(spark, options.predictions, options.output, settings, options.grace)
-    job.start(options.every, options.max_files).awaitTermination()
+    job.start(options.every, options.max_files, options.partitions).awaitTermination()
 
 
-@command(opt.PREDICTIONS, opt.FEEDBACK, opt.OUTPUT, opt.DRIFT, opt.STREAM, opt.WAITING)
+@command(opt.PREDICTIONS, opt.FEEDBACK, opt.OUTPUT, opt.DRIFT, opt.STATEFUL_STREAM, opt.WAITING)
 def stream_concept_drift(spark: SparkSession, options: Namespace) -> None:
     """Keep each tick's model quality by joining predictions to the feedback that is in time."""
     paths = options.predictions, options.feedback, options.output
     job = ConceptDriftMonitor(spark, *paths, opt.settings(DriftSettings, options), options.grace)
-    job.start(options.every, options.max_files).awaitTermination()
+    job.start(options.every, options.max_files, options.partitions).awaitTermination()
     job.flush()
 
 
@@ -319,14 +319,14 @@ def stream_service_metrics(spark: SparkSession, options: Namespace) -> None:
 @command(
     opt.TELEMETRY,
     opt.OUTPUT,
-    opt.STREAM,
+    opt.STATEFUL_STREAM,
     opt.optional("--bounds", "upper bounds of the buckets", BOUNDS, type=float, nargs="+"),
 )
 def stream_totals(spark: SparkSession, options: Namespace) -> None:
     """Keep each instance's lifetime counters and histograms from the telemetry stream."""
     events = TELEMETRY.stream(spark, options.telemetry, options.max_files)
     job = TotalsMonitor(spark, options.output, options.bounds)
-    job.start(events, options.every).awaitTermination()
+    job.start(events, options.every, options.partitions).awaitTermination()
 
 
 @command(opt.TELEMETRY, opt.OUTPUT, opt.STREAM)

@@ -74,6 +74,10 @@ STREAM = optional(
     "--every", "minutes between batches; without it, stop once caught up", type=minutes
 ) | optional("--max-files", "most files in one batch", type=int)
 
+STATEFUL_STREAM = STREAM | optional(
+    "--partitions", "of the state, fixed at the first start; one per core otherwise", type=int
+)
+
 WAITING = optional("--grace", "minutes that a closing tick waits for rows", GRACE, type=minutes)
 
 TRAINING = (

@@ -159,12 +159,8 @@ def in_windows(panes: DataFrame, settings: DriftSettings) -> DataFrame:
 def with_sides(panes: DataFrame, tick: Column, settings: DriftSettings) -> DataFrame:
     """Add a pane's ``rows`` as ``recent`` or as ``baseline``, whichever they are at a tick."""
     is_recent = clock.shifted("pane", settings.recent) >= tick
-    return panes.withColumns(
-        {
-            "recent": F.when(is_recent, F.col("rows")).otherwise(0),
-            "baseline": F.when(~is_recent, F.col("rows")).otherwise(0),
-        }
-    )
+    recent = panes.withColumn("recent", F.when(is_recent, F.col("rows")).otherwise(0))
+    return recent.withColumn("baseline", F.col("rows") - F.col("recent"))
 
 
 def window_metrics(sided: DataFrame, settings: DriftSettings) -> DataFrame:

@@ -11,7 +11,7 @@ from shortlist.period import Period
 from shortlist.plans.rank import RequestRanker
 from shortlist.queries.dataset import SERVING_VERSION, Dataset
 from shortlist.queries.log import OUTCOME_COLUMNS
-from shortlist.session import scratch_folder
+from shortlist.session import cores_for, scratch_folder
 from shortlist.sources.inputs import FEEDBACK, MODEL_FEATURES, PREDICTIONS, REQUESTS, TELEMETRY
 from shortlist.sources.model_store import ModelStore
 from shortlist.sources.prediction_log import PredictionLog
@@ -84,16 +84,20 @@ def stream_frozen_drift_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_data_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data drift that a watermarked stream emits, with its late rows and open ticks settled."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark, "drift")
-    for (log,) in deliveries(data.read(PREDICTIONS)):
-        DataDriftMonitor(spark, log.path, output).start().awaitTermination()
+    logged = data.read(PREDICTIONS)
+    for (log,) in deliveries(logged):
+        monitor = DataDriftMonitor(spark, log.path, output)
+        monitor.start(partitions=cores_for(logged)).awaitTermination()
     return DataDriftMonitor(spark, data.path(PREDICTIONS), output).settled()
 
 
 def stream_concept_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tick's quality after joining the streams of predictions and of feedback in time."""
     data, output = Dataset(spark, data_dir), scratch_folder(spark, "quality")
-    for log, calls in deliveries(data.read(PREDICTIONS), data.read(FEEDBACK)):
-        ConceptDriftMonitor(spark, log.path, calls.path, output).start().awaitTermination()
+    logged = data.read(PREDICTIONS)
+    for log, calls in deliveries(logged, data.read(FEEDBACK)):
+        monitor = ConceptDriftMonitor(spark, log.path, calls.path, output)
+        monitor.start(partitions=cores_for(logged)).awaitTermination()
     monitor = ConceptDriftMonitor(spark, data.path(PREDICTIONS), data.path(FEEDBACK), output)
     monitor.flush()
     return monitor.ticks.read()
@@ -117,7 +121,8 @@ def stream_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instance's lifetime counters and cumulative histograms after streaming all telemetry."""
     monitor = TotalsMonitor(spark, scratch_folder(spark, "totals"))
-    replay(monitor.start, Dataset(spark, data_dir).read(TELEMETRY))
+    events = Dataset(spark, data_dir).read(TELEMETRY)
+    replay(lambda stream: monitor.start(stream, partitions=cores_for(events)), events)
     return monitor.totals()
 
 

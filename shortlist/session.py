@@ -96,6 +96,12 @@ def fits_one_split(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _SMALLEST_SPLIT_BYTES
 
 
+def cores_for(rows: DataFrame) -> int:
+    """How many of the cluster's cores the input behind ``rows`` can keep busy."""
+    splits = math.ceil(_estimated_bytes(rows) / _SMALLEST_SPLIT_BYTES)
+    return max(1, min(splits, rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to idle cores ahead of costly work on each row.
 

@@ -54,7 +54,12 @@ class ConceptDriftMonitor:
         self.ticks = Table(spark, f"{output}/ticks", "tick")
         self._panes = Table(spark, f"{output}/panes", "pane")
 
-    def start(self, every: timedelta | None = None, max_files: int | None = None) -> StreamingQuery:
+    def start(
+        self,
+        every: timedelta | None = None,
+        max_files: int | None = None,
+        partitions: int | None = None,
+    ) -> StreamingQuery:
         """Follow the files of both inputs."""
         log = PREDICTIONS.stream(self.spark, self.predictions_path, max_files)
         log = log.select("id", *CODES, *_SCORED)
@@ -64,7 +69,7 @@ class ConceptDriftMonitor:
         arrived = arrived.union(calls.selectExpr("true", "id", "ts"))
         panes = self._closing_panes(self._in_windows(log), self._in_windows(calls))
         return watermark.start(
-            panes, arrived, self._in_windows(arrived), self._store, self.output, every
+            panes, arrived, self._in_windows(arrived), self._store, self.output, every, partitions
         )
 
     def flush(self) -> None:

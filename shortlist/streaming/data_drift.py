@@ -43,13 +43,18 @@ class DataDriftMonitor:
         self.metrics = Table(spark, f"{output}/metrics", "tick")
         self.set_aside = Table(spark, f"{output}/set_aside", "ts")
 
-    def start(self, every: timedelta | None = None, max_files: int | None = None) -> StreamingQuery:
+    def start(
+        self,
+        every: timedelta | None = None,
+        max_files: int | None = None,
+        partitions: int | None = None,
+    ) -> StreamingQuery:
         """Follow the files of the log."""
         log = PREDICTIONS.stream(self.spark, self.predictions_path, max_files)
         arrived = log.select("id", "ts")
         ticks = self._closing_ticks(self._in_panes(drift.observe(log, self.settings)))
         return watermark.start(
-            ticks, arrived, self._in_panes(arrived), self._store, self.output, every
+            ticks, arrived, self._in_panes(arrived), self._store, self.output, every, partitions
         )
 
     def settled(self) -> DataFrame:

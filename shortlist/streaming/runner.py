@@ -48,15 +48,16 @@ def start_with_state(
     output: str,
     every: timedelta | None = None,
     mode: str = "append",
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """:func:`start` for a stream whose state may be large. ``process`` must read its batch once.
 
-    The state is divided among as many partitions as there are cores at the first start, or as
-    ``spark.default.parallelism`` says, and keeps that number for good.
+    The first start divides the state into ``partitions`` for good, by default one for each core.
+    Each of them costs checkpoint files in every batch.
     """
     spark = stream.sparkSession
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with configured(spark, _STATE_SETTINGS | partitions):
+    partitions = partitions or spark.sparkContext.defaultParallelism
+    with configured(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
         return start(stream, process, output, every, mode)
 
 

@@ -53,10 +53,12 @@ class TotalsMonitor:
         if self._updates.manifest().marks.get("bounds", self.bounds) != self.bounds:
             raise ValueError(f"The histograms at {output} were begun with other bounds")
 
-    def start(self, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    def start(
+        self, events: DataFrame, every: timedelta | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
         """Follow a stream of telemetry."""
-        totals = telemetry.lifetime_totals(events, self.bounds)
-        return runner.start_with_state(totals, self._store, self.output, every, mode="update")
+        sums = telemetry.lifetime_totals(events, self.bounds)
+        return runner.start_with_state(sums, self._store, self.output, every, "update", partitions)
 
     def totals(self) -> DataFrame:
         """The totals as of the last batch, with a row per counter and per bucket."""

@@ -40,6 +40,7 @@ def start(
     process: Callable[[DataFrame, DataFrame], None],
     output: str,
     every: timedelta | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Hand ``process`` the distinct results that each batch closes, and the events it turns away.
 
@@ -58,7 +59,7 @@ def start(
         closed, turned_away = rest.where("result IS NOT NULL"), rest.where("event IS NOT NULL")
         process(closed.select("result.*"), turned_away.select("event.*"))
 
-    return runner.start_with_state(stream, divide, output, every)
+    return runner.start_with_state(stream, divide, output, every, partitions=partitions)
 
 
 def _interval(length: timedelta) -> str:

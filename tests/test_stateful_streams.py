@@ -27,7 +27,8 @@ def store(spark, tmp_path):
     return add
 
 
-def finished(query):
+def caught_up(monitor, *streams):
+    query = monitor.start(*streams, partitions=2)
     query.awaitTermination()
     return query
 
@@ -42,14 +43,14 @@ def test_closed_ticks_equal_the_batch_and_leave_the_state_and_late_rows_are_kept
 
     in_order = [prediction(n, at(n), local=str(n * n % 7 % 2)) for n in range(280)]
     monitor = DataDriftMonitor(spark, store(PREDICTIONS, *in_order[:70]), str(tmp_path / "drift"))
-    early_state = state_rows(finished(monitor.start()))
+    early_state = state_rows(caught_up(monitor))
 
     late = prediction(900, at(12), local="late")
     misdated = prediction(901, datetime(2200, 1, 1, tzinfo=UTC))
     store(PREDICTIONS, *in_order[69:], late, misdated)
     with interrupted_at("metrics"):
-        finished(monitor.start())
-    assert 0 < state_rows(finished(monitor.start())) <= early_state
+        caught_up(monitor)
+    assert 0 < state_rows(caught_up(monitor)) <= early_state
 
     closed = batch_drift(in_order)
     assert_same_rows(monitor.metrics.read(), closed.where(closed.tick <= at(275)))
@@ -69,19 +70,19 @@ def test_calls_meet_their_predictions_in_the_join_and_late_ones_revise_the_tick(
     monitor = ConceptDriftMonitor(spark, log, calls, str(tmp_path / "quality"))
     with monkeypatch.context() as patch:
         patch.setattr(monitor, "_stored", lambda times: pytest.fail("The inputs were read again"))
-        finished(monitor.start())
+        caught_up(monitor)
         store(PREDICTIONS, prediction(3, at(-3), 0.1, True, "B"), prediction(4, at(60)))
         store(FEEDBACK, call(2, at(-2), True), call(3, at(0), False), call(4, at(60), True, "C"))
         with interrupted_at("ticks"):
-            finished(monitor.start())
-        query = finished(monitor.start())
+            caught_up(monitor)
+        query = caught_up(monitor)
     assert tick() == [(2, 2, 2, 1.0)]
     held = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
     assert held["symmetricHashJoin"] == 0
     assert state_rows(query) == 6, "only the two events of the open window are still in the state"
 
     store(PREDICTIONS, prediction(5, at(-3), 0.2), prediction(6, at(66)))
-    finished(monitor.start())
+    caught_up(monitor)
     assert tick() == [(3, 2, 2, None)], "the late prediction has taken the call over"
     monitor.flush()
     assert rows_of(monitor.ticks.read().select("tick")) == [(at(0),), (at(70),)]
@@ -93,7 +94,7 @@ def test_a_pair_that_is_scored_and_reported_over_and_over_is_joined_once(spark,
     log = store(PREDICTIONS, *scored, prediction(-1, at(-6)), prediction(-2, at(60)))
     calls = store(FEEDBACK, *reported, call(-1, at(60), True, "B"))
     monitor = ConceptDriftMonitor(spark, log, calls, str(tmp_path / "quality"))
-    batches = finished(monitor.start()).recentProgress
+    batches = caught_up(monitor).recentProgress
 
     measures = 0.5, 0.5, 1.0, 2 / 3, 0.47 - 2 / 3
     assert_same_rows(monitor.ticks.read(), [(at(0), 3000, 1500, 1500, *measures)])
@@ -109,7 +110,7 @@ def test_totals_equal_the_batch_across_restarts_failures_and_redelivery(
 
     def resume(*events):
         monitor = TotalsMonitor(spark, str(tmp_path / "totals"), bounds)
-        query = finished(monitor.start(TELEMETRY.stream(spark, store(TELEMETRY, *events))))
+        query = caught_up(monitor, TELEMETRY.stream(spark, store(TELEMETRY, *events)))
         whole = telemetry.lifetime_totals(TELEMETRY.read(spark, store(TELEMETRY)), bounds)
         assert_same_rows(monitor.totals(), telemetry.as_exposed(whole, bounds))
         return monitor, query
