@@ -1,14 +1,13 @@
 """Exact top-k search by integer inner product, over M-trees that are stored as a table of pages.
 
-Vectors are dealt into shards by a hash of their id, so a much-repeated vector makes no shard
-larger. Each task searches one shard for one block of queries, and only its best matches are
-shuffled on.
+Nearby vectors share a shard. A query first searches its most promising shard, and the last of those
+matches tells which other shards could still improve on them; it is sent to those only. Each task
+searches one shard for one block of queries, and only its best matches are shuffled on.
 """
 
 import math
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -16,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shortlist.llm.metric_tree import Page, Search, build_tree
+from shortlist.llm.routing import Routing, as_matrix
+from shortlist.operators.joins import lookup
 from shortlist.operators.ordered import first_rows
 from shortlist.session import materialize
 
@@ -48,9 +49,10 @@ def quantized(embeddings: DataFrame, scale: float = 64) -> DataFrame:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """An M-tree for each shard. ``pages`` can be saved as Parquet, and searched again later."""
+    """An M-tree for each shard, and the way to them if there are several."""
 
     pages: DataFrame
+    routing: Routing | None = None
 
     @classmethod
     def build(
@@ -62,7 +64,7 @@ class VectorIndex:
 
         def build_shard(shard: pa.Table) -> pa.Table:
             longest = pc.max(pc.list_value_length(shard["vector"])).as_py()
-            matrix = _matrix(shard["vector"], max(longest, 1))
+            matrix = as_matrix(shard["vector"], max(longest, 1))
             pages, ceiling = build_tree(shard["vec_id"].to_numpy(), matrix, leaf_size, fanout)
             shared = {"shard": shard["shard"][0].as_py(), "ceiling": ceiling}
             rows = [
@@ -71,9 +73,12 @@ class VectorIndex:
             ]
             return pa.Table.from_pylist(rows, _PAGES)
 
-        sharded, _ = _dealt(vectors, "shard", shard_rows)
+        if vectors.count() <= shard_rows:
+            routing, sharded = None, _one_per_id(vectors).withColumn("shard", F.lit(0).cast("long"))
+        else:
+            routing, sharded = Routing.divide(materialize(_one_per_id(vectors)), shard_rows)
         pages = sharded.groupBy("shard").applyInArrow(build_shard, from_arrow_schema(_PAGES))
-        return cls(materialize(pages))
+        return cls(materialize(pages), routing)
 
     def top_k(self, queries: DataFrame, k: int, block_rows: int = 4096) -> DataFrame:
         """Each query's ``k`` best other vectors: ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -82,43 +87,43 @@ class VectorIndex:
         candidates gets all of them. A shorter vector counts as padded with zeros. Without queries
         or vectors, there are no rows.
         """
+        queries, order = _one_per_id(queries), [-F.col("score"), "vec_id"]
+        if self.routing is None:
+            matches = self._search(queries.withColumn("shard", F.lit(0)), k, block_rows)
+        else:
+            at_home = materialize(self.routing.with_home_shard(queries))
+            found = materialize(self._search(at_home, k, block_rows))
+            last = F.when(F.count("*") == k, F.min("score")).alias("to_reach")
+            bars = found.groupBy(F.col("query_id").alias("vec_id")).agg(last)
+            barred = at_home.withColumnRenamed("shard", "home").join(bars, "vec_id", "left")
+            abroad = self.routing.with_rival_shards(materialize(barred)).where("shard != home")
+            matches = found.union(self._search(abroad, k, block_rows))
+        ranked = first_rows(matches, ["query_id"], order, k)
+        return ranked.select("query_id", "rank", "vec_id", "score")
+
+    def _search(self, visits: DataFrame, k: int, block_rows: int) -> DataFrame:
+        """Search each query's ``shard``. A shard is repeated only for its own blocks of queries."""
 
         def search(block: pa.Table, stored: pa.Table) -> pa.Table:
             if not (len(block) and len(stored)):
                 return _MATCHES.empty_table()
             pages = {row["number"].as_py(): _page(row) for row in stored.to_struct_array()}
-            matrix = _matrix(block["vector"], pages[0].vectors.shape[1])
+            matrix = as_matrix(block["vector"], pages[0].vectors.shape[1])
             found = Search(block["vec_id"].to_numpy(), matrix, k)
             found.run(pages, stored["ceiling"][0].as_py())
             return pa.table(list(found.matches()), _MATCHES)
 
-        last_shard = self.pages.agg(F.max("shard")).first()[0] or 0
-        blocks, block_count = _dealt(queries, "block", block_rows)
-        asking = _for_each(blocks, "shard", last_shard + 1).groupBy("shard", "block")
-        answering = _for_each(self.pages, "block", block_count).groupBy("shard", "block")
-        matches = asking.cogroup(answering).applyInArrow(search, from_arrow_schema(_MATCHES))
-        ranked = first_rows(matches, ["query_id"], [-F.col("score"), "vec_id"], k)
-        return ranked.select("query_id", "rank", "vec_id", "score")
-
-
-def _dealt(vectors: DataFrame, group: str, rows_each: int) -> tuple[DataFrame, int]:
-    """One vector per id, numbered into groups of about a given size, and the count of groups."""
-    count = max(math.ceil(vectors.count() / rows_each), 1)
-    distinct = vectors.groupBy(F.col("vec_id").cast("long")).agg(F.min("vector").alias("vector"))
-    return distinct.withColumn(group, F.pmod(F.xxhash64("vec_id"), F.lit(count))), count
-
-
-def _for_each(rows: DataFrame, name: str, count: int) -> DataFrame:
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1))))
+        visits = visits.select("vec_id", "vector", F.col("shard").cast("long"))
+        demand = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+        own, each = F.pmod(F.hash("vec_id"), "blocks"), F.expr("explode(sequence(0, blocks - 1))")
+        asking = lookup(visits, demand, "shard").withColumn("block", own).drop("blocks")
+        answering = lookup(self.pages, demand, "shard").withColumn("block", each).drop("blocks")
+        meetings = asking.groupBy("shard", "block").cogroup(answering.groupBy("shard", "block"))
+        return meetings.applyInArrow(search, from_arrow_schema(_MATCHES))
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as the rows of a matrix, padded with zeros or cut to its width."""
-    fitting = pc.list_slice(vectors, 0, width)
-    matrix = np.zeros((len(vectors), width), np.int64)
-    filled = np.arange(width) < pc.list_value_length(fitting).to_numpy()[:, None]
-    matrix[filled] = pc.list_flatten(fitting).to_numpy()
-    return matrix
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy(F.col("vec_id").cast("long")).agg(F.min("vector").alias("vector"))
 
 
 def _page(row: pa.StructScalar) -> Page:

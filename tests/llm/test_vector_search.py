@@ -53,6 +53,23 @@ def test_many_shards_and_blocks_with_a_hot_vector_and_odd_rows(spark):
     assert found == sorted(brute_force.top_k(vectors, 5, 6))
 
 
+def test_queries_on_clustered_vectors_are_sent_to_few_shards(spark, monkeypatch):
+    sent, shards, plain = [], set(), VectorIndex._search
+
+    def noting(index, visits, *sizes):
+        sent.append(visits.count())
+        shards.add(index.routing.shards.sum())
+        return plain(index, visits, *sizes)
+
+    monkeypatch.setattr(VectorIndex, "_search", noting)
+    draw = np.random.default_rng(0)
+    points = draw.choice([-1, 1], (10, 16))[np.arange(2000) % 10] + draw.normal(0, 0.05, (2000, 16))
+    vectors = dict(enumerate(points.tolist()))
+    found = search(spark, vectors.items(), 41, 5, shard_rows=50)
+    assert found == sorted(brute_force.top_k(vectors, 41, 5))
+    assert sum(sent) < 0.2 * sent[0] * shards.pop()
+
+
 def test_few_vectors_and_none(spark):
     assert search(spark, [(0, [1.0]), (1, [-0.5])], 2, 20) == [(0, 1, 1, -2048)]
     assert search(spark, [(0, []), (1, [])], 2, 20) == [(0, 1, 1, 0)]
