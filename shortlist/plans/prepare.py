@@ -4,14 +4,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shortlist.domain import JOB, LISTING_TITLE, WordLists
 from shortlist.operators import exports as flat
 from shortlist.operators import pairs
 from shortlist.operators.exports import Exports
-from shortlist.session import materialize
+from shortlist.session import materialize_counting
 from shortlist.sources.pair_csv import read_pair_csv, write_pair_csv
 from shortlist.sources.table import Table
 
@@ -31,18 +30,15 @@ class PrepareReport:
 def prepare_pairs(exports: Exports, words: WordLists, output: str) -> PrepareReport:
     """Publish ``pairs`` as CSV, and the unreadable entries as ``quarantine``, under ``output``.
 
-    The report is counted on the way, in the pass that stores the candidacies. That is a job's last
-    stage, where Spark counts a task once however often it has to run.
+    The report is counted on the way, in the pass that stores the candidacies.
     """
-    treated = Observation()
-    treatments = pairs.EXCLUDED, pairs.HIRED, pairs.NOT_HIRED
-    counters = [F.count_if(pairs.treatment(words) == name).alias(name) for name in treatments]
-    candidacies = flat.flatten_candidacies(exports.prospects).observe(treated, *counters)
-    candidacies = materialize(candidacies.drop(LISTING_TITLE, flat.LISTING_MODALITY))
+    candidacies, (removed, hired, not_hired) = materialize_counting(
+        flat.flatten_candidacies(exports.prospects).drop(LISTING_TITLE, flat.LISTING_MODALITY),
+        *[pairs.treatment(words) == t for t in (pairs.EXCLUDED, pairs.HIRED, pairs.NOT_HIRED)],
+    )
     _quarantine(exports.stacked(), output)
     write_pair_csv(pairs.training_pairs(candidacies, exports, words), f"{output}/pairs")
 
-    removed, hired, not_hired = (treated.get.get(name, 0) for name in treatments)
     report = PrepareReport(removed, hired + not_hired, hired, not_hired)
     logger.info("Prepared pairs in %s: %s", output, report)
     return report

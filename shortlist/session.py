@@ -9,7 +9,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -86,6 +87,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
+    """Materialize rows, and in the same pass count those that meet each condition.
+
+    The counts are observed in the job's last stage, where a task counts once however often it runs.
+    They are read from the plan, because using an ``Observation`` makes a Spark 4.1 session
+    unserializable, and with it every MLlib model that has a training summary.
+    """
+    name = f"counts-{uuid.uuid4().hex}"
+    observed = rows.observe(name, *map(F.count_if, conditions))
+    stored = materialize(observed)
+    found = observed._jdf.queryExecution().observedMetrics().get(name)
+    # A plan that is known to give no rows is optimised away, metrics and all.
+    return stored, [0 if found.isEmpty() else found.get().get(n) for n in range(len(conditions))]
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Materialize rows that are about to be read several times, unless they are tiny."""
     return rows if fits_one_split(rows) else materialize(rows)
