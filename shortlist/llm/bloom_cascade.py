@@ -12,36 +12,40 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.functions.arrays import array_literal
-from shortlist.session import materialize
+from shortlist.session import materialize, materialize_counting
 
 _HASHES = 8
 _BITS_PER_KEY = 16
-_WORD_BITS = 64
-# Even a handful of keys get this many words, so that next to nothing of a vast universe passes.
-_FEWEST_WORDS = 16
+# The size of what `bitmap_construct_agg` gives.
+_CHUNK_BYTES = 4096
+# Even a handful of keys get this many bytes, so that next to nothing of a vast universe passes.
+_FEWEST_BYTES = 128
 
 
 @dataclass(frozen=True)
 class _Level:
     number: int
-    words: tuple[int, ...]
+    bitmap: bytes
 
     @classmethod
     def holding(cls, keys: DataFrame, number: int, size: int) -> "_Level":
-        """A filter of ``size`` words, whose bits are set by an aggregation."""
+        """A filter of ``size`` bytes. Tasks set its bits in chunks, which an aggregation merges."""
+        chunk_bits = 8 * _CHUNK_BYTES
         bits = keys.select(F.explode(_bits(F.col("key"), number, size)).alias("bit"))
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), _within_word(F.col("bit")))
-        words = dict(bits.groupBy(_word(F.col("bit"))).agg(F.bit_or(mask)).collect())
-        return cls(number, tuple(words.get(word, 0) for word in range(size)))
+        by_chunk = bits.groupBy(F.expr(f"bit div {chunk_bits}"))
+        chunks = dict(by_chunk.agg(F.bitmap_construct_agg(F.col("bit") % chunk_bits)).collect())
+        count, blank = math.ceil(size / _CHUNK_BYTES), bytes(_CHUNK_BYTES)
+        return cls(number, b"".join(chunks.get(place, blank) for place in range(count))[:size])
 
     def admits(self, key: Column) -> Column:
         """Whether all bits of a key are set."""
-        words = array_literal(self.words, "bigint")
-        return F.forall(
-            _bits(key, self.number, len(self.words)),
-            lambda bit: F.getbit(F.get(words, _word(bit)), _within_word(bit)) == 1,
-        )
+        bitmap = F.lit(self.bitmap)
+
+        def is_set(bit: Column) -> Column:
+            byte = F.substring(bitmap, F.shiftright(bit, 3).cast("int") + 1, 1)
+            return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+
+        return F.forall(_bits(key, self.number, len(self.bitmap)), is_set)
 
 
 @dataclass(frozen=True)
@@ -66,18 +70,24 @@ class BloomCascade:
         """
         held = materialize(listed.select("key").dropna().distinct())
         others = universe.select("key").dropna()
-        levels, room = [], max_bytes * 8 // _WORD_BITS
-        while count := held.count():
-            size = max(math.ceil(count * bits_per_key / _WORD_BITS), _FEWEST_WORDS)
+        levels, room, count = [], max_bytes, held.count()
+        while count:
+            size = max(math.ceil(count * bits_per_key / 8), _FEWEST_BYTES)
             if (room := room - size) < 0:
                 raise ValueError(f"The list does not fit a cascade of {max_bytes:,} bytes")
             levels.append(_Level.holding(held, len(levels), size))
             admitted = others.where(levels[-1].admits(F.col("key")))
             if len(levels) == 1:
                 admitted = _not_among(admitted, held)
-            held, others = materialize(admitted), held
+            others = held
+            held, (count,) = materialize_counting(admitted, F.col("key").isNotNull())
         return cls(tuple(levels))
 
+    @property
+    def size(self) -> int:
+        """The bytes of all levels together."""
+        return sum(len(level.bitmap) for level in self.levels)
+
     def contains(self, key: Column) -> Column:
         """Whether a key of the universe is listed: the first level to turn it away decides."""
         answer = F.lit(False)
@@ -95,12 +105,4 @@ def _not_among(keys: DataFrame, listed: DataFrame) -> DataFrame:
 
 def _bits(key: Column, level: int, size: int) -> Column:
     salts = range(level * _HASHES, (level + 1) * _HASHES)
-    return F.array(*[F.pmod(F.xxhash64(F.lit(salt), key), size * _WORD_BITS) for salt in salts])
-
-
-def _word(bit: Column) -> Column:
-    return F.shiftright(bit, 6).cast("int")
-
-
-def _within_word(bit: Column) -> Column:
-    return (bit % _WORD_BITS).cast("int")
+    return F.array(*[F.pmod(F.xxhash64(F.lit(salt), key), 8 * size) for salt in salts])

@@ -1,7 +1,8 @@
 """Each operator with its production settings, over a folder that holds ``<table>.parquet``.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). A ``blocklist``
+(host) is optional.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from shortlist.llm.text_cnn import TextCnn
 from shortlist.llm.token_cache import tokenizer_file
 from shortlist.llm.vector_search import VectorIndex, quantized
 from shortlist.session import materialize, spread
+from shortlist.sources.files import Folder
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -33,7 +35,7 @@ URL_RULES = (
     (url_filter.ALLOW, "com", "/fr/"),
     (url_filter.BLOCK, "com", "/de/"),
 )
-# Words in a host name that mark adult, gambling, pharmacy, advertising and spam sites.
+# Words in a host's name or pages that mark adult, gambling, pharmacy, advertising and spam sites.
 UNWANTED_HOST_WORDS = ("adult", "porn", "xxx", "bets", "casino", "poker", "pills", "ads", "spam")
 
 
@@ -154,12 +156,21 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def host_blocklist(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's blocklist, or else the hosts with unwanted names or mostly unwanted pages."""
+    if Folder(spark, f"{folder}/blocklist.parquet").exists():
+        return read_table(spark, folder, "blocklist").select("host")
+    pages = read_table(spark, folder, "pages")
+    by_name = url_filter.hosts_named_with(pages, UNWANTED_HOST_WORDS)
+    by_content = url_filter.hosts_writing_about(pages, UNWANTED_HOST_WORDS)
+    return materialize(by_name.union(by_content).distinct())
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every page by the rules, or else by a blocklist of the hosts with unwanted names."""
+    """Judge every page by the rules, or else by ``host_blocklist``."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    blocklist = url_filter.hosts_named_with(pages, UNWANTED_HOST_WORDS)
     rules = url_filter.rule_table(spark, URL_RULES)
-    return url_filter.with_url_verdicts(pages, rules, materialize(blocklist)).drop("url")
+    return url_filter.with_url_verdicts(pages, rules, host_blocklist(spark, folder)).drop("url")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

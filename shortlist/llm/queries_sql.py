@@ -26,12 +26,18 @@ parsed AS (
     SELECT page_id,
         translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
-        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+        regexp_extract_all(regexp_replace(coalesce(html, ''), '<[^<>]*>', ' ', 'g'), '[A-Za-z]+')
+            AS words
     FROM pages
 ),
 blocklist AS (
     SELECT DISTINCT host AS listed FROM parsed
     WHERE list_has_any(regexp_split_to_array(host, '[.-]'), {list(UNWANTED_HOST_WORDS)})
+    UNION
+    SELECT host FROM parsed WHERE host != '' GROUP BY host
+    HAVING greatest(2, count(*) / 2) <= count_if(
+        len(list_intersect([lower(word) FOR word IN words], {list(UNWANTED_HOST_WORDS)})) >= 3)
 )
 SELECT page_id, host, path, domain || start AS rule,
     coalesce(ruling, if(EXISTS (FROM blocklist WHERE ends_with('.' || host, '.' || listed)),

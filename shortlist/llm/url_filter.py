@@ -1,10 +1,11 @@
 """Allow or block pages by URL rules and a host blocklist, in one projection that runs in the JVM.
 
 A URL has a few keys: the domains that its host lies in, each with the beginnings of its path that a
-rule could name. Bloom filter cascades over the keys of the whole corpus tell exactly which are
+rule could name. A Bloom filter cascade over the keys of the whole corpus tells exactly which are
 listed, so the pages are never joined or shuffled, and a hot host costs nothing extra.
 """
 
+import re
 import string
 from collections.abc import Iterable, Sequence
 
@@ -17,6 +18,9 @@ from shortlist.llm.columns import whole_text
 
 ALLOW, BLOCK = "allow", "block"
 
+# Rules and listed hosts share a cascade. These prefixes keep their keys apart.
+_RULE, _HOST = "r", "h"
+
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A few rules, each a ``verdict``, a ``host`` and a ``path``, as a table."""
@@ -42,13 +46,44 @@ def hosts_named_with(pages: DataFrame, words: Sequence[str]) -> DataFrame:
     return with_host_and_path(pages.select("url")).where(named).select("host").distinct()
 
 
+def hosts_writing_about(
+    pages: DataFrame,
+    words: Sequence[str],
+    min_words: int = 3,
+    min_pages: int = 2,
+    min_share: float = 0.5,
+) -> DataFrame:
+    """A blocklist: each ``host`` with at least ``min_pages`` and ``min_share`` of unwanted pages.
+
+    A page is unwanted if its whole ``html``, outside the tags, has ``min_words`` different ones of
+    the words, with A to Z in either case. Null html has none, repeated rows all count, and a page
+    without a host lists nothing. Each task sends on two counts per host, however hot that is.
+    """
+    alternatives = "|".join(map(re.escape, words)) or "(?!)"
+    pattern = f"(?i)(?<![a-z])(?:{alternatives})(?![a-z])"
+    visible = F.regexp_replace(whole_text("html"), "<[^<>]*+>", " ")
+    found = F.transform(F.regexp_extract_all(visible, F.lit(pattern), 0), _ascii_lower)
+    unwanted = F.count_if(F.size(F.array_distinct(found)) >= min_words)
+    return (
+        with_host_and_path(pages.select("url", "html"))
+        .where(F.col("host") != "")
+        .groupBy("host")
+        .agg(unwanted.alias("unwanted"), F.count("*").alias("pages"))
+        .where(F.col("unwanted") >= F.greatest(F.lit(min_pages), min_share * F.col("pages")))
+        .select("host")
+    )
+
+
 def with_url_verdicts(pages: DataFrame, rules: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Add or replace ``host``, ``path``, the ``rule`` that decides, and the ``verdict``.
 
     A rule fits its host and all subdomains, where the path starts with the rule's. The longest rule
     wins, then the one with the longer host; a rule given with both verdicts blocks. Without a rule,
     a page is blocked if it lies in a ``host`` of the blocklist. So a null or malformed URL is
-    allowed. Rules and hosts with nulls are ignored, and every row gets its verdict.
+    allowed. Rules and hosts with nulls are ignored. Every row gets its verdict, however long its
+    URL and repeated or not, so an empty table gives no rows.
+
+    The URLs are read once to build the cascade, and once more for the verdicts.
     """
     rules = rules.select("verdict", _ascii_lower(F.col("host")).alias("host"), "path").dropna()
     blocked_hosts = blocklist.select(_ascii_lower(F.col("host")).alias("key"))
@@ -58,20 +93,31 @@ def with_url_verdicts(pages: DataFrame, rules: DataFrame, blocklist: DataFrame)
     candidates = _rule_candidates(_domains(rule_depth), path_lengths)
 
     parsed = with_host_and_path(pages)
-    is_rule = BloomCascade.build(rule_keys, parsed.select(F.explode(candidates).alias("key")))
+    listed = rule_keys.select(_tagged(_RULE, "key")).union(
+        blocked_hosts.select(_tagged(_HOST, "key"))
+    )
+    of_page = F.concat(
+        F.transform(candidates, lambda key: _tagged(_RULE, key)),
+        F.transform(domains, lambda domain: _tagged(_HOST, domain)),
+    )
+    universe = parsed.select(F.explode(of_page).alias("key"))
+    is_listed = BloomCascade.build(listed.toDF("key"), universe)
     is_blocking = BloomCascade.build(rule_keys.where(F.col("verdict") == BLOCK), rule_keys)
-    is_listed = BloomCascade.build(blocked_hosts, parsed.select(F.explode(domains).alias("key")))
 
     def ranked(key: Column, place: Column) -> Column:
         return F.struct(F.length(key), place, key.alias("key"))
 
-    fitting = F.filter(candidates, lambda key: is_rule.contains(key))
-    by_list = F.exists(domains, lambda domain: is_listed.contains(domain))
+    fitting = F.filter(candidates, lambda key: is_listed.contains(_tagged(_RULE, key)))
+    by_list = F.exists(domains, lambda domain: is_listed.contains(_tagged(_HOST, domain)))
     blocked = F.when(F.col("rule").isNull(), by_list).otherwise(is_blocking.contains(F.col("rule")))
     with_rule = parsed.withColumn("rule", F.array_max(F.transform(fitting, ranked))["key"])
     return with_rule.withColumn("verdict", F.when(blocked, BLOCK).otherwise(ALLOW))
 
 
+def _tagged(kind: str, key: Column | str) -> Column:
+    return F.concat(F.lit(kind), key)
+
+
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

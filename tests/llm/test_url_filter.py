@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from shortlist.llm import queries
 from shortlist.llm.bloom_cascade import BloomCascade
-from shortlist.llm.url_filter import hosts_named_with, rule_table, with_url_verdicts
+from shortlist.llm.url_filter import (
+    hosts_named_with,
+    hosts_writing_about,
+    rule_table,
+    with_url_verdicts,
+)
 from tests.helpers import executed_plan, frame, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import with_clashing_columns
@@ -23,6 +28,13 @@ def test_a_cascade_of_many_levels_is_exact(spark):
     assert universe.where(cascade.contains(F.col("key")) != (F.col("n") % 7 == 0)).isEmpty()
 
 
+def test_a_million_listed_keys_are_told_exactly_from_the_others(spark):
+    universe = spark.range(2_000_000).selectExpr("id", "concat('h', id, '.test') AS key")
+    cascade = BloomCascade.build(universe.where("id % 2 = 0"), universe)
+    assert len(cascade.levels) > 1 and cascade.size < 2_100_000
+    assert universe.where(cascade.contains(F.col("key")) != (F.col("id") % 2 == 0)).count() == 0
+
+
 def test_a_list_that_is_too_large_for_a_plan_is_refused(spark):
     keys = spark.range(1000).toDF("key")
     with pytest.raises(ValueError, match="does not fit"):
@@ -62,6 +74,38 @@ def test_only_whole_words_of_a_host_put_it_on_the_blocklist(spark):
     assert rows_of(listed) == [("m.casino-win.test",)]
 
 
+def test_a_host_is_listed_for_what_most_of_its_pages_say(spark):
+    unwanted = "<p>Casino, POKER and pills</p>"
+    sites = {
+        "mostly.test": [unwanted, "x " * 500_000 + unwanted, None, ""],
+        "rarely.test": [unwanted] * 2 + ["news"] * 3,
+        "once.test": [unwanted],
+        "markup.test": ['<p class="casino poker pills">' + "a<b " * 100_000] * 2,
+        "one-word.test": ["casino Casino CASINO pokers spills"] * 2,
+        "": [unwanted] * 2,
+    }
+    rows = [(f"http://{host}/", html) for host, pages in sites.items() for html in pages]
+    pages = frame(spark, "url string, html string", [*rows, (None, unwanted)])
+    pages, words = with_clashing_columns(pages, "host", "pages"), ["casino", "poker", "pills"]
+    assert rows_of(hosts_writing_about(pages, words)) == [("mostly.test",)]
+    assert hosts_writing_about(pages, [], min_words=1).isEmpty()
+    assert hosts_writing_about(pages.limit(0), words).isEmpty()
+
+
+def test_a_given_blocklist_replaces_the_derived_one(spark, tmp_path):
+    rows = [(1, "http://casino.test/", ""), (2, "http://a.given.test/", "")]
+    rows += [(key, "http://plain.test/", "casino poker pills") for key in (3, 4)]
+    frame(spark, f"{PAGES}, html string", rows).write.parquet(f"{tmp_path}/pages.parquet")
+
+    def blocked():
+        judged = queries.url_verdicts(spark, str(tmp_path))
+        return [key for key, *_, verdict in rows_of(judged) if verdict == "block"]
+
+    assert blocked() == [1, 3, 4]
+    frame(spark, "host string", [("Given.test",)]).write.parquet(f"{tmp_path}/blocklist.parquet")
+    assert blocked() == [2]
+
+
 def test_the_query_is_one_projection_in_the_jvm(spark, larger_sample_dir):
     pages = queries.read_table(spark, larger_sample_dir, "pages")
     listed = [host for (host,) in rows_of(hosts_named_with(pages, queries.UNWANTED_HOST_WORDS))]
