@@ -6,6 +6,7 @@ without replacement (Xie and others, "Data Selection for Language Models via Imp
 Resampling").
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,12 +57,17 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
 
 
 def with_log_weights(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """Add or replace ``log_weight``: the ratios summed over a whole text, 0 if null or empty."""
+    """Add or replace ``log_weight``: the ratios summed over a whole text, however long.
+
+    A null, empty or blank text resembles nothing, so its weight is null. Every row gets its weight,
+    without a shuffle, so an empty table gives no rows.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(ratios)
 
     def weigh(texts: pa.Array) -> pa.Array:
         words, singles, pairs = _features(texts, len(shared.value))
-        return pa.array(words.totals(shared.value[singles] + shared.value[pairs]))
+        weights = words.totals(shared.value[singles] + shared.value[pairs])
+        return pa.array(weights, mask=words.counts == 0)
 
     return with_fields(documents, F.struct(over_texts(weigh, "text", "double").alias("log_weight")))
 
@@ -71,11 +77,13 @@ def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
 
     Exactly ``k`` rows are kept, or all if there are fewer. The noise is a hash of the id and the
     seed, so the draw is repeatable and copies of a text are drawn independently. Rows that share an
-    id, null included, share their noise. Ties go to the smaller id. Other columns are ignored.
+    id, null included, share their noise. Rows with a null weight come last, and ties go to the
+    smaller id. Other columns are ignored, and an empty table gives no rows.
     """
     bits = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - _UNIFORM_BITS)
     gumbel = -F.log(-F.log((bits + 0.5) / 2**_UNIFORM_BITS))
-    keyed = weighted.select("doc_id", "log_weight", (F.col("log_weight") + gumbel).alias("key"))
+    key = F.coalesce(F.col("log_weight") + gumbel, F.lit(-math.inf))
+    keyed = weighted.select("doc_id", "log_weight", key.alias("key"))
     ranked = with_rank(keyed, [], [-F.col("key"), "doc_id"])
     return ranked.drop("key").withColumn("kept", F.col("rank") <= k)
 

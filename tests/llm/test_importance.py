@@ -5,6 +5,7 @@ import re
 import string
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,12 +30,22 @@ def test_weights_equal_those_of_unhashed_models(spark):
         seen = Counter(gram for each in corpus for gram in ngrams(each))
         return sum(math.log((seen[gram] + 1) / (seen.total() + buckets)) for gram in ngrams(text))
 
+    def weight(text):
+        return likelihood(text, texts[:2]) - likelihood(text, texts) if text else None
+
     assert_same_rows(
         with_log_weights(rows, log_ratios(*counts)).select("doc_id", "log_weight"),
-        enumerate(0.0 + likelihood(text, texts[:2]) - likelihood(text, texts) for text in texts),
+        enumerate(map(weight, texts)),
     )
 
 
+def test_odd_texts_are_weighed_whole_and_those_without_words_come_last(spark, as_if_large):
+    weighted = with_log_weights(documents(spark, ODD_TEXTS), np.full(16, -1.0))
+    drawn = gumbel_top_k(weighted, len(ODD_TEXTS) - 3).select("doc_id", "log_weight", "kept")
+    sizes = [len(ngrams(text)) for text in ODD_TEXTS]
+    assert rows_of(drawn) == [(key, -size or None, size > 0) for key, size in enumerate(sizes)]
+
+
 def test_all_of_every_odd_text_is_counted(spark):
     counts = ngram_counts(documents(spark, ODD_TEXTS))
     assert counts.sum() == sum(len(ngrams(text)) for text in ODD_TEXTS)
