@@ -1,6 +1,7 @@
 """Encode texts as byte-level BPE ids, decode them, and edit them without encoding them anew.
 
 All three are projections: they shuffle nothing, and give one result for each row, repeated or not.
+An empty table gives no rows.
 """
 
 import base64

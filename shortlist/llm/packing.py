@@ -70,6 +70,7 @@ def pack_documents(
 
     A null or empty text is the end id alone, and special tokens in a text are ordinary text. Each
     row is a document of its own, even if its id is null or repeated. Other columns are ignored.
+    A very long text fills as many sequences as it needs, and an empty table gives no pieces.
     Rows are sorted within their partition, so a retried task gives the same sequences.
     """
     longest_tail = max(window // 2, 1) if longest_tail is None else longest_tail

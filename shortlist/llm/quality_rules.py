@@ -51,7 +51,8 @@ def with_quality_verdicts(
 
     ``base_failed`` marks texts that are too short, null and empty ones among them, or too
     repetitive. ``failed_rule`` is the first learned rule that holds, or null. A document is kept if
-    neither applies. Every row gets its verdict, and columns of the same names are replaced.
+    neither applies. Every row gets the verdict of its whole text, however long, so an empty table
+    gives no rows. Columns of the same names are replaced.
     """
     too_short = F.col("n_words") < min_words
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")

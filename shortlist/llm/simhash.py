@@ -53,7 +53,8 @@ def near_duplicate_classes(
     are linked like any others. Rows without an id are left out, and other columns are ignored. Rows
     that share an id each get a result, and lend that id to every class that they are in.
 
-    The texts are read once and never shuffled. Equal fingerprints are merged before the search.
+    The texts are read once, whole however long, and never shuffled. Equal fingerprints are merged
+    before the search. An empty table gives no rows.
     """
     identified = documents.where(F.col("doc_id").isNotNull())
     prints = identified.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))

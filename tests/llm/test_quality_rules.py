@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shortlist.llm import queries
@@ -11,7 +12,7 @@ from shortlist.llm.quality_rules import drop_low_quality, learn_quality_rules, w
 from shortlist.llm.samples import draw_from_each_class, usable_labels
 from shortlist.llm.text_statistics import with_statistics
 from tests.helpers import executed_plan, frame, rows_of
-from tests.llm import brute_force
+from tests.llm import brute_force, plain_covering
 from tests.llm.corpus import LABELS, ODD_TEXTS, documents, prose, with_clashing_columns
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -19,6 +20,17 @@ SYMBOLS = Rule((Condition("symbols_per_word", True, 0.5),))
 SHOUTING = Rule((Condition("capital_share", True, 0.5), Condition("digit_share", False, 0.1)))
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_the_learner_equals_trying_every_threshold_on_every_row(seed):
+    draw = random.Random(seed)
+    rows = [{name: float(draw.randrange(12)) for name in "abc"} | {"flat": 1.0} for _ in range(240)]
+    wanted = [(r["a"] > 7 and r["b"] < 6 or r["c"] < 2) != (draw.random() < 0.03) for r in rows]
+    features = {name: np.array([row[name] for row in rows]) for name in rows[0]}
+    learned = learn_decision_list(features, np.array(wanted)).rules
+    found = [[(c.feature, c.above, c.threshold) for c in rule.conditions] for rule in learned]
+    assert found and found == plain_covering.learn(list(zip(rows, wanted)))
+
+
 def test_counts_equal_plain_python(spark):
     draw = random.Random(0)
     repetitive = ["".join(draw.choices(["a ", "b ", "a\n"], k=size)) for size in range(150)]
