@@ -74,6 +74,11 @@ def is_object(text: str) -> Column:
     return evaluated_once(json_limits.with_short_tokens(F.col(text)), _can_be_skipped)
 
 
+def is_long_object(text: str) -> Column:
+    """The same with a larger plan, which spares a text within the parser's limits the rewriting."""
+    return _can_be_skipped(F.col(text)) | is_object(text)
+
+
 def sealed_object(text: Column, object_type: str, options: Mapping[str, str] = _STRICT) -> Column:
     """Read JSON text as a struct with a string ``SEAL``, or as a map; null unless it is an object.
 

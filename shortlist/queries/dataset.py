@@ -9,8 +9,9 @@ from shortlist.model import Model
 from shortlist.operators.exports import Exports
 from shortlist.operators.feedback import with_final_outcomes
 from shortlist.sources import inputs
-from shortlist.sources.exports import ExportPaths
+from shortlist.sources.exports import ExportPaths, read_prospects
 from shortlist.sources.inputs import Input
+from shortlist.sources.keyed_json import SLICE_BYTES
 from shortlist.sources.model_store import model_from_table, table_versions
 
 # The version of the model in production.
@@ -37,10 +38,14 @@ class Dataset:
         """The word lists."""
         return inputs.read_word_lists(self.spark, self.path(inputs.WORD_LISTS))
 
-    def exports(self) -> Exports:
-        """The three exports."""
+    def exports(self, slice_bytes: int | None = SLICE_BYTES) -> Exports:
+        """The three exports, with long lists in slices unless ``slice_bytes`` is None."""
         tables = (inputs.APPLICANTS, inputs.VACANCIES, inputs.PROSPECTS)
-        return ExportPaths(*map(self.path, tables)).read(self.spark)
+        return ExportPaths(*map(self.path, tables)).read(self.spark, slice_bytes)
+
+    def prospects(self) -> DataFrame:
+        """The prospects export alone."""
+        return read_prospects(self.spark, self.path(inputs.PROSPECTS))
 
     def model(self, version: str = SERVING_VERSION) -> Model:
         """One saved model."""

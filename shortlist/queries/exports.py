@@ -11,7 +11,7 @@ from shortlist.plans import prepare
 from shortlist.plans.refresh import PairTable
 from shortlist.queries.dataset import Dataset
 from shortlist.session import reusable, scratch_folder
-from shortlist.sources.inputs import APPLICANTS, PROSPECTS, TRAINING_PAIRS, VACANCIES
+from shortlist.sources.inputs import APPLICANTS, TRAINING_PAIRS, VACANCIES
 from shortlist.sources.pair_csv import read_pair_csv, write_pair_csv
 
 
@@ -39,7 +39,7 @@ def flatten_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_candidacies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return one row per candidacy, with every field that candidacies have."""
-    entries = Dataset(spark, data_dir).read(PROSPECTS)
+    entries = Dataset(spark, data_dir).prospects()
     return prepare.publish_candidacies(entries, scratch_folder(spark, "candidacies")).read()
 
 
@@ -69,7 +69,7 @@ def join_candidacies(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_filter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many candidacies each status removes from training, or labels as hired or not."""
     data = Dataset(spark, data_dir)
-    return pairs.status_report(flat.flatten_candidacies(data.read(PROSPECTS)), data.words)
+    return pairs.status_report(flat.flatten_candidacies(data.prospects()), data.words)
 
 
 def prepare_training_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

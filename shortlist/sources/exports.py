@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shortlist.domain import APPLICANT_CODE, JOB_CODE
 from shortlist.operators.exports import Exports
+from shortlist.session import fits_one_split
 from shortlist.sources.inputs import APPLICANTS, PROSPECTS, VACANCIES
-from shortlist.sources.keyed_json import SLICE_BYTES, read_keyed_json
+from shortlist.sources.keyed_json import SLICE_BYTES, read_keyed_json, slice_long_entries
 
 
 @dataclass(frozen=True)
@@ -22,16 +23,26 @@ class ExportPaths:
     def read(self, spark: SparkSession, slice_bytes: int | None = SLICE_BYTES) -> Exports:
         """Read all three. JSON files are split into entries once, so a bad one fails right here.
 
-        A long list of candidacies in them comes in slices, unless ``slice_bytes`` is None.
+        In either form, a long list of candidacies comes in slices, unless ``slice_bytes`` is None.
         """
         if not self.keyed_json:
             return Exports(
                 APPLICANTS.read(spark, self.applicants),
                 VACANCIES.read(spark, self.vacancies),
-                PROSPECTS.read(spark, self.prospects),
+                read_prospects(spark, self.prospects, slice_bytes),
             )
         return Exports(
             read_keyed_json(spark, self.applicants, APPLICANT_CODE),
             read_keyed_json(spark, self.vacancies, JOB_CODE),
             read_keyed_json(spark, self.prospects, JOB_CODE, slice_bytes=slice_bytes),
         )
+
+
+def read_prospects(
+    spark: SparkSession, path: str, slice_bytes: int | None = SLICE_BYTES
+) -> DataFrame:
+    """A table of prospects entries with its long lists in slices, unless one task reads it all."""
+    entries = PROSPECTS.read(spark, path)
+    if slice_bytes is None or fits_one_split(entries):
+        return entries
+    return slice_long_entries(entries, JOB_CODE, slice_bytes=slice_bytes)

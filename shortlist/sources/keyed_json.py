@@ -3,6 +3,7 @@
 Spark's JSON reader gives such a file to one task. That is done here only with small files. A large
 one is read in parallel as pieces of text, which are regrouped into one small object per record.
 A record with a long list can in turn be cut into *segments*, between two objects of that list.
+The same is done for the long records of a table of entries, each taken as a file of its own.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,12 +14,14 @@ from shortlist.functions.json_limits import quoted
 from shortlist.functions.json_values import (
     allow_repeated_members,
     as_list,
+    is_long_object,
     members_as_text,
     members_as_written,
     with_json_object,
 )
 from shortlist.operators.exports import FIRST_POSITION
-from shortlist.operators.ordered import Running, running_max, with_running
+from shortlist.operators.joins import bounded
+from shortlist.operators.ordered import Running, running_max, with_running, with_serial_numbers
 from shortlist.session import materialize, numbered_rows
 from shortlist.sources.files import staged
 
@@ -63,13 +66,61 @@ def read_keyed_json(
         return _entries(objects.join(numbers, "file"), code).drop("record", "segment")
 
     large = spark.read.text(path, lineSep="}").where(f"_metadata.file_size > {largest_whole_file}")
-    with staged(_measured(large)) as pieces:
+    origin = F.input_file_name().alias("file"), "_metadata.file_size", "_metadata.file_block_start"
+    with staged(_measured(large.select(*origin, "value"))) as pieces:
         _require_every_byte(pieces)
         objects = objects.union(_regrouped(pieces, slice_bytes))
         entries = _entries(objects.join(numbers, "file"), code)
+    return _whole_and_sliced(entries, code)
+
+
+def slice_long_entries(
+    entries: DataFrame,
+    code: str,
+    largest_whole_entry: int = LARGEST_WHOLE_FILE,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Cut the lists of a table's long entries into slices, as :func:`read_keyed_json` does.
+
+    The task that reads such an entry only checks it and splits it at its braces. All the cluster
+    then parses it, so its lists may be longer than one JSON value can be. Other entries stay as
+    they are, the unreadable ones included, and a table without long ones costs one scan.
+    """
+    is_long = F.octet_length("record_json") > largest_whole_entry
+    readable = entries.where(F.when(is_long, is_long_object("record_json")))
+    keys, count = with_serial_numbers(readable.select("entry_no", code), "file_no", 0)
+    if not count:
+        return entries
+
+    keys = bounded(keys.withColumn("file", F.concat(F.lit("entry "), "entry_no")), count)
+    with staged(_measured(_split_at_braces(entries.join(keys, "entry_no")))) as pieces:
+        cut = _entries(_regrouped(pieces, slice_bytes).join(keys, "file"), code)
+    sliced = (
+        _whole_and_sliced(cut, code)
+        .withColumn("file_no", F.shiftright("entry_no", _OFFSET_BITS))
+        .drop("entry_no", code)
+        .join(keys, "file_no")
+        .drop("file_no", "file")
+    )
+    return entries.join(keys, "entry_no", "left_anti").unionByName(sliced, allowMissingColumns=True)
+
+
+def _split_at_braces(records: DataFrame) -> DataFrame:
+    """The pieces that reading each record as a keyed file would give, dealt out to all tasks."""
+    unclosed = F.concat(F.lit('{"":'), "record_json")
+    size = (F.octet_length(unclosed) + 1).alias("file_size")
+    piece = F.posexplode_outer("pieces").alias("file_block_start", "value")
+    return (
+        records.select("file", size, F.split(unclosed, r"\}").alias("pieces"))
+        .select("file", "file_size", piece)
+        .repartition("file", "file_block_start")
+    )
+
+
+def _whole_and_sliced(entries: DataFrame, code: str) -> DataFrame:
     whole = entries.where("segment IS NULL").drop("record", "segment")
     segments = entries.where("segment IS NOT NULL")
-    if slice_bytes is None or segments.isEmpty():
+    if segments.isEmpty():
         return whole
     return whole.unionByName(_in_slices(segments, code), allowMissingColumns=True)
 
@@ -147,8 +198,8 @@ def _in_slices(segments: DataFrame, code: str) -> DataFrame:
     return materialize(heads.unionByName(slices, allowMissingColumns=True))
 
 
-def _malformed() -> Column:
-    return F.raise_error(F.concat(F.lit("Malformed export file: "), "file"))
+def _malformed(detail: str = "") -> Column:
+    return F.raise_error(F.concat(F.lit("Malformed export file: "), "file", F.lit(detail)))
 
 
 def _measured(pieces: DataFrame) -> DataFrame:
@@ -166,10 +217,10 @@ def _measured(pieces: DataFrame) -> DataFrame:
         return evaluated_once(bare, counted)
 
     spans = F.split(F.regexp_replace("value", r"\\.", ""), '"')
-    return pieces.select("*", "_metadata", spans.alias("spans")).select(
-        F.input_file_name().alias("file"),
-        "_metadata.file_size",
-        "_metadata.file_block_start",
+    return pieces.withColumn("spans", spans).select(
+        "file",
+        "file_size",
+        "file_block_start",
         F.monotonically_increasing_id().alias("piece_id"),
         (F.octet_length("value") + 1).alias("bytes"),
         (F.size("spans") - 1).alias("quotes"),
@@ -251,4 +302,5 @@ def _assigned(pieces: DataFrame, slice_bytes: int | None) -> DataFrame:
     # After a bracket that is never closed, the rest of the file would pile up as one record.
     fits = F.col("end") - F.col("cut") <= _LARGEST_RECORD
     segment = F.expr(f"(cut - start) div {slice_bytes or 1}")
-    return assigned.withColumn("segment", F.when(fits, segment).otherwise(_malformed()))
+    too_long = _malformed(" has over 128 MiB that cannot be cut")
+    return assigned.withColumn("segment", F.when(fits, segment).otherwise(too_long))

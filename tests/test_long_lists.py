@@ -3,14 +3,17 @@
 import json
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shortlist.domain import JOB_CODE
 from shortlist.operators import exports as flat
+from shortlist.sources.exports import read_prospects
 from shortlist.sources.inputs import APPLICANTS, PROSPECTS, VACANCIES
-from shortlist.sources.keyed_json import read_keyed_json
+from shortlist.sources.keyed_json import read_keyed_json, slice_long_entries
 from tests.helpers import assert_same_rows, frame, rows_of
 
 
@@ -54,6 +57,27 @@ def test_slices_give_what_whole_records_give(spark, tmp_path, slice_bytes):
     assert_same_rows(*[flat.field_census(flat.Exports(*others, e)) for e in (sliced, whole)])
 
 
+def test_the_long_entries_of_a_table_give_the_same_in_slices(spark):
+    listed = candidacies(11, 40)
+    odd = [
+        ("first", f'{{"prospects": {listed}'),
+        ("junk", f'{{"prospects": {listed}}}, "more": {{}}'),
+        ("padded é", f' {{"titulo": "🙂", "prospects": {listed}}}\n'),
+        ("no list", f'{{"titulo": "{"é" * 900}"}}'),
+        ("missing", None),
+    ]
+    rows = [((n - 5) * 2**59, *entry) for n, entry in enumerate(ENTRIES + odd)]
+    whole = frame(spark, PROSPECTS.schema, rows)
+    assert slice_long_entries(whole, JOB_CODE) is whole
+    sliced = slice_long_entries(whole, JOB_CODE, largest_whole_entry=500, slice_bytes=300)
+    assert sliced.where(F.col(flat.FIRST_POSITION) > 0).count() > 20
+
+    fields = flat.discover_candidacy_fields(whole)
+    assert_same_rows(*[flat.flatten_candidacies(entries, fields) for entries in (sliced, whole)])
+    for read in (flat.listing_titles, flat.unreadable_entries):
+        assert_same_rows(read(sliced), read(whole))
+
+
 @pytest.mark.parametrize("damage", [("]}}", ""), ('"10-25"', "10-25")], ids=["cut", "middle"])
 def test_damage_in_a_later_slice_names_the_file(spark, tmp_path, damage):
     listed = json.dumps([{"codigo": f"10-{n}"} for n in range(50)])
@@ -62,13 +86,24 @@ def test_damage_in_a_later_slice_names_the_file(spark, tmp_path, damage):
         read_keyed_json(spark, str(tmp_path), JOB_CODE, 0, slice_bytes=100)
 
 
-def test_a_list_beyond_what_one_value_can_hold_gives_every_candidacy(spark, tmp_path):
+def from_a_keyed_file(spark, folder, record):
+    (folder / "a.json").write_text(keyed([("hot", record)]))
+    return read_keyed_json(spark, str(folder), JOB_CODE, slice_bytes=4 * 1024 * 1024)
+
+
+def from_a_table(spark, folder, record):
+    entry = {"entry_no": [7], JOB_CODE: ["hot"], "record_json": [record]}
+    pq.write_table(pa.table(entry), folder / "a.parquet")
+    return read_prospects(spark, str(folder))
+
+
+@pytest.mark.parametrize("read", [from_a_keyed_file, from_a_table])
+def test_a_list_beyond_what_one_value_can_hold_gives_every_candidacy(spark, tmp_path, read):
     count, noise = 70_000, random.Random(1).randbytes
     listed = ",".join(f'{{"codigo": "{n}", "nota": "{noise(960).hex()}"}}' for n in range(count))
     assert len(listed) > 128 * 1024 * 1024
-    (tmp_path / "a.json").write_text(f'{{"hot": {{"prospects": [{listed}], "titulo": "T"}}}}')
 
-    entries = read_keyed_json(spark, str(tmp_path), JOB_CODE, slice_bytes=4 * 1024 * 1024)
+    entries = read(spark, tmp_path, f'{{"prospects": [{listed}], "titulo": "T"}}')
     per_task = entries.groupBy(F.spark_partition_id()).agg(F.sum(F.length("record_json")))
     assert max(size for _, size in per_task.collect()) < len(listed) / 3
     right = f"int(codigo_profissional) = list_position AND {flat.LISTING_TITLE} = 'T'"
