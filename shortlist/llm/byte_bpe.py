@@ -5,6 +5,7 @@ An empty table gives no rows.
 """
 
 import base64
+import re
 import struct
 from collections.abc import Iterator, Mapping
 from functools import partial
@@ -13,14 +14,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.llm.columns import whole_text, with_fields
 from shortlist.llm.prefix_table import PrefixTable, Vocabulary
+from shortlist.llm.split_pattern import splitter
 from shortlist.llm.tasks import PerWorker, bounds_of, cut_bytes, flat_bytes, over_texts, slices
-from shortlist.llm.token_cache import PACKED_ID, SPLIT_PATTERN, ChunkCache, certain_cuts
+from shortlist.llm.token_cache import PACKED_ID, ChunkCache, certain_cuts
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -94,7 +95,7 @@ class Codec:
         vocabulary = Vocabulary(ranks)
         self._tokens = pa.array([*vocabulary.tokens, b""], pa.binary())
         self._lengths = np.array([*vocabulary.lengths, 0])
-        self._cache = ChunkCache(partial(_encode_chunks, PrefixTable(vocabulary)))
+        self._cache = ChunkCache(partial(_encode_chunks, splitter(), PrefixTable(vocabulary)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -132,13 +133,12 @@ class Codec:
         return np.where((ids >= 0) & (ids < empty), ids, empty).astype(np.int32)
 
 
-def _encode_chunks(table: PrefixTable, chunks: list[bytes]) -> list[bytes]:
+def _encode_chunks(pattern: re.Pattern, table: PrefixTable, chunks: list[bytes]) -> list[bytes]:
     """Sorted, each chunk takes over most of its prefix table from the one before."""
-    split = regex.compile(SPLIT_PATTERN).findall
     packed = {}
     for chunk in sorted(chunks):
         ids = []
-        for piece in split(chunk.decode()):
+        for piece in pattern.findall(chunk.decode()):
             table.rewrite(piece.encode())
             ids += table.ids()
         packed[chunk] = struct.pack(f"<{len(ids)}I", *ids)

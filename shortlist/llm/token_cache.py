@@ -16,7 +16,6 @@ import pyarrow as pa
 
 from shortlist.llm.tasks import as_list, cut_bytes, flat_bytes
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PACKED_ID = np.dtype("<u4")
 
 # The next-to-last UTF-8 byte of every white space character outside ASCII.

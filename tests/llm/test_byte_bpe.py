@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from shortlist.llm import queries, token_cache
 from shortlist.llm.byte_bpe import ByteBpe, Codec, read_ranks
 from shortlist.llm.prefix_table import PrefixTable, Vocabulary
-from shortlist.llm.token_cache import SPLIT_PATTERN, tokenizer_file
+from shortlist.llm.split_pattern import SPLIT_PATTERN, splitter
+from shortlist.llm.token_cache import tokenizer_file
 from tests.helpers import executed_plan, frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -48,13 +49,27 @@ def bpe(spark):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
-@given(st.lists(TRICKY | st.text(st.characters(exclude_categories=["Cs", "Cn"])), min_size=1))
+@given(st.lists(TRICKY | st.text(st.characters(exclude_categories=["Cs"])), min_size=1))
 def test_any_texts_are_encoded_as_the_library_does(codec, expected, texts):
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == list(map(expected, texts))
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("kind, member", [(r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", "\t")])
+def test_every_character_is_classed_as_the_library_does(kind, member):
+    chars = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    only_kind = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    first_piece = splitter().match
+    joining = "".join(char for char in chars if first_piece(member + char).end() == 2)
+    assert joining == only_kind.decode(only_kind.encode_ordinary("".join(chars)))
+
+
+def test_characters_of_later_unicode_versions_are_no_letters(codec, expected):
+    texts = ["\u0558's", "\u1c89's", "a\U000323b0'll 1\U00011de0'd"]
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
+
+
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(TRICKY, TRICKY, TRICKY, TRICKY)
 def test_an_edit_equals_encoding_the_edited_text(codec, expected, head, old, tail, new):
