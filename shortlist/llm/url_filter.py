@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist.functions.arrays import array_literal
+from shortlist.functions.arrays import array_literal, evaluated_once
 from shortlist.llm.bloom_cascade import BloomCascade
 from shortlist.llm.columns import whole_text
 
@@ -63,7 +63,9 @@ def hosts_writing_about(
     pattern = f"(?i)(?<![a-z])(?:{alternatives})(?![a-z])"
     visible = F.regexp_replace(whole_text("html"), "<[^<>]*+>", " ")
     found = F.transform(F.regexp_extract_all(visible, F.lit(pattern), 0), _ascii_lower)
-    unwanted = F.count_if(F.size(F.array_distinct(found)) >= min_words)
+    # The patterns cost many times more than the search for substrings that spares most pages them.
+    suspect = _most_words_in(whole_text("html"), words) >= min_words
+    unwanted = F.count_if(F.when(suspect, F.size(F.array_distinct(found)) >= min_words))
     return (
         with_host_and_path(pages.select("url", "html"))
         .where(F.col("host") != "")
@@ -114,6 +116,16 @@ def with_url_verdicts(pages: DataFrame, rules: DataFrame, blocklist: DataFrame)
     return with_rule.withColumn("verdict", F.when(blocked, BLOCK).otherwise(ALLOW))
 
 
+def _most_words_in(text: Column, words: Sequence[str]) -> Column:
+    """A bound on how many of the words a text has: those whose longest run of a to z is in it."""
+    runs = [max(re.split("[^A-Za-z]", word), key=len).lower() for word in words]
+
+    def found(lowered: Column) -> Column:
+        return F.size(F.filter(array_literal(runs, "string"), lambda run: lowered.contains(run)))
+
+    return evaluated_once(F.lower(text), found)
+
+
 def _tagged(kind: str, key: Column | str) -> Column:
     return F.concat(F.lit(kind), key)
 

@@ -92,6 +92,13 @@ def test_a_host_is_listed_for_what_most_of_its_pages_say(spark):
     assert hosts_writing_about(pages.limit(0), words).isEmpty()
 
 
+def test_phrases_and_accented_words_count_towards_a_listing(spark):
+    html = "FREE<br>Spins on the CaçA-níquel, 777 İ"
+    pages = frame(spark, "url string, html string", [("http://slots.test/", html)] * 2)
+    words = ["free spins", "Caça-níquel", "777"]
+    assert rows_of(hosts_writing_about(pages, words)) == [("slots.test",)]
+
+
 def test_a_given_blocklist_replaces_the_derived_one(spark, tmp_path):
     rows = [(1, "http://casino.test/", ""), (2, "http://a.given.test/", "")]
     rows += [(key, "http://plain.test/", "casino poker pills") for key in (3, 4)]
