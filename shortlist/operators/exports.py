@@ -25,7 +25,7 @@ from shortlist.functions.json_values import (
     with_json_object,
 )
 from shortlist.functions.text import or_blank
-from shortlist.operators.joins import bounded
+from shortlist.operators.joins import bounded, by_count, shuffled
 from shortlist.session import collect_at_most, materialize, spread
 
 # The sections whose members become fields. If two name the same field, the first one counts.
@@ -81,6 +81,7 @@ class Exports:
         def divided(entries: DataFrame, code: str) -> list[DataFrame]:
             by_code = readable_entries(entries).groupBy(code)
             earliest = materialize(by_code.agg(F.min("entry_no").alias("entry_no")).drop(code))
+            earliest = by_count(earliest, earliest.count())
             return [entries.join(earliest, "entry_no", how) for how in ("left_semi", "left_anti")]
 
         first, later = map(
@@ -280,7 +281,7 @@ def _current_lists(entries: DataFrame, of_job: Mapping[str, Column]) -> DataFram
     # Joining the slices by their entry would gather them in one task, so only their keys go there.
     key = ["entry_no", FIRST_POSITION]
     slices = entries.where(F.col(FIRST_POSITION).isNotNull()).drop(JOB_CODE)
-    standing = slices.select(*key).distinct().join(heads.drop("listed"), "entry_no")
+    standing = slices.select(*key).distinct().join(shuffled(heads.drop("listed")), "entry_no")
     further = slices.hint("merge").join(standing, key)
     further = with_json_object(further, "record_json", "record", key="entry_no")
     return lists.unionByName(further.withColumn("listed", listed).select(*lists.columns))

@@ -1,6 +1,8 @@
 """Many-to-one joins in which a single key may hold a large share of the rows.
 
 The lookups force no broadcast: Spark broadcasts the details only if it finds them small enough.
+It judges that by their compressed files and by column types, which is many times too low for what
+is parsed out of JSON. Such tables are therefore marked as :func:`shuffled` or :func:`by_count`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -21,6 +23,16 @@ def bounded(rows: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(rows) if most_rows <= _MAX_BROADCAST_ROWS else rows
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have rows joined by a shuffle, never through the driver, however small Spark thinks them."""
+    return rows.hint("merge")
+
+
+def by_count(rows: DataFrame, count: int) -> DataFrame:
+    """Broadcast narrow rows if their number is small, and else have them :func:`shuffled`."""
+    return F.broadcast(rows) if count <= _MAX_BROADCAST_ROWS else shuffled(rows)
+
+
 def lookup(rows: DataFrame, details: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join each row to the one row of ``details`` with its keys. Null keys match each other.
 

@@ -1,7 +1,7 @@
 """Join candidacies to their applicants and jobs, and label them for training."""
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from shortlist.domain import (
 from shortlist.functions.text import collapse, join_texts, or_blank
 from shortlist.operators import exports as flat
 from shortlist.operators.exports import Exports
-from shortlist.operators.joins import salted_lookups
+from shortlist.operators.joins import salted_lookups, shuffled
 from shortlist.session import materialize, reusable
 
 EXCLUDED, HIRED, NOT_HIRED = "excluded", "hired", "not_hired"
@@ -114,11 +114,19 @@ def job_profiles(exports: Exports, listed: bool = False) -> DataFrame:
     own = [name for name in (*JOB.text_members, *JOB.categories) if name != LISTING_TITLE]
     jobs = flat.flatten_jobs(exports.vacancies, flat.as_spelled(*own))
     titles = flat.listing_titles(exports.prospects)
-    titled = jobs.join(titles, JOB_CODE, "right" if listed else "left")
+    titled = jobs.join(shuffled(titles), JOB_CODE, "right" if listed else "left")
     text = collapse(join_texts(JOB.text_members))
     return titled.select(JOB_CODE, text.alias(JOB.text), *JOB.categories)
 
 
+def export_lookups(
+    rows: DataFrame, details: Mapping[str, DataFrame], row_key: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """:func:`salted_lookups` of tables that grow with the exports, and so are never broadcast."""
+    marked = {key: shuffled(table) for key, table in details.items()}
+    return salted_lookups(rows, marked, row_key, how)
+
+
 def join_sides(candidacies: DataFrame, applicants: DataFrame, jobs: DataFrame) -> DataFrame:
     """Every candidacy with the columns of its applicant and job, and whether each was found.
 
@@ -135,7 +143,7 @@ def join_sides(candidacies: DataFrame, applicants: DataFrame, jobs: DataFrame) -
         side.code: suffixed(rows, side.name, [side.code]).withColumn(flags[side], F.lit(True))
         for side, rows in ((APPLICANT, applicants), (JOB, jobs))
     }
-    joined = salted_lookups(suffixed(candidacies, "prospect", CODES), details, flat.CANDIDACY_KEY)
+    joined = export_lookups(suffixed(candidacies, "prospect", CODES), details, flat.CANDIDACY_KEY)
     return joined.fillna(False, list(flags.values()))
 
 

@@ -24,7 +24,7 @@ from shortlist.domain import (
 )
 from shortlist.operators import exports as flat
 from shortlist.operators.exports import CANDIDACY_KEY, Exports
-from shortlist.operators.joins import bounded, salted_lookups
+from shortlist.operators.joins import by_count, salted_lookups
 from shortlist.operators.pairs import training_pairs
 from shortlist.session import materialize
 from shortlist.sources.files import stored
@@ -110,14 +110,14 @@ class PairTable:
         """The stored entries of an export whose codes occur in some rows."""
         code = _CODE_OF[export]
         codes = materialize(rows.select(code).distinct())
-        return self._entries[export].read().join(bounded(codes, codes.count()), code, "left_semi")
+        return self._entries[export].read().join(by_count(codes, codes.count()), code, "left_semi")
 
     def _standing(self) -> DataFrame:
         manifest, rows = self._rows.manifest(), self._rows.read()
         if revised_rows := manifest.marks["revised_rows"]:
             later = self._rows.read_written_after(manifest.marks["base_version"])
             last = later.groupBy("pair_id").agg(F.max("revision").alias("last"))
-            rows = rows.join(bounded(last, revised_rows), "pair_id", "left")
+            rows = rows.join(by_count(last, revised_rows), "pair_id", "left")
             rows = rows.where("last IS NULL OR revision = last AND NOT deleted")
         return rows.select("pair_id", *VALUES, *_ORIGIN)
 
@@ -141,7 +141,7 @@ class PairTable:
 
 
 def _ids(pairs: DataFrame) -> DataFrame:
-    return bounded(pairs.select("pair_id"), pairs.count())
+    return by_count(pairs.select("pair_id"), pairs.count())
 
 
 def _compared(old: DataFrame, new: DataFrame) -> DataFrame:
