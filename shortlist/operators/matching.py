@@ -22,7 +22,7 @@ from shortlist.functions.text import collapse, join_texts, or_blank, skill_posit
 from shortlist.model import OVERLAP, Model
 from shortlist.operators import pairs, scoring
 from shortlist.operators.exports import CANDIDACY_KEY, Exports, current_codes, flatten_candidacies
-from shortlist.operators.joins import bounded, salted_lookups
+from shortlist.operators.joins import bounded
 from shortlist.operators.ordered import with_rank
 from shortlist.session import materialize, numbered_rows, reusable, spread
 
@@ -55,7 +55,7 @@ def rank_candidacies(exports: Exports, model: Model) -> DataFrame:
     """Rank the known applicants of every vacancy, best first. A repeated candidacy counts once."""
     applied = reusable(flatten_candidacies(exports.prospects).select(*CODES).distinct())
     parts = {APPLICANT_CODE: applicant_parts(exports, model), JOB_CODE: job_parts(exports, model)}
-    scored = salted_lookups(applied, parts, CODES, how="inner").select(
+    scored = pairs.export_lookups(applied, parts, CODES, how="inner").select(
         *CODES,
         sigmoid(scoring.pair_logit(model)).alias("probability"),
         scoring.shared_skills().alias(OVERLAP),
@@ -104,7 +104,7 @@ def selection_rates(
     values = F.array(*[or_blank(F.col(column).cast("string")) for column in fields])
     groups = F.explode(F.map_from_arrays(F.lit(list(attributes)), values))
     counts = materialize(
-        salted_lookups(applied, parts, CODES, how="inner")
+        pairs.export_lookups(applied, parts, CODES, how="inner")
         .withColumn("probability", sigmoid(scoring.pair_logit(model)))
         .withColumn("selected", predicts_hire("probability", threshold))
         .select("selected", "hired", groups.alias("attribute", "group_value"))
@@ -134,7 +134,8 @@ def skill_market(exports: Exports, words: WordLists) -> DataFrame:
     jobs = skills_of(pairs.job_profiles(exports), JOB)
     candidacies = flatten_candidacies(exports.prospects).select(*CODES, "list_position", STATUS)
     kept = reusable(candidacies.where(pairs.treatment(words) != pairs.EXCLUDED))
-    matches = salted_lookups(kept, {APPLICANT_CODE: applicants, JOB_CODE: jobs}, CANDIDACY_KEY)
+    sides = {APPLICANT_CODE: applicants, JOB_CODE: jobs}
+    matches = pairs.export_lookups(kept, sides, CANDIDACY_KEY)
     mentions = (
         matches.select(F.explode(F.array_intersect("applicants", "jobs")), pairs.treatment(words))
         .union(applicants.select(F.explode("applicants"), F.lit(APPLICANT.name)))

@@ -1,7 +1,9 @@
 """What grows with the exports is not sent through the driver, however small Spark thinks it."""
 
-from shortlist.operators import joins
+from shortlist.operators import joins, matching, pairs
+from shortlist.operators.exports import flatten_candidacies
 from shortlist.plans import refresh
+from shortlist.session import materialize
 from tests.helpers import executed_plan
 
 
@@ -27,3 +29,13 @@ def test_a_large_delivery_is_applied_without_a_broadcast(spark, awkward, tmp_pat
     monkeypatch.setattr(refresh, "stored", noting)
     changes = refresh.PairTable(spark, str(tmp_path)).apply(awkward.exports(), awkward.words)
     assert broadcasts == [False] and not changes.isEmpty()
+
+
+def test_training_pairs_are_built_without_a_broadcast(awkward):
+    exports = awkward.exports()
+    candidacies = materialize(flatten_candidacies(exports.prospects))
+    assert not is_broadcasting(pairs.training_pairs(candidacies, exports, awkward.words))
+
+
+def test_candidacies_are_ranked_without_a_broadcast(awkward, model):
+    assert not is_broadcasting(matching.rank_candidacies(awkward.exports(), model))
