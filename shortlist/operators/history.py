@@ -11,7 +11,7 @@ from shortlist.model import Model
 from shortlist.operators import exports as flat
 from shortlist.operators import pairs, scoring
 from shortlist.operators.exports import Exports
-from shortlist.operators.joins import lookup
+from shortlist.operators.joins import lookup, shuffled
 from shortlist.operators.ordered import with_rank
 from shortlist.session import materialize, spread
 
@@ -36,7 +36,7 @@ def new_numbers(
     own for its feedback.
     """
     if numbered is not None:
-        candidacies = lookup(candidacies, numbered, *_IDENTITY, how="left_anti")
+        candidacies = lookup(candidacies, shuffled(numbered), *_IDENTITY, how="left_anti")
     return with_rank(candidacies, [], [JOB_CODE, "list_position"]).select(
         *_IDENTITY,
         (F.col("rank") + (first_id - 1)).alias("request_id"),
@@ -51,7 +51,8 @@ def past_traffic(
 
     ``applicant_found`` and ``job_found`` are false where a record is missing or empty.
     """
-    requests = lookup(candidacies, numbered, *_IDENTITY).withColumn("applicant_index", F.lit(0))
+    requests = lookup(candidacies, shuffled(numbered), *_IDENTITY)
+    requests = requests.withColumn("applicant_index", F.lit(0))
     applicants = _requested(exports.applicants, APPLICANT, _applicant_members(), model)
     jobs = _requested(exports.vacancies, JOB, _job_members(), model)
     return pairs.join_sides(materialize(requests), applicants, jobs)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shortlist.domain import APPLICANT_CODE, JOB_CODE
 from shortlist.operators import matching
 from shortlist.operators.exports import current_codes
-from shortlist.operators.joins import lookup
+from shortlist.operators.joins import lookup, shuffled
 from shortlist.operators.requests import check_requests, valid_requests
 from shortlist.plans import recommend
 from shortlist.plans.backfill import Backfill
@@ -84,5 +84,6 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill.run(data.exports(), data.words, HISTORY_START)
     scores = backfill.log.read().selectExpr("request_id", "predicted_probability AS probability")
     results = backfill.feedback.read().selectExpr("feedback_id AS request_id", "was_hired")
-    joined = backfill.origins.read().join(scores, "request_id").join(results, "request_id")
+    scored = backfill.origins.read().join(shuffled(scores), "request_id")
+    joined = scored.join(shuffled(results), "request_id")
     return joined.select(JOB_CODE, "list_position", APPLICANT_CODE, "probability", "was_hired")

@@ -1,10 +1,11 @@
 """What grows with the exports is not sent through the driver, however small Spark thinks it."""
 
-from shortlist.operators import joins, matching, pairs
+from shortlist.operators import history, joins, matching, pairs
 from shortlist.operators.exports import flatten_candidacies
 from shortlist.plans import refresh
+from shortlist.queries.matching import history_backfill
 from shortlist.session import materialize
-from tests.helpers import executed_plan
+from tests.helpers import at, executed_plan
 
 
 def is_broadcasting(result):
@@ -39,3 +40,16 @@ def test_training_pairs_are_built_without_a_broadcast(awkward):
 
 def test_candidacies_are_ranked_without_a_broadcast(awkward, model):
     assert not is_broadcasting(matching.rank_candidacies(awkward.exports(), model))
+
+
+def test_past_candidacies_become_requests_without_a_broadcast(awkward, model):
+    exports = awkward.exports()
+    candidacies = history.past_candidacies(exports, awkward.words)
+    numbered = materialize(history.new_numbers(candidacies, None, at(0), 1))
+    traffic = history.past_traffic(candidacies, numbered, exports, model)
+    assert not is_broadcasting(traffic)
+    assert traffic.where("request_id IS NOT NULL").count() == candidacies.count() > 0
+
+
+def test_a_backfill_meets_its_scores_and_feedback_without_a_broadcast(spark, awkward_dir):
+    assert not is_broadcasting(history_backfill(spark, awkward_dir))
