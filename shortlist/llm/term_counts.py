@@ -2,20 +2,23 @@
 
 A *term* is a run of ASCII letters and non-ASCII characters, with only A to Z lower-cased. The
 corpus is stored once as terms by language, so that each vectorizer reads its own documents only.
+Each file is in order of source, so that neighbouring documents can be counted together.
 """
 
 import math
 import string
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import inheritable_thread_target
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shortlist.llm.tasks import cut_bytes, flat_bytes, over_texts
+from shortlist.llm.tasks import cut_bytes, flat_bytes, over_texts, slices
 from shortlist.operators.joins import bounded
 from shortlist.operators.ordered import with_serial_numbers
 from shortlist.session import collect_at_most, numbered_rows, scratch_folder, spread
@@ -26,6 +29,7 @@ VOCABULARY_BYTES = 128 * 1024 * 1024
 
 COUNTS = "lang string, source string, term string, count long"
 
+_MENTIONS = "part long, term string, count long"
 _EVERY_TERM = 2**31 - 1
 # About what a vectorizer needs for a term besides its text.
 _BYTES_PER_TERM = 100
@@ -82,7 +86,8 @@ class _Parts:
     """The rows that have ``terms``, stored in a folder for each ``part``."""
 
     def __init__(self, rows: DataFrame, path: str) -> None:
-        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        in_order = rows.sortWithinPartitions("part", "source")
+        writer = in_order.write.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.partitionBy("part").parquet(path)
         self._rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -109,10 +114,33 @@ def _listed_terms() -> Column:
     return F.split(F.rtrim("terms"), " ")
 
 
+def _pooled_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows of a key and spaced terms, one list of terms for each run of a key in a slice."""
+    for batch in batches:
+        keys, texts = batch.columns
+        for part in slices(texts):
+            runs = pc.run_end_encode(keys[part])
+            listed = pc.split_pattern(pc.ascii_rtrim(texts[part], " "), " ")
+            bounds = listed.offsets.take(np.append(0, runs.run_ends))
+            pooled = pa.ListArray.from_arrays(bounds, listed.values)
+            yield pa.record_batch([runs.values, pooled], names=batch.schema.names)
+    pa.default_memory_pool().release_unused()
+
+
+def _partial_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows of a ``part`` and spaced terms, the ``count`` of each ``term`` in each slice."""
+    for pooled in _pooled_terms(batches):
+        for part, terms in zip(*pooled.columns):
+            counted = pc.value_counts(terms.values)
+            columns = [pa.repeat(part, len(counted)), *counted.flatten()]
+            yield pa.record_batch(columns, names=["part", "term", "count"])
+
+
 def _vocabulary_bounds(texts: DataFrame, min_documents: int) -> list[Row]:
     """The most ``bytes`` that each vocabulary can take: a kept term has that many mentions."""
-    mentions = texts.select("part", F.explode(_listed_terms()).alias("term"))
-    frequent = mentions.groupBy("part", "term").count().where(F.col("count") >= min_documents)
+    partial = texts.select("part", "terms").mapInArrow(_partial_mentions, _MENTIONS)
+    mentions = partial.groupBy("part", "term").agg(F.sum("count").alias("count"))
+    frequent = mentions.where(F.col("count") >= min_documents)
     size = F.sum(F.octet_length("term") + _BYTES_PER_TERM).alias("bytes")
     bounds = collect_at_most(frequent.groupBy("part").agg(size), _MOST_LANGUAGES, "languages")
     return sorted(bounds, key=lambda language: -language.bytes)
@@ -130,22 +158,27 @@ def _in_shards(texts: DataFrame, count: int, path: str) -> list[DataFrame]:
 
 
 def _summed_vectors(texts: DataFrame, min_documents: int) -> DataFrame:
-    """Turn documents into sparse count vectors, and add those up by source.
+    """Turn the documents of one language into sparse count vectors, and add those up by source.
+
+    The fit sees each document by itself. Counts are additive, so neighbours from one source then
+    share a vector, which has far fewer entries than their own vectors would have together.
 
     MLlib's ``Summarizer`` would hold each source's sum densely and derive it from a running mean.
     Adding the entries gives the same sum in whole numbers, and stays sparse.
     """
-    documents = texts.select("lang", "source", _listed_terms().alias("terms"))
+    documents = texts.select("source", _listed_terms().alias("terms"))
     vectorizer = CountVectorizer(
         inputCol="terms", outputCol="vector", minDF=float(min_documents), vocabSize=_EVERY_TERM
     ).fit(documents)
+    pooled = texts.select("source", "terms").mapInArrow(_pooled_terms, documents.schema)
     vector = F.unwrap_udt("vector")
     entries = F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("index", "count")
     sums = (
-        vectorizer.transform(documents)
-        .select("lang", "source", entries)
-        .groupBy("lang", "source", "index")
+        vectorizer.transform(pooled)
+        .select("source", entries)
+        .groupBy("source", "index")
         .agg(F.sum(F.col("count").cast("long")).alias("count"))
     )
     names = numbered_rows(texts.sparkSession, vectorizer.vocabulary, "index", "term")
-    return sums.join(names, "index").select("lang", "source", "term", "count")
+    lang = texts.select("lang").limit(1).scalar().alias("lang")
+    return sums.join(names, "index").select(lang, "source", "term", "count")

@@ -5,10 +5,11 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 
+from shortlist.llm import tasks
 from shortlist.llm.divergence import compare_sources, source_divergence
-from shortlist.llm.term_counts import COUNTS
+from shortlist.llm.term_counts import COUNTS, term_counts
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 
@@ -87,6 +88,24 @@ def test_a_vocabulary_beyond_the_bound_is_fitted_in_shards(spark, monkeypatch):
     assert len(sizes) > 2 and max(sizes) < 120
 
 
+def test_documents_of_a_source_share_vectors_but_count_singly_for_keeping(spark, monkeypatch):
+    vectors, transform = [], CountVectorizerModel.transform
+
+    def noting(model, rows):
+        vectors.append(rows.count())
+        return transform(model, rows)
+
+    monkeypatch.setattr(CountVectorizerModel, "transform", noting)
+    monkeypatch.setattr(tasks, "SLICE_BYTES", 500)
+    rows = [("en", source, "To be, to É.") for source in ("a", "b", None)] * 300
+    rows += [("en", "a", "kept")] * 10 + [("en", "a", "lost lost")] * 9
+    found = {tuple(row) for row in term_counts(frame(spark, SCHEMA, rows)).collect()}
+    used = {"to": 600, "be": 300, "É": 300}
+    common = {("en", source, *item) for source in ("a", "b", None) for item in used.items()}
+    assert found == common | {("en", "a", "kept", 10)}
+    assert 0 < sum(vectors) < len(rows) / 5
+
+
 def test_counts_of_trillions_stay_exact(spark):
     used = {"a": Counter(the=3 * 10**12 + 1, of=7), "b": Counter(of=10**12, to=10**11 - 1)}
     counts = [("en", source, *item) for source, terms in used.items() for item in terms.items()]
