top_candidates_all_jobs: rank each job's trial pairs without shuffling them

Symptom: Recommending for all jobs shuffled 143 MB, written and read, for 17 MB of exports.
Evidence: The trial pairs that set each job's floor crossed two shuffles, 27 MB (1,053,533 rows) to drop repeats and 21 MB (710,540 rows) to be ranked.
Fix: Partition the jobs by code before they meet the shelf leaders, give each job the bounded list of leaders it has hired in place of an anti-join, and let a dense rank absorb the repeats.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 618 -> 796 s, shuffle 1.38 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 5 -> 11 s, peak JVM execution memory of a task 201 -> 185 MB; at 6 GB of input CPU 1833 -> 1559 s, shuffle 7.69 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 839 -> 375 MB; with hot keys, at 1 GB of input CPU 724 -> 647 s, shuffle 1.38 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 185 MB.

@@ -18,13 +18,13 @@ No candidate is cut off, so a poor floor costs time but never changes the result
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortlist.domain import APPLICANT_CODE, CODES, JOB_CODE, RANK_DECIMALS
 from shortlist.functions.measures import best_first, sigmoid
 from shortlist.model import Model
-from shortlist.operators.joins import bounded, lookup
+from shortlist.operators.joins import bounded, lookup, shuffled
 from shortlist.operators.ordered import first_rows, with_rank
 from shortlist.operators.scoring import pair_logit
 from shortlist.session import materialize
@@ -79,14 +79,34 @@ def _with_floors(
     # Applicants who were never hired lead separately, so that every job has eligible leaders.
     by_merit = [-F.col("merit"), APPLICANT_CODE]
     leaders = first_rows(_shelved(contenders, model), [*_SHELF, "ever_hired"], by_merit, count)
-    leaders = bounded(leaders, 2 * count * _shelf_count(model))
-    trials = _scored(_on_shelves(jobs, "job_part").join(leaders, _SHELF), model).distinct()
-    barred = jobs.join(_bars(_best(trials, hires, count), count), JOB_CODE, "left")
+    leaders = bounded(materialize(leaders), 2 * count * _shelf_count(model))
+    # Without a number, Spark would size the tasks for the jobs and not for all their shelves.
+    jobs = jobs.repartition(_most_tasks(jobs), JOB_CODE)
+    bars = materialize(_bars(_best_leaders(jobs, leaders, hires, model, count), count))
+    barred = jobs.join(shuffled(bars), JOB_CODE, "left")
     floor = _merit_for(_TYING, model)
     narrow = (_merit_for(_BEATING, model) < floor + _WIDE_LOGITS) & (F.col("parts") < _WIDE_PARTS)
     return barred.select(*jobs.columns, floor.alias("floor"), (~narrow).alias("tied"))
 
 
+def _best_leaders(
+    jobs: DataFrame, leaders: DataFrame, hires: DataFrame, model: Model, count: int
+) -> DataFrame:
+    """Each job's best eligible leaders. One who leads several of its shelves repeats at one rank.
+
+    Jobs that are partitioned by code have their many trials ranked without a shuffle. For that,
+    each job takes along the leaders whom it has hired, a list that the number of shelves bounds.
+    """
+    hired_leaders = hires.join(leaders, APPLICANT_CODE, "left_semi")
+    taken = hired_leaders.groupBy(JOB_CODE).agg(F.collect_list(APPLICANT_CODE).alias("taken"))
+    wanted = _on_shelves(jobs.join(shuffled(taken), JOB_CODE, "left"), "job_part")
+    trials = wanted.join(leaders, _SHELF)
+    is_taken = F.array_contains("taken", F.col(APPLICANT_CODE)).eqNullSafe(True)
+    in_order = Window.partitionBy(JOB_CODE).orderBy(best_first("probability"), APPLICANT_CODE)
+    scored = _scored(trials.where(~is_taken), model)
+    return scored.withColumn("rank", F.dense_rank().over(in_order)).where(F.col("rank") <= count)
+
+
 def _bars(best: DataFrame, count: int) -> DataFrame:
     """For jobs with enough candidates: the last one's rounded score, and the parts with it."""
     levels = best.groupBy(JOB_CODE, (-best_first("probability")).alias("bar")).agg(
@@ -136,7 +156,7 @@ def _in_reach(wanted: DataFrame, shelved: DataFrame, shelves: int) -> DataFrame:
     in_demand = shelved.join(bounded(demand, shelves), _SHELF).where("merit >= lowest")
     ranked = with_rank(in_demand, _SHELF, [-F.col("merit"), APPLICANT_CODE])
     band = F.floor(F.log2("rank"))
-    most_tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_tasks = _most_tasks(wanted)
     tasks = F.ceil(F.col("jobs") * F.pow(2, band) / _PAIRS_PER_TASK)
     banded = ranked.withColumns({"band": band, "salts": F.least(tasks, "jobs", F.lit(most_tasks))})
     banded = materialize(banded.drop("rank", "lowest", "jobs"))
@@ -168,6 +188,10 @@ def _shelf_count(model: Model) -> int:
     return math.comb(len(model.space.skills) + 1, 2) + 1
 
 
+def _most_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _is_own_shelf() -> Column:
     shared = F.array_intersect("applicant_part.skills", "job_part.skills")
     first_shared = F.coalesce(F.array_min(shared), F.lit(_NO_SKILL))

@@ -4,6 +4,7 @@ import contextlib
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 from unittest import mock
 
 import duckdb
@@ -77,6 +78,31 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+class Shuffle(NamedTuple):
+    """What one exchange carried, with its ``size`` in bytes before compression."""
+
+    columns: list[str]
+    rows: int
+    size: int
+
+
+def shuffles_of(result: DataFrame) -> list[Shuffle]:
+    """Run a frame, and return the shuffles of its final plan."""
+    result.collect()
+    found, nodes = [], [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            rows, size = map(node.longMetric, ("shuffleRecordsWritten", "dataSize"))
+            found.append(Shuffle(list(node.schema().fieldNames()), rows.value(), size.value()))
+        nodes.extend(map(node.children().apply, range(node.children().size())))
+    return found
+
+
 class Interrupted(Exception):
     """Stands for a job that is stopped partway."""
 

@@ -9,7 +9,7 @@ from shortlist.domain import APPLICANT_CODE, JOB_CODE, SIDES
 from shortlist.model import FeatureSpace, Model
 from shortlist.operators import top_candidates as search
 from shortlist.plans.recommend import recommend_for_job
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, shuffles_of
 
 PART = "struct<logit: double, skills: array<int>>"
 COUNT = 4
@@ -84,6 +84,42 @@ def test_copies_and_wide_ties_are_not_joined_pair_by_pair(spark, monkeypatch, jo
     assert sum(joined) < 8 * (len(jobs) * 10 + len(hires))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_trials_of_the_leaders_are_not_shuffled(spark, monkeypatch):
+    draw, shuffles, materialize = random.Random(1), [], search.materialize
+
+    def noting(rows):
+        shuffles.extend(shuffles_of(rows))
+        return materialize(rows)
+
+    def part():
+        return draw.gauss(0, 1), sorted(draw.sample(range(8), 4))
+
+    monkeypatch.setattr(search, "materialize", noting)
+    applicants = {f"a{number}": part() for number in range(200)}
+    jobs = {f"j{number}": part() for number in range(50)}
+    hires = {(job, draw.choice(list(applicants))) for job in jobs}
+    assert_exact(spark, applicants, jobs, hires, 0.5, COUNT)
+    assert max(shuffle.rows for shuffle in shuffles if JOB_CODE in shuffle.columns) <= len(jobs)
+
+
+@pytest.mark.parametrize("pool", [0, 12])
+def test_a_null_code_matches_no_hire_and_a_repeated_hire_counts_once(spark, pool):
+    codes = [None, *[f"a{number}" for number in range(1, 12)]][:pool]
+    applicants = {code: (-0.1 * place, [1, 2]) for place, code in enumerate(codes)}
+    jobs = {None: (0.1, [1]), "j1": (0.2, [1, 2]), "j2": (0.3, [])}
+    hires = [(None, "a1"), ("j1", None), ("j1", "a2"), ("j1", "a2"), ("j2", "unknown")]
+    no_text = FeatureSpace({side.term_block: {} for side in SIDES}, [], [], [])
+    result = search.top_candidates(
+        frame(spark, f"{APPLICANT_CODE} string, applicant_part {PART}", applicants.items()),
+        frame(spark, f"{JOB_CODE} string, job_part {PART}", jobs.items()),
+        frame(spark, f"{JOB_CODE} string, {APPLICANT_CODE} string", hires),
+        Model("test", no_text, [0.5], intercept=0.0),
+        COUNT,
+    )
+    assert_same_rows(result, best_of_all_pairs(applicants, jobs, {("j1", "a2")}, 0.5, 0.0, COUNT))
+
+
 def test_recommending_for_an_unknown_job_is_an_error(awkward, model, tmp_path):
     with pytest.raises(LookupError, match="nowhere"):
         recommend_for_job(awkward.exports(), model, awkward.words, "nowhere", str(tmp_path))
