selection_rate_audit: cut export entries down before they are shuffled

Symptom: The audit shuffled 94 MB, written and read, for 17 MB of exports, although it needs only a score and two fields per applicant.
Evidence: Choosing each code's current entry moved whole CVs (14.9 MB) and whole candidacy lists with names and comments (5.3 MB), and the CVs moved again to be scored (12.9 MB).
Fix: Score an applicant's entry in the task that parses it, and keep only the applicant and status of each candidacy unless further fields are asked for. Superseded entries are now scored too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 444 -> 418 s, shuffle 0.72 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 1200 -> 1012 s, shuffle 3.29 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 26 -> 32 s, peak JVM execution memory of a task 206 -> 120 MB; with hot keys, at 1 GB of input CPU 395 -> 429 s, shuffle 0.72 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -8,7 +8,7 @@ with the same ``entry_no`` whose record has just a stretch of that list, from ``
 That column is null in the entries themselves, and a table without slices need not have it.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -54,6 +54,9 @@ class OtherFields:
 # The field, or the remaining fields, that each column is taken from.
 Fields = Mapping[str, str | OtherFields]
 
+# Replaces the columns of entries, row by row, and leaves their code and ``entry_no`` alone.
+Derivation = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Exports:
@@ -107,14 +110,22 @@ def readable_entries(entries: DataFrame) -> DataFrame:
     return readable.unionByName(entries.where(F.col(FIRST_POSITION).isNotNull()))
 
 
-def current(entries: DataFrame, code: str, values: Mapping[str, Column]) -> DataFrame:
+def current(
+    entries: DataFrame, code: str, values: Mapping[str, Column], derive: Derivation | None = None
+) -> DataFrame:
     """One row per code with ``values``: expressions on the ``record`` of its current entry.
 
     The values are taken before the shuffle, and Spark drops those that no later step uses.
+    ``derive`` also runs before it, on every readable entry, and its columns replace the values.
     """
-    readable = _with_record(entries).where("record IS NOT NULL")
+    readable, number = _with_record(entries).where("record IS NOT NULL"), F.col("entry_no")
+    if derive is not None:
+        # A code with no numbered entry has null values, and gets what is derived from those.
+        taken = [F.when(number.isNotNull(), value).alias(name) for name, value in values.items()]
+        readable, number = derive(readable.select(code, number, *taken)), F.struct(number)
+        values = {name: F.col(name) for name in readable.drop(code, "entry_no").columns}
     return readable.groupBy(code).agg(
-        *[F.max_by(value, "entry_no").alias(name) for name, value in values.items()]
+        *[F.max_by(value, number).alias(name) for name, value in values.items()]
     )
 
 
@@ -151,10 +162,15 @@ def career_texts() -> dict[str, Column]:
     }
 
 
-def flatten_applicants(entries: DataFrame, fields: Fields) -> DataFrame:
-    """One row per applicant, with the given fields by column name, the CV and the history."""
+def flatten_applicants(
+    entries: DataFrame, fields: Fields, derive: Derivation | None = None
+) -> DataFrame:
+    """One row per applicant, with the given fields by column name, the CV and the history.
+
+    With ``derive``, the row has what that makes of them; see :func:`current`.
+    """
     values = section_fields(APPLICANT_SECTIONS, fields) | career_texts()
-    return current(entries, APPLICANT_CODE, values)
+    return current(entries, APPLICANT_CODE, values, derive)
 
 
 def flatten_jobs(entries: DataFrame, fields: Fields) -> DataFrame:
@@ -175,6 +191,7 @@ def flatten_candidacies(entries: DataFrame, fields: Fields | None = None) -> Dat
             LISTING_TITLE: as_text_or_blank(record_member("titulo")),
             LISTING_MODALITY: as_text_or_blank(record_member("modalidade")),
         },
+        trimmed=not fields,
     )
     listed = F.posexplode(as_list(F.col("listed"))).alias("offset", "candidacy")
     wanted = {APPLICANT_CODE: "codigo", STATUS: STATUS, **(fields or {})}
@@ -271,10 +288,16 @@ def field_census(exports: Exports) -> DataFrame:
     )
 
 
-def _current_lists(entries: DataFrame, of_job: Mapping[str, Column]) -> DataFrame:
-    """The stretches of each job's current candidacies, as ``listed`` from ``FIRST_POSITION`` on."""
+def _current_lists(
+    entries: DataFrame, of_job: Mapping[str, Column], trimmed: bool = False
+) -> DataFrame:
+    """The stretches of each job's current candidacies, as ``listed`` from ``FIRST_POSITION`` on.
+
+    If ``trimmed``, only each candidacy's applicant and status are carried through the shuffle.
+    """
     listed = record_member("prospects")
-    heads = current(entries, JOB_CODE, {**of_job, "entry_no": F.col("entry_no"), "listed": listed})
+    head = _only_members(listed, "codigo", STATUS) if trimmed else listed
+    heads = current(entries, JOB_CODE, {**of_job, "entry_no": F.col("entry_no"), "listed": head})
     lists = heads.withColumn(FIRST_POSITION, F.lit(0))
     if FIRST_POSITION not in entries.columns:
         return lists
@@ -287,6 +310,16 @@ def _current_lists(entries: DataFrame, of_job: Mapping[str, Column]) -> DataFram
     return lists.unionByName(further.withColumn("listed", listed).select(*lists.columns))
 
 
+def _only_members(objects: Column, *names: str) -> Column:
+    """A JSON list whose elements keep their places, but only the named members, as text."""
+
+    def members(element: Column) -> Column:
+        texts = [F.try_variant_get(element, f"$.{name}", "string").alias(name) for name in names]
+        return F.struct(*texts)
+
+    return F.to_variant_object(F.transform(as_list(objects), members))
+
+
 def _with_record(entries: DataFrame) -> DataFrame:
     if FIRST_POSITION in entries.columns:
         entries = entries.where(F.col(FIRST_POSITION).isNull()).drop(FIRST_POSITION)

@@ -21,15 +21,29 @@ from shortlist.functions.measures import best_first, predicts_hire, sigmoid
 from shortlist.functions.text import collapse, join_texts, or_blank, skill_positions
 from shortlist.model import OVERLAP, Model
 from shortlist.operators import pairs, scoring
-from shortlist.operators.exports import CANDIDACY_KEY, Exports, current_codes, flatten_candidacies
+from shortlist.operators.exports import (
+    CANDIDACY_KEY,
+    Exports,
+    Fields,
+    current_codes,
+    flatten_candidacies,
+)
 from shortlist.operators.joins import bounded
 from shortlist.operators.ordered import with_rank
 from shortlist.session import materialize, numbered_rows, reusable, spread
 
 
-def applicant_parts(exports: Exports, model: Model) -> DataFrame:
-    """Each applicant's code and part of the log-odds."""
-    return _parts(pairs.applicant_profiles(exports), model, APPLICANT)
+def applicant_parts(exports: Exports, model: Model, further: Fields | None = None) -> DataFrame:
+    """Each applicant's code, further fields and part of the log-odds.
+
+    An entry is scored in the task that parses it, so its part is shuffled in place of its texts.
+    """
+
+    def scored(profiles: DataFrame) -> DataFrame:
+        with_part = scoring.with_part(profiles, model, APPLICANT, APPLICANT.text)
+        return with_part.drop(APPLICANT.text, *APPLICANT.categories)
+
+    return pairs.applicant_profiles(exports, further, scored)
 
 
 def job_parts(exports: Exports, model: Model) -> DataFrame:
@@ -98,8 +112,7 @@ def selection_rates(
     hired = F.bool_or(pairs.treatment(words) == pairs.HIRED).alias("hired")
     applied = reusable(flatten_candidacies(exports.prospects).groupBy(*CODES).agg(hired))
     fields = {f"attribute{number}": name for number, name in enumerate(attributes)}
-    profiles = spread(pairs.applicant_profiles(exports, fields))
-    applicants = scoring.with_part(profiles, model, APPLICANT, APPLICANT.text).drop(APPLICANT.text)
+    applicants = applicant_parts(exports, model, fields)
     parts = {APPLICANT_CODE: applicants, JOB_CODE: job_parts(exports, model)}
     values = F.array(*[or_blank(F.col(column).cast("string")) for column in fields])
     groups = F.explode(F.map_from_arrays(F.lit(list(attributes)), values))

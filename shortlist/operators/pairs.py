@@ -95,14 +95,20 @@ def treatment(words: WordLists) -> Column:
     )
 
 
-def applicant_profiles(exports: Exports, further: flat.Fields | None = None) -> DataFrame:
-    """Each applicant's collapsed text and location, which the model sees, and further fields."""
+def applicant_profiles(
+    exports: Exports, further: flat.Fields | None = None, derive: flat.Derivation | None = None
+) -> DataFrame:
+    """Each applicant's collapsed text and location, which the model sees, and further fields.
+
+    With ``derive``, the row has what that makes of a profile, and the text is never shuffled.
+    """
     fields = flat.as_spelled("objetivo_profissional", *APPLICANT.categories) | dict(further or {})
-    return flat.flatten_applicants(exports.applicants, fields).select(
-        APPLICANT_CODE,
-        collapse(join_texts(APPLICANT.text_members)).alias(APPLICANT.text),
-        *APPLICANT.categories,
-        *(further or ()),
+    text = collapse(join_texts(APPLICANT.text_members)).alias(APPLICANT.text)
+    profile = [APPLICANT_CODE, text, *APPLICANT.categories, *(further or ())]
+    if derive is None:
+        return flat.flatten_applicants(exports.applicants, fields).select(*profile)
+    return flat.flatten_applicants(
+        exports.applicants, fields, lambda entries: derive(entries.select("entry_no", *profile))
     )
 
 
