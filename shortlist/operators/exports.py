rank_job_candidacies: stop reshuffling exports that are read in parallel

Symptom: Ranking candidacies shuffled 64 MB, written and read, for 17 MB of exports.
Evidence: Five round-robin shuffles only turned four tasks into six: 38.3 MB of raw JSON, and 4.4 MB of job texts that had just been shuffled and that Spark estimated at 0.3 MB.
Fix: Deal entries and job texts out to idle cores only if that gives at least twice the tasks that read their export. A small export in one file is dealt out as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 459 -> 419 s, shuffle 0.71 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 1164 -> 1014 s, shuffle 3.21 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 206 -> 120 MB; with hot keys, at 1 GB of input CPU 416 -> 473 s, shuffle 0.71 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -323,7 +323,8 @@ def _only_members(objects: Column, *names: str) -> Column:
 def _with_record(entries: DataFrame) -> DataFrame:
     if FIRST_POSITION in entries.columns:
         entries = entries.where(F.col(FIRST_POSITION).isNull()).drop(FIRST_POSITION)
-    return with_json_object(spread(entries), "record_json", "record", key="entry_no")
+    entries = spread(entries, source=entries)
+    return with_json_object(entries, "record_json", "record", key="entry_no")
 
 
 def _member_names(value: Column) -> Column:

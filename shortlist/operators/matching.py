@@ -48,7 +48,7 @@ def applicant_parts(exports: Exports, model: Model, further: Fields | None = Non
 
 def job_parts(exports: Exports, model: Model) -> DataFrame:
     """Each vacancy's code and part of the log-odds."""
-    return _parts(pairs.job_profiles(exports), model, JOB)
+    return _parts(pairs.job_profiles(exports), model, JOB, source=exports.vacancies)
 
 
 def hires(exports: Exports, words: WordLists) -> DataFrame:
@@ -191,8 +191,10 @@ def _rank_pool(
     return _ranked(scored)
 
 
-def _parts(profiles: DataFrame, model: Model, side: Side) -> DataFrame:
-    scored = scoring.with_part(spread(profiles), model, side, side.text)
+def _parts(
+    profiles: DataFrame, model: Model, side: Side, source: DataFrame | None = None
+) -> DataFrame:
+    scored = scoring.with_part(spread(profiles, source), model, side, side.text)
     return scored.select(side.code, scoring.part_column(side))
 
 

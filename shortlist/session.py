@@ -118,11 +118,14 @@ def cores_for(rows: DataFrame) -> int:
     return max(1, min(splits, rows.sparkSession.sparkContext.defaultParallelism))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to idle cores ahead of costly work on each row.
 
     A few megabytes of compressed text are a single split but seconds of parsing. An input that is
     large enough to occupy every core is returned as it is, so this never shuffles much.
+
+    Given the stored ``source`` of the rows, they are only dealt out if that gives at least twice
+    the tasks that read it. Spark reads small files in separate tasks while cores are idle.
     """
     if rows.isStreaming:
         return rows
@@ -130,7 +133,10 @@ def spread(rows: DataFrame) -> DataFrame:
     size = _estimated_bytes(rows)
     if not _SMALLEST_USEFUL_TASK_BYTES < size < cores * _SMALLEST_SPLIT_BYTES:
         return rows
-    return rows.repartition(min(cores, math.ceil(size / _SMALLEST_USEFUL_TASK_BYTES)))
+    tasks = min(cores, math.ceil(size / _SMALLEST_USEFUL_TASK_BYTES))
+    if source is not None and tasks < 2 * max(cores_for(source), len(source.inputFiles())):
+        return rows
+    return rows.repartition(tasks)
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -1,6 +1,7 @@
 """Matching shuffles codes and parts in place of whole records, whatever the records hold."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,14 @@ def exports_of(spark, applicants=(), vacancies=(), prospects=()):
     return Exports(*[frame(spark, table.schema, entries) for table, entries in tables])
 
 
+def stored(exports, folder, files):
+    def written(name, entries):
+        entries.repartition(files).write.parquet(str(folder / name))
+        return entries.sparkSession.read.parquet(str(folder / name))
+
+    return Exports(*[written(name, entries) for name, entries in vars(exports).items()])
+
+
 def applicant(cv, sex="F"):
     return json.dumps({"cv": cv, "informacoes_pessoais": {"sexo": sex, "local": "Recife"}})
 
@@ -87,3 +96,45 @@ def test_trimmed_lists_give_the_candidacies_of_whole_ones(spark):
     trimmed = flatten_candidacies(prospects)
     assert_same_rows(trimmed, flatten_candidacies(prospects, {"nome": "nome"}).drop("nome"))
     assert trimmed.where(F.col(JOB_CODE) == "j0").count() == len(listed)
+
+
+def test_records_in_many_files_are_parsed_where_they_are_read(spark, model, tmp_path):
+    noise, cores = random.Random(1).randbytes, spark.sparkContext.defaultParallelism
+    applicants = [(n, f"a{n}", applicant(f"sql {noise(500).hex()}")) for n in range(200)]
+    applicants += [
+        applicants[0],
+        (200, "a1", applicant("python")),
+        (201, "a2", '{"cv": "sql'),
+        (202, "a3", applicant(None)),
+        (203, "no record", None),
+        (204, None, applicant("java")),
+    ]
+    codes = ["a0", "a0", "a1", "a2", "a3", "no record", "unknown", None]
+    listing = json.dumps({"prospects": [{"codigo": code} for code in codes]})
+    vacancies = [(1, "j", '{"perfil_vaga": {"areas_atuacao": "sql"}}'), (2, None, "{}")]
+    prospects = [(1, "j", listing), (2, None, listing), (3, "empty", "{}")]
+    exports = exports_of(spark, applicants, vacancies, prospects)
+
+    def moves_records(read):
+        shuffles = shuffles_of(matching.applicant_parts(read, model))
+        return any("record_json" in shuffle.columns for shuffle in shuffles)
+
+    many, one = stored(exports, tmp_path / "many", cores), stored(exports, tmp_path / "one", 1)
+    assert not moves_records(many)
+    assert moves_records(one) == (cores > 1)
+
+    ranked = rows_of(matching.rank_candidacies(many, model))
+    assert len(ranked) == 10
+    assert ranked == rows_of(matching.rank_candidacies(one, model))
+
+    empty = stored(exports_of(spark), tmp_path / "empty", cores)
+    assert matching.rank_candidacies(empty, model).isEmpty()
+
+
+def test_job_texts_that_fill_the_cores_are_scored_where_they_are_joined(spark, model, tmp_path):
+    noise, cores = random.Random(1).randbytes, spark.sparkContext.defaultParallelism
+    records = [{"perfil_vaga": {"areas_atuacao": noise(5000).hex()}} for _ in range(60 * cores)]
+    vacancies = [(n, f"j{n}", json.dumps(record)) for n, record in enumerate(records)]
+    exports = exports_of(spark, vacancies=vacancies, prospects=[(1, "j1", '{"titulo": "sql"}')])
+    parts = matching.job_parts(stored(exports, tmp_path, cores), model)
+    assert [shuffle.rows for shuffle in shuffles_of(parts)].count(len(vacancies)) == 1
